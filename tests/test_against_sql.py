@@ -16,7 +16,10 @@ from turnout.plans import (
     features_sql,
     preparation,
     preparation_sql,
+    signups,
+    signups_sql,
 )
+from turnout.streaming import messages, monitoring, registrations, stored_tables_sql
 
 STATEMENTS = {
     audits.table_row_counts: audits_sql.TABLE_ROW_COUNTS,
@@ -62,6 +65,13 @@ STATEMENTS = {
     preparation.constant_baseline: preparation_sql.CONSTANT_BASELINE,
     preparation.standardize: preparation_sql.STANDARDIZED_FEATURES,
     preparation.train_only_features: preparation_sql.TRAIN_ONLY_FEATURES,
+    signups.merge_signups: signups_sql.MERGED_TEACHERS,
+    signups.transform_signups: signups_sql.MESSAGE_FEATURES,
+    signups.gaussian_naive_bayes: signups_sql.NAIVE_BAYES_SCORES,
+    registrations.stream_student_rollup: engagement_sql.STUDENT_ROLLUP,
+    registrations.stream_state_profile: stored_tables_sql.STATE_ENGAGEMENT,
+    messages.stream_signup_counts: stored_tables_sql.DAILY_COUNTS,
+    monitoring.stream_model_monitor: stored_tables_sql.WEEKLY_METRICS,
 }
 
 

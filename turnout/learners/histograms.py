@@ -1,0 +1,160 @@
+"""Finding tree splits from histograms that are summed over the shards.
+
+Features are cut into at most 256 bins. A cell is one bin of one candidate feature at one node, and
+a histogram holds integer sums for the cells that occur. Integer sums are exact, so neither the
+order of the rows nor of the merges can change a tree.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from turnout.operators.arrays import Record, as_records, map_records, merge_records
+
+BIN_BITS = 8
+MAX_BINS = 1 << BIN_BITS
+
+# One task merges at most this many histograms.
+FAN_IN = 32
+
+# Histograms with at most this many cells in all are merged without a shuffle.
+MAX_COLLECTED_CELLS = 1 << 20
+
+HISTOGRAM_SCHEMA = "part int, shard int, cells array<bigint>, sums array<bigint>"
+SPLITS_SCHEMA = (
+    "part int, node array<bigint>, slot array<bigint>, cut array<bigint>, gain array<double>, "
+    "left array<bigint>, total array<bigint>"
+)
+
+# The gain of each cut from the sums on its left and right; minus infinity forbids it.
+Criterion = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Binning:
+    """Each feature's bin edges. A feature with up to 256 values gets a bin for each."""
+
+    edges: Sequence[np.ndarray]
+
+    @classmethod
+    def fit(cls, patterns: DataFrame) -> "Binning":
+        """Put the edges midway between evenly spaced quantiles of the distinct values."""
+        ranks = ", ".join(f"{(step + 0.5) / MAX_BINS}D" for step in range(MAX_BINS))
+        values = patterns.select(F.posexplode("features").alias("feature", "value")).distinct()
+        quantiles = values.groupBy("feature").agg(F.expr(f"percentile_approx(value, array({ranks}))"))
+        picked = [np.unique(found) for _, found in sorted(quantiles.collect())]
+        return cls([(points[:-1] + points[1:]) / 2 for points in picked])
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """Each feature's number of bins."""
+        return np.array([len(edges) + 1 for edges in self.edges])
+
+    def apply(self, vectors: np.ndarray) -> np.ndarray:
+        """The bins of feature vectors, with one row per feature."""
+        columns = vectors.reshape(-1, len(self.edges)).T
+        return np.array(list(map(np.searchsorted, self.edges, columns)), np.uint8)
+
+
+def cell_ids(node: np.ndarray, slot: np.ndarray, bins: np.ndarray, n_slots: int) -> np.ndarray:
+    """Cell numbers that sort by node, then by the candidate feature's slot, then by bin."""
+    return (node * n_slots + slot) << BIN_BITS | bins
+
+
+def sum_by_cell(cells: np.ndarray, amounts: np.ndarray) -> Record:
+    """A histogram. ``cells`` has a row per slot, ``amounts`` one per kind of sum."""
+    n_rows = amounts.shape[1]
+    row_bits = n_rows.bit_length()
+    # Sorting values with the row number in their low bits is several times faster than argsort.
+    ordered = np.sort(cells << row_bits | np.arange(n_rows), axis=None)
+    cells, rows = ordered >> row_bits, ordered & ((1 << row_bits) - 1)
+    starts, _ = _runs(cells)
+    return {"cells": cells[starts], "sums": np.add.reduceat(amounts.take(rows, 1), starts, axis=1)}
+
+
+def best_splits(histogram: Record, n_slots: int, criterion: Criterion) -> Record:
+    """For each node of a histogram, the ``slot`` and ``cut`` with the highest ``gain``.
+
+    Bins above the cut go right. Ties go to the earlier slot, then the lower cut. ``left`` and
+    ``total`` are the sums on the left side and in the node.
+    """
+    cells, sums = histogram["cells"], histogram["sums"]
+    starts, lengths = _runs(cells >> BIN_BITS)
+    ends = starts + lengths - 1
+    left = np.cumsum(sums, axis=1)
+    left -= np.repeat(left[:, starts] - sums[:, starts], lengths, axis=1)
+    total = np.repeat(left[:, ends], lengths, axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = criterion(left.astype(float), (total - left).astype(float))
+    gain[ends] = -np.inf
+
+    starts, lengths = _runs(cells // (n_slots << BIN_BITS))
+    tops = np.flatnonzero(gain == np.repeat(np.maximum.reduceat(gain, starts), lengths))
+    best = tops[np.searchsorted(tops, starts)]
+    node, slot = np.divmod(cells[best] >> BIN_BITS, n_slots)
+    # A cut lies midway through any empty bins between its two sides.
+    cut = (cells[best] + cells[np.minimum(best + 1, len(cells) - 1)] - 1) // 2 % MAX_BINS
+    sides = {"left": left[:, best], "total": total[:, best]}
+    return {"node": node, "slot": slot, "cut": cut, "gain": gain[best], **sides}
+
+
+def find_splits(
+    shards: DataFrame,
+    n_shards: int,
+    tally: Callable[[Record], Iterable[tuple[int, Record]]],
+    criteria: Sequence[Criterion],
+    n_slots: int,
+    max_cells: int,
+) -> dict[int, Record]:
+    """One pass: ``best_splits`` for each part of the work, over all shards.
+
+    ``tally`` gives a shard's histogram for each part, numbered like ``criteria``, with at most
+    ``max_cells`` cells together. A part without any rows is missing from the result.
+    """
+
+    def histograms(shard: Record) -> Iterable[Record]:
+        for part, histogram in tally(shard):
+            if len(histogram["cells"]):
+                yield {"part": part, "shard": shard["shard"], **histogram}
+
+    def choose(pieces: list[Record]) -> Record:
+        part = pieces[0]["part"]
+        return {"part": part, **best_splits(_merge(pieces), n_slots, criteria[part])}
+
+    partial = map_records(shards, histograms, HISTOGRAM_SCHEMA)
+    if n_shards * max_cells <= MAX_COLLECTED_CELLS:
+        by_part: dict[int, list[Record]] = {}
+        for piece in as_records(partial.toArrow()):
+            by_part.setdefault(piece["part"], []).append(piece)
+        chosen = map(choose, by_part.values())
+    else:
+        while n_shards > FAN_IN:
+            n_shards = math.ceil(n_shards / FAN_IN)
+            grouped = partial.selectExpr("*", f"int(part * {n_shards} + shard div {FAN_IN}) AS lot")
+            partial = merge_records(grouped, "lot", len(criteria) * n_shards, _merge, HISTOGRAM_SCHEMA)
+        splits = merge_records(partial, "part", len(criteria), choose, SPLITS_SCHEMA)
+        chosen = as_records(splits.toArrow())
+    return {found["part"]: _unflatten(found, "node", "left", "total") for found in chosen}
+
+
+def _merge(pieces: list[Record]) -> Record:
+    cells = np.concatenate([piece["cells"] for piece in pieces])
+    sums = np.hstack([_unflatten(piece, "cells", "sums")["sums"] for piece in pieces])
+    first = pieces[0]
+    return {"part": first["part"], "shard": first["shard"] // FAN_IN, **sum_by_cell(cells, sums)}
+
+
+def _unflatten(record: Record, index: str, *names: str) -> Record:
+    return record | {name: record[name].reshape(-1, len(record[index])) for name in names}
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and how long it is."""
+    changes = np.ones(len(ordered) + 1, bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=changes[1:-1])
+    bounds = np.flatnonzero(changes)
+    return bounds[:-1], bounds[1:] - bounds[:-1]

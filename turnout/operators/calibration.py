@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.lookup import Lookup
-from turnout.operators.roc import count_by_score
 from turnout.workspace import materialize
 
 MAX_PASSES = 100
@@ -20,14 +19,14 @@ MAX_PASSES = 100
 TOLERANCE = 1e-11
 
 
-def fit_sigmoids(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Fit ``p = 1 / (1 + exp(-(slope * score + intercept)))`` to each group's labels.
+def fit_sigmoids(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Fit ``p = 1 / (1 + exp(-(slope * score + intercept)))`` to each group of ``count_by_score``.
 
     The targets are drawn in from 0 and 1 by one imagined row of each class, so the fit exists even
     where the scores separate the classes. Groups have non-null keys; one with a single distinct
     score has no fit and no row. ``log_loss`` is the mean cross-entropy at the minimum.
     """
-    counts = materialize(count_by_score(scored, by))
+    counts = materialize(counts)
     start = Lookup.of(_starting_fits(counts, by), by)
     fits = start.table
     for _ in range(MAX_PASSES):

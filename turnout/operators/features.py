@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.encoding import CategoryEncoder, encoding_names
-from turnout.operators.preprocessing import MedianImputer
+from turnout.operators.preprocessing import MedianImputer, Scaler
 from turnout.operators.profiles import DATE_FEATURES, FLAGS
 
 STATE_FEATURES = encoding_names("state")
@@ -39,3 +39,23 @@ class FeatureEncoder:
         filled = self.imputer.transform(self.states.transform(rows))
         values = {name: name if name in self.kept else "NULL" for name in FEATURES}
         return filled.withColumns({name: F.expr(f"double({v})") for name, v in values.items()})
+
+
+@dataclass(frozen=True)
+class Preprocessing:
+    """Every fitted step between a teacher's own features and a model's input."""
+
+    encoder: FeatureEncoder
+    scaler: Scaler
+
+    @classmethod
+    def fit(cls, rows: DataFrame, scale_by: DataFrame | None = None) -> "Preprocessing":
+        """Fit the encoder on ``rows`` and the scaler on ``scale_by``, by default the same rows."""
+        encoder = FeatureEncoder.fit(rows)
+        encoded = encoder.transform(rows if scale_by is None else scale_by)
+        return cls(encoder, Scaler.fit(encoded, encoder.kept))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the scaled ``FEATURES``, and the kept ones again as the array ``features``."""
+        scaled = self.scaler.transform(self.encoder.transform(rows))
+        return scaled.withColumn("features", F.array(*self.encoder.kept))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.functions.measures import OUTCOMES, predicted_class
+from turnout.learners.comparison import ENSEMBLE_SIZE
 from turnout.operators import metrics, roc
 from turnout.operators.calibration import fit_sigmoids
 from turnout.operators.lookup import Lookup
@@ -12,8 +13,6 @@ from turnout.plans.reports import write_test_tables
 from turnout.sources.tables import read_table, write_table
 from turnout.workspace import materialize, new_folder
 
-ENSEMBLE_SIZE = 3
-
 _PER_STAGE = ("model", "stage")
 
 
@@ -97,7 +96,8 @@ def blend_logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, on each model's cross-validation scores, the sigmoid that makes them probabilities."""
-    return fit_sigmoids(roc.rankable(_log(spark, data_dir).where("stage = 'cv'")), ["model"])
+    held_out = roc.rankable(_log(spark, data_dir).where("stage = 'cv'"))
+    return fit_sigmoids(roc.count_by_score(held_out, ["model"]), ["model"])
 
 
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

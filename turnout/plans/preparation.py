@@ -1,13 +1,10 @@
 """Jobs that turn labelled teachers into split, encoded and scaled rows for the models."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators.features import FEATURES, FeatureEncoder
+from turnout.operators.features import FEATURES, FeatureEncoder, Preprocessing
 from turnout.operators.metrics import class_metrics
-from turnout.operators.preprocessing import Scaler
 from turnout.operators.profiles import DATE_FEATURES, FLAGS, with_own_features
 from turnout.operators.rollups import class_balance, engagement_by
 from turnout.operators.sampling import assign_splits
@@ -17,26 +14,6 @@ from turnout.sources.tables import small_table, write_table
 from turnout.workspace import materialize, new_folder
 
 
-@dataclass(frozen=True)
-class Preprocessing:
-    """Every fitted step between a teacher's own features and a model's input."""
-
-    encoder: FeatureEncoder
-    scaler: Scaler
-
-    @classmethod
-    def fit(cls, rows: DataFrame, scale_by: DataFrame | None = None) -> "Preprocessing":
-        """Fit the encoder on ``rows`` and the scaler on ``scale_by``, by default the same rows."""
-        encoder = FeatureEncoder.fit(rows)
-        encoded = encoder.transform(rows if scale_by is None else scale_by)
-        return cls(encoder, Scaler.fit(encoded, encoder.kept))
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the scaled ``FEATURES``, and the kept ones again as the array ``features``."""
-        scaled = self.scaler.transform(self.encoder.transform(rows))
-        return scaled.withColumn("features", F.array(*self.encoder.kept))
-
-
 def describe_teachers(labelled: DataFrame, key: str = "teacher_id") -> DataFrame:
     """The few columns that every fit reads, stored once so that registrations are scanned once."""
     columns = (key, "engaged", "n_schools", "n_students", "state", *FLAGS, *DATE_FEATURES)

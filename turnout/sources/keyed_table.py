@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnout.sources import files
-from turnout.sources.tables import small_table
+from turnout.sources.tables import small_table, write_table
 
 _COMMITTED = "_COMMITTED"
 
@@ -31,12 +31,13 @@ class KeyedTable:
     newest_by: Sequence[str] = ()
     snapshot_every: int = 16
 
-    def upsert(self, changes: DataFrame, version: int) -> None:
-        """Store ``changes``, which hold at most one row per key, as ``version``."""
+    def upsert(self, changes: DataFrame, version: int) -> DataFrame:
+        """Store ``changes``, at most one row per key, as ``version``; return them as stored."""
         columns = StructType.fromDDL(self.schema).names
-        self._commit(changes.select(*columns), "changes", version)
+        stored = self._commit(changes.select(*columns), "changes", version)
         if len(self._folders(version)) > self.snapshot_every:
             self._commit(self.read(version), "snapshot", version)
+        return stored
 
     def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table as of ``version``, by default the latest.
@@ -59,11 +60,11 @@ class KeyedTable:
         """The first version that has not been stored: 0 for a new table."""
         return max(self._versions("changes", None), default=-1) + 1
 
-    def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
+    def _commit(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
         path = self._path(kind, version)
-        versioned = rows.withColumn("version", F.lit(version).cast("bigint"))
-        versioned.write.mode("overwrite").parquet(path)
+        stored = write_table(rows.withColumn("version", F.lit(version).cast("bigint")), path)
         files.write_bytes(self.spark, f"{path}/{_COMMITTED}", b"")
+        return stored.drop("version")
 
     def _folders(self, version: int | None) -> list[str]:
         """The last snapshot up to ``version`` and the changes since."""
