@@ -1,6 +1,7 @@
 """Helpers for writing small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -18,6 +19,19 @@ ARROW_TYPES = {
 }
 
 
+@contextmanager
+def settings(spark, changed):
+    """Run a block with some session settings changed."""
+    earlier = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def arrow_table(name, rows):
     """Tuples as one of the sign-up system's tables."""
     fields = [column.split() for column in SCHEMAS[name].split(", ")]

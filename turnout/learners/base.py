@@ -30,10 +30,7 @@ FOLDS = tuple(range(N_FOLDS))
 
 MAX_SHARD_PATTERNS = 1 << 17
 
-SHARD_SCHEMA = (
-    "shard int, fold array<tinyint>, positives array<bigint>, negatives array<bigint>, "
-    "features array<double>"
-)
+SHARD_SCHEMA = "shard int, fold binary, positives binary, negatives binary, features binary"
 
 
 class UnfitTrainingData(ValueError):
@@ -187,9 +184,23 @@ def score_distinct(rows: DataFrame, score: Callable[[DataFrame], DataFrame]) ->
     return scores.attach(stored).select(*rows.columns, "score")
 
 
+def resample(shard: Record, seed: int, tree: int, share: float | None = None) -> np.ndarray:
+    """The positives and negatives of each pattern in a tree's random sample of the examples.
+
+    The sample keeps each example with chance ``share`` or, without one, is a Poisson bootstrap.
+    Every fold has its own random stream, so a fit owes nothing to the fold that it leaves out.
+    """
+    counts = np.array([shard["positives"], shard["negatives"]])
+    bounds = np.searchsorted(shard["fold"], range(N_FOLDS + 1))
+    for fold, own in enumerate(np.split(counts, bounds[1:-1], axis=1)):
+        chance = np.random.default_rng([seed, tree, shard["shard"], fold])
+        own[:] = chance.poisson(own) if share is None else chance.binomial(own, share)
+    return counts
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
     if received := list(batches):
-        patterns = pa.Table.from_batches(received).sort_by("key")
+        patterns = pa.Table.from_batches(received).sort_by([("fold", "ascending"), ("key", "ascending")])
         counts = {name: patterns[name].to_numpy() for name in ("fold", "positives", "negatives")}
         shard = patterns["shard"][0].as_py()
         yield {"shard": shard, "features": as_matrix(patterns["features"]), **counts}

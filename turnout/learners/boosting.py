@@ -12,7 +12,8 @@ import dataclasses
 from abc import abstractmethod
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, lru_cache, partial
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -20,57 +21,74 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.learners.base import FOLDS, NO_FOLD, Learner, Model, TrainingSet
-from turnout.learners.histograms import MAX_BINS, Binning, cell_ids, find_splits
+from turnout.learners.base import FOLDS, NO_FOLD, Learner, Model, TrainingSet, resample
+from turnout.learners.binning import Binning, JointBins
 from turnout.learners.newton import expit
-from turnout.operators.arrays import Record, as_matrix, map_records
+from turnout.operators.arrays import Record, as_matrix, map_records, reduce_shards
 from turnout.operators.sampling import SEED
 from turnout.workspace import materialize, ship_package
 
-# Gradients and curvatures are summed as whole multiples of one over this.
-SCALE = 1 << 24
+# Gradients and curvatures are summed as whole multiples of one over this. Such sums are exact, so
+# neither the order of the rows nor that of the merges can change a tree.
+SCALE = 1 << 18
 
 # Margins are stored after this many passes; in between, tasks replay the few newer trees.
-PASSES_PER_CHECKPOINT = 16
+PASSES_PER_CHECKPOINT = 12
 
-# No bin lies above this cut, so a node that has it sends all its rows left.
-NO_CUT = MAX_BINS - 1
+# A split is named by its position among all features' bins. No row lies above the very last bin,
+# so a node with this split sends everything left.
+NO_SPLIT = -1
+
+# Rows are taken through this many trees at once.
+TREES_PER_STEP = 32
 
 _STATE_SCHEMA = (
-    "shard int, fold array<tinyint>, positives array<bigint>, negatives array<bigint>, "
-    "bins binary, margins array<double>"
+    "shard int, fold binary, positives binary, negatives binary, bins binary, margins binary"
 )
+_HISTOGRAM_SCHEMA = "part int, shard int, node binary, sums binary"
+_SPLITS_SCHEMA = "part int, node binary, split binary, gain binary, left binary, right binary"
 
 
 @dataclass(frozen=True)
 class Ensemble:
-    """One fit: a starting margin and full binary trees, one per row, stored level by level."""
+    """One fit: a starting margin and full binary trees, one per row, stored level by level.
+
+    On a level of ``w`` nodes, node ``i`` has the children ``i`` and ``i + w`` on the next.
+    """
 
     start: float
-    features: np.ndarray
-    cuts: np.ndarray
+    splits: np.ndarray
     leaves: np.ndarray
 
-    def nodes(self, tree: int, bins: np.ndarray, level: int | None = None) -> np.ndarray:
-        """The node that each row reaches on a level of a tree, by default the level of leaves."""
-        rows = np.arange(bins.shape[1])
-        offsets, cuts, flat = self.features[tree] * np.intp(len(rows)), self.cuts[tree], bins.ravel()
-        node = np.zeros(len(rows), np.intp)
-        for _ in range(len(cuts).bit_length() if level is None else level):
-            node += node + 1 + (flat.take(offsets.take(node) + rows) > cuts.take(node))
-        return node
-
-    def advance(self, margin: np.ndarray, bins: np.ndarray, trees: range) -> np.ndarray:
-        """``margin`` with the leaf values of ``trees`` added."""
-        for tree in trees:
-            margin = margin + self.leaves[tree].take(self.nodes(tree, bins) - self.cuts.shape[1])
+    def __getitem__(self, trees: slice) -> "Ensemble":
+        return Ensemble(self.start, self.splits[trees], self.leaves[trees])
+
+    def reached(self, above: np.ndarray, n_rows: int) -> np.ndarray:
+        """The leaf of each tree that each row reaches, given the rows' ``Binning.above`` bits.
+
+        Every node holds its rows as a bit set, which steers 64 rows per machine operation.
+        """
+        n_trees, n_leaves = self.leaves.shape
+        leaf = np.zeros((n_trees, n_rows), np.min_scalar_type(n_leaves - 1))
+        members = np.empty((n_trees, n_leaves // 2, above.shape[1]), np.uint64)
+        members[:, 0] = ~np.uint64(0)
+        for level in range(n_leaves.bit_length() - 1):
+            width = 1 << level
+            right = above[self.splits[:, width - 1 : 2 * width - 1]]
+            right &= members[:, :width]
+            turned = np.bitwise_or.reduce(right, axis=1).view(np.uint8)
+            leaf += np.unpackbits(turned, axis=1, count=n_rows) * leaf.dtype.type(width)
+            if 2 * width < n_leaves:
+                members[:, :width] ^= right
+                members[:, width : 2 * width] = right
+        return leaf
+
+    def advance(self, margin: np.ndarray, reached: np.ndarray) -> np.ndarray:
+        """``margin`` plus the values of the leaves ``reached`` in the first trees."""
+        for tree, leaf in enumerate(reached):
+            margin = margin + self.leaves[tree].take(leaf)
         return margin
 
-    def excerpt(self, first: int, stop: int) -> "Ensemble":
-        """Some of the trees, numbered from 0."""
-        trees = slice(first, stop)
-        return Ensemble(self.start, self.features[trees], self.cuts[trees], self.leaves[trees])
-
 
 @dataclass(frozen=True)
 class BoostedModel(Model):
@@ -93,9 +111,11 @@ class BoostedModel(Model):
             for fold in np.unique(held_out):
                 rows = held_out.to_numpy() == fold
                 ensemble = self.ensembles[self.held_out.index(fold)]
-                bins, margin = self.binning.apply(vectors[rows]), ensemble.start
-                for stage, trees in enumerate(map(range, [0, *sizes], sizes)):
-                    margin = ensemble.advance(margin, bins, trees)
+                above, margin = self.binning.above(self.binning.apply(vectors[rows])), ensemble.start
+                for stage, (done, size) in enumerate(pairwise([0, *sizes])):
+                    for first in range(done, size, TREES_PER_STEP):
+                        trees = ensemble[first : min(first + TREES_PER_STEP, size)]
+                        margin = trees.advance(margin, trees.reached(above, rows.sum()))
                     found[rows, stage] = expit(margin)
             return pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(sizes)), found.ravel())
 
@@ -138,24 +158,25 @@ class Boosting(Learner):
 
     def finished(self, n_passes: int) -> int:
         """How many trees are complete after so many passes."""
-        return min(max((n_passes - self.max_depth) // self._stride + 1, 0), self.n_rounds)
+        return min(max((n_passes - self.max_depth) // self.stride + 1, 0), self.n_rounds)
 
     def growing(self, this_pass: int) -> dict[int, int]:
         """The trees that get a level in a pass, by that level."""
-        begun = min(this_pass // self._stride + 1, self.n_rounds)
-        return {this_pass - t * self._stride: t for t in range(self.finished(this_pass), begun)}
+        begun = min(this_pass // self.stride + 1, self.n_rounds)
+        return {this_pass - t * self.stride: t for t in range(self.finished(this_pass), begun)}
 
     @property
-    def _stride(self) -> int:
+    def stride(self) -> int:
+        """The passes between the beginnings of two successive trees."""
         return 1 if self.overlap else self.max_depth
 
     @abstractmethod
     def amounts(self, gradient: np.ndarray, curvature: np.ndarray, rows: np.ndarray) -> list:
-        """What histograms must sum for ``gain`` and ``leaf_values``."""
+        """What histograms sum. ``gain`` reads the first two; the second is positive for any row."""
 
     @abstractmethod
-    def gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The worth of cuts with these sums on their two sides."""
+    def gain(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """The worth of splits, from the sums on their left and in their node; 0 forbids one."""
 
     @abstractmethod
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
@@ -169,15 +190,15 @@ class GradientBoosting(Boosting):
     min_split: int = 2
 
     def amounts(self, gradient: np.ndarray, curvature: np.ndarray, rows: np.ndarray) -> list:
-        return [gradient, curvature, rows]
+        return [gradient, rows, curvature]
 
-    def gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        rows = left[2] + right[2]
-        explained = (left[0] / left[2] - right[0] / right[2]) ** 2 * (left[2] * right[2] / rows)
-        return np.where(rows >= self.min_split, explained, -np.inf)
+    def gain(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
+        pairs = left[1] * (total[1] - left[1])
+        explained = (left[0] - left[1] * (total[0] / total[1])) ** 2 * total[1] / pairs
+        return np.where((pairs > 0) & (total[1] >= self.min_split), explained, 0.0)
 
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        return -self.learning_rate * sums[0] / np.maximum(sums[1], 1)
+        return -self.learning_rate * sums[0] / np.maximum(sums[2], 1)
 
 
 @dataclass(frozen=True)
@@ -192,12 +213,13 @@ class NewtonBoosting(Boosting):
     def amounts(self, gradient: np.ndarray, curvature: np.ndarray, rows: np.ndarray) -> list:
         return [gradient, curvature]
 
-    def gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def gain(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
         def worth(sums: np.ndarray) -> np.ndarray:
             return sums[0] ** 2 / (sums[1] + self.penalty * SCALE)
 
-        allowed = np.minimum(left[1], right[1]) >= self.min_curvature * SCALE
-        return np.where(allowed, worth(left) + worth(right) - worth(left + right), -np.inf)
+        right = total - left
+        allowed = np.minimum(left[1], right[1]) >= max(self.min_curvature * SCALE, 1)
+        return np.where(allowed, worth(left) + worth(right) - worth(total), 0.0)
 
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
         return -self.learning_rate * sums[0] / np.maximum(sums[1] + self.penalty * SCALE, 1)
@@ -215,32 +237,26 @@ class _Fit:
     @classmethod
     def begin(cls, learner: Boosting, held_out: int, start: float, n_features: int) -> "_Fit":
         n_trees, n_leaves = learner.n_rounds, 1 << learner.max_depth
-        features = np.zeros((n_trees, n_leaves - 1), np.int16)
-        cuts = np.full(features.shape, NO_CUT, np.uint8)
-        ensemble = Ensemble(start, features, cuts, np.zeros((n_trees, n_leaves)))
+        splits = np.full((n_trees, n_leaves - 1), NO_SPLIT, np.int32)
+        ensemble = Ensemble(start, splits, np.zeros((n_trees, n_leaves)))
         return cls(learner, held_out, ensemble, np.zeros(n_features))
 
     def since(self, stored_pass: int, this_pass: int) -> "_Fit":
         """This fit with only the trees that margins stored before ``stored_pass`` lack."""
         first, stop = self.learner.finished(stored_pass), self.learner.finished(this_pass)
-        recent = self.ensemble.excerpt(first, stop + self.learner.max_depth)
+        recent = self.ensemble[first : stop + self.learner.max_depth]
         return dataclasses.replace(self, ensemble=recent)
 
-    def record(self, splits: Record, this_pass: int) -> None:
-        """Enter the splits of a pass, and the leaves of the tree that it completes."""
-        learner, ensemble, node = self.learner, self.ensemble, splits["node"]
-        useful = splits["gain"] > 0
-        np.add.at(self.gains, splits["slot"][useful], splits["gain"][useful])
-        for level, tree in learner.growing(this_pass).items():
-            here = (node + 1) >> level == 1
-            ensemble.features[tree, node[here & useful]] = splits["slot"][here & useful]
-            ensemble.cuts[tree, node[here & useful]] = splits["cut"][here & useful]
-            if level == learner.max_depth - 1:
-                total = splits["total"][:, here]
-                left = np.where(useful[here], splits["left"][:, here], total)
-                first_leaf = 2 * (node[here] + 1 - (1 << level))
-                ensemble.leaves[tree, first_leaf] = learner.leaf_values(left)
-                ensemble.leaves[tree, first_leaf + 1] = learner.leaf_values(total - left)
+    def record(self, found: Record, this_pass: int, binning: Binning) -> None:
+        """Enter the splits found in a pass, and the leaves of the tree that it completes."""
+        learner, node = self.learner, found["node"]
+        level = np.frexp(node + 1)[1] - 1
+        tree = (this_pass - level) // learner.stride
+        self.ensemble.splits[tree, node] = found["split"]
+        np.add.at(self.gains, binning.feature_of[found["split"]], found["gain"])
+        last, width = level == learner.max_depth - 1, 1 << learner.max_depth - 1
+        for side, leaf in (("left", node + 1 - width), ("right", node + 1)):
+            self.ensemble.leaves[tree[last], leaf[last]] = learner.leaf_values(found[side][:, last])
 
 
 def boost(
@@ -258,8 +274,6 @@ def boost(
         for learner in learners
     ]
     fits = [fit for group in per_learner for fit in group]
-    criteria = [fit.learner.gain for fit in fits]
-    max_cells = sum(fit.ensemble.cuts.shape[1] for fit in fits) * binning.sizes.sum()
 
     prepare = partial(_first_state, binning, starts * len(learners))
     state = materialize(map_records(training.shards, prepare, _STATE_SCHEMA)).persist()
@@ -268,15 +282,15 @@ def boost(
         while any(learner.growing(this_pass) for learner in learners):
             if this_pass - stored_pass == PASSES_PER_CHECKPOINT:
                 recent = [fit.since(stored_pass, this_pass) for fit in fits]
-                catch_up = partial(_next_state, recent, stored_pass, this_pass)
+                catch_up = partial(_next_state, recent, stored_pass, this_pass, binning)
                 previous, state = state, materialize(map_records(state, catch_up, _STATE_SCHEMA))
                 previous.unpersist()
                 state, stored_pass = state.persist(), this_pass
             recent = [fit.since(stored_pass, this_pass) for fit in fits]
-            tally = partial(_tally, recent, stored_pass, this_pass, binning.sizes)
-            found = find_splits(state, training.n_shards, tally, criteria, training.n_features, max_cells)
-            for number, splits in found.items():
-                fits[number].record(splits, this_pass)
+            tally = partial(_tally, recent, stored_pass, this_pass, binning)
+            histograms = map_records(state, tally, _HISTOGRAM_SCHEMA)
+            for number, found in _best_splits(histograms, training.n_shards, fits, binning).items():
+                fits[number].record(found, this_pass, binning)
             this_pass += 1
     finally:
         state.unpersist()
@@ -287,68 +301,99 @@ def boost(
 
 
 def _first_state(binning: Binning, starts: Sequence[float], shard: Record) -> Iterator[Record]:
-    bins = binning.apply(shard["features"])
-    yield shard | {"bins": bins.tobytes(), "margins": np.repeat(starts, bins.shape[1])}
+    margins = np.outer(starts, np.ones(len(shard["fold"])))
+    yield shard | {"bins": binning.apply(shard["features"]), "margins": margins}
 
 
 def _next_state(
-    fits: Sequence[_Fit], stored_pass: int, this_pass: int, shard: Record
+    fits: Sequence[_Fit], stored_pass: int, this_pass: int, binning: Binning, shard: Record
 ) -> Iterator[Record]:
-    yield shard | {"margins": list(_margins(fits, stored_pass, this_pass, shard))}
-
+    replayed = _replay(fits, stored_pass, this_pass, binning, shard)
+    yield shard | {"margins": np.array([margin for margin, _ in replayed])}
 
-def _bins(shard: Record) -> np.ndarray:
-    return np.frombuffer(shard["bins"], np.uint8).reshape(-1, len(shard["fold"]))
 
-
-def _margins(
-    fits: Sequence[_Fit], stored_pass: int, this_pass: int, shard: Record
-) -> Iterator[np.ndarray]:
-    """Each fit's current margins: the stored ones and the trees completed since."""
-    for fit, stored in zip(fits, shard["margins"].reshape(len(fits), -1), strict=True):
+def _replay(
+    fits: Sequence[_Fit], stored_pass: int, this_pass: int, binning: Binning, shard: Record
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per fit, the current margins, and where the rows stand in each tree that is still growing."""
+    above = binning.above(shard["bins"])
+    for fit, stored in zip(fits, shard["margins"], strict=True):
         n_new = fit.learner.finished(this_pass) - fit.learner.finished(stored_pass)
-        yield fit.ensemble.advance(stored, _bins(shard), range(n_new))
+        reached = fit.ensemble.reached(above, len(stored))
+        yield fit.ensemble.advance(stored, reached[:n_new]), reached[n_new:]
 
 
 def _tally(
-    fits: Sequence[_Fit], stored_pass: int, this_pass: int, n_bins: np.ndarray, shard: Record
+    fits: Sequence[_Fit], stored_pass: int, this_pass: int, binning: Binning, shard: Record
 ) -> Iterator[tuple[int, Record]]:
-    """Each fit's histogram over a shard. Its growing trees are on different levels and share it."""
-    bins, width, n_features = _bins(shard), n_bins.sum(), len(n_bins)
-    first_bin = np.cumsum(n_bins) - n_bins
-    feature_of = np.repeat(np.arange(n_features), n_bins)
-    all_nodes = np.arange(max(fit.ensemble.cuts.shape[1] for fit in fits))[:, None]
-    cells = cell_ids(all_nodes, feature_of, np.arange(width) - first_bin[feature_of], n_features)
-    counts = np.array([shard["positives"], shard["negatives"]])
+    """Each fit's histogram over a shard: a row per occupied node, with its sums for every bin.
 
-    @cache
-    def outside(fold: int) -> tuple[np.ndarray, ...]:
-        rows = np.flatnonzero(shard["fold"] != fold)
-        return rows, bins.take(rows, 1), bins.take(rows, 1) + first_bin[:, None]
-
-    @cache
-    def drawn(seed: int, tree: int, share: float) -> np.ndarray:
-        return np.random.default_rng([seed, tree, shard["shard"]]).binomial(counts, share)
-
-    for number, margin in enumerate(_margins(fits, stored_pass, this_pass, shard)):
-        learner, ensemble = fits[number].learner, fits[number].ensemble
-        rows, own_bins, columns = outside(fits[number].held_out)
-        p = expit(margin[rows])
-        chance, curvature = np.rint(SCALE * p), np.rint(SCALE * p * (1 - p)).clip(1)
-        levels, amounts = [], None
-        for level, tree in sorted(learner.growing(this_pass).items()):
-            if amounts is None or learner.subsample < 1:
-                sample = drawn(learner.seed, tree, learner.subsample) if learner.subsample < 1 else counts
-                positives, negatives = sample.take(rows, 1).astype(float)
-                n = positives + negatives
-                amounts = learner.amounts(n * chance - positives * SCALE, n * curvature, n)
-                amounts = np.tile(amounts, n_features)
-            node = ensemble.nodes(tree - learner.finished(stored_pass), own_bins, level)
-            slots = ((node + 1 - (1 << level)) * width + columns).ravel()
-            levels.append([np.bincount(slots, amount, width << level) for amount in amounts])
-        if levels:
-            sums = np.hstack(levels)
-            used = np.flatnonzero(sums[1] > 0)
-            skipped = (1 << min(learner.growing(this_pass))) - 1
-            found = {"cells": cells[skipped:].ravel()[used], "sums": sums.take(used, 1).astype(int)}
-            yield number, found
+    The growing trees of a fit are on different levels, so their nodes have different numbers.
+    """
+    joint = JointBins(shard["bins"], binning.sizes)
+    counts = np.array([shard["positives"], shard["negatives"]])
+    narrowest = np.int32 if counts.sum() * SCALE < 2**31 else np.int64
+    drawn = cache(partial(resample, shard))
+
+    @lru_cache(maxsize=128)
+    def sample(fold: int, *draw) -> tuple[np.ndarray, ...]:
+        positives, negatives = drawn(*draw) if draw else counts
+        rows = np.flatnonzero((shard["fold"] != fold) & (positives + negatives > 0))
+        sizes = (positives + negatives).take(rows).astype(float)
+        return rows, joint.codes.take(rows, 1), sizes, positives.take(rows) * float(SCALE)
+
+    for part, (margin, reached) in enumerate(_replay(fits, stored_pass, this_pass, binning, shard)):
+        learner, p = fits[part].learner, expit(margin)
+        expected, curvature = np.rint(SCALE * p), np.maximum(np.rint(SCALE * p * (1 - p)), 1)
+        nodes, levels = [], []
+        for leaf, (level, tree) in zip(reached, learner.growing(this_pass).items(), strict=False):
+            draw = (learner.seed, tree, learner.subsample) if learner.subsample < 1 else ()
+            if draw or not levels:
+                rows, codes, n, observed = sample(fits[part].held_out, *draw)
+                amounts = learner.amounts(n * expected[rows] - observed, n * curvature[rows], n)
+                amounts = np.tile(amounts, len(codes))
+            position = leaf.take(rows).astype(np.intp)
+            occupied = np.bincount(position) > 0
+            nodes.append(np.flatnonzero(occupied) + (1 << level) - 1)
+            slots = (((np.cumsum(occupied) - 1) * joint.width).take(position) + codes).ravel()
+            levels.append(np.zeros((len(nodes[-1]), len(amounts), joint.width)))
+            for kind in range(len(amounts) if level == learner.max_depth - 1 else 2):
+                sums = np.bincount(slots, amounts[kind], len(nodes[-1]) * joint.width)
+                levels[-1][:, kind] = sums.reshape(-1, joint.width)
+        if any(map(len, nodes)):
+            node, sums = np.concatenate(nodes), np.concatenate(levels).reshape(-1, joint.width)
+            by_bin = joint.spread(sums, narrowest).reshape(len(node), -1)
+            yield {"part": part, "shard": shard["shard"], "node": node, "sums": by_bin}
+
+
+def _best_splits(
+    histograms: DataFrame, n_shards: int, fits: Sequence[_Fit], binning: Binning
+) -> dict[int, Record]:
+    """Sum the shards' histograms, and find each node's best split and the sums on its sides."""
+    learners, n_bins = [fit.learner for fit in fits], len(binning.feature_of)
+    last_bins = np.cumsum(binning.sizes) - 1
+
+    def add(pieces: list[Record]) -> Record:
+        node = np.unique(np.concatenate([piece["node"] for piece in pieces]))
+        sums = np.zeros((len(node), pieces[0]["sums"].shape[1]), np.int64)
+        for piece in pieces:
+            sums[np.searchsorted(node, piece["node"])] += piece["sums"]
+        return {"node": node, "sums": sums}
+
+    def choose(histogram: Record) -> Record:
+        node = histogram["node"]
+        sums = histogram["sums"].reshape(len(node), -1, n_bins).swapaxes(0, 1)
+        total = sums[..., : binning.sizes[0]].sum(axis=2, keepdims=True)
+        # Each feature's bins add up to the total, so this restarts the running sum at every feature.
+        sums[..., last_bins[:-1] + 1] -= total
+        left = np.cumsum(sums, axis=2)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = learners[histogram["part"]].gain(left[:2].astype(float), total[:2].astype(float))
+        each, split = np.arange(len(node)), gain.argmax(axis=1)
+        best = gain[each, split].clip(0)
+        split[best == 0] = NO_SPLIT
+        left = left[:, each, split]
+        return {"node": node, "split": split, "gain": best, "left": left, "right": total[..., 0] - left}
+
+    shard_bytes = sum(3 * 8 * n_bins << learner.max_depth for learner in learners)
+    return reduce_shards(histograms, len(fits), n_shards, shard_bytes, add, choose, _SPLITS_SCHEMA)

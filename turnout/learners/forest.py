@@ -18,9 +18,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.learners.base import FOLDS, NO_FOLD, Learner, Model, TrainingSet, score_distinct
-from turnout.learners.histograms import Binning, find_splits
-from turnout.learners.trees import NODES_SCHEMA, Growth, Limits, Nodes, scramble, tally
+from turnout.learners.base import (
+    FOLDS,
+    NO_FOLD,
+    Learner,
+    Model,
+    TrainingSet,
+    resample,
+    score_distinct,
+)
+from turnout.learners.binning import Binning
+from turnout.learners.trees import (
+    NODES_SCHEMA,
+    Growth,
+    Limits,
+    Nodes,
+    add_histograms,
+    best_splits,
+    scramble,
+    tally,
+)
 from turnout.operators.arrays import (
     Record,
     as_matrix,
@@ -29,6 +46,7 @@ from turnout.operators.arrays import (
     map_records,
     merge_records,
     probe_evenly,
+    reduce_shards,
 )
 from turnout.operators.sampling import SEED
 from turnout.workspace import materialize
@@ -44,6 +62,10 @@ MAX_CROWN_NODES = 1 << 20
 TREES_PER_STEP = 16
 
 _NO_BUNDLE = -1
+_NO_SPLITS = {
+    **dict.fromkeys(("node", "slot", "cut", "purity"), np.empty(0, np.int64)),
+    **dict.fromkeys(("left", "total"), np.empty((3, 0), np.int64)),
+}
 
 
 @dataclass(frozen=True)
@@ -57,13 +79,18 @@ class Crowns:
     bundle: np.ndarray
     slot: np.ndarray
 
+    @property
+    def n_bundles(self) -> int:
+        """Bundles are numbered from 0 without gaps."""
+        return int(self.bundle.max()) + 1
+
     def deal(self, leaf: np.ndarray, row: np.ndarray, bins: np.ndarray, **more) -> Iterator[Record]:
         """Split rows that reached leaves into one record per bundle."""
         order = np.argsort(self.bundle[leaf], kind="stable")
         bundles, starts = np.unique(self.bundle[leaf[order]], return_index=True)
         by_row = np.ascontiguousarray(bins.T)
         for bundle, own in zip(bundles.tolist(), np.split(order, starts)[1:], strict=True):
-            piece = {"part": bundle, "leaf": leaf[own], "bins": by_row.take(row[own], 0).tobytes()}
+            piece = {"part": bundle, "leaf": leaf[own], "bins": by_row.take(row[own], 0)}
             yield piece | {name: values[own] for name, values in more.items()}
 
 
@@ -134,11 +161,11 @@ class ForestModel(Model):
                     leaf = crowns.nodes.descend(roots, rows, bins)
                     yield from crowns.deal(leaf, rows, bins, key=keys[rows])
 
-        probes = map_batches(queries, route, "part int, leaf array<int>, bins binary, key array<bigint>")
+        probes = map_batches(queries, route, "part int, leaf binary, bins binary, key binary")
         stand_ins = {limits: crowns.nodes.cut_back(limits) for limits in {v.limits for v in variants}}
         cast = partial(_cast_votes, crowns, stand_ins, len(held_out), dict(zip(names, variants)))
         schema = ", ".join(["key bigint", *(f"{name} double" for name in names)])
-        cast_votes = probe_evenly(self.bundles, probes, F.size("key"), TASK_VOTES, cast, schema)
+        cast_votes = probe_evenly(self.bundles, probes, F.octet_length("key") / 8, TASK_VOTES, cast, schema)
         means = [f"sum({name}) / {v.n_trees}" for name, v in zip(names, variants, strict=True)]
         return cast_votes.groupBy("key").agg(F.expr(f"array({', '.join(means)}) AS scores"))
 
@@ -154,13 +181,15 @@ class ForestModel(Model):
 
         def of_bundle(bundle: Record) -> Iterator[Record]:
             roots = crowns.nodes.root[crowns.bundle == bundle["part"]]
-            yield {"decreases": by_tree(Nodes.of(bundle), roots)}
+            yield {"part": 0, "shard": bundle["part"], "sums": by_tree(Nodes.of(bundle), roots)}
+
+        def add(pieces: list[Record]) -> Record:
+            return {"sums": sum(piece["sums"] for piece in pieces)}
 
-        totals = by_tree(crowns.nodes, crowns.nodes.root)
-        below = map_records(self.bundles, of_bundle, "decreases array<double>")
-        for cell, total in below.select(F.posexplode("decreases")).groupBy("pos").sum("col").collect():
-            totals[cell] += total
-        trees = totals.reshape(-1, n_features)
+        bundles = map_records(self.bundles, of_bundle, "part int, shard int, sums binary")
+        below = reduce_shards(bundles, 1, crowns.n_bundles, 8 * size, add).values()
+        above = {"sums": by_tree(crowns.nodes, crowns.nodes.root)}
+        trees = add([above, *below])["sums"].reshape(-1, n_features)
         useful = trees[trees.sum(axis=1) > 0]
         return (useful / useful.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(useful), 1)
 
@@ -186,12 +215,12 @@ class _Planting:
 
     def sample(self, shard: Record, roots: np.ndarray) -> tuple[np.ndarray, ...]:
         """Root, row and amounts (positives, rows, 1) of a shard's patterns drawn for ``roots``."""
-        counts = np.array([shard["positives"], shard["negatives"]])
+        positives, negatives = shard["positives"], shard["negatives"]
         trees, fits = np.divmod(roots, len(self.held_out))
         drawn = []
         for tree in np.unique(trees).tolist():
-            chance = np.random.default_rng([self.forest.seed, tree, shard["shard"]])
-            positives, negatives = chance.poisson(counts) if self.forest.bootstrap else counts
+            if self.forest.bootstrap:
+                positives, negatives = resample(shard, self.forest.seed, tree)
             amounts = np.array([positives, positives + negatives, np.ones_like(positives)])
             for root, fit in zip(roots[trees == tree], fits[trees == tree], strict=True):
                 row = np.flatnonzero((amounts[1] > 0) & (shard["fold"] != self.held_out[fit]))
@@ -213,16 +242,7 @@ class _Planting:
         largest_subtree = min(TASK_PATTERNS, training.n_patterns // 3)
         handed_on = []
         while len(growth.open):
-            candidates, steps = growth.candidates(), self.by_step(growth.nodes.root[growth.open])
-            found = find_splits(
-                training.shards,
-                training.n_shards,
-                partial(self._tally, growth.nodes, growth.positions(), candidates, steps),
-                [self.forest.limits.purity] * len(steps),
-                growth.n_slots,
-                candidates.size * self.binning.sizes.max(),
-            )
-            n_patterns = growth.split(_joined(found), candidates)[2]
+            n_patterns = self._split_level(training, growth)[2]
             ready = (n_patterns <= largest_subtree) | (len(growth.nodes.left) >= MAX_CROWN_NODES)
             handed_on.append((growth.open[ready], growth.paths[ready], n_patterns[ready]))
             growth.keep(~ready)
@@ -254,36 +274,41 @@ class _Planting:
             nodes = growth.finish(crowns.slot[received["leaf"]], received["bins"], amounts)
             return {"part": received["part"], **vars(nodes)}
 
-        schema = "part int, leaf array<int>, bins binary, positives array<bigint>, rows array<bigint>"
-        pieces, n_bundles = map_records(training.shards, deal, schema), int(crowns.bundle.max()) + 1
-        return materialize(merge_records(pieces, "part", n_bundles, finish, f"part int, {NODES_SCHEMA}"))
-
-    def _tally(
-        self,
-        nodes: Nodes,
-        positions: np.ndarray,
-        candidates: np.ndarray,
-        steps: list[np.ndarray],
-        shard: Record,
-    ) -> Iterator[tuple[int, Record]]:
-        bins = self.binning.apply(shard["features"])
-        for step, roots in enumerate(steps):
-            root, row, amounts = self.sample(shard, roots)
-            position = positions[nodes.descend(root, row, bins)]
-            at = np.flatnonzero(position >= 0)
-            yield step, tally(position[at], row[at], bins, amounts.take(at, 1), candidates)
+        schema = "part int, leaf binary, bins binary, positives binary, rows binary"
+        pieces = map_records(training.shards, deal, schema)
+        grown = merge_records(pieces, "part", crowns.n_bundles, finish, f"part int, {NODES_SCHEMA}")
+        return materialize(grown)
 
+    def _split_level(self, training: TrainingSet, growth: Growth) -> np.ndarray:
+        """Split the open nodes of all crowns in one pass, and give the sums of those then open."""
+        nodes, positions, candidates = growth.nodes, growth.positions(), growth.candidates()
+        steps = self.by_step(nodes.root[growth.open])
 
-def _steps(n_trees: int) -> list[np.ndarray]:
-    return np.array_split(np.arange(n_trees), math.ceil(n_trees / TREES_PER_STEP))
+        def histograms(shard: Record) -> Iterator[Record]:
+            bins = self.binning.apply(shard["features"])
+            for step, roots in enumerate(steps):
+                root, row, amounts = self.sample(shard, roots)
+                position = positions[nodes.descend(root, row, bins)]
+                if len(at := np.flatnonzero(position >= 0)):
+                    histogram = tally(position[at], row[at], bins, amounts.take(at, 1), candidates)
+                    yield {"part": step, "shard": shard["shard"], **histogram}
+
+        found = reduce_shards(
+            map_records(training.shards, histograms, "part int, shard int, cells binary, sums binary"),
+            n_parts=len(steps),
+            n_shards=training.n_shards,
+            shard_bytes=4 * 8 * candidates.size * self.binning.sizes.max(),
+            combine=add_histograms,
+            finish=partial(best_splits, n_slots=growth.n_slots, limits=growth.limits),
+            schema=", ".join(["part int", *(f"{name} binary" for name in _NO_SPLITS)]),
+        )
+        parts = [_NO_SPLITS, *(found[step] for step in sorted(found))]
+        splits = {name: np.hstack([part[name] for part in parts]) for name in _NO_SPLITS}
+        return growth.split(splits, candidates)
 
 
-def _joined(found: dict[int, Record]) -> Record:
-    """The splits of all parts as one record."""
-    flat, wide = np.empty(0, np.int64), np.empty((3, 0), np.int64)
-    nothing = {"node": flat, "slot": flat, "cut": flat, "gain": flat, "left": wide, "total": wide}
-    parts = [nothing, *(found[part] for part in sorted(found))]
-    return {name: np.concatenate([part[name] for part in parts], axis=-1) for name in nothing}
+def _steps(n_trees: int) -> list[np.ndarray]:
+    return np.array_split(np.arange(n_trees), math.ceil(n_trees / TREES_PER_STEP))
 
 
 def _bundled(nodes: Nodes, leaves: np.ndarray, sizes: np.ndarray, n_cores: int) -> Crowns:
@@ -303,8 +328,7 @@ def _stacked(pieces: list[Record]) -> Record:
     """The records that ``Crowns.deal`` made for one bundle, as one."""
     arrays = [name for name, value in pieces[0].items() if isinstance(value, np.ndarray)]
     whole = {name: np.concatenate([piece[name] for piece in pieces]) for name in arrays}
-    bins = np.frombuffer(b"".join(piece["bins"] for piece in pieces), np.uint8)
-    return whole | {"part": pieces[0]["part"], "bins": bins.reshape(len(whole["leaf"]), -1).T.copy()}
+    return whole | {"part": pieces[0]["part"], "bins": whole["bins"].T.copy()}
 
 
 def _cast_votes(

@@ -9,11 +9,9 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 
 from turnout.learners.base import TrainingSet
-from turnout.operators.arrays import Record, as_records, map_records
+from turnout.operators.arrays import Record, map_records, reduce_shards
 
 # Keeps the equations solvable when a fit has one class and its intercept no minimum.
 _RIDGE = 1e-10
@@ -70,13 +68,12 @@ def minimize(
         trials = {fit: weights[fit] + steps[fit] for fit in moving}
         for fit, sums in _summed_terms(training, held_out, design, loss, trials).items():
             trial = trials[fit]
-            value, gradient, hessian = np.split(c * sums, [1, 1 + len(trial)])
-            objective = value[0] + penalty @ trial**2 / 2
+            objective = c * sums["loss"] + penalty @ trial**2 / 2
             if objective > lowest[fit] * (1 + 1e-12):
                 steps[fit] /= 2
                 continue
-            gradient = gradient + penalty * trial
-            hessian = hessian.reshape(len(trial), -1) + np.diag(penalty)
+            gradient = c * sums["gradient"] + penalty * trial
+            hessian = c * sums["hessian"] + np.diag(penalty)
             weights[fit], lowest[fit] = trial, objective
             steps[fit] = -np.linalg.solve(hessian, gradient)
             if -gradient @ steps[fit] <= tolerance * max(objective, 1.0):
@@ -91,20 +88,22 @@ def _summed_terms(
     design: Callable[[np.ndarray], np.ndarray],
     loss: SoftHinge,
     trials: dict[int, np.ndarray],
-) -> dict[int, np.ndarray]:
-    """Per fit, the loss, gradient and Hessian at its trial weights, end to end in one array."""
+) -> dict[int, Record]:
+    """Per fit, the ``loss``, ``gradient`` and ``hessian`` at its trial weights."""
 
     def shard_terms(shard: Record) -> Iterator[Record]:
-        inputs = design(shard["features"].reshape(len(shard["fold"]), -1))
-        inputs = np.column_stack([inputs, np.ones(len(inputs))])
+        inputs = np.column_stack([design(shard["features"]), np.ones(len(shard["fold"]))])
         for fit, weights in trials.items():
             terms = loss.terms(inputs @ weights, shard["positives"], shard["negatives"])
             value, slope, curvature = terms * (shard["fold"] != held_out[fit])
             bent = inputs[curvature > 0] * np.sqrt(curvature[curvature > 0, None])
-            sums = [[value.sum()], slope @ inputs, (bent.T @ bent).ravel()]
-            yield {"fit": fit, "sums": np.concatenate(sums)}
+            sums = {"loss": value.sum(), "gradient": slope @ inputs, "hessian": bent.T @ bent}
+            yield {"part": fit, "shard": shard["shard"], **sums}
 
-    partial = map_records(training.shards, shard_terms, "fit int, sums array<double>")
-    total = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
-    summed = partial.groupBy("fit").agg(total).toArrow()
-    return {record["fit"]: record["sums"] for record in as_records(summed)}
+    def add(pieces: list[Record]) -> Record:
+        return {name: sum(p[name] for p in pieces) for name in ("loss", "gradient", "hessian")}
+
+    schema = "part int, shard int, loss double, gradient binary, hessian binary"
+    partial = map_records(training.shards, shard_terms, schema)
+    shard_bytes = sum(8 * (len(weights) + 1) ** 2 for weights in trials.values())
+    return reduce_shards(partial, len(held_out), training.n_shards, shard_bytes, add)

@@ -1,16 +1,20 @@
-"""Gini trees as arrays of nodes, grown one level at a time from histograms."""
+"""Gini trees as arrays of nodes, grown one level at a time from histograms.
+
+A cell is one bin of one candidate feature at one node. Deep nodes have few rows, so a histogram
+lists only the ``cells`` that occur, in order, with their ``sums`` of positives and rows.
+"""
 
 import dataclasses
 from dataclasses import dataclass
 
 import numpy as np
 
-from turnout.learners.histograms import best_splits, cell_ids, sum_by_cell
+from turnout.learners.binning import BIN_BITS, MAX_BINS
 from turnout.operators.arrays import Record
 
 NODES_SCHEMA = (
-    "root array<int>, depth array<smallint>, positives array<bigint>, rows array<bigint>, "
-    "feature array<smallint>, cut array<smallint>, left array<int>"
+    "root binary, depth binary, positives binary, rows binary, feature binary, cut binary, "
+    "left binary"
 )
 
 
@@ -29,9 +33,7 @@ class Limits:
 
     def purity(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The split criterion over positives and rows: highest where Gini impurity falls most."""
-        positives, rows = left[0] + right[0], left[1] + right[1]
-        allowed = (np.minimum(left[1], right[1]) >= self.min_leaf) & (rows >= self.min_split)
-        allowed &= (positives > 0) & (positives < rows)
+        allowed = np.minimum(left[1], right[1]) >= self.min_leaf
         return np.where(allowed, left[0] ** 2 / left[1] + right[0] ** 2 / right[1], -np.inf)
 
 
@@ -127,7 +129,7 @@ class Growth:
         self.keep(splits["node"])
         nodes, left, total = self.nodes, splits["left"], splits["total"]
         nodes.positives[self.open], nodes.rows[self.open] = total[:2]
-        found = splits["gain"] > -np.inf
+        found = (splits["purity"] > -np.inf) & self._hopeful(total)
         parents, first_child = self.open[found], len(nodes.left)
         nodes.feature[parents] = candidates[splits["slot"], splits["node"]][found]
         nodes.cut[parents] = splits["cut"][found]
@@ -142,8 +144,7 @@ class Growth:
         self.tried = np.append(self.tried[~found] + self.n_slots, np.zeros(len(twice), int))
 
         sums = np.hstack([total[:, ~found], sides])
-        hopeful = (sums[0] > 0) & (sums[0] < sums[1]) & (self.tried < self.n_features)
-        hopeful &= self.limits.allow(self.nodes.depth[self.open], sums[1])
+        hopeful = self._hopeful(sums)
         self.keep(hopeful)
         return sums[:, hopeful]
 
@@ -157,21 +158,56 @@ class Growth:
         while len(self.open):
             candidates = self.candidates()
             histogram = tally(position, row, bins, amounts.take(row, 1), candidates)
-            self.split(best_splits(histogram, self.n_slots, self.limits.purity), candidates)
+            self.split(best_splits(histogram, self.n_slots, self.limits), candidates)
             node = self.nodes.descend(node, row, bins)
             position = self.positions()[node]
             active = np.flatnonzero(position >= 0)
             node, row, position = node[active], row[active], position[active]
         return self.nodes
 
+    def _hopeful(self, sums: np.ndarray) -> np.ndarray:
+        """Which open nodes hold both classes, are within the limits and have features left."""
+        mixed = (sums[0] > 0) & (sums[0] < sums[1])
+        allowed = self.limits.allow(self.nodes.depth[self.open], sums[1])
+        return mixed & allowed & (self.tried < self.n_features)
+
 
 def tally(
     position: np.ndarray, row: np.ndarray, bins: np.ndarray, amounts: np.ndarray, candidates: np.ndarray
 ) -> Record:
     """The histogram of rows at open nodes, over each node's candidate features."""
     values = bins.ravel().take(candidates.take(position, 1) * bins.shape[1] + row)
-    slots = np.arange(len(candidates))[:, None]
-    return sum_by_cell(cell_ids(position, slots, values, len(candidates)), amounts)
+    slot = np.arange(len(candidates))[:, None]
+    return _sum_by_cell((position * len(candidates) + slot) << BIN_BITS | values, amounts)
+
+
+def add_histograms(pieces: list[Record]) -> Record:
+    """The sum of histograms over the same nodes."""
+    return _sum_by_cell(*(np.hstack([piece[name] for piece in pieces]) for name in ("cells", "sums")))
+
+
+def best_splits(histogram: Record, n_slots: int, limits: Limits) -> Record:
+    """For each ``node`` of a histogram, the ``slot`` and ``cut`` of the highest ``purity``.
+
+    Bins above the cut go right. Ties go to the earlier slot, then the lower cut. ``left`` and
+    ``total`` are the sums on the left side and in the node.
+    """
+    cells, sums = histogram["cells"], histogram["sums"]
+    starts, lengths = _runs(cells >> BIN_BITS)
+    left = np.cumsum(sums, axis=1)
+    left -= np.repeat(left.take(starts, 1) - sums.take(starts, 1), lengths, axis=1)
+    total = np.repeat(left.take(starts + lengths - 1, 1), lengths, axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        purity = limits.purity(left.astype(float), (total - left).astype(float))
+
+    starts, lengths = _runs(cells // (n_slots << BIN_BITS))
+    tops = np.flatnonzero(purity == np.repeat(np.maximum.reduceat(purity, starts), lengths))
+    best = tops[np.searchsorted(tops, starts)]
+    node, slot = np.divmod(cells[best] >> BIN_BITS, n_slots)
+    # A cut lies midway through any empty bins between its two sides.
+    cut = (cells[best] + cells[np.minimum(best + 1, len(cells) - 1)] - 1) // 2 % MAX_BINS
+    sides = {"left": left[:, best], "total": total[:, best]}
+    return {"node": node, "slot": slot, "cut": cut, "purity": purity[best], **sides}
 
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
@@ -179,3 +215,22 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
     numbers = (numbers ^ numbers >> 30) * 0xBF58476D1CE4E5B9
     numbers = (numbers ^ numbers >> 27) * 0x94D049BB133111EB
     return numbers ^ numbers >> 31
+
+
+def _sum_by_cell(cells: np.ndarray, amounts: np.ndarray) -> Record:
+    n_rows = amounts.shape[1]
+    row_bits = n_rows.bit_length()
+    # Sorting values with the row number in their low bits is several times faster than argsort.
+    ordered = np.sort(cells << row_bits | np.arange(n_rows), axis=None)
+    cells, rows = ordered >> row_bits, ordered & ((1 << row_bits) - 1)
+    starts, lengths = _runs(cells)
+    running = np.cumsum(amounts.take(rows, 1), axis=1).take(starts + lengths - 1, 1)
+    return {"cells": cells[starts], "sums": np.diff(running, prepend=0)}
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and how long it is."""
+    changes = np.ones(len(ordered) + 1, bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=changes[1:-1])
+    bounds = np.flatnonzero(changes)
+    return bounds[:-1], bounds[1:] - bounds[:-1]

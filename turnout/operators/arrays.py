@@ -1,7 +1,14 @@
-"""Running NumPy code in tasks, over rows that hold arrays and over groups of bounded size."""
+"""Running NumPy code in tasks, over rows that hold arrays and over groups of bounded size.
 
+Arrays travel in ``binary`` columns: Spark copies those whole, where it would convert an ``array``
+column item by item. Sixteen bytes give the item type and number of rows, and the items follow.
+"""
+
+import gc
 import math
+import struct
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from typing import Any
 
 import numpy as np
@@ -11,12 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from turnout.session import shuffle_partitions
 from turnout.sources.tables import small_table
 from turnout.workspace import ship_package
 
-# One row: scalars as Python values and array columns as flat NumPy arrays.
+# One row: scalars as Python values, and binary columns as vectors or matrices.
 Record = dict[str, Any]
 
+# One task combines at most this many partial results.
+FAN_IN = 32
+
+# Partial results that cannot exceed this size in all are combined without a shuffle.
+MAX_COLLECTED_BYTES = 96 << 20
+
+_BATCH_BYTES = 2 << 20
+_HEADER = struct.Struct("<8sq")
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays, one matrix row each."""
@@ -26,21 +43,9 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def as_records(rows: pa.RecordBatch | pa.Table) -> Iterator[Record]:
     """The rows one by one, without copying their arrays."""
+    names = rows.schema.names
     for row in zip(*rows.columns, strict=True):
-        values = (v.values.to_numpy() if isinstance(v, pa.ListScalar) else v.as_py() for v in row)
-        yield dict(zip(rows.schema.names, values, strict=True))
-
-
-def as_batch(record: Record, schema: pa.Schema) -> pa.RecordBatch:
-    """A batch that holds one record."""
-
-    def column(field: pa.Field) -> pa.Array:
-        if not pa.types.is_list(field.type):
-            return pa.array([record[field.name]], field.type)
-        items = pa.array(np.ravel(record[field.name]), field.type.value_type)
-        return pa.ListArray.from_arrays(np.array([0, len(items)], np.int32), items, field.type)
-
-    return pa.record_batch([column(field) for field in schema], schema)
+        yield dict(zip(names, map(_decode, row), strict=True))
 
 
 def map_batches(
@@ -50,9 +55,20 @@ def map_batches(
 ) -> DataFrame:
     """Turn the Arrow batches of each partition into records."""
     ship_package(frame.sparkSession)
-    struct = StructType.fromDDL(schema)
-    arrow = to_arrow_schema(struct)
-    return frame.mapInArrow(lambda batches: (as_batch(r, arrow) for r in function(batches)), struct)
+    columns, arrow = _parse(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, n_bytes = [], 0
+        for record in function(batches):
+            rows.append(_encode(record, arrow))
+            n_bytes += sum(len(value) for value in rows[-1].values() if isinstance(value, bytes))
+            if n_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, arrow)
+                rows, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(rows, arrow)
+        _exempt_imports_from_collection()
+
+    return frame.mapInArrow(run, columns)
 
 
 def map_records(
@@ -73,13 +89,48 @@ def merge_records(
 ) -> DataFrame:
     """Turn the records of each ``key``, a number below ``n_keys``, into one record."""
     ship_package(frame.sparkSession)
-    struct = StructType.fromDDL(schema)
-    arrow = to_arrow_schema(struct)
+    columns, arrow = _parse(schema)
 
     def merge(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_batch(function(list(as_records(group))), arrow)])
+        return pa.Table.from_pylist([_encode(function(list(as_records(group))), arrow)], arrow)
+
+    return _dealt(frame, key, n_keys).groupBy(key).applyInArrow(merge, columns)
 
-    return _dealt(frame, key, n_keys).groupBy(key).applyInArrow(merge, struct)
+
+def reduce_shards(
+    partial: DataFrame,
+    n_parts: int,
+    n_shards: int,
+    shard_bytes: int,
+    combine: Callable[[list[Record]], Record],
+    finish: Callable[[Record], Record] = dict,
+    schema: str | None = None,
+) -> dict[int, Record]:
+    """Combine the results that each ``shard`` gave for each ``part``, finish and collect them.
+
+    A shard gives at most ``shard_bytes``. Beyond a small total the work is done by tasks, in as
+    many stages as ``FAN_IN`` requires, and only what ``finish`` returns (``schema``) is collected.
+    """
+
+    def combined(pieces: list[Record]) -> Record:
+        return combine(pieces) | {"part": pieces[0]["part"], "shard": pieces[0]["shard"] // FAN_IN}
+
+    def finished(pieces: list[Record]) -> Record:
+        return finish(combined(pieces)) | {"part": pieces[0]["part"]}
+
+    if n_shards * shard_bytes <= MAX_COLLECTED_BYTES:
+        by_part: dict[int, list[Record]] = {}
+        for piece in as_records(partial.toArrow()):
+            by_part.setdefault(piece["part"], []).append(piece)
+        return {part: finished(pieces) for part, pieces in by_part.items()}
+
+    unchanged = ", ".join(f"{name} {kind}" for name, kind in partial.dtypes)
+    while n_shards > FAN_IN:
+        n_shards = math.ceil(n_shards / FAN_IN)
+        lots = partial.selectExpr("*", f"int(part * {n_shards} + shard div {FAN_IN}) AS lot")
+        partial = merge_records(lots, "lot", n_parts * n_shards, combined, unchanged)
+    results = merge_records(partial, "part", n_parts, finished, schema or unchanged)
+    return {record["part"]: record for record in as_records(results.toArrow())}
 
 
 def probe_evenly(
@@ -98,8 +149,7 @@ def probe_evenly(
     """
     spark = probes.sparkSession
     ship_package(spark)
-    struct = StructType.fromDDL(schema)
-    nothing = to_arrow_schema(struct).empty_table()
+    columns, arrow = _parse(schema)
 
     plan, n_groups = [], 0
     for part, total in sorted(probes.groupBy("part").agg(F.sum(load)).collect()):
@@ -110,16 +160,16 @@ def probe_evenly(
 
     def grouped(side: DataFrame, group: str) -> GroupedData:
         # Fresh aliases keep the two sides apart when both derive from one table.
-        columns = [f"`{name}` AS `{name}`" for name in side.columns]
-        numbered = side.join(groups, "part").selectExpr(*columns, f"{group} AS _group")
+        aliases = [f"`{name}` AS `{name}`" for name in side.columns]
+        numbered = side.join(groups, "part").selectExpr(*aliases, f"{group} AS _group")
         return _dealt(numbered, "_group", n_groups).groupBy("_group")
 
     def answer(part_rows: pa.Table, probe_rows: pa.Table) -> pa.Table:
-        return function(part_rows, probe_rows) if probe_rows.num_rows else nothing
+        return function(part_rows, probe_rows) if probe_rows.num_rows else arrow.empty_table()
 
     copied = grouped(parts, "explode(sequence(_first, _first + _shares - 1))")
     split = grouped(probes, "_first + int(pmod(xxhash64(key), _shares))")
-    return copied.cogroup(split).applyInArrow(answer, struct)
+    return copied.cogroup(split).applyInArrow(answer, columns)
 
 
 def _dealt(frame: DataFrame, key: str, n_keys: int) -> DataFrame:
@@ -128,5 +178,38 @@ def _dealt(frame: DataFrame, key: str, n_keys: int) -> DataFrame:
     These groups are small in bytes but slow to compute, so neither hashing them nor letting Spark
     coalesce them by size would keep all cores busy.
     """
-    n_tasks = min(max(n_keys, 1), frame.sparkSession.sparkContext.defaultParallelism)
-    return frame.repartitionById(n_tasks, key)
+    spark = frame.sparkSession
+    n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return frame.repartitionById(min(max(n_keys, 1), n_tasks), key)
+
+
+@cache
+def _parse(schema: str) -> tuple[StructType, pa.Schema]:
+    columns = StructType.fromDDL(schema)
+    return columns, to_arrow_schema(columns)
+
+
+@cache
+def _exempt_imports_from_collection() -> None:
+    """Spare a worker the tenth of a second that it spends after every task walking its modules."""
+    gc.collect()
+    gc.freeze()
+
+
+def _encode(record: Record, schema: pa.Schema) -> dict:
+    def packed(items: np.ndarray) -> bytes:
+        header = _HEADER.pack(items.dtype.str.encode(), len(items) if items.ndim == 2 else 0)
+        return b"".join([header, items.ravel().data])
+
+    values = {name: record[name] for name in schema.names}
+    return {name: packed(v) if isinstance(v, np.ndarray) else v for name, v in values.items()}
+
+
+def _decode(value: pa.Scalar) -> Any:
+    if not isinstance(value, pa.BinaryScalar):
+        return value.as_py()
+    content = value.as_buffer()
+    kind, n_rows = _HEADER.unpack_from(content)
+    items = np.frombuffer(content, kind.rstrip(b"\0").decode(), offset=_HEADER.size)
+    items = items if items.flags.aligned else items.copy()
+    return items.reshape(n_rows, -1) if n_rows else items

@@ -5,6 +5,7 @@ scores and sums the loss and its derivatives, so neither scores nor groups are e
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from turnout.workspace import materialize
 
 MAX_PASSES = 100
 
-# A fit ends once its next step promises less than this per row. That step is still taken, and
-# leaves an error of about the same size in the parameters.
-TOLERANCE = 1e-11
+# Fitting ends once no next step promises more than this share of its loss. That step is still
+# taken, and leaves an error of about the same size in the parameters.
+TOLERANCE = 1e-10
 
 
 def fit_sigmoids(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -27,12 +28,12 @@ def fit_sigmoids(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     score has no fit and no row. ``log_loss`` is the mean cross-entropy at the minimum.
     """
     counts = materialize(counts)
-    start = Lookup.of(_starting_fits(counts, by), by)
-    fits = start.table
+    fits = Lookup.of(_starting_fits(counts, by), by)
     for _ in range(MAX_PASSES):
-        moving = fits.where("NOT done")
-        if moving.isEmpty():
-            return fits.selectExpr(
+        points = fits.attach(counts).where("fixed IS NOT NULL")
+        fits = replace(fits, table=materialize(_newton_step(_derivatives(points, by))))
+        if fits.table.where("NOT done").isEmpty():
+            return fits.table.selectExpr(
                 *by,
                 "fixed.n_positive",
                 "fixed.n_negative",
@@ -40,9 +41,6 @@ def fit_sigmoids(counts: DataFrame, by: Sequence[str]) -> DataFrame:
                 "b + db - (a + da) * fixed.centre / fixed.span AS intercept",
                 "(loss - promise / 2) / (fixed.n_positive + fixed.n_negative) AS log_loss",
             )
-        points = Lookup(moving, by, start.n_bytes).attach(counts).where("NOT done")
-        stepped = _newton_step(_derivatives(points, by))
-        fits = materialize(stepped.unionByName(fits.where("done")).repartition(*by))
     raise ArithmeticError(f"Calibration did not settle within {MAX_PASSES} passes.")
 
 
@@ -62,8 +60,6 @@ def _starting_fits(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         "0D AS da",
         "0D AS db",
         "double('inf') AS loss",
-        "0D AS promise",
-        "false AS done",
     )
 
 

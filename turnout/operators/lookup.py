@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from turnout.session import shuffle_partitions
 from turnout.workspace import materialize
@@ -61,4 +61,6 @@ def _width(value: Column, kind: DataType) -> Column:
     if isinstance(kind, ArrayType):
         items = F.aggregate(value, word, lambda total, item: total + _width(item, kind.elementType))
         return F.coalesce(items, word)
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), word)
     return word

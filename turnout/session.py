@@ -1,6 +1,6 @@
 """The Spark session that the command line uses, and concurrent job submission."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -12,10 +12,7 @@ SETTINGS = {
     # Iterative fits checkpoint often; Spark removes each checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
-}
-
-# Streams keep state per teacher or message, which outgrows the executors' heap.
-STREAM_SETTINGS = {
+    # Streams keep state per teacher or message, which outgrows the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,10 +20,10 @@ STREAM_SETTINGS = {
 }
 
 
-def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. No result depends on ``SETTINGS``; they only save resources."""
-    chosen = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("turnout").config(map=chosen).getOrCreate()
+def start_session() -> SparkSession:
+    """Join the running session or start one. No result depends on ``SETTINGS``."""
+    running = SparkSession.getActiveSession()
+    return running or SparkSession.builder.appName("turnout").config(map=SETTINGS).getOrCreate()
 
 
 def concurrently(spark: SparkSession, job: Callable, items: Iterable, width: int = 8) -> list:
