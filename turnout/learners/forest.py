@@ -18,15 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.learners.base import (
-    FOLDS,
-    NO_FOLD,
-    Learner,
-    Model,
-    TrainingSet,
-    resample,
-    score_distinct,
-)
+from turnout.learners.base import FOLDS, NO_FOLD, Learner, Model, TrainingSet, resample
 from turnout.learners.binning import Binning
 from turnout.learners.trees import (
     NODES_SCHEMA,
@@ -48,6 +40,7 @@ from turnout.operators.arrays import (
     probe_evenly,
     reduce_shards,
 )
+from turnout.operators.lookup import once_per_value
 from turnout.operators.sampling import SEED
 from turnout.workspace import materialize
 
@@ -197,7 +190,7 @@ class ForestModel(Model):
         def mean_vote(queries: DataFrame) -> DataFrame:
             return self.votes(queries, [self.settings]).selectExpr("key", "scores[0] AS score")
 
-        return score_distinct(rows, mean_vote)
+        return once_per_value(rows, ["features", "held_out"], mean_vote)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.learners.base import NO_FOLD, Learner, Model, TrainingSet, score_distinct
+from turnout.learners.base import NO_FOLD, Learner, Model, TrainingSet
+from turnout.operators.lookup import once_per_value
 from turnout.operators.neighbours import NeighbourIndex
 
 
@@ -21,7 +22,7 @@ class NeighbourModel(Model):
         def vote(queries: DataFrame) -> DataFrame:
             return self.index.nearest(queries).groupBy("key").agg(F.avg("label").alias("score"))
 
-        return score_distinct(rows, vote)
+        return once_per_value(rows, ["features", "held_out"], vote)
 
 
 @dataclass(frozen=True)

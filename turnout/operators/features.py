@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from turnout.operators.encoding import CategoryEncoder, encoding_names
 from turnout.operators.preprocessing import MedianImputer, Scaler
 from turnout.operators.profiles import DATE_FEATURES, FLAGS
+from turnout.session import side_by_side
 
 STATE_FEATURES = encoding_names("state")
 FEATURES = (*FLAGS, *STATE_FEATURES, *DATE_FEATURES)
@@ -26,8 +27,12 @@ class FeatureEncoder:
     @classmethod
     def fit(cls, labelled: DataFrame) -> "FeatureEncoder":
         """Learn everything from ``labelled`` and nothing from other rows."""
-        states = CategoryEncoder.fit(labelled, ["state"], "state")
-        return cls(states, MedianImputer.fit(labelled, DATE_FEATURES))
+        states, imputer = side_by_side(
+            labelled.sparkSession,
+            lambda: CategoryEncoder.fit(labelled, ["state"], "state"),
+            lambda: MedianImputer.fit(labelled, DATE_FEATURES),
+        )
+        return cls(states, imputer)
 
     @property
     def kept(self) -> list[str]:

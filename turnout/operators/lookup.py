@@ -1,6 +1,6 @@
 """Many-to-one left joins that stay balanced when one key holds much of the left side."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ HOT_KEY_SHARE = 0.001
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, and its measured size."""
+    """A table with one or a few rows per key, and its measured size."""
 
     table: DataFrame
     keys: Sequence[str]
@@ -53,6 +53,27 @@ def salted_left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) ->
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
+def digest(*columns: str) -> dict[str, Column]:
+    """A 128-bit hash in two columns, which sort and join far faster than the arrays they stand for."""
+    return {f"_digest_{half}": F.xxhash64(F.lit(half), *columns) for half in (0, 1)}
+
+
+def once_per_value(
+    rows: DataFrame, inputs: Sequence[str], compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the results of a costly step to ``rows``, taking it once for each distinct ``inputs``.
+
+    ``rows`` have a unique ``key``. ``compute`` gets each value under one of its keys, spread over
+    all cores, and returns that ``key`` with its results.
+    """
+    values = rows.groupBy(*inputs).agg(F.min("key").alias("key"))
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    distinct = materialize(values.repartition(n_cores, "key"))
+    results, hashes = compute(distinct), digest(*inputs)
+    by_value = distinct.withColumns(hashes).join(results, "key").drop("key", *inputs)
+    return Lookup.of(by_value, list(hashes)).attach(rows.withColumns(hashes)).drop(*hashes)
+
+
 def _width(value: Column, kind: DataType) -> Column:
     """About how many bytes a value takes in a row."""
     word = F.lit(8).cast("bigint")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.operators.arrays import as_matrix, probe_evenly
+from turnout.operators.lookup import digest
 from turnout.workspace import materialize, ship_package
 
 CELL_POINTS = 2048
@@ -82,7 +83,8 @@ class NeighbourIndex:
     def build(cls, points: DataFrame, k: int, cell_points: int = CELL_POINTS) -> "NeighbourIndex":
         """Partition ``points``. Of equal points only the ``k`` lowest keys can ever be chosen."""
         ship_package(points.sparkSession)
-        among_equals = F.row_number().over(Window.partitionBy("features", "fold").orderBy("key"))
+        equals = Window.partitionBy(*digest("features", "fold").values())
+        among_equals = F.row_number().over(equals.orderBy("key"))
         ranked = points.select("key", "label", "fold", "features", among_equals.alias("_nth"))
         eligible = materialize(ranked.where(F.col("_nth") <= k).drop("_nth"))
 

@@ -10,7 +10,7 @@ from turnout.operators.rollups import class_balance, engagement_by
 from turnout.operators.sampling import assign_splits
 from turnout.plans.engagement import labelled_teachers
 from turnout.sources.fitted import save_fitted
-from turnout.sources.tables import small_table, write_table
+from turnout.sources.tables import small_table, write_tables
 from turnout.workspace import materialize, new_folder
 
 
@@ -43,12 +43,13 @@ def build_feature_table(spark: SparkSession, data_dir: str, output: str | None =
     rows = describe_teachers(labelled_teachers(spark, data_dir))
     encoder = FeatureEncoder.fit(rows)
     save_fitted(spark, encoder, f"{output}/encoder")
-    write_table(class_balance(rows), f"{output}/class_counts")
     screen = [(name, name in encoder.kept, encoder.imputer.medians.get(name)) for name in FEATURES]
-    screen_table = small_table(spark, screen, "feature string, kept boolean, median double")
-    write_table(screen_table, f"{output}/feature_screen")
-    table = encoder.transform(rows).select("teacher_id", "engaged", *FEATURES)
-    return write_table(table, f"{output}/features")
+    return write_tables(
+        output,
+        features=encoder.transform(rows).select("teacher_id", "engaged", *FEATURES),
+        class_counts=class_balance(rows),
+        feature_screen=small_table(spark, screen, "feature string, kept boolean, median double"),
+    )["features"]
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@ from turnout.learners.base import NO_FOLD
 from turnout.learners.knn import NearestNeighbours
 from turnout.learners.predictor import Predictor
 from turnout.operators.features import FEATURES
-from turnout.operators.lookup import Lookup
+from turnout.operators.lookup import once_per_value
 from turnout.operators.neighbours import NeighbourIndex
 from turnout.operators.profiles import latest_messages, with_own_features
 from turnout.plans.engagement import labelled_teachers
 from turnout.plans.training import Cohort
 from turnout.sources.keyed_table import KeyedTable
 from turnout.sources.tables import PROFILE_COLUMNS, SCHEMAS, read_table, write_table
-from turnout.workspace import materialize, new_folder
+from turnout.workspace import new_folder
 
 DEFAULT_MODEL = "logistic_regression"
 SHORTLIST_SIZE = 10
@@ -79,15 +79,15 @@ def approx_nearest_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = Cohort.whole(labelled_teachers(spark, data_dir))
     index = NeighbourIndex.build(cohort.examples, NearestNeighbours.k)
     prepared = cohort.preprocessing.transform(with_own_features(_messages(spark, data_dir)))
-    messages = materialize(prepared.select("message_id", "features"))
-    distinct = materialize(messages.groupBy("features").agg(F.min("message_id").alias("key")))
-    found = index.nearest(distinct.withColumn("held_out", F.lit(NO_FOLD)), APPROXIMATE_REACH)
-    place = F.row_number().over(Window.partitionBy("key").orderBy("distance", "neighbour"))
-    neighbours = Lookup.of(distinct.join(found.withColumn("place", place), "key"), ["features"])
-    return (
-        neighbours.attach(messages)
-        .where("place IS NOT NULL")
-        .selectExpr("message_id", "place", "neighbour AS neighbour_id", "label AS engaged", "distance")
+
+    def search(queries: DataFrame) -> DataFrame:
+        found = index.nearest(queries.withColumn("held_out", F.lit(NO_FOLD)), APPROXIMATE_REACH)
+        closest_first = Window.partitionBy("key").orderBy("distance", "neighbour")
+        return found.withColumn("place", F.row_number().over(closest_first))
+
+    found = once_per_value(prepared.selectExpr("message_id AS key", "features"), ["features"], search)
+    return found.where("place IS NOT NULL").selectExpr(
+        "key AS message_id", "place", "neighbour AS neighbour_id", "label AS engaged", "distance"
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -36,6 +37,11 @@ def concurrently(spark: SparkSession, job: Callable, items: Iterable, width: int
             pool.shutdown(cancel_futures=True)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Take independent steps at the same time, and give their results in order."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from turnout.session import concurrently
 from turnout.sources import files
 
 PROFILE_COLUMNS = ("state", "city", "registered_raw", "birth_raw")
@@ -53,6 +54,13 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(files.escape_glob(path))
 
 
+def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Replace several tables in ``folder`` at the same time, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    stored = concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
+    return dict(zip(tables, stored, strict=True))
+
+
 def retire_table(spark: SparkSession, path: str, schema: StructType | str) -> None:
     """Replace an earlier run's table by an empty one, when this run has no such result."""
     if files.exists(spark, path):
