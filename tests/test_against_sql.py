@@ -6,6 +6,8 @@ from tests.support import assert_same_table, run_sql
 from turnout.plans import (
     audits,
     audits_sql,
+    diagnostics,
+    diagnostics_sql,
     engagement,
     engagement_sql,
     evaluation,
@@ -29,6 +31,7 @@ STATEMENTS = {
     engagement.student_rollup: engagement_sql.STUDENT_ROLLUP,
     engagement.teacher_engagement: engagement_sql.TEACHER_ENGAGEMENT,
     engagement.label_distribution: engagement_sql.LABEL_DISTRIBUTION,
+    engagement.engagement_rate: engagement_sql.ENGAGEMENT_RATE,
     engagement.state_profile: engagement_sql.STATE_PROFILE,
     engagement.engagement_by_signup_time: engagement_sql.ENGAGEMENT_BY_SIGNUP_TIME,
     engagement.engagement_by_profile: engagement_sql.ENGAGEMENT_BY_PROFILE,
@@ -60,6 +63,7 @@ STATEMENTS = {
     features.city_encodings: features_sql.CITY_ENCODINGS,
     preparation.build_feature_table: preparation_sql.FEATURE_TABLE,
     preparation.stratified_folds: preparation_sql.FOLDS,
+    preparation.stratified_split: preparation_sql.TWO_WAY_SPLIT,
     preparation.train_validation_test_split: preparation_sql.SPLITS,
     preparation.split_summary: preparation_sql.SPLIT_SUMMARY,
     preparation.constant_baseline: preparation_sql.CONSTANT_BASELINE,
@@ -68,6 +72,9 @@ STATEMENTS = {
     signups.merge_signups: signups_sql.MERGED_TEACHERS,
     signups.transform_signups: signups_sql.MESSAGE_FEATURES,
     signups.gaussian_naive_bayes: signups_sql.NAIVE_BAYES_SCORES,
+    diagnostics.encoding_leakage: diagnostics_sql.ENCODING_LEAKAGE,
+    diagnostics.signup_drift: diagnostics_sql.SIGNUP_DRIFT,
+    diagnostics.score_reliability: diagnostics_sql.SCORE_RELIABILITY,
     registrations.stream_student_rollup: engagement_sql.STUDENT_ROLLUP,
     registrations.stream_state_profile: stored_tables_sql.STATE_ENGAGEMENT,
     messages.stream_signup_counts: stored_tables_sql.DAILY_COUNTS,

@@ -7,8 +7,7 @@ from pyspark.ml import classification
 
 from tests import brute_force
 from tests.examples import Examples
-from turnout.learners import forest
-from turnout.learners.base import FOLDS, NO_FOLD, TrainingSet, UnfitTrainingData
+from turnout.learners import forest, training_set
 from turnout.learners.bayes import GaussianBayes
 from turnout.learners.binning import MAX_BINS, Binning
 from turnout.learners.boosting import GradientBoosting, NewtonBoosting
@@ -17,6 +16,7 @@ from turnout.learners.knn import NearestNeighbours
 from turnout.learners.logistic import LogisticRegression
 from turnout.learners.mllib import MllibLearner
 from turnout.learners.svm import KernelSvm
+from turnout.learners.training_set import FOLDS, NO_FOLD, TrainingSet, UnfitTrainingData
 from turnout.operators import arrays
 from turnout.sources.fitted import load_fitted, save_fitted
 
@@ -53,7 +53,7 @@ def fit(learner, examples, held_out=(NO_FOLD,)):
 def test_equal_examples_are_counted_once_per_fold(noisy, training):
     distinct = np.unique(np.column_stack([noisy.x + 0.0, noisy.folds]), axis=0)
     assert training.n_patterns == len(distinct)
-    assert (training.n_rows, training.n_positive) == (len(noisy.x), noisy.labels.sum())
+    assert (training.n_rows, training.class_counts()[1]) == (len(noisy.x), noisy.labels.sum())
 
 
 def test_logistic_regression_reaches_the_minimum(noisy, training):
@@ -186,8 +186,9 @@ def test_overlapped_trees_have_exact_leaves_and_fit_as_well(noisy, training):
     ids=lambda learner: type(learner).__name__,
 )
 def test_merging_in_tasks_gives_the_same_model(noisy, learner, monkeypatch):
+    monkeypatch.setattr(training_set, "MAX_SHARD_PATTERNS", 100)
     with TrainingSet(noisy.frame) as prepared:
-        prepared.n_shards = 5
+        assert prepared.n_shards == 5
         expected = noisy.scored(learner.fit(prepared))
         monkeypatch.setattr(arrays, "MAX_COLLECTED_BYTES", 0)
         monkeypatch.setattr(arrays, "FAN_IN", 2)

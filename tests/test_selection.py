@@ -14,12 +14,12 @@ from tests.examples import Examples
 from tests.support import run_sql, tuples, write_rows
 from turnout import cli
 from turnout.learners import catalog, search
-from turnout.learners.base import FOLDS, TrainingSet, UnfitTrainingData
 from turnout.learners.bayes import GaussianBayes
 from turnout.learners.boosting import GradientBoosting, NewtonBoosting
 from turnout.learners.comparison import Comparison
 from turnout.learners.forest import RandomForest
 from turnout.learners.logistic import LogisticRegression
+from turnout.learners.training_set import FOLDS, TrainingSet, UnfitTrainingData
 from turnout.plans import evaluation, selection, training
 
 

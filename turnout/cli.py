@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from turnout.plans import (
     audits,
+    diagnostics,
     engagement,
     evaluation,
     exports,
@@ -35,6 +36,7 @@ _MODULES = (
     selection,
     signups,
     evaluation,
+    diagnostics,
     registrations,
     messages,
     monitoring,

@@ -1,110 +1,21 @@
-"""What all classifiers share: the training set, and the interfaces for fitting and scoring.
+"""The interfaces for fitting and scoring that all classifiers share.
 
-Examples are rows with a unique ``key``, a 0/1 ``label``, a ``fold`` and an array of ``features``.
 A learner makes several fits in the same passes over the data, each leaving out one fold or none,
 so cross-validation adds arithmetic but no further Spark jobs.
 """
 
 import dataclasses
-import math
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Hashable, Sequence
 from functools import reduce
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.measures import predicted_class
-from turnout.operators.arrays import Record, as_matrix, map_batches
-from turnout.operators.sampling import N_FOLDS
-from turnout.workspace import materialize
-
-# The fit that leaves out this fold uses every example.
-NO_FOLD = -1
-FOLDS = tuple(range(N_FOLDS))
-
-MAX_SHARD_PATTERNS = 1 << 17
-
-SHARD_SCHEMA = "shard int, fold binary, positives binary, negatives binary, features binary"
-
-
-class UnfitTrainingData(ValueError):
-    """The examples cannot support the model that was asked for."""
-
-
-class TrainingSet:
-    """Examples, reduced to ``patterns``: distinct features and fold, with a count per class.
-
-    Sign-up features are a state, a date, an hour and an age, so patterns stop growing long before
-    the examples do, and any number of identical examples costs one row. Use it in a ``with`` block,
-    which releases the cached shards.
-    """
-
-    def __init__(self, examples: DataFrame):
-        self.spark = examples.sparkSession
-        self.examples = examples.selectExpr("key", "label", "coalesce(fold, 0) AS fold", "features")
-        counts = self.examples.groupBy("features", "fold").agg(
-            F.min("key").alias("key"),
-            F.expr("count_if(label = 1)").alias("positives"),
-            F.expr("count_if(label = 0)").alias("negatives"),
-        )
-        self.patterns = materialize(counts)
-        sizes = "count(*)", "sum(positives)", "sum(negatives)", "max(size(features))"
-        found = [size or 0 for size in self.patterns.selectExpr(*sizes).first()]
-        self.n_patterns, self.n_positive, self.n_negative, self.n_features = found
-        if not self.n_patterns:
-            raise UnfitTrainingData("There are no rows to train on.")
-        # A pass costs one shard's work plus one merge per shard, so the square root balances it.
-        balanced = math.ceil(math.sqrt(self.n_patterns) / 48)
-        self.n_shards = max(2, balanced, math.ceil(self.n_patterns / MAX_SHARD_PATTERNS))
-        self._shards: DataFrame | None = None
-        self._lock = threading.Lock()
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_) -> None:
-        if self._shards is not None:
-            self._shards.unpersist()
-
-    @property
-    def n_rows(self) -> int:
-        """The number of examples."""
-        return self.n_positive + self.n_negative
-
-    @property
-    def shards(self) -> DataFrame:
-        """The patterns as one row of arrays per task, cached for fits that pass over them often."""
-        with self._lock:
-            if self._shards is None:
-                shard = F.pmod(F.xxhash64("key"), F.lit(self.n_shards)).cast("int")
-                dealt = self.patterns.withColumn("shard", shard).repartitionById(self.n_shards, "shard")
-                self._shards = materialize(map_batches(dealt, _pack, SHARD_SCHEMA)).persist()
-        return self._shards
-
-    def require_both_classes(self) -> None:
-        """Raise ``UnfitTrainingData`` if every example has the same label."""
-        if not (self.n_positive and self.n_negative):
-            raise UnfitTrainingData(
-                f"Training needs both classes, but only one class occurs: {self.n_positive} rows "
-                f"are engaged and {self.n_negative} are not."
-            )
-
-    def class_counts(self, held_out: Sequence[int]) -> np.ndarray:
-        """The negatives and positives that each fit trains on."""
-        folds = self.patterns.groupBy("fold").sum("negatives", "positives").collect()
-        left_out = {fold: counts for fold, *counts in folds}
-        whole = np.array([self.n_negative, self.n_positive])
-        return np.array([whole - left_out.get(fold, 0) for fold in held_out])
-
-    def fingerprint(self) -> int:
-        """A hash of the examples that ignores their order and rounding noise in the features."""
-        content = "key, fold, positives, negatives, transform(features, x -> round(x, 6))"
-        return self.patterns.selectExpr(f"bit_xor(xxhash64({content}))").first()[0]
+from turnout.learners.training_set import FOLDS, NO_FOLD, TrainingSet
 
 
 class Model(ABC):
@@ -167,30 +78,3 @@ def per_fit(expressions: Sequence[str], held_out: Sequence[int]) -> Column:
     """The SQL expression that belongs to each row's ``held_out``."""
     cases = (f"WHEN {fold} THEN {sql}" for fold, sql in zip(held_out, expressions, strict=True))
     return F.expr(f"CASE held_out {' '.join(cases)} END")
-
-
-def in_each_fit(rows: DataFrame, held_out: Sequence[int]) -> DataFrame:
-    """Each row once for every fit that trains on it, with that fit's ``held_out``."""
-    return rows.withColumn("held_out", F.explode(F.lit(list(held_out)))).where("fold != held_out")
-
-
-def resample(shard: Record, seed: int, tree: int, share: float | None = None) -> np.ndarray:
-    """The positives and negatives of each pattern in a tree's random sample of the examples.
-
-    The sample keeps each example with chance ``share`` or, without one, is a Poisson bootstrap.
-    Every fold has its own random stream, so a fit owes nothing to the fold that it leaves out.
-    """
-    counts = np.array([shard["positives"], shard["negatives"]])
-    bounds = np.searchsorted(shard["fold"], range(N_FOLDS + 1))
-    for fold, own in enumerate(np.split(counts, bounds[1:-1], axis=1)):
-        chance = np.random.default_rng([seed, tree, shard["shard"], fold])
-        own[:] = chance.poisson(own) if share is None else chance.binomial(own, share)
-    return counts
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
-    if received := list(batches):
-        patterns = pa.Table.from_batches(received).sort_by([("fold", "ascending"), ("key", "ascending")])
-        counts = {name: patterns[name].to_numpy() for name in ("fold", "positives", "negatives")}
-        shard = patterns["shard"][0].as_py()
-        yield {"shard": shard, "features": as_matrix(patterns["features"]), **counts}

@@ -9,15 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.measures import sigmoid
-from turnout.learners.base import (
-    NO_FOLD,
-    Learner,
-    Model,
-    TrainingSet,
-    UnfitTrainingData,
-    in_each_fit,
-    per_fit,
-)
+from turnout.learners.base import Learner, Model, per_fit
+from turnout.learners.training_set import FOLDS, NO_FOLD, TrainingSet, UnfitTrainingData
 
 # A smaller probability is given as 0.
 SMALLEST_SCORE = 1e-300
@@ -66,17 +59,24 @@ class GaussianBayes(Learner):
             F.expr(f"array({', '.join(f'{moment}({feature})' for feature in features)})")
             for moment in ("avg", "var_pop")
         ]
-        classes = in_each_fit(training.examples, held_out).groupBy("held_out", "label")
-        counts = np.zeros((len(held_out), 2))
-        means, variances = np.zeros((2, *counts.shape, training.n_features))
-        for fold, label, *found in classes.agg(F.count("*"), *moments).collect():
-            at = held_out.index(fold), label
-            counts[at], means[at], variances[at] = found
-
-        shares = (counts / counts.sum(axis=1, keepdims=True).clip(1))[..., None]
-        centres = (shares * means).sum(axis=1, keepdims=True)
-        widest = (shares * (variances + (means - centres) ** 2)).sum(axis=1).max(axis=1)
+        sizes = np.zeros((2, len(FOLDS)))
+        moments_by_fold = np.zeros((2, *sizes.shape, training.n_features))
+        groups = training.examples.groupBy("label", "fold").agg(F.count("*"), *moments)
+        for label, fold, size, *found in groups.collect():
+            sizes[label, fold], moments_by_fold[:, label, fold] = size, found
+
+        in_fit = np.not_equal.outer(held_out, FOLDS)[:, None]
+        counts, means, variances = _pooled(sizes * in_fit, *moments_by_fold)
+        widest = _pooled(counts, means, variances)[2].max(axis=1)
         if not widest.any():
             raise UnfitTrainingData("Naive Bayes needs a feature that varies, but all are constant.")
         variances += self.smoothing * np.where(widest > 0, widest, 1.0)[:, None, None]
         return BayesModel(list(held_out), counts, means, variances)
+
+
+def _pooled(sizes: np.ndarray, means: np.ndarray, variances: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The size, means and variances of the groups along the last axis of ``sizes`` taken together."""
+    shares = (sizes / sizes.sum(axis=-1, keepdims=True).clip(1))[..., None]
+    centres = (shares * means).sum(axis=-2)
+    spreads = (shares * (variances + (means - centres[..., None, :]) ** 2)).sum(axis=-2)
+    return sizes.sum(axis=-1), centres, spreads

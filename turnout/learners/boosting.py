@@ -8,122 +8,23 @@ exact, from all rows and all earlier trees. A model takes about one pass per tre
 per tree and level; ``overlap=False`` grows the trees strictly in turn.
 """
 
-import dataclasses
 from abc import abstractmethod
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
-from functools import cache, lru_cache, partial
-from itertools import pairwise
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.learners.base import FOLDS, NO_FOLD, Learner, Model, TrainingSet, resample
-from turnout.learners.binning import Binning, JointBins
-from turnout.learners.newton import expit
-from turnout.operators.arrays import Record, as_matrix, map_records, reduce_shards
+from turnout.learners.base import Learner
+from turnout.learners.boosted_model import BoostedModel
+from turnout.learners.boosting_passes import boost
+from turnout.learners.training_set import FOLDS, NO_FOLD, TrainingSet
 from turnout.operators.sampling import SEED
-from turnout.workspace import materialize, ship_package
 
-# Gradients and curvatures are summed as whole multiples of one over this. Such sums are exact, so
-# neither the order of the rows nor that of the merges can change a tree.
-SCALE = 1 << 18
-
-# Margins are stored after this many passes; in between, tasks replay the few newer trees.
-PASSES_PER_CHECKPOINT = 12
-
-# A split is named by its position among all features' bins. No row lies above the very last bin,
-# so a node with this split sends everything left.
-NO_SPLIT = -1
-
-# Rows are taken through this many trees at once.
-TREES_PER_STEP = 32
-
-_STATE_SCHEMA = (
-    "shard int, fold binary, positives binary, negatives binary, bins binary, margins binary"
-)
-_HISTOGRAM_SCHEMA = "part int, shard int, node binary, sums binary"
-_SPLITS_SCHEMA = "part int, node binary, split binary, gain binary, left binary, right binary"
-
-
-@dataclass(frozen=True)
-class Ensemble:
-    """One fit: a starting margin and full binary trees, one per row, stored level by level.
-
-    On a level of ``w`` nodes, node ``i`` has the children ``i`` and ``i + w`` on the next.
-    """
-
-    start: float
-    splits: np.ndarray
-    leaves: np.ndarray
-
-    def __getitem__(self, trees: slice) -> "Ensemble":
-        return Ensemble(self.start, self.splits[trees], self.leaves[trees])
-
-    def reached(self, above: np.ndarray, n_rows: int) -> np.ndarray:
-        """The leaf of each tree that each row reaches, given the rows' ``Binning.above`` bits.
-
-        Every node holds its rows as a bit set, which steers 64 rows per machine operation.
-        """
-        n_trees, n_leaves = self.leaves.shape
-        leaf = np.zeros((n_trees, n_rows), np.min_scalar_type(n_leaves - 1))
-        members = np.empty((n_trees, n_leaves // 2, above.shape[1]), np.uint64)
-        members[:, 0] = ~np.uint64(0)
-        for level in range(n_leaves.bit_length() - 1):
-            width = 1 << level
-            right = above[self.splits[:, width - 1 : 2 * width - 1]]
-            right &= members[:, :width]
-            turned = np.bitwise_or.reduce(right, axis=1).view(np.uint8)
-            leaf += np.unpackbits(turned, axis=1, count=n_rows) * leaf.dtype.type(width)
-            if 2 * width < n_leaves:
-                members[:, :width] ^= right
-                members[:, width : 2 * width] = right
-        return leaf
-
-    def advance(self, margin: np.ndarray, reached: np.ndarray) -> np.ndarray:
-        """``margin`` plus the values of the leaves ``reached`` in the first trees."""
-        for tree, leaf in enumerate(reached):
-            margin = margin + self.leaves[tree].take(leaf)
-        return margin
-
-
-@dataclass(frozen=True)
-class BoostedModel(Model):
-    """An ensemble per fit, and the total gain of each feature's splits in the first."""
-
-    held_out: Sequence[int]
-    binning: Binning
-    ensembles: Sequence[Ensemble]
-    gains: np.ndarray
-
-    def importances(self) -> np.ndarray:
-        return self.gains / (self.gains.sum() or 1.0)
-
-    def staged_scores(self, sizes: Sequence[int]) -> Column:
-        """An array of each row's scores after the ascending numbers of trees in ``sizes``."""
-
-        @F.arrow_udf("array<double>")
-        def scores(features: pa.Array, held_out: pa.Array) -> pa.Array:
-            vectors, found = as_matrix(features), np.empty((len(features), len(sizes)))
-            for fold in np.unique(held_out):
-                rows = held_out.to_numpy() == fold
-                ensemble = self.ensembles[self.held_out.index(fold)]
-                above, margin = self.binning.above(self.binning.apply(vectors[rows])), ensemble.start
-                for stage, (done, size) in enumerate(pairwise([0, *sizes])):
-                    for first in range(done, size, TREES_PER_STEP):
-                        trees = ensemble[first : min(first + TREES_PER_STEP, size)]
-                        margin = trees.advance(margin, trees.reached(above, rows.sum()))
-                    found[rows, stage] = expit(margin)
-            return pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(sizes)), found.ravel())
-
-        return scores("features", "held_out")
-
-    def _score(self, rows: DataFrame) -> DataFrame:
-        ship_package(rows.sparkSession)
-        return rows.withColumn("score", self.staged_scores([len(self.ensembles[0].leaves)])[0])
+# Less than any row's curvature. It keeps the value of an empty leaf at 0.
+_TINY = 1e-12
 
 
 @dataclass(frozen=True)
@@ -198,7 +99,7 @@ class GradientBoosting(Boosting):
         return np.where((pairs > 0) & (total[1] >= self.min_split), explained, 0.0)
 
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        return -self.learning_rate * sums[0] / np.maximum(sums[2], 1)
+        return -self.learning_rate * sums[0] / np.maximum(sums[2], _TINY)
 
 
 @dataclass(frozen=True)
@@ -215,185 +116,11 @@ class NewtonBoosting(Boosting):
 
     def gain(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
         def worth(sums: np.ndarray) -> np.ndarray:
-            return sums[0] ** 2 / (sums[1] + self.penalty * SCALE)
+            return sums[0] ** 2 / (sums[1] + self.penalty)
 
         right = total - left
-        allowed = np.minimum(left[1], right[1]) >= max(self.min_curvature * SCALE, 1)
+        allowed = np.minimum(left[1], right[1]) >= max(self.min_curvature, _TINY)
         return np.where(allowed, worth(left) + worth(right) - worth(total), 0.0)
 
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        return -self.learning_rate * sums[0] / np.maximum(sums[1] + self.penalty * SCALE, 1)
-
-
-@dataclass(frozen=True)
-class _Fit:
-    """An ensemble in the making."""
-
-    learner: Boosting
-    held_out: int
-    ensemble: Ensemble
-    gains: np.ndarray
-
-    @classmethod
-    def begin(cls, learner: Boosting, held_out: int, start: float, n_features: int) -> "_Fit":
-        n_trees, n_leaves = learner.n_rounds, 1 << learner.max_depth
-        splits = np.full((n_trees, n_leaves - 1), NO_SPLIT, np.int32)
-        ensemble = Ensemble(start, splits, np.zeros((n_trees, n_leaves)))
-        return cls(learner, held_out, ensemble, np.zeros(n_features))
-
-    def since(self, stored_pass: int, this_pass: int) -> "_Fit":
-        """This fit with only the trees that margins stored before ``stored_pass`` lack."""
-        first, stop = self.learner.finished(stored_pass), self.learner.finished(this_pass)
-        recent = self.ensemble[first : stop + self.learner.max_depth]
-        return dataclasses.replace(self, ensemble=recent)
-
-    def record(self, found: Record, this_pass: int, binning: Binning) -> None:
-        """Enter the splits found in a pass, and the leaves of the tree that it completes."""
-        learner, node = self.learner, found["node"]
-        level = np.frexp(node + 1)[1] - 1
-        tree = (this_pass - level) // learner.stride
-        self.ensemble.splits[tree, node] = found["split"]
-        np.add.at(self.gains, binning.feature_of[found["split"]], found["gain"])
-        last, width = level == learner.max_depth - 1, 1 << learner.max_depth - 1
-        for side, leaf in (("left", node + 1 - width), ("right", node + 1)):
-            self.ensemble.leaves[tree[last], leaf[last]] = learner.leaf_values(found[side][:, last])
-
-
-def boost(
-    learners: Sequence[Boosting], training: TrainingSet, held_out: Sequence[int]
-) -> list[BoostedModel]:
-    """Fit every learner for every held-out fold, all in the same passes.
-
-    What is sent to tasks and collected from them is bounded by the settings and not by the data.
-    """
-    binning = Binning.fit(training.patterns)
-    negatives, positives = training.class_counts(held_out).clip(0.5).T
-    starts = np.log(positives / negatives).tolist()
-    per_learner = [
-        [_Fit.begin(learner, *fit, training.n_features) for fit in zip(held_out, starts, strict=True)]
-        for learner in learners
-    ]
-    fits = [fit for group in per_learner for fit in group]
-
-    prepare = partial(_first_state, binning, starts * len(learners))
-    state = materialize(map_records(training.shards, prepare, _STATE_SCHEMA)).persist()
-    this_pass = stored_pass = 0
-    try:
-        while any(learner.growing(this_pass) for learner in learners):
-            if this_pass - stored_pass == PASSES_PER_CHECKPOINT:
-                recent = [fit.since(stored_pass, this_pass) for fit in fits]
-                catch_up = partial(_next_state, recent, stored_pass, this_pass, binning)
-                previous, state = state, materialize(map_records(state, catch_up, _STATE_SCHEMA))
-                previous.unpersist()
-                state, stored_pass = state.persist(), this_pass
-            recent = [fit.since(stored_pass, this_pass) for fit in fits]
-            tally = partial(_tally, recent, stored_pass, this_pass, binning)
-            histograms = map_records(state, tally, _HISTOGRAM_SCHEMA)
-            for number, found in _best_splits(histograms, training.n_shards, fits, binning).items():
-                fits[number].record(found, this_pass, binning)
-            this_pass += 1
-    finally:
-        state.unpersist()
-    return [
-        BoostedModel(list(held_out), binning, [fit.ensemble for fit in group], group[0].gains)
-        for group in per_learner
-    ]
-
-
-def _first_state(binning: Binning, starts: Sequence[float], shard: Record) -> Iterator[Record]:
-    margins = np.outer(starts, np.ones(len(shard["fold"])))
-    yield shard | {"bins": binning.apply(shard["features"]), "margins": margins}
-
-
-def _next_state(
-    fits: Sequence[_Fit], stored_pass: int, this_pass: int, binning: Binning, shard: Record
-) -> Iterator[Record]:
-    replayed = _replay(fits, stored_pass, this_pass, binning, shard)
-    yield shard | {"margins": np.array([margin for margin, _ in replayed])}
-
-
-def _replay(
-    fits: Sequence[_Fit], stored_pass: int, this_pass: int, binning: Binning, shard: Record
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per fit, the current margins, and where the rows stand in each tree that is still growing."""
-    above = binning.above(shard["bins"])
-    for fit, stored in zip(fits, shard["margins"], strict=True):
-        n_new = fit.learner.finished(this_pass) - fit.learner.finished(stored_pass)
-        reached = fit.ensemble.reached(above, len(stored))
-        yield fit.ensemble.advance(stored, reached[:n_new]), reached[n_new:]
-
-
-def _tally(
-    fits: Sequence[_Fit], stored_pass: int, this_pass: int, binning: Binning, shard: Record
-) -> Iterator[tuple[int, Record]]:
-    """Each fit's histogram over a shard: a row per occupied node, with its sums for every bin.
-
-    The growing trees of a fit are on different levels, so their nodes have different numbers.
-    """
-    joint = JointBins(shard["bins"], binning.sizes)
-    counts = np.array([shard["positives"], shard["negatives"]])
-    narrowest = np.int32 if counts.sum() * SCALE < 2**31 else np.int64
-    drawn = cache(partial(resample, shard))
-
-    @lru_cache(maxsize=128)
-    def sample(fold: int, *draw) -> tuple[np.ndarray, ...]:
-        positives, negatives = drawn(*draw) if draw else counts
-        rows = np.flatnonzero((shard["fold"] != fold) & (positives + negatives > 0))
-        sizes = (positives + negatives).take(rows).astype(float)
-        return rows, joint.codes.take(rows, 1), sizes, positives.take(rows) * float(SCALE)
-
-    for part, (margin, reached) in enumerate(_replay(fits, stored_pass, this_pass, binning, shard)):
-        learner, p = fits[part].learner, expit(margin)
-        expected, curvature = np.rint(SCALE * p), np.maximum(np.rint(SCALE * p * (1 - p)), 1)
-        nodes, levels = [], []
-        for leaf, (level, tree) in zip(reached, learner.growing(this_pass).items(), strict=False):
-            draw = (learner.seed, tree, learner.subsample) if learner.subsample < 1 else ()
-            if draw or not levels:
-                rows, codes, n, observed = sample(fits[part].held_out, *draw)
-                amounts = learner.amounts(n * expected[rows] - observed, n * curvature[rows], n)
-                amounts = np.tile(amounts, len(codes))
-            position = leaf.take(rows).astype(np.intp)
-            occupied = np.bincount(position) > 0
-            nodes.append(np.flatnonzero(occupied) + (1 << level) - 1)
-            slots = (((np.cumsum(occupied) - 1) * joint.width).take(position) + codes).ravel()
-            levels.append(np.zeros((len(nodes[-1]), len(amounts), joint.width)))
-            for kind in range(len(amounts) if level == learner.max_depth - 1 else 2):
-                sums = np.bincount(slots, amounts[kind], len(nodes[-1]) * joint.width)
-                levels[-1][:, kind] = sums.reshape(-1, joint.width)
-        if any(map(len, nodes)):
-            node, sums = np.concatenate(nodes), np.concatenate(levels).reshape(-1, joint.width)
-            by_bin = joint.spread(sums, narrowest).reshape(len(node), -1)
-            yield {"part": part, "shard": shard["shard"], "node": node, "sums": by_bin}
-
-
-def _best_splits(
-    histograms: DataFrame, n_shards: int, fits: Sequence[_Fit], binning: Binning
-) -> dict[int, Record]:
-    """Sum the shards' histograms, and find each node's best split and the sums on its sides."""
-    learners, n_bins = [fit.learner for fit in fits], len(binning.feature_of)
-    last_bins = np.cumsum(binning.sizes) - 1
-
-    def add(pieces: list[Record]) -> Record:
-        node = np.unique(np.concatenate([piece["node"] for piece in pieces]))
-        sums = np.zeros((len(node), pieces[0]["sums"].shape[1]), np.int64)
-        for piece in pieces:
-            sums[np.searchsorted(node, piece["node"])] += piece["sums"]
-        return {"node": node, "sums": sums}
-
-    def choose(histogram: Record) -> Record:
-        node = histogram["node"]
-        sums = histogram["sums"].reshape(len(node), -1, n_bins).swapaxes(0, 1)
-        total = sums[..., : binning.sizes[0]].sum(axis=2, keepdims=True)
-        # Each feature's bins add up to the total, so this restarts the running sum at every feature.
-        sums[..., last_bins[:-1] + 1] -= total
-        left = np.cumsum(sums, axis=2)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = learners[histogram["part"]].gain(left[:2].astype(float), total[:2].astype(float))
-        each, split = np.arange(len(node)), gain.argmax(axis=1)
-        best = gain[each, split].clip(0)
-        split[best == 0] = NO_SPLIT
-        left = left[:, each, split]
-        return {"node": node, "split": split, "gain": best, "left": left, "right": total[..., 0] - left}
-
-    shard_bytes = sum(3 * 8 * n_bins << learner.max_depth for learner in learners)
-    return reduce_shards(histograms, len(fits), n_shards, shard_bytes, add, choose, _SPLITS_SCHEMA)
+        return -self.learning_rate * sums[0] / np.maximum(sums[1] + self.penalty, _TINY)

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.learners.base import FOLDS, NO_FOLD, Learner, Model, TrainingSet, resample
+from turnout.learners.base import Learner, Model
 from turnout.learners.binning import Binning
+from turnout.learners.training_set import FOLDS, NO_FOLD, TrainingSet, resample
 from turnout.learners.trees import (
     NODES_SCHEMA,
     Growth,
@@ -105,7 +106,7 @@ class RandomForest(Learner):
         return Limits(self.max_depth, self.min_split, self.min_leaf)
 
     def fit(self, training: TrainingSet, held_out: Sequence[int] = (NO_FOLD,)) -> "ForestModel":
-        planting = _Planting(self, list(held_out), Binning.fit(training.patterns))
+        planting = _Planting(self, list(held_out), training.binning)
         crowns, paths = planting.grow_crowns(training)
         bundles = planting.grow_subtrees(training, crowns, paths)
         return ForestModel(planting.held_out, self, planting.binning, crowns, bundles)
@@ -208,7 +209,7 @@ class _Planting:
 
     def sample(self, shard: Record, roots: np.ndarray) -> tuple[np.ndarray, ...]:
         """Root, row and amounts (positives, rows, 1) of a shard's patterns drawn for ``roots``."""
-        positives, negatives = shard["positives"], shard["negatives"]
+        positives, negatives = shard["counts"]
         trees, fits = np.divmod(roots, len(self.held_out))
         drawn = []
         for tree in np.unique(trees).tolist():

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.learners.base import NO_FOLD, Learner, Model, TrainingSet
+from turnout.learners.base import Learner, Model
+from turnout.learners.training_set import NO_FOLD, TrainingSet
 from turnout.operators.lookup import once_per_value
 from turnout.operators.neighbours import NeighbourIndex
 

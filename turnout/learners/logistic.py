@@ -7,8 +7,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from turnout.functions.measures import sigmoid
-from turnout.learners.base import NO_FOLD, Learner, Model, TrainingSet, per_fit
+from turnout.learners.base import Learner, Model, per_fit
 from turnout.learners.newton import SoftHinge, minimize
+from turnout.learners.training_set import NO_FOLD, TrainingSet
 
 
 @dataclass(frozen=True)

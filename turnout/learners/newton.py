@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from turnout.learners.base import TrainingSet
+from turnout.learners.training_set import TrainingSet
 from turnout.operators.arrays import Record, map_records, reduce_shards
 
 # Keeps the equations solvable when a fit has one class and its intercept no minimum.
@@ -94,7 +94,7 @@ def _summed_terms(
     def shard_terms(shard: Record) -> Iterator[Record]:
         inputs = np.column_stack([design(shard["features"]), np.ones(len(shard["fold"]))])
         for fit, weights in trials.items():
-            terms = loss.terms(inputs @ weights, shard["positives"], shard["negatives"])
+            terms = loss.terms(inputs @ weights, *shard["counts"])
             value, slope, curvature = terms * (shard["fold"] != held_out[fit])
             bent = inputs[curvature > 0] * np.sqrt(curvature[curvature > 0, None])
             sums = {"loss": value.sum(), "gradient": slope @ inputs, "hessian": bent.T @ bent}

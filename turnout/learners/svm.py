@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.measures import sigmoid
-from turnout.learners.base import NO_FOLD, Learner, Model, TrainingSet, in_each_fit, per_fit
+from turnout.learners.base import Learner, Model, per_fit
 from turnout.learners.newton import SoftHinge, minimize
+from turnout.learners.training_set import NO_FOLD, TrainingSet
 from turnout.operators.arrays import as_matrix
 from turnout.operators.calibration import fit_sigmoids
 from turnout.operators.sampling import SEED
@@ -33,7 +34,7 @@ class GaussianKernel:
     gamma: float
 
     def __call__(self, vectors: np.ndarray) -> np.ndarray:
-        # Unlike a matrix product, einsum rounds a row the same wherever it stands in a batch.
+        # Unlike a matrix product, einsum gives a row the same result wherever it stands in a batch.
         exponent = np.einsum("ij,jk->ik", vectors, np.ascontiguousarray(2 * self.landmarks.T))
         exponent -= np.square(vectors).sum(axis=1)[:, None]
         exponent -= np.square(self.landmarks).sum(axis=1)
@@ -92,7 +93,8 @@ class KernelSvm(Learner):
                 max_passes=50,
             )
         weights = np.column_stack([fitted[:, :-1] @ whitening.T, fitted[:, -1]])
-        decided = _with_margin(in_each_fit(training.patterns, held_out), held_out, kernel, weights)
+        in_each_fit = training.patterns.withColumn("held_out", F.explode(F.lit(list(held_out))))
+        decided = _with_margin(in_each_fit.where("fold != held_out"), held_out, kernel, weights)
         return SvmModel(list(held_out), kernel, weights, _calibrate(decided, training, held_out))
 
     def _kernel(self, training: TrainingSet) -> GaussianKernel:
@@ -125,6 +127,6 @@ def _calibrate(decided: DataFrame, training: TrainingSet, held_out: Sequence[int
         if fold in fitted:
             sigmoids[fit] = fitted[fold].slope, fitted[fold].intercept
         else:
-            negatives, positives = training.class_counts([fold])[0]
+            negatives, positives = training.class_counts(fold)
             sigmoids[fit, 1] = np.log((positives + 1) / (negatives + 1))
     return sigmoids

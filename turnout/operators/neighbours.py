@@ -88,13 +88,13 @@ class NeighbourIndex:
         ranked = points.select("key", "label", "fold", "features", among_equals.alias("_nth"))
         eligible = materialize(ranked.where(F.col("_nth") <= k).drop("_nth"))
 
+        n_points, n_axes = eligible.selectExpr("count(*)", "max(size(features))").first()
         capacity = min(SAMPLE_PER_CELL, cell_points)
-        sample_size = min(capacity * (eligible.count() // cell_points + 1), MAX_SAMPLE)
-        drawn = eligible.orderBy(F.xxhash64("key")).limit(sample_size).toArrow()
-        sample = as_matrix(drawn["features"]) if drawn.num_rows else np.empty((0, 1))
-        cells = Cells.draw(sample, capacity)
+        share = min(capacity / cell_points, MAX_SAMPLE / max(n_points, 1))
+        drawn = eligible.where(F.xxhash64("key") / 2.0**64 + 0.5 < share).select("features").toArrow()
+        cells = Cells.draw(as_matrix(drawn["features"]) if drawn.num_rows else np.empty((0, 0)), capacity)
         placed = materialize(eligible.withColumn("part", cells.home()))
-        return cls(placed, cells, *_boxes(placed, cells, sample.shape[1]), k)
+        return cls(placed, cells, *_boxes(placed, cells, n_axes or 1), k)
 
     def nearest(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
         """Each query's ``k`` nearest points: ``place``, ``neighbour``, ``label``, ``distance``.

@@ -16,6 +16,8 @@ from turnout.functions.measures import f1_score
 from turnout.session import shuffle_partitions
 from turnout.workspace import materialize
 
+MAX_BANDS = 1 << 14
+
 # A sketch stands for each class by this many quantiles of this accuracy. That puts its
 # distribution within 0.00035 of the true one, and a ROC area within twice as much.
 SKETCH_POINTS = 2_000
@@ -144,7 +146,7 @@ def _ungroup(by: Sequence[str]) -> list[Column]:
 def _banded_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """``count_by_score`` with a ``_band`` that rises with the score. Its edges affect no result."""
     counts = materialize(count_by_score(_grouped(scored, by), ["_group"]))
-    n_bands = 4 * shuffle_partitions(scored.sparkSession)
+    n_bands = min(4 * shuffle_partitions(scored.sparkSession), MAX_BANDS)
     ranks = [band / n_bands for band in range(1, n_bands)]
     edges = {0.5, *counts.approxQuantile("score", ranks, 0.25 / n_bands)}
     splits = [float("-inf"), *sorted(edges), float("inf")]

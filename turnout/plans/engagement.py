@@ -42,6 +42,11 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.class_balance(labelled_teachers(spark, data_dir))
 
 
+def engagement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the season's headline in one row: teachers, engaged teachers and their ratio."""
+    return rollups.engagement_by(labelled_teachers(spark, data_dir))
+
+
 def state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per state the teachers, their engaged share and their mean schools and students."""
     located = labelled_teachers(spark, data_dir).where("state IS NOT NULL")

@@ -63,11 +63,13 @@ FROM (
 DESCRIBED_TEACHERS = own_features(f"({LABELLED_TEACHERS})")
 
 ENGAGEMENT_MEASURES = """
-count(*) AS n_teachers, sum(engaged)::BIGINT AS n_engaged, avg(engaged) AS engagement_rate
+count(*) AS n_teachers, count(*) FILTER (engaged = 1) AS n_engaged, avg(engaged) AS engagement_rate
 """
 
 TEACHER_ENGAGEMENT = f"SELECT * EXCLUDE (registered_raw, birth_raw) FROM ({LABELLED_TEACHERS})"
 
+ENGAGEMENT_RATE = f"SELECT {ENGAGEMENT_MEASURES} FROM ({LABELLED_TEACHERS})"
+
 LABEL_DISTRIBUTION = f"""
 SELECT engaged, count(*) AS n_teachers, count(*) / (SELECT count(*) FROM teachers) AS share
 FROM ({LABELLED_TEACHERS}) GROUP BY engaged

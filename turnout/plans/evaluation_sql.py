@@ -3,7 +3,7 @@
 # Parquet statistics leave NaN out, so DuckDB may skip a range test that they seem to satisfy.
 _HAS_SCORE = "score BETWEEN 0 AND 1 AND NOT isnan(score)"
 
-_RANKABLE = f"(SELECT * FROM score_log WHERE label IN (0, 1) AND {_HAS_SCORE})"
+RANKABLE = f"(SELECT * FROM score_log WHERE label IN (0, 1) AND {_HAS_SCORE})"
 
 _OUTCOMES = """
 count(*) AS n, count(*) FILTER (label = 1 AND prediction = 1) AS tp,
@@ -26,14 +26,15 @@ FROM (
 """
 
 
-def _rank_sum_area(groups: str) -> str:
+def rank_sum_area(groups: str, scored: str = RANKABLE) -> str:
+    """A query for each group's ROC area, by the rank sum of its positives."""
     return f"""
 SELECT {groups}, sum(label)::BIGINT AS n_positive, sum(1 - label)::BIGINT AS n_negative,
        (sum(label * mid_rank) - n_positive * (n_positive + 1) / 2)
            / nullif(n_positive * n_negative, 0) AS auc
 FROM (
     SELECT *, (rank() OVER ascending + count(*) OVER ascending) / 2 AS mid_rank
-    FROM {_RANKABLE} WINDOW ascending AS (PARTITION BY {groups} ORDER BY score)
+    FROM {scored} WINDOW ascending AS (PARTITION BY {groups} ORDER BY score)
 ) GROUP BY {groups}
 """
 
@@ -42,7 +43,7 @@ def _metrics_with_area(*groups: str) -> str:
     same_group = " AND ".join(f"m.{name} IS NOT DISTINCT FROM a.{name}" for name in groups)
     return f"""
 SELECT m.*, a.auc FROM ({class_metrics(", ".join(groups))}) m
-LEFT JOIN ({_rank_sum_area(", ".join(groups))}) a ON {same_group}
+LEFT JOIN ({rank_sum_area(", ".join(groups))}) a ON {same_group}
 """
 
 
@@ -52,7 +53,7 @@ CLASSIFICATION_METRICS = _metrics_with_area("model", "stage")
 
 METRICS_BY_STATE = _metrics_with_area("model", "stage", "state")
 
-ROC_AREAS = _rank_sum_area("model, stage, fold")
+ROC_AREAS = rank_sum_area("model, stage, fold")
 
 CONFUSION_MATRIX = f"""
 SELECT *, n / nullif(sum(n) OVER (PARTITION BY model, stage, label), 0) AS share
@@ -76,7 +77,7 @@ FROM (
 ROC_CURVES = f"""
 WITH steps AS (
     SELECT model, stage, score AS threshold, sum(label) AS pos, sum(1 - label) AS neg
-    FROM {_RANKABLE} GROUP BY ALL
+    FROM {RANKABLE} GROUP BY ALL
 ), corners AS (
     SELECT model, stage, threshold, sum(neg) OVER falling / sum(neg) OVER curve AS fpr,
            sum(pos) OVER falling / sum(pos) OVER curve AS tpr
@@ -125,7 +126,7 @@ WITH cut_offs AS (
     SELECT model, score AS threshold, count(*) OVER falling AS n_flagged,
            2 * sum(label) OVER falling
                / (count(*) OVER falling + sum(label) OVER (PARTITION BY model)) AS validation_f1
-    FROM {_RANKABLE} WHERE stage = 'validation'
+    FROM {RANKABLE} WHERE stage = 'validation'
     WINDOW falling AS (PARTITION BY model ORDER BY score DESC)
 ), best AS (
     FROM cut_offs
@@ -133,7 +134,7 @@ WITH cut_offs AS (
 ), tested AS (
     SELECT model, coalesce(2 * sum(label) FILTER (score >= threshold)
                / nullif(count(*) FILTER (score >= threshold) + sum(label), 0), 0) AS test_f1
-    FROM {_RANKABLE} JOIN best USING (model) WHERE stage = 'test' GROUP BY model
+    FROM {RANKABLE} JOIN best USING (model) WHERE stage = 'test' GROUP BY model
 )
 SELECT model, threshold, validation_f1, n_flagged, test_f1 FROM best LEFT JOIN tested USING (model)
 """

@@ -42,9 +42,10 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each teacher's missing date features with exact medians, and count the fills."""
     names = profiles.DATE_FEATURES
     rows = profiles.with_own_features(read_table(spark, data_dir, "teachers"))
-    counted = rows.withColumn("n_imputed", sum(F.isnull(name).cast("int") for name in names))
-    filled = MedianImputer.fit(rows, names).transform(counted)
-    return filled.select("teacher_id", *names, "n_imputed")
+    imputer = MedianImputer.fit(rows, names)
+    fills = [F.isnull(name).cast("int") for name in names if imputer.medians[name] is not None]
+    counted = rows.withColumn("n_imputed", sum(fills, F.lit(0)))
+    return imputer.transform(counted).select("teacher_id", *names, "n_imputed")
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,11 @@ TEMPORAL_FEATURES = f"SELECT {_TEMPORAL} FROM ({own_features('teachers')})"
 
 LENIENT_TEMPORAL_FEATURES = f"SELECT {_TEMPORAL} FROM ({own_features('teachers', lenient=True)})"
 
+_FILLED = ", ".join(f"coalesce({f}, median({f}::DOUBLE) OVER ()) AS {f}" for f in DATE_FEATURES)
+_FILLS = " + ".join(f"({f} IS NULL AND count({f}) OVER () > 0)::INTEGER" for f in DATE_FEATURES)
+
 IMPUTED_DATE_FEATURES = f"""
-SELECT teacher_id,
-       {", ".join(f"coalesce({f}, median({f}::DOUBLE) OVER ()) AS {f}" for f in DATE_FEATURES)},
-       {" + ".join(f"({f} IS NULL)::INTEGER" for f in DATE_FEATURES)} AS n_imputed
-FROM ({own_features("teachers")})
+SELECT teacher_id, {_FILLED}, {_FILLS} AS n_imputed FROM ({own_features("teachers")})
 """
 
 _ENCODINGS = """

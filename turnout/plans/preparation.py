@@ -1,13 +1,12 @@
 """Jobs that turn labelled teachers into split, encoded and scaled rows for the models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from turnout.operators.features import FEATURES, FeatureEncoder, Preprocessing
 from turnout.operators.metrics import class_metrics
 from turnout.operators.profiles import DATE_FEATURES, FLAGS, with_own_features
 from turnout.operators.rollups import class_balance, engagement_by
-from turnout.operators.sampling import assign_splits
+from turnout.operators.sampling import HOLD_OUTS, assign_splits
 from turnout.plans.engagement import labelled_teachers
 from turnout.sources.fitted import save_fitted
 from turnout.sources.tables import small_table, write_tables
@@ -54,8 +53,13 @@ def build_feature_table(spark: SparkSession, data_dir: str, output: str | None =
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the teachers and deal those in train into five class-balanced folds."""
-    labels = materialize(labelled_teachers(spark, data_dir).select("teacher_id", "engaged"))
-    return assign_splits(labels, "teacher_id", "engaged")
+    return assign_splits(_labels(spark, data_dir), "teacher_id", "engaged")
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the teachers 80/20 into train and test, for work that needs no validation set."""
+    only_test = {"test": HOLD_OUTS["test"]}
+    return assign_splits(_labels(spark, data_dir), "teacher_id", "engaged", only_test).drop("fold")
 
 
 def train_validation_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +90,7 @@ def train_only_features(spark: SparkSession, data_dir: str) -> DataFrame:
     split = materialize(assign_splits(rows, "teacher_id", "engaged"))
     encoder = FeatureEncoder.fit(split.where("split = 'train'"))
     return encoder.transform(split).select("teacher_id", "engaged", "split", *FEATURES)
+
+
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(labelled_teachers(spark, data_dir).select("teacher_id", "engaged"))

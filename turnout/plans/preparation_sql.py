@@ -38,7 +38,7 @@ def scaled_features(columns: str, source: str, fitted_on: str) -> str:
 
 
 # Defines ``assigned``: the described teachers with their split and fold.
-_ASSIGNED = f"""
+ASSIGNED = f"""
 WITH shuffled AS (
     SELECT *, count(*) OVER () AS total, sum(engaged) OVER () AS positives,
            row_number() OVER (
@@ -68,14 +68,18 @@ WITH shuffled AS (
 
 _IDENTITY = "teacher_id, engaged, split"
 
-FOLDS = f"{_ASSIGNED} SELECT {_IDENTITY}, fold FROM assigned"
+FOLDS = f"{ASSIGNED} SELECT {_IDENTITY}, fold FROM assigned"
 
-SPLITS = f"{_ASSIGNED} SELECT {_IDENTITY} FROM assigned"
+SPLITS = f"{ASSIGNED} SELECT {_IDENTITY} FROM assigned"
 
-SPLIT_SUMMARY = f"{_ASSIGNED} SELECT split, {ENGAGEMENT_MEASURES} FROM assigned GROUP BY split"
+TWO_WAY_SPLIT = f"""
+{ASSIGNED} SELECT teacher_id, engaged, if(split = 'test', 'test', 'train') AS split FROM assigned
+"""
+
+SPLIT_SUMMARY = f"{ASSIGNED} SELECT split, {ENGAGEMENT_MEASURES} FROM assigned GROUP BY split"
 
 CONSTANT_BASELINE = f"""
-{_ASSIGNED}
+{ASSIGNED}
 SELECT count(*) AS n, 0::BIGINT AS tp, 0::BIGINT AS fp, count(*) FILTER (engaged = 1) AS fn,
        count(*) FILTER (engaged = 0) AS tn, coalesce(avg(1 - engaged), 0) AS accuracy,
        0::DOUBLE AS "precision", 0::DOUBLE AS recall, 0::DOUBLE AS f1
@@ -83,12 +87,12 @@ FROM assigned WHERE split = 'test'
 """
 
 TRAIN_ONLY_FEATURES = f"""
-{_ASSIGNED}, train AS (FROM assigned WHERE split = 'train')
+{ASSIGNED}, train AS (FROM assigned WHERE split = 'train')
 {encoded_features(_IDENTITY, "assigned", "train")}
 """
 
 STANDARDIZED_FEATURES = f"""
-{_ASSIGNED}, encoded AS MATERIALIZED ({encoded_features(_IDENTITY, "assigned", "assigned")}),
+{ASSIGNED}, encoded AS MATERIALIZED ({encoded_features(_IDENTITY, "assigned", "assigned")}),
 train AS (FROM encoded WHERE split = 'train')
 {scaled_features(_IDENTITY, "encoded", "train")}
 """

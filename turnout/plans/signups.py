@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from turnout.learners.base import NO_FOLD
 from turnout.learners.knn import NearestNeighbours
 from turnout.learners.predictor import Predictor
+from turnout.learners.training_set import NO_FOLD
 from turnout.operators.features import FEATURES
 from turnout.operators.lookup import once_per_value
 from turnout.operators.neighbours import NeighbourIndex

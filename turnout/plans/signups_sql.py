@@ -21,7 +21,7 @@ SELECT *, NULL, 'unchanged' FROM teachers ANTI JOIN latest USING (teacher_id)
 """
 
 # Defines ``known`` and ``arrived``: the scaled features of teachers and of messages.
-_SCALED = f"""
+SCALED = f"""
 WITH described AS MATERIALIZED ({DESCRIBED_TEACHERS}),
 messages AS ({own_features("(SELECT DISTINCT * FROM signup_feed)")}),
 raw_known AS MATERIALIZED ({encoded_features("teacher_id, engaged", "described", "described")}),
@@ -30,12 +30,12 @@ known AS MATERIALIZED ({scaled_features("teacher_id, engaged", "raw_known", "raw
 arrived AS MATERIALIZED ({scaled_features("message_id, teacher_id", "raw_arrived", "raw_known")})
 """
 
-MESSAGE_FEATURES = f"{_SCALED} FROM arrived"
+MESSAGE_FEATURES = f"{SCALED} FROM arrived"
 
-_BY_FEATURE = f"unnest({list(FEATURES)}) AS feature, unnest([{', '.join(FEATURES)}]) AS x"
+BY_FEATURE = f"unnest({list(FEATURES)}) AS feature, unnest([{', '.join(FEATURES)}]) AS x"
 
 NAIVE_BAYES_SCORES = f"""
-{_SCALED}, known_values AS (SELECT engaged, {_BY_FEATURE} FROM known), normals AS (
+{SCALED}, known_values AS (SELECT engaged, {BY_FEATURE} FROM known), normals AS (
     SELECT engaged, feature, count(*) AS n, avg(x) AS mean, var_pop(x) + 1e-9 * (
                SELECT max(v) FROM (SELECT var_pop(x) AS v FROM known_values GROUP BY feature)
            ) AS variance
@@ -44,7 +44,7 @@ NAIVE_BAYES_SCORES = f"""
     SELECT message_id, teacher_id, feature, sum((2 * engaged - 1) * ln(n)) AS prior_odds,
            sum((1 - 2 * engaged) * (x - mean) ** 2 / variance) / 2
                + sum((1 - 2 * engaged) * ln(variance)) / 2 AS odds
-    FROM (SELECT message_id, teacher_id, {_BY_FEATURE} FROM arrived) JOIN normals USING (feature)
+    FROM (SELECT message_id, teacher_id, {BY_FEATURE} FROM arrived) JOIN normals USING (feature)
     GROUP BY ALL
 ), posteriors AS (
     SELECT message_id, teacher_id, 1 / (1 + exp(least(-max(prior_odds) - sum(odds), 700))) AS p

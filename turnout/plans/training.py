@@ -4,9 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.learners.base import Model, TrainingSet
+from turnout.learners.base import Model
 from turnout.learners.catalog import LEARNERS
 from turnout.learners.predictor import Predictor
+from turnout.learners.training_set import TrainingSet
 from turnout.operators.features import Preprocessing
 from turnout.plans.engagement import labelled_teachers
 from turnout.plans.preparation import describe_teachers, split_and_scale
