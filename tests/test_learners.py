@@ -187,6 +187,7 @@ def test_overlapped_trees_have_exact_leaves_and_fit_as_well(noisy, training):
 )
 def test_merging_in_tasks_gives_the_same_model(noisy, learner, monkeypatch):
     monkeypatch.setattr(training_set, "MAX_SHARD_PATTERNS", 100)
+    monkeypatch.setattr(arrays, "MAX_COLLECTED_SHARDS", 5)
     with TrainingSet(noisy.frame) as prepared:
         assert prepared.n_shards == 5
         expected = noisy.scored(learner.fit(prepared))

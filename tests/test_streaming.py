@@ -12,7 +12,7 @@ from turnout.operators.profiles import latest_messages
 from turnout.plans import engagement_sql
 from turnout.plans.signups import train_predictor
 from turnout.sources.keyed_table import KeyedTable
-from turnout.sources.tables import read_table
+from turnout.sources.tables import read_table, stream_table
 from turnout.streaming import messages, monitoring, registrations, stored_tables_sql
 
 N_WAVES = 3
@@ -64,6 +64,17 @@ def test_counts_survive_restarts(spark, awkward_dir, tmp_path, monkeypatch, job,
     assert_same_table(result, run_sql(awkward_dir, statement))
 
 
+def test_redeliveries_in_later_batches_of_one_run_count_once(spark, awkward_dir, tmp_path):
+    (tmp_path / "signup_feed.parquet").mkdir()
+    feed = pq.read_table(f"{awkward_dir}/signup_feed.parquet")
+    for number, rows in enumerate([feed[:60], feed, feed[30:]]):
+        pq.write_table(rows, tmp_path / f"signup_feed.parquet/{number}.parquet")
+    arriving = stream_table(spark, str(tmp_path), "signup_feed", files_per_batch=1)
+    counts = messages.follow_daily_counts(arriving, str(tmp_path / "out"))
+    assert_same_table(counts.result(), run_sql(awkward_dir, stored_tables_sql.DAILY_COUNTS))
+    assert counts.table.next_version() == 4
+
+
 def test_scores_keep_their_model_and_the_latest_message(spark, awkward_dir, tmp_path, monkeypatch):
     model = str(tmp_path / "model")
     train_predictor(spark, awkward_dir, model, "decision_tree")

@@ -28,8 +28,9 @@ Record = dict[str, Any]
 # One task combines at most this many partial results.
 FAN_IN = 32
 
-# Partial results that cannot exceed this size in all are combined without a shuffle.
-MAX_COLLECTED_BYTES = 96 << 20
+# Partial results are combined without a shuffle if they come from so few shards and are so small.
+MAX_COLLECTED_SHARDS = 4
+MAX_COLLECTED_BYTES = 32 << 20
 
 _BATCH_BYTES = 2 << 20
 _HEADER = struct.Struct("<8sq")
@@ -85,16 +86,16 @@ def map_records(
 
 
 def merge_records(
-    frame: DataFrame, key: str, n_keys: int, function: Callable[[list[Record]], Record], schema: str
+    frame: DataFrame, key: str, max_tasks: int, function: Callable[[list[Record]], Record], schema: str
 ) -> DataFrame:
-    """Turn the records of each ``key``, a number below ``n_keys``, into one record."""
+    """Turn the records of each ``key``, a number counted from 0, into one record."""
     ship_package(frame.sparkSession)
     columns, arrow = _parse(schema)
 
     def merge(group: pa.Table) -> pa.Table:
         return pa.Table.from_pylist([_encode(function(list(as_records(group))), arrow)], arrow)
 
-    return _dealt(frame, key, n_keys).groupBy(key).applyInArrow(merge, columns)
+    return _dealt(frame, key, max_tasks).groupBy(key).applyInArrow(merge, columns)
 
 
 def reduce_shards(
@@ -118,18 +119,19 @@ def reduce_shards(
     def finished(pieces: list[Record]) -> Record:
         return finish(combined(pieces)) | {"part": pieces[0]["part"]}
 
-    if n_shards * shard_bytes <= MAX_COLLECTED_BYTES:
+    if n_shards <= MAX_COLLECTED_SHARDS and n_shards * shard_bytes <= MAX_COLLECTED_BYTES:
         by_part: dict[int, list[Record]] = {}
         for piece in as_records(partial.toArrow()):
             by_part.setdefault(piece["part"], []).append(piece)
         return {part: finished(pieces) for part, pieces in by_part.items()}
 
     unchanged = ", ".join(f"{name} {kind}" for name, kind in partial.dtypes)
+    max_tasks = n_shards
     while n_shards > FAN_IN:
         n_shards = math.ceil(n_shards / FAN_IN)
         lots = partial.selectExpr("*", f"int(part * {n_shards} + shard div {FAN_IN}) AS lot")
-        partial = merge_records(lots, "lot", n_parts * n_shards, combined, unchanged)
-    results = merge_records(partial, "part", n_parts, finished, schema or unchanged)
+        partial = merge_records(lots, "lot", min(n_parts * n_shards, max_tasks), combined, unchanged)
+    results = merge_records(partial, "part", min(n_parts, max_tasks), finished, schema or unchanged)
     return {record["part"]: record for record in as_records(results.toArrow())}
 
 
@@ -172,7 +174,7 @@ def probe_evenly(
     return copied.cogroup(split).applyInArrow(answer, columns)
 
 
-def _dealt(frame: DataFrame, key: str, n_keys: int) -> DataFrame:
+def _dealt(frame: DataFrame, key: str, max_tasks: int) -> DataFrame:
     """Deal numbered groups out to tasks in turn.
 
     These groups are small in bytes but slow to compute, so neither hashing them nor letting Spark
@@ -180,7 +182,7 @@ def _dealt(frame: DataFrame, key: str, n_keys: int) -> DataFrame:
     """
     spark = frame.sparkSession
     n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return frame.repartitionById(min(max(n_keys, 1), n_tasks), key)
+    return frame.repartitionById(min(max(max_tasks, 1), n_tasks), key)
 
 
 @cache

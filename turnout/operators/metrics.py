@@ -5,7 +5,7 @@ Every operator takes grouping columns, so one aggregation covers all models, sta
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.measures import OUTCOMES, class_measures, f1_score, lift_pct
@@ -15,13 +15,17 @@ from turnout.operators.roc import roc_area
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
 
-def count_outcomes(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, ``tp``, ``fp``, ``fn`` and ``tn`` over the rows where both classes are known."""
-    counts = [
-        F.expr(f"count_if(label = {label} AND prediction = {prediction})").alias(name)
+def outcome_counts(among: str = "true") -> list[Column]:
+    """Aggregates for ``tp``, ``fp``, ``fn`` and ``tn`` among the rows that meet a condition."""
+    return [
+        F.expr(f"count_if(label = {label} AND prediction = {prediction} AND ({among}))").alias(name)
         for name, (label, prediction) in CELLS.items()
     ]
-    return scored.where("label IN (0, 1) AND prediction IN (0, 1)").groupBy(*by).agg(*counts)
+
+
+def count_outcomes(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the four outcomes over the rows where both classes are known."""
+    return scored.where("label IN (0, 1) AND prediction IN (0, 1)").groupBy(*by).agg(*outcome_counts())
 
 
 def class_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

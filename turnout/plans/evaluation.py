@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.functions.measures import OUTCOMES, predicted_class
+from turnout.functions.measures import OUTCOMES, class_measures, predicted_class
 from turnout.learners.comparison import ENSEMBLE_SIZE
 from turnout.operators import metrics, roc
 from turnout.operators.calibration import fit_sigmoids
@@ -80,11 +80,15 @@ def rank_logged_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def blend_logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average, per teacher and stage, the scores of the three best models that give scores."""
     log = _log(spark, data_dir)
-    scored = log.where(roc.has_score())
-    candidates = _validation_f1(log).join(scored.select("model").distinct(), "model", "left_semi")
+    candidates = (
+        log.groupBy("model")
+        .agg(F.bool_or(roc.has_score()).alias("scores"), *metrics.outcome_counts("stage = 'validation'"))
+        .where("scores AND tp + fp + fn + tn > 0")
+        .withColumns(class_measures())
+    )
     members = [row.model for row in candidates.orderBy(F.desc("f1"), "model").take(ENSEMBLE_SIZE)]
     blended = (
-        scored.where(F.col("model").isin(members))
+        log.where(roc.has_score() & F.col("model").isin(members))
         .groupBy("teacher_id", "stage", "model")
         .agg(F.avg("score").alias("vote"))
         .groupBy("teacher_id", "stage")
@@ -120,10 +124,11 @@ def evaluation_report(spark: SparkSession, data_dir: str, output: str | None = N
     output = output or new_folder(spark, "evaluation")
     log = _log(spark, data_dir)
     standing = F.struct(-F.col("f1"), "model")
-    winner = _validation_f1(log).agg(F.min_by("model", standing), F.max("f1"), F.count("*"))
+    validated = metrics.class_metrics(log.where("stage = 'validation'"), ["model"])
+    winner = validated.agg(F.min_by("model", standing), F.max("f1"), F.count("*"))
     best_model, validation_f1, n_models = winner.first()
     tested = log.where((F.col("stage") == "test") & (F.col("model") == F.lit(best_model)))
-    report = write_test_tables(tested, output).select(
+    report = write_test_tables(materialize(tested.select("label", "prediction", "score")), output).select(
         F.lit(best_model).cast("string").alias("best_model"),
         F.lit(validation_f1).cast("double").alias("validation_f1"),
         F.lit(n_models).cast("bigint").alias("n_models"),
@@ -135,7 +140,3 @@ def evaluation_report(spark: SparkSession, data_dir: str, output: str | None = N
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_log")
-
-
-def _validation_f1(log: DataFrame) -> DataFrame:
-    return metrics.class_metrics(log.where("stage = 'validation'"), ["model"]).select("model", "f1")

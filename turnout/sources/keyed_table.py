@@ -56,6 +56,14 @@ class KeyedTable:
             rows = rows.withColumn("_age", age).where("_age = 1")
         return rows.select(*stored.columns).drop("version")
 
+    def plus(self, amounts: DataFrame, version: int) -> DataFrame:
+        """For the keys in ``amounts``, their sums on top of what was stored before ``version``."""
+        names = [name for name in amounts.columns if name not in self.keys]
+        earlier = self.read(version - 1).select(*amounts.columns, F.lit(False).alias("_new"))
+        terms = earlier.unionByName(amounts.withColumn("_new", F.lit(True)))
+        sums = [F.sum(name).alias(name) for name in names]
+        return terms.groupBy(*self.keys).agg(*sums, F.max("_new").alias("_new")).where("_new").drop("_new")
+
     def next_version(self) -> int:
         """The first version that has not been stored: 0 for a new table."""
         return max(self._versions("changes", None), default=-1) + 1

@@ -16,19 +16,25 @@ from turnout.workspace import new_folder
 def follow_daily_counts(messages: DataFrame, folder: str, every: str | None = None) -> Feed:
     """Keep ``<folder>/days`` current with messages and complete profiles per day and state.
 
-    Every message id stays in the state store, since a redelivery may come at any time.
+    Every message id stays in the state store, since a redelivery may come at any time. Copies are
+    merged by an aggregation, which unlike ``dropDuplicates`` combines them before the shuffle. A
+    message counts in the batch that first saw it; a batch's timestamp stays the same on replay.
     """
     keys = ["sent_on", "state"]
     schema = "sent_on date, state string, n_messages bigint, n_complete bigint"
     days = KeyedTable(messages.sparkSession, f"{folder}/days", schema, keys)
-    counts = (
+
+    def store(seen: DataFrame, version: int) -> None:
+        amounts = seen.where("is_new").selectExpr(*keys, "1 AS n_messages", "profile_complete AS n_complete")
+        days.upsert(days.plus(amounts, version), version)
+
+    sightings = (
         with_profile_flags(messages)
-        .selectExpr("message_id", "date(sent_at) AS sent_on", "state", "profile_complete")
-        .dropDuplicates(["message_id"])
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n_messages"), F.sum("profile_complete").alias("n_complete"))
+        .withColumns({"sent_on": F.col("sent_at").cast("date"), "batch": F.current_timestamp()})
+        .groupBy("message_id", *keys, "profile_complete")
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
     )
-    return Feed(start(counts, days.upsert, folder, every), days)
+    return Feed(start(sightings, store, folder, every), days)
 
 
 def follow_scores(messages: DataFrame, model_folder: str, folder: str, every: str | None = None) -> Feed:

@@ -61,14 +61,12 @@ def follow_state_engagement(
     states = KeyedTable(spark, f"{folder}/states", states_schema, ["state"])
 
     def add_to_states(amounts: DataFrame, version: int) -> None:
-        terms = states.read(version - 1).unionByName(amounts, allowMissingColumns=True)
-        sums = terms.groupBy("state").agg(*(F.sum(name).alias(name) for name in _STATE_COUNTS))
         rate = F.try_divide("n_engaged", "n_teachers")
-        states.upsert(sums.fillna(0).withColumn("engagement_rate", rate), version)
+        states.upsert(states.plus(amounts, version).withColumn("engagement_rate", rate), version)
 
     def contribution(counted: DataFrame, sign: int) -> DataFrame:
-        labelled = counted.withColumn("n_engaged", is_engaged().cast("int"))
-        return labelled.select("state", *((sign * F.col(n)).alias(n) for n in _STATE_COUNTS[1:]))
+        amounts = counted.withColumns({"n_teachers": F.lit(0), "n_engaged": is_engaged().cast("int")})
+        return amounts.select("state", *((sign * F.col(name)).alias(name) for name in _STATE_COUNTS))
 
     def store(changed: DataFrame, version: int) -> None:
         # Computing the batch on its own makes every state partition commit, whatever the join does.
@@ -77,7 +75,8 @@ def follow_state_engagement(
         add_to_states(contribution(after, 1).unionByName(contribution(before, -1)), version)
 
     if states.next_version() == 0:
-        add_to_states(located.selectExpr("state", "1 AS n_teachers"), 0)
+        signed_up = {name: F.lit(int(name == "n_teachers")) for name in _STATE_COUNTS}
+        add_to_states(located.select("state").withColumns(signed_up), 0)
     registrations = schools.unionByName(students, allowMissingColumns=True)
     per_teacher = roll_up(
         registrations, "teacher_id", n_schools=F.count("school_id"), n_students=F.count("student_id")
