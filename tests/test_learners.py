@@ -7,7 +7,7 @@ from pyspark.ml import classification
 
 from tests import brute_force
 from tests.examples import Examples
-from turnout.learners import forest, training_set
+from turnout.learners import training_set
 from turnout.learners.bayes import GaussianBayes
 from turnout.learners.binning import MAX_BINS, Binning
 from turnout.learners.boosting import GradientBoosting, NewtonBoosting
@@ -137,7 +137,10 @@ def test_forest_ranks_features_and_generalizes(spark, training):
 
 @pytest.mark.parametrize(
     "limits",
-    [{"TASK_PATTERNS": 40, "TASK_VOTES": 20, "TREES_PER_STEP": 2}, {"MAX_CROWN_NODES": 1}],
+    [
+        {"forest_growth.TASK_PATTERNS": 40, "forest_growth.TREES_PER_STEP": 2, "forest.TASK_VOTES": 20},
+        {"forest_growth.MAX_CROWN_NODES": 1},
+    ],
     ids=["small_tasks", "small_crowns"],
 )
 def test_forest_is_the_same_however_its_work_is_divided(noisy, training, monkeypatch, limits):
@@ -145,7 +148,7 @@ def test_forest_is_the_same_however_its_work_is_divided(noisy, training, monkeyp
     usual = learner.fit(training)
     scores, importances = noisy.scored(usual), usual.importances()
     for name, value in limits.items():
-        monkeypatch.setattr(forest, name, value)
+        monkeypatch.setattr(f"turnout.learners.{name}", value)
     divided = learner.fit(training)
     assert_allclose(noisy.scored(divided), scores)
     assert_allclose(divided.importances(), importances)
@@ -178,6 +181,9 @@ def test_overlapped_trees_have_exact_leaves_and_fit_as_well(noisy, training):
     greedy = brute_force.boosted_scores(noisy.x, noisy.labels, 20, 3, 0.3, penalty=1.0)
     areas = [brute_force.roc_area(noisy.labels, found) for found in (scores, greedy)]
     assert areas[0] == pytest.approx(areas[1], abs=0.015)
+    importances = model.importances()
+    assert importances.sum() == pytest.approx(1)
+    assert importances[:2].min() > importances[2:].max() and importances[3] == 0
 
 
 @pytest.mark.parametrize(

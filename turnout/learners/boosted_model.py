@@ -66,15 +66,15 @@ class Ensemble:
 
 @dataclass(frozen=True)
 class BoostedModel(Model):
-    """An ensemble per fit, and the total gain of each feature's splits in the first."""
+    """An ensemble per fit, and what each feature's splits were worth in the first."""
 
     held_out: Sequence[int]
     binning: Binning
     ensembles: Sequence[Ensemble]
-    gains: np.ndarray
+    worth: np.ndarray
 
     def importances(self) -> np.ndarray:
-        return self.gains / (self.gains.sum() or 1.0)
+        return self.worth / (self.worth.sum() or 1.0)
 
     def staged_scores(self, sizes: Sequence[int]) -> Column:
         """An array of each row's scores after the ascending numbers of trees in ``sizes``."""

@@ -77,12 +77,16 @@ class Boosting(Learner):
 
     @abstractmethod
     def gain(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """The worth of splits, from the sums on their left and in their node; 0 forbids one."""
+        """The gain of splits, from the sums on their left and in their node; 0 forbids one."""
 
     @abstractmethod
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
         """What leaves with these sums add to the margin."""
 
+    def worth(self, gains: np.ndarray) -> float:
+        """The importance of a feature whose splits had these gains: their total."""
+        return gains.sum()
+
 
 @dataclass(frozen=True)
 class GradientBoosting(Boosting):
@@ -115,12 +119,16 @@ class NewtonBoosting(Boosting):
         return [gradient, curvature]
 
     def gain(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
-        def worth(sums: np.ndarray) -> np.ndarray:
+        def saving(sums: np.ndarray) -> np.ndarray:
             return sums[0] ** 2 / (sums[1] + self.penalty)
 
         right = total - left
         allowed = np.minimum(left[1], right[1]) >= max(self.min_curvature, _TINY)
-        return np.where(allowed, worth(left) + worth(right) - worth(total), 0.0)
+        return np.where(allowed, saving(left) + saving(right) - saving(total), 0.0)
 
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
         return -self.learning_rate * sums[0] / np.maximum(sums[1] + self.penalty, _TINY)
+
+    def worth(self, gains: np.ndarray) -> float:
+        """The mean gain, as is customary for second-order boosting."""
+        return gains.sum() / max(len(gains), 1)

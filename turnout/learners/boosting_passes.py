@@ -61,23 +61,23 @@ def boost(learners: Sequence[Boosting], training: TrainingSet, held_out: Sequenc
                 state, stored_at = current.persist(), number
             found = _Pass.of(fits, number, stored_at, binning).run(state, training.n_shards)
             for part, splits in found.items():
-                fits[part].record(splits, number, binning)
+                fits[part].record(splits, number)
     finally:
         state.unpersist()
     return [
-        BoostedModel(list(held_out), binning, [fit.ensemble for fit in group], group[0].gains)
+        BoostedModel(list(held_out), binning, [fit.ensemble for fit in group], group[0].worth(binning))
         for group in per_learner
     ]
 
 
 @dataclass(frozen=True)
 class _Fit:
-    """An ensemble in the making, and the gain that each feature has brought it."""
+    """An ensemble in the making, and the gain of each of its splits."""
 
     learner: Boosting
     held_out: int
     ensemble: Ensemble
-    gains: np.ndarray
+    gains: np.ndarray | None
 
     @classmethod
     def begin(cls, learner: Boosting, training: TrainingSet, held_out: int) -> _Fit:
@@ -86,19 +86,25 @@ class _Fit:
         leaves = np.zeros((learner.n_rounds, 1 << learner.max_depth))
         splits = np.full_like(leaves[:, 1:], NO_SPLIT, np.int32)
         ensemble = Ensemble(float(np.log(positives / negatives)), splits, leaves)
-        return cls(learner, held_out, ensemble, np.zeros(training.n_features))
+        return cls(learner, held_out, ensemble, np.zeros(splits.shape))
 
-    def record(self, found: Record, pass_number: int, binning: Binning) -> None:
+    def record(self, found: Record, pass_number: int) -> None:
         """Enter the splits found in a pass, and the leaves of the tree that it completes."""
         learner, node = self.learner, found["node"]
         level = np.log2(node + 1).astype(int)
         tree = (pass_number - level) // learner.stride
         self.ensemble.splits[tree, node] = found["split"]
-        np.add.at(self.gains, binning.feature_of[found["split"]], found["gain"])
+        self.gains[tree, node] = found["gain"]
         last, width = level == learner.max_depth - 1, 1 << (learner.max_depth - 1)
         for side, leaf in (("left", node + 1 - width), ("right", node + 1)):
             self.ensemble.leaves[tree[last], leaf[last]] = learner.leaf_values(found[side][:, last])
 
+    def worth(self, binning: Binning) -> np.ndarray:
+        """What each feature's splits were worth, by the learner's own measure."""
+        made = self.ensemble.splits != NO_SPLIT
+        features, gains = binning.feature_of[self.ensemble.splits[made]], self.gains[made]
+        return np.array([self.learner.worth(gains[features == f]) for f in range(len(binning.sizes))])
+
 
 @dataclass(frozen=True)
 class _Pass:
@@ -115,7 +121,8 @@ class _Pass:
 
         def recent(fit: _Fit) -> _Fit:
             first, done = fit.learner.finished(stored_at), fit.learner.finished(number)
-            return replace(fit, ensemble=fit.ensemble[first : done + len(fit.learner.growing(number))])
+            trees = slice(first, done + len(fit.learner.growing(number)))
+            return replace(fit, ensemble=fit.ensemble[trees], gains=None)
 
         return cls([recent(fit) for fit in fits], number, stored_at, binning)
 

@@ -1,13 +1,10 @@
 """Fully grown Gini trees and random forests whose size is not limited by one machine.
 
 A fully grown tree has about as many nodes as training rows, so only its crown is ever held in one
-place. Growth has two stages (Panda et al., 2009). Large nodes are split from histograms summed
-over all shards. Once a node is small enough, its rows are shuffled to one task, which finishes
-the subtree. Subtrees are bundled to even out the tasks, and stay in a table. Scoring takes rows
-through the crowns, joins them to the bundles they reach and sums the votes.
+place, and the subtrees below are rows of a table. Scoring takes rows through the crowns, joins
+them to the bundles of subtrees that they reach, and sums the votes.
 """
 
-import math
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,77 +17,28 @@ from pyspark.sql import functions as F
 
 from turnout.learners.base import Learner, Model
 from turnout.learners.binning import Binning
-from turnout.learners.training_set import FOLDS, NO_FOLD, TrainingSet, resample
-from turnout.learners.trees import (
-    NODES_SCHEMA,
-    Growth,
-    Limits,
-    Nodes,
-    add_histograms,
-    best_splits,
-    scramble,
-    tally,
-)
+from turnout.learners.forest_growth import TREES_PER_STEP, Crowns, grow, stacked
+from turnout.learners.training_set import FOLDS, NO_FOLD, TrainingSet
+from turnout.learners.trees import Limits, Nodes
 from turnout.operators.arrays import (
     Record,
     as_matrix,
     as_records,
     map_batches,
     map_records,
-    merge_records,
     probe_evenly,
     reduce_shards,
 )
 from turnout.operators.lookup import once_per_value
 from turnout.operators.sampling import SEED
-from turnout.workspace import materialize
 
-# The patterns that one task finishes at a time, and the votes that it casts at a time.
-TASK_PATTERNS = 1 << 17
+# About this many votes are cast by one task at a time.
 TASK_VOTES = 1 << 20
 
-# Crowns go to every task. At this many nodes, all that remains is handed to subtrees.
-MAX_CROWN_NODES = 1 << 20
-
-# Shards are taken through this many trees at once.
-TREES_PER_STEP = 16
-
-_NO_BUNDLE = -1
-_NO_SPLITS = {
-    **dict.fromkeys(("node", "slot", "cut", "purity"), np.empty(0, np.int64)),
-    **dict.fromkeys(("left", "total"), np.empty((3, 0), np.int64)),
-}
-
-
-@dataclass(frozen=True)
-class Crowns:
-    """The upper nodes of all trees, tree by tree and within that fit by fit.
-
-    A leaf that was handed on has a ``bundle``, and there its subtree has the root ``slot``.
-    """
-
-    nodes: Nodes
-    bundle: np.ndarray
-    slot: np.ndarray
-
-    @property
-    def n_bundles(self) -> int:
-        """Bundles are numbered from 0 without gaps."""
-        return int(self.bundle.max()) + 1
-
-    def deal(self, leaf: np.ndarray, row: np.ndarray, bins: np.ndarray, **more) -> Iterator[Record]:
-        """Split rows that reached leaves into one record per bundle."""
-        order = np.argsort(self.bundle[leaf], kind="stable")
-        bundles, starts = np.unique(self.bundle[leaf[order]], return_index=True)
-        by_row = np.ascontiguousarray(bins.T)
-        for bundle, own in zip(bundles.tolist(), np.split(order, starts)[1:], strict=True):
-            piece = {"part": bundle, "leaf": leaf[own], "bins": by_row.take(row[own], 0)}
-            yield piece | {name: values[own] for name, values in more.items()}
-
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
-    """Trees on Poisson bootstrap samples. By default a split tries the root of the feature count."""
+    """Trees on Poisson bootstrap samples. By default a split tries the square root of all features."""
 
     n_trees: int = 100
     max_depth: int = 0
@@ -106,10 +54,7 @@ class RandomForest(Learner):
         return Limits(self.max_depth, self.min_split, self.min_leaf)
 
     def fit(self, training: TrainingSet, held_out: Sequence[int] = (NO_FOLD,)) -> "ForestModel":
-        planting = _Planting(self, list(held_out), training.binning)
-        crowns, paths = planting.grow_crowns(training)
-        bundles = planting.grow_subtrees(training, crowns, paths)
-        return ForestModel(planting.held_out, self, planting.binning, crowns, bundles)
+        return ForestModel(list(held_out), self, training.binning, *grow(self, training, held_out))
 
     def shared_work(self) -> Hashable:
         return self.tuned(n_trees=0, max_depth=0, min_split=2)
@@ -144,23 +89,24 @@ class ForestModel(Model):
     def votes(self, queries: DataFrame, variants: Sequence[RandomForest]) -> DataFrame:
         """Per query ``key``, the array ``scores`` under settings that select a part of this forest."""
         crowns, binning, held_out = self.crowns, self.binning, np.array(self.held_out)
-        n_trees, names = self.settings.n_trees, [f"vote_{i}" for i in range(len(variants))]
+        n_trees = self.settings.n_trees
+        named = {f"vote_{number}": variant for number, variant in enumerate(variants)}
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
             for batch in batches:
                 keys, bins = batch["key"].to_numpy(), binning.apply(as_matrix(batch["features"]))
                 row, fit = np.nonzero(batch["held_out"].to_numpy()[:, None] == held_out)
-                for trees in _steps(n_trees):
+                for trees in np.split(np.arange(n_trees), range(TREES_PER_STEP, n_trees, TREES_PER_STEP)):
                     roots, rows = (trees[:, None] * len(held_out) + fit).ravel(), np.tile(row, len(trees))
                     leaf = crowns.nodes.descend(roots, rows, bins)
                     yield from crowns.deal(leaf, rows, bins, key=keys[rows])
 
         probes = map_batches(queries, route, "part int, leaf binary, bins binary, key binary")
         stand_ins = {limits: crowns.nodes.cut_back(limits) for limits in {v.limits for v in variants}}
-        cast = partial(_cast_votes, crowns, stand_ins, len(held_out), dict(zip(names, variants)))
-        schema = ", ".join(["key bigint", *(f"{name} double" for name in names)])
+        cast = partial(_cast_votes, crowns, stand_ins, len(held_out), named)
+        schema = ", ".join(["key bigint", *(f"{name} double" for name in named)])
         cast_votes = probe_evenly(self.bundles, probes, F.octet_length("key") / 8, TASK_VOTES, cast, schema)
-        means = [f"sum({name}) / {v.n_trees}" for name, v in zip(names, variants, strict=True)]
+        means = [f"sum({name}) / {variant.n_trees}" for name, variant in named.items()]
         return cast_votes.groupBy("key").agg(F.expr(f"array({', '.join(means)}) AS scores"))
 
     def importances(self) -> np.ndarray:
@@ -194,137 +140,6 @@ class ForestModel(Model):
         return once_per_value(rows, ["features", "held_out"], mean_vote)
 
 
-@dataclass(frozen=True)
-class _Planting:
-    """One run of growth: every tree of a forest, for every held-out fold."""
-
-    forest: RandomForest
-    held_out: list[int]
-    binning: Binning
-
-    def growth(self, paths: np.ndarray, depths: np.ndarray) -> Growth:
-        n_features = len(self.binning.edges)
-        n_slots = n_features if self.forest.all_features else math.isqrt(n_features)
-        return Growth(paths, depths, self.forest.limits, n_features, n_slots)
-
-    def sample(self, shard: Record, roots: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Root, row and amounts (positives, rows, 1) of a shard's patterns drawn for ``roots``."""
-        positives, negatives = shard["counts"]
-        trees, fits = np.divmod(roots, len(self.held_out))
-        drawn = []
-        for tree in np.unique(trees).tolist():
-            if self.forest.bootstrap:
-                positives, negatives = resample(shard, self.forest.seed, tree)
-            amounts = np.array([positives, positives + negatives, np.ones_like(positives)])
-            for root, fit in zip(roots[trees == tree], fits[trees == tree], strict=True):
-                row = np.flatnonzero((amounts[1] > 0) & (shard["fold"] != self.held_out[fit]))
-                drawn.append((np.full(len(row), root), row, amounts.take(row, 1)))
-        return tuple(np.concatenate(parts, axis=-1) for parts in zip(*drawn, strict=True))
-
-    def by_step(self, roots: np.ndarray) -> list[np.ndarray]:
-        """The distinct ``roots``, in groups of at most ``TREES_PER_STEP`` trees."""
-        roots = np.unique(roots)
-        step = roots // (TREES_PER_STEP * len(self.held_out))
-        return np.split(roots, np.flatnonzero(np.diff(step, prepend=-1)))[1:]
-
-    def grow_crowns(self, training: TrainingSet) -> tuple[Crowns, np.ndarray]:
-        """Split nodes until each fits a task. Also gives the path hashes of the nodes handed on."""
-        seed = scramble(np.array([self.forest.seed], np.uint64))
-        trees = np.arange(self.forest.n_trees, dtype=np.uint64).repeat(len(self.held_out))
-        growth = self.growth(scramble(seed + trees), np.zeros(len(trees)))
-        # Even a small tree is divided, so that its subtrees grow side by side.
-        largest_subtree = min(TASK_PATTERNS, training.n_patterns // 3)
-        handed_on = []
-        while len(growth.open):
-            n_patterns = self._split_level(training, growth)[2]
-            ready = (n_patterns <= largest_subtree) | (len(growth.nodes.left) >= MAX_CROWN_NODES)
-            handed_on.append((growth.open[ready], growth.paths[ready], n_patterns[ready]))
-            growth.keep(~ready)
-
-        leaves, leaf_paths, sizes = map(np.concatenate, zip(*handed_on, strict=True))
-        paths = np.zeros(len(growth.nodes.left), np.uint64)
-        paths[leaves] = leaf_paths
-        n_cores = training.spark.sparkContext.defaultParallelism
-        return _bundled(growth.nodes, leaves, sizes, n_cores), paths
-
-    def grow_subtrees(self, training: TrainingSet, crowns: Crowns, paths: np.ndarray) -> DataFrame:
-        """Shuffle each bundle's rows to one task and finish its subtrees there."""
-        steps = self.by_step(crowns.nodes.root[crowns.bundle != _NO_BUNDLE])
-
-        def deal(shard: Record) -> Iterator[Record]:
-            bins = self.binning.apply(shard["features"])
-            for roots in steps:
-                root, row, amounts = self.sample(shard, roots)
-                leaf = crowns.nodes.descend(root, row, bins)
-                sent = np.flatnonzero(crowns.bundle[leaf] != _NO_BUNDLE)
-                counts = {"positives": amounts[0, sent], "rows": amounts[1, sent]}
-                yield from crowns.deal(leaf[sent], row[sent], bins, **counts)
-
-        def finish(pieces: list[Record]) -> Record:
-            received = _stacked(pieces)
-            leaves = np.flatnonzero(crowns.bundle == received["part"])
-            growth = self.growth(paths[leaves], crowns.nodes.depth[leaves])
-            amounts = np.array([received["positives"], received["rows"]])
-            nodes = growth.finish(crowns.slot[received["leaf"]], received["bins"], amounts)
-            return {"part": received["part"], **vars(nodes)}
-
-        schema = "part int, leaf binary, bins binary, positives binary, rows binary"
-        pieces = map_records(training.shards, deal, schema)
-        grown = merge_records(pieces, "part", crowns.n_bundles, finish, f"part int, {NODES_SCHEMA}")
-        return materialize(grown)
-
-    def _split_level(self, training: TrainingSet, growth: Growth) -> np.ndarray:
-        """Split the open nodes of all crowns in one pass, and give the sums of those then open."""
-        nodes, positions, candidates = growth.nodes, growth.positions(), growth.candidates()
-        steps = self.by_step(nodes.root[growth.open])
-
-        def histograms(shard: Record) -> Iterator[Record]:
-            bins = self.binning.apply(shard["features"])
-            for step, roots in enumerate(steps):
-                root, row, amounts = self.sample(shard, roots)
-                position = positions[nodes.descend(root, row, bins)]
-                if len(at := np.flatnonzero(position >= 0)):
-                    histogram = tally(position[at], row[at], bins, amounts.take(at, 1), candidates)
-                    yield {"part": step, "shard": shard["shard"], **histogram}
-
-        found = reduce_shards(
-            map_records(training.shards, histograms, "part int, shard int, cells binary, sums binary"),
-            n_parts=len(steps),
-            n_shards=training.n_shards,
-            shard_bytes=4 * 8 * candidates.size * self.binning.sizes.max(),
-            combine=add_histograms,
-            finish=partial(best_splits, n_slots=growth.n_slots, limits=growth.limits),
-            schema=", ".join(["part int", *(f"{name} binary" for name in _NO_SPLITS)]),
-        )
-        parts = [_NO_SPLITS, *(found[step] for step in sorted(found))]
-        splits = {name: np.hstack([part[name] for part in parts]) for name in _NO_SPLITS}
-        return growth.split(splits, candidates)
-
-
-def _steps(n_trees: int) -> list[np.ndarray]:
-    return np.array_split(np.arange(n_trees), math.ceil(n_trees / TREES_PER_STEP))
-
-
-def _bundled(nodes: Nodes, leaves: np.ndarray, sizes: np.ndarray, n_cores: int) -> Crowns:
-    """Pack the handed-on ``leaves`` into bundles of about equal size, the same number per core."""
-    n_bundles = n_cores * math.ceil(sizes.sum() / (TASK_PATTERNS * n_cores))
-    order = np.argsort(nodes.root[leaves], kind="stable")
-    filled = (np.cumsum(sizes[order]) - sizes[order]) * n_bundles // max(sizes.sum(), 1)
-    bundle = np.full(len(nodes.left), _NO_BUNDLE, np.int32)
-    bundle[leaves[order]] = np.unique(filled, return_inverse=True)[1]
-    by_bundle = np.argsort(bundle, kind="stable")
-    slot = np.empty_like(bundle)
-    slot[by_bundle] = np.arange(len(slot)) - np.searchsorted(bundle[by_bundle], bundle[by_bundle])
-    return Crowns(nodes, bundle, slot)
-
-
-def _stacked(pieces: list[Record]) -> Record:
-    """The records that ``Crowns.deal`` made for one bundle, as one."""
-    arrays = [name for name, value in pieces[0].items() if isinstance(value, np.ndarray)]
-    whole = {name: np.concatenate([piece[name] for piece in pieces]) for name in arrays}
-    return whole | {"part": pieces[0]["part"], "bins": whole["bins"].T.copy()}
-
-
 def _cast_votes(
     crowns: Crowns,
     stand_ins: dict[Limits, np.ndarray],
@@ -334,7 +149,7 @@ def _cast_votes(
     probes: pa.Table,
 ) -> pa.Table:
     """Per query and variant, the summed shares of the leaves that it reaches in one bundle."""
-    asked = _stacked(list(as_records(probes)))
+    asked = stacked(list(as_records(probes)))
     leaf = asked["leaf"]
     shares = {limits: crowns.nodes.share(stand_in[leaf]) for limits, stand_in in stand_ins.items()}
     for subtrees in map(Nodes.of, as_records(bundle)):

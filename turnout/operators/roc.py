@@ -17,6 +17,7 @@ from turnout.session import shuffle_partitions
 from turnout.workspace import materialize
 
 MAX_BANDS = 1 << 14
+MIN_BAND_SCORES = 200
 
 # A sketch stands for each class by this many quantiles of this accuracy. That puts its
 # distribution within 0.00035 of the true one, and a ROC area within twice as much.
@@ -147,8 +148,11 @@ def _banded_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """``count_by_score`` with a ``_band`` that rises with the score. Its edges affect no result."""
     counts = materialize(count_by_score(_grouped(scored, by), ["_group"]))
     n_bands = min(4 * shuffle_partitions(scored.sparkSession), MAX_BANDS)
-    ranks = [band / n_bands for band in range(1, n_bands)]
-    edges = {0.5, *counts.approxQuantile("score", ranks, 0.25 / n_bands)}
+    ranks = ", ".join(f"{band / n_bands}D" for band in range(1, n_bands))
+    sketch = f"percentile_approx(score, array({ranks}), {4 * n_bands})"
+    n_scores, quantiles = counts.selectExpr("count(*)", sketch).first()
+    stride = 1 + n_bands * MIN_BAND_SCORES // (n_scores + 1)
+    edges = {0.5, *(quantiles or [])[::stride]}
     splits = [float("-inf"), *sorted(edges), float("inf")]
     banded = Bucketizer(splits=splits, inputCol="score", outputCol="_band").transform(counts)
     return banded.withColumn("_band", F.col("_band").cast("int"))

@@ -20,7 +20,7 @@ DEFAULT_MODEL = "logistic_regression"
 SHORTLIST_SIZE = 10
 
 # The approximate search visits the cells within this share of the exact search's radius.
-APPROXIMATE_REACH = 0.6
+APPROXIMATE_REACH = 0.75
 
 _STORED_TEACHERS = f"{SCHEMAS['teachers']}, message_id bigint, outcome string, sent_at timestamp_ntz"
 
