@@ -19,6 +19,7 @@ from turnout.learners.boosting import GradientBoosting, NewtonBoosting
 from turnout.learners.comparison import Comparison
 from turnout.learners.forest import RandomForest
 from turnout.learners.logistic import LogisticRegression
+from turnout.learners.predictor import Predictor
 from turnout.learners.training_set import FOLDS, TrainingSet, UnfitTrainingData
 from turnout.plans import evaluation, selection, training
 
@@ -39,8 +40,8 @@ def small_catalog():
     """Three quick tree learners, so that the winner is always tuned."""
     learners = {
         "stumps": GradientBoosting(n_rounds=3, max_depth=1, learning_rate=0.5),
-        "gradient": GradientBoosting(n_rounds=3, learning_rate=0.5),
-        "newton": NewtonBoosting(n_rounds=3, max_depth=2),
+        "gradient_boosting": GradientBoosting(n_rounds=3, learning_rate=0.5),
+        "newton_boosting": NewtonBoosting(n_rounds=4, max_depth=2),
     }
     grids = dict.fromkeys(learners, {"max_depth": (1, 2), "n_rounds": (2, 4)})
     with patch.dict(catalog.LEARNERS, learners, clear=True), patch.dict(catalog.GRIDS, grids):
@@ -140,12 +141,49 @@ def test_the_full_grids_name_real_settings():
         assert set(grid) <= set(vars(catalog.LEARNERS[name]))
 
 
-def test_full_boosting_generalizes(spark, sample_dir):
-    scored = training.newton_boosting(spark, sample_dir).where("split != 'train'").toPandas()
-    assert brute_force.roc_area(scored.engaged, scored.score) > 0.75
+@pytest.mark.parametrize(
+    ("job", "least_area"),
+    [
+        (training.decision_tree, 0.6),
+        (training.random_forest, 0.75),
+        (training.gradient_boosting, 0.8),
+        (training.newton_boosting, 0.75),
+        (training.rbf_svm, 0.75),
+    ],
+    ids=lambda value: getattr(value, "__name__", None),
+)
+def test_full_size_models_generalize(spark, sample_dir, job, least_area):
+    scored = job(spark, sample_dir).where("split != 'train'").toPandas()
+    assert brute_force.roc_area(scored.engaged, scored.score) > least_area
     assert scored.score.mean() == pytest.approx(scored.engaged.mean(), abs=0.04)
 
 
+def test_the_only_telling_features_get_all_the_importance(spark, tmp_path):
+    teachers = [(i, "", "Alto" if i % 2 else None, "junk", None) for i in range(60)]
+    schools = [(1, i, None) for i in range(1, 60, 2)] + [(None, 2, None)]
+    folder = write_rows(tmp_path, teachers=teachers, schools=schools, students=[])
+    ranked = training.feature_importance(spark, folder).toPandas().sort_values("place")
+    assert (len(ranked), set(ranked.n_rows)) == (7, {48})
+    assert set(ranked.feature[:2]) == {"has_city", "profile_complete"}
+    assert ranked.importance[:2].sum() == pytest.approx(1)
+
+
+def test_cross_validation_leaderboard_and_search_agree(spark, awkward_dir, small_catalog, tmp_path):
+    folds = selection.cross_validate(spark, awkward_dir).toPandas()
+    assert len(folds) == 3 * len(FOLDS)
+    assert set(folds.groupby("model")[["tp", "fp", "fn", "tn"]].sum().sum(axis=1)) == set(folds.n_train)
+    board = selection.model_leaderboard(spark, awkward_dir, str(tmp_path)).toPandas().sort_values("model")
+    assert_allclose(board.cv_f1, folds.groupby("model").f1.mean())
+    assert (stored(tmp_path, "leaderboard").elapsed_s > 0).all()
+
+    candidates = selection.grid_search_newton_boosting(spark, awkward_dir, str(tmp_path)).toPandas()
+    untuned = candidates.query("max_depth == 2 and n_rounds == 4")
+    assert_allclose(untuned.mean_f1, board[board.model == "newton_boosting"].cv_f1)
+    refitted = Predictor.load(spark, f"{tmp_path}/best_model").model.ensembles[0]
+    best = candidates.sort_values("place").iloc[0]
+    assert refitted.leaves.shape == (best.n_rounds, 2**best.max_depth)
+
+
 def test_the_ensemble_averages_its_members_on_validation(spark, awkward_dir, small_catalog, tmp_path):
     rows = selection.soft_vote_ensemble(spark, awkward_dir, str(tmp_path)).toPandas()
     assert (rows.score.notna() == (rows.split == "validation")).all()

@@ -22,7 +22,6 @@ from turnout.plans import (
     training,
 )
 from turnout.session import start_session
-from turnout.sources.tables import write_table
 from turnout.streaming import messages, monitoring, registrations
 
 _MODULES = (
@@ -71,14 +70,18 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(option, action="store_true")
             else:
                 command.add_argument(option, default=parameter.default)
-        command.add_argument("--save-to", help="write the returned rows here as Parquet")
+        command.add_argument("--save-to", help="write the returned rows to this new folder as Parquet")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the named job, and show the first rows of its result."""
+    """Run the named job, and save its result or show the first rows."""
     chosen = vars(build_parser().parse_args(arguments))
     job, save_to = jobs()[chosen.pop("job")], chosen.pop("save_to")
     result = job(start_session(), **chosen)
-    if result is not None:
-        (write_table(result, save_to) if save_to else result).show(truncate=40)
+    if result is None:
+        return
+    if save_to:
+        result.write.parquet(save_to)
+    else:
+        result.show(truncate=40)

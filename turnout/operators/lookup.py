@@ -42,9 +42,9 @@ def salted_left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) ->
     A frequent-items sketch names at most ``1 / HOT_KEY_SHARE`` keys, and only their rows of
     ``table`` are copied. The salt is a hash of the whole row, so a retried task repeats it.
     """
-    key_hash = F.xxhash64(*keys)
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = key_hash.isin(frequent)
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    frequent = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, frequent))})" if frequent else "false")
     n_salts = shuffle_partitions(rows.sparkSession)
     salt = F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), F.lit(n_salts))).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))

@@ -51,12 +51,12 @@ def label_engagement(
 
     Pass ``unique_ids=False`` for raw records, where a null or repeated id may be very frequent.
     """
-    counted = teachers
-    for rollup in (count_schools(schools), count_students(students)):
-        if unique_ids:
-            counted = counted.join(rollup, "teacher_id", "left")
-        else:
-            counted = salted_left_join(counted, rollup, ["teacher_id"])
+    by_school, by_student = count_schools(schools), count_students(students)
+    if unique_ids:
+        counted = teachers.join(by_school, "teacher_id", "left").join(by_student, "teacher_id", "left")
+    else:
+        counts = by_school.join(by_student, "teacher_id", "full")
+        counted = salted_left_join(teachers, counts, ["teacher_id"])
     return counted.fillna(0, list(COUNTS)).withColumn("engaged", is_engaged().cast("int"))
 
 
