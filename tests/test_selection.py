@@ -221,6 +221,7 @@ def test_a_season_runs_from_files_to_a_model_for_newcomers(spark, small_dir, sma
     curve = stored(out, "roc_curve").sort_values("point_no")
     assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(report.auc)
     assert len(stored(out, "top_features")) == 10
+    assert stored(out, "baseline_lift").set_index("baseline_class").lift_pct[0] == report.lift_pct
 
     cli.main(["score_newcomers", small_dir, f"{out}/final_model", str(out)])
     assert stored(out, "scores").score.between(0, 1).all()

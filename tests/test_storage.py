@@ -21,6 +21,8 @@ EXPORTS = {
     "teachers.csv": '\N{BYTE ORDER MARK}UF;IDProfessor;Municipio\r\nNA;1;"São; X"\r\nAA;x;Y\r\n',
     "schools/1.csv": "IDEscola;IDProfessor;DataConclusaoCadastro\n5;1;\n",
     "schools/2.csv": "\nDataConclusaoCadastro;IDProfessor;IDEscola\ndone;1;6",
+    "schools/._1.csv": "left behind by a file manager",
+    "schools/notes.txt": "not an export",
     "students.csv": "IDAluno;IDProfessor;Serie;DataConclusaoCadastro\n",
 }
 

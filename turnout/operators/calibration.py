@@ -93,7 +93,7 @@ def _newton_step(trials: DataFrame) -> DataFrame:
     """Move to a trial point that lowered the loss and aim anew; else try half as far."""
     aimed = trials.selectExpr(
         "*",
-        "trial_loss <= loss * (1 + 1e-12) AND haa * hbb > hab * hab AS better",
+        f"trial_loss <= loss * (1 + {TOLERANCE}) AND haa * hbb > hab * hab AS better",
         "try_divide(hab * gb - hbb * ga, haa * hbb - hab * hab) AS next_da",
         "try_divide(hab * ga - haa * gb, haa * hbb - hab * hab) AS next_db",
     ).selectExpr("*", "-(ga * next_da + gb * next_db) AS promise")

@@ -8,8 +8,9 @@ Points have a unique ``key``, a ``label``, a ``fold`` and ``features``. Queries
 ``key``, ``features`` and ``held_out``, the fold whose points they must not use.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from turnout.workspace import materialize, ship_package
 
 CELL_POINTS = 2048
 
-# Cell borders are drawn from a sample, as a range partitioner's are. They never affect a result.
+# Cell borders are drawn from a sample, as a range partitioner's are. They affect no exact result.
 SAMPLE_PER_CELL = 64
 MAX_SAMPLE = 1 << 19
 
@@ -33,6 +34,9 @@ DISTANCES_PER_STEP = 1 << 19
 DECIMALS = 9
 _SLACK = 1e-8
 
+_PROBE_SCHEMA = "key bigint, held_out int, features array<double>, part int, radius double"
+_CANDIDATE_SCHEMA = "key bigint, neighbour bigint, label int, distance double, rounded double"
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -103,41 +107,44 @@ class NeighbourIndex:
         distance then exceeds the true one in its place divided by ``reach``.
         """
         ship_package(queries.sparkSession)
-        k, left, lowest, highest = self.k, self.cells.left, self.lowest, self.highest
-
-        def bound(points: pa.Table, probes: pa.Table) -> pa.Table:
-            radius = np.full(probes.num_rows, np.inf)
-            for probe, place, _, distance in _closest(points, probes, radius.copy(), k):
-                radius[probe[place == k]] = distance[place == k]
-            asked = probes.select(["key", "held_out", "features", "part"])
-            return asked.append_column("radius", pa.array(radius))
-
-        def fan_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch
-                radius, home = batch["radius"].to_numpy() * reach, batch["part"].to_numpy()
-                vectors, column = as_matrix(batch["features"]), batch.schema.get_field_index("part")
-                for rows, cell in _cells_in_reach(vectors, radius, left, lowest, highest):
-                    away = cell != home[rows]
-                    yield batch.take(rows[away]).set_column(column, "part", pa.array(cell[away]))
-
-        def search(points: pa.Table, probes: pa.Table) -> pa.Table:
-            found = zip(*_closest(points, probes, probes["radius"].to_numpy(), k), strict=True)
-            probe, _, point, distance = map(np.concatenate, found)
-            chosen = points.select(["key", "label"]).take(point)
-            columns = [probes["key"].take(probe), *chosen.columns, distance, distance.round(DECIMALS)]
-            return pa.table(columns, ["key", "neighbour", "label", "distance", "rounded"])
-
-        def ask(probes: DataFrame, function, schema: str) -> DataFrame:
-            return probe_evenly(self.points, probes, F.lit(1), PROBES_PER_TASK, function, schema)
-
-        bounded = "key bigint, held_out int, features array<double>, part int, radius double"
-        found = "key bigint, neighbour bigint, label int, distance double, rounded double"
+
+        def ask(probes: DataFrame, step: Callable, schema: str) -> DataFrame:
+            return probe_evenly(self.points, probes, F.lit(1), PROBES_PER_TASK, partial(step, self.k), schema)
+
         at_home = queries.select("key", "held_out", "features", self.cells.home().alias("part"))
-        probes = materialize(ask(at_home, bound, bounded)).mapInArrow(fan_out, bounded)
+        bounded = materialize(ask(at_home, _bound, _PROBE_SCHEMA))
+        in_reach = partial(_cells_in_reach, left=self.cells.left, lowest=self.lowest, highest=self.highest)
+        probes = bounded.mapInArrow(lambda batches: _fan_out(batches, in_reach, reach), _PROBE_SCHEMA)
         place = F.row_number().over(Window.partitionBy("key").orderBy("rounded", "neighbour"))
-        candidates = ask(probes, search, found).withColumn("place", place)
-        return candidates.where(F.col("place") <= k).drop("rounded")
+        candidates = ask(probes, _search, _CANDIDATE_SCHEMA).withColumn("place", place)
+        return candidates.where(F.col("place") <= self.k).drop("rounded")
+
+
+def _bound(k: int, points: pa.Table, probes: pa.Table) -> pa.Table:
+    """The probes with the ``radius`` that holds ``k`` of this cell's points; infinite if too few."""
+    radius = np.full(probes.num_rows, np.inf)
+    for probe, place, _, distance in _closest(points, probes, radius.copy(), k):
+        radius[probe[place == k]] = distance[place == k]
+    return probes.select(["key", "held_out", "features", "part"]).append_column("radius", pa.array(radius))
+
+
+def _fan_out(batches: Iterator[pa.RecordBatch], in_reach: Callable, reach: float) -> Iterator[pa.RecordBatch]:
+    """Each probe for its home cell, and again for every other cell within its reach."""
+    for batch in batches:
+        yield batch
+        home, column = batch["part"].to_numpy(), batch.schema.get_field_index("part")
+        for rows, cell in in_reach(as_matrix(batch["features"]), batch["radius"].to_numpy() * reach):
+            away = cell != home[rows]
+            yield batch.take(rows[away]).set_column(column, "part", pa.array(cell[away]))
+
+
+def _search(k: int, points: pa.Table, probes: pa.Table) -> pa.Table:
+    """Per probe, at most ``k`` of this cell's points: the nearest within its radius."""
+    found = zip(*_closest(points, probes, probes["radius"].to_numpy(), k), strict=True)
+    probe, _, point, distance = map(np.concatenate, found)
+    chosen = points.select(["key", "label"]).take(point)
+    columns = [probes["key"].take(probe), *chosen.columns, distance, distance.round(DECIMALS)]
+    return pa.table(columns, ["key", "neighbour", "label", "distance", "rounded"])
 
 
 def _widest_cut(vectors: np.ndarray, fewest: int) -> tuple[int, float] | None:

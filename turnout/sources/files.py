@@ -34,12 +34,6 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many paths below ``folder`` match a glob pattern."""
-    system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return len(system.globStatus(location) or [])
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace one small file."""
     system, location = _locate(spark, path)

@@ -9,7 +9,6 @@ from turnout.sources.tables import read_table, stream_table
 from turnout.streaming.feeds import Feed, start
 from turnout.workspace import materialize, new_folder
 
-_STUDENT_COUNTS = "n_students bigint, n_students_done bigint"
 _STATE_COUNTS = ("n_teachers", "n_schools", "n_students", "n_engaged")
 
 
@@ -20,13 +19,9 @@ def follow_student_counts(students: DataFrame, folder: str, every: str | None =
     A batch stores its changed pairs and sums anew the pairs of just those teachers.
     """
     spark = students.sparkSession
-    pair = ["teacher_id", "grade"]
-    grades = KeyedTable(
-        spark, f"{folder}/grades", f"teacher_id bigint, grade string, {_STUDENT_COUNTS}", pair
-    )
-    teachers = KeyedTable(
-        spark, f"{folder}/teachers", f"teacher_id bigint, {_STUDENT_COUNTS}, n_grades bigint", pair[:1]
-    )
+    pair, counted = ["teacher_id", "grade"], "teacher_id bigint, n_students bigint, n_students_done bigint"
+    grades = KeyedTable(spark, f"{folder}/grades", f"{counted}, grade string", pair)
+    teachers = KeyedTable(spark, f"{folder}/teachers", f"{counted}, n_grades bigint", ["teacher_id"])
 
     def store(changed: DataFrame, version: int) -> None:
         touched = grades.upsert(changed, version).select("teacher_id").distinct()
