@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_table, run_sql
@@ -82,6 +84,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The outcome of each selected job. Batch jobs run side by side, and streams one at a time."""
+    own_tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["job"] for test in own_tests)
+
+    def run(job):
+        return job(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(5) as batches, ThreadPoolExecutor(1) as streams:
+        pools = {job: streams if job.__name__.startswith("stream_") else batches for job in selected}
+        return {job: pool.submit(run, job) for job, pool in pools.items()}
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, data_dir, job):
-    assert_same_table(job(spark, data_dir), run_sql(data_dir, STATEMENTS[job]))
+def test_job_matches_its_statement(results, data_dir, job):
+    assert_same_table(results[job].result(), run_sql(data_dir, STATEMENTS[job]))

@@ -54,11 +54,10 @@ class Preprocessing:
     scaler: Scaler
 
     @classmethod
-    def fit(cls, rows: DataFrame, scale_by: DataFrame | None = None) -> "Preprocessing":
-        """Fit the encoder on ``rows`` and the scaler on ``scale_by``, by default the same rows."""
-        encoder = FeatureEncoder.fit(rows)
-        encoded = encoder.transform(rows if scale_by is None else scale_by)
-        return cls(encoder, Scaler.fit(encoded, encoder.kept))
+    def fit(cls, rows: DataFrame, encoder: FeatureEncoder | None = None) -> "Preprocessing":
+        """Fit the scaler on ``rows``, and the encoder too unless one is given."""
+        encoder = encoder or FeatureEncoder.fit(rows)
+        return cls(encoder, Scaler.fit(encoder.transform(rows), encoder.kept))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the scaled ``FEATURES``, and the kept ones again as the array ``features``."""

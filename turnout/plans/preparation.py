@@ -8,6 +8,7 @@ from turnout.operators.profiles import DATE_FEATURES, FLAGS, with_own_features
 from turnout.operators.rollups import class_balance, engagement_by
 from turnout.operators.sampling import HOLD_OUTS, assign_splits
 from turnout.plans.engagement import labelled_teachers
+from turnout.session import side_by_side
 from turnout.sources.fitted import save_fitted
 from turnout.sources.tables import small_table, write_tables
 from turnout.workspace import materialize, new_folder
@@ -27,9 +28,13 @@ def split_and_scale(
     State encodings and medians come from all teachers, unless ``encode_on_train`` keeps held-out
     labels out of them.
     """
-    rows = materialize(assign_splits(describe_teachers(labelled, key), key, "engaged"))
-    train = rows.where("split = 'train'")
-    preprocessing = Preprocessing.fit(train if encode_on_train else rows, scale_by=train)
+    described = describe_teachers(labelled, key)
+    rows, encoder = side_by_side(
+        labelled.sparkSession,
+        lambda: materialize(assign_splits(described, key, "engaged")),
+        lambda: None if encode_on_train else FeatureEncoder.fit(described),
+    )
+    preprocessing = Preprocessing.fit(rows.where("split = 'train'"), encoder)
     return preprocessing.transform(rows), preprocessing
 
 
