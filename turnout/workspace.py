@@ -4,7 +4,10 @@ Whatever a job needs more than once is written there, so losing an executor cost
 never a restart.
 """
 
+import functools
 import io
+import logging
+import re
 import tempfile
 import threading
 import uuid
@@ -16,23 +19,36 @@ from pyspark.sql import DataFrame, SparkSession
 from turnout.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_log = logging.getLogger(__name__)
 _lock = threading.RLock()
 _shipped_to: set[str] = set()
+_checkpoint_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names, or a temporary one if Spark runs on a single machine."""
+    """The folder that the session names, to which Spark's checkpoints are directed as well.
+
+    On a single machine the session need not name one. A temporary folder then stands in for it
+    until the process ends.
+    """
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     with _lock:
-        if context.getCheckpointDir() is None:
-            if not named and not context.master.startswith("local"):
-                raise RuntimeError(
-                    f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach."
-                )
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="turnout-"))
-    return named or context.getCheckpointDir()
+        folder = named or _temporary_folder().name
+        key, current = (context.applicationId, folder), context.getCheckpointDir()
+        if current is None or current != _checkpoint_folders.get(key):
+            context.setCheckpointDir(folder)
+            _checkpoint_folders[key] = context.getCheckpointDir()
+    return folder
+
+
+@functools.cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="turnout-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -40,12 +56,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """The folder that the caller chose for a job's results, or else a new one, which is logged."""
+    if output:
+        return output
+    folder = new_folder(spark, purpose)
+    _log.warning("No output folder was given, so %s is written to %s", purpose, folder)
+    return folder
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+def materialize_and_release(frame: DataFrame) -> DataFrame:
+    """``materialize``, after which Spark drops the shuffle files that led up to the result.
+
+    Otherwise they fill the executors' disks until the next garbage collection. The setting holds
+    for the whole session meanwhile, so this is not for steps that run side by side.
+    """
+    settings = frame.sparkSession.conf
+    earlier = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(frame.select("*"))
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, once per application."""
     context = spark.sparkContext
