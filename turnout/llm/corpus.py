@@ -30,4 +30,4 @@ def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
     row = F.col("row")
     for name, value in results.items():
         row = row.withField(name, value)
-    return wrapped.select(F.inline(F.array(row)))
+    return wrapped.select(row.alias("row")).select("row.*")
