@@ -48,22 +48,34 @@ class FMIndex:
         lengths = np.zeros(len(counts), np.int32)
         for step in range(1, counts.max(initial=0) + 1):
             at = ends[: np.count_nonzero(counts >= step)] - step
-            intervals = self._transform.sorted_positions(symbols[at], intervals[:, : len(at)])
-            lengths = lengths[: len(at)] + 1
+            intervals, lengths = self._extend(intervals[:, : len(at)], lengths[: len(at)], symbols[at])
             self._shorten(intervals, lengths, limits[at])
             statistics[at] = lengths
         return statistics
 
+    def _extend(self, intervals: np.ndarray, lengths: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Put a symbol before each match, dropping symbols from its right until that occurs."""
+        extended = self._transform.sorted_positions(symbols, intervals)
+        while len(failed := np.flatnonzero(extended[0] == extended[1])):
+            self._widen(intervals, lengths, failed)
+            extended[:, failed] = self._transform.sorted_positions(symbols[failed], intervals[:, failed])
+        return extended, lengths + 1
+
     def _shorten(self, intervals: np.ndarray, lengths: np.ndarray, limits: np.ndarray) -> None:
         """Drop symbols from the right of each match until it has an occurrence before its limit."""
         pending, (low, high) = np.arange(len(lengths)), intervals
         while len(pending):
             first = self._first[np.where(high - low > 1, self._slot(low, high), self._size + low)]
-            late = np.flatnonzero((first >= limits[pending]) & (lengths[pending] > 0))
-            pending, low, high = pending[late], low[late], high[late]
-            border = np.where(self._depth[low] >= self._depth[high], low, high)
-            low, high = self._left[border], self._right[border]
-            intervals[0, pending], intervals[1, pending], lengths[pending] = low, high, self._depth[border]
+            pending = pending[(first >= limits[pending]) & (lengths[pending] > 0)]
+            low, high = self._widen(intervals, lengths, pending)
+
+    def _widen(self, intervals: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Move the chosen matches to the intervals around theirs, and return those."""
+        low, high = intervals.take(chosen, axis=1)
+        border = np.where(self._depth[low] >= self._depth[high], low, high)
+        low, high = self._left[border], self._right[border]
+        intervals[0, chosen], intervals[1, chosen], lengths[chosen] = low, high, self._depth[border]
+        return low, high
 
     def _slot(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The end of an interval that borders the deeper neighbour, which no two intervals share."""

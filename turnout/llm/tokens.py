@@ -7,12 +7,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from turnout.llm import ragged
-from turnout.llm.batches import Batches, map_batches, text_slices
+from turnout.llm.batches import text_slices
 from turnout.llm.words import in_range
+from turnout.workspace import ship_package
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ENCODED_BYTES = 6 << 20
@@ -26,17 +27,16 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Replace the column ``text`` by ``n_tokens``, which is 0 for a null or empty text."""
+    """Add ``n_tokens``, which is 0 for a null or empty ``text``."""
     definition = read_tokenizer(tokenizer_file)
-    rows = documents.drop("n_tokens")
-    carried = rows.drop("text").schema
+    ship_package(documents.sparkSession)
 
-    def count(batches: Batches):
-        for batch in text_slices(batches, ENCODED_BYTES):
-            _, n_tokens = encoder(definition).encode(batch["text"])
-            yield {name: batch[name] for name in carried.names} | {"n_tokens": n_tokens}
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})], ENCODED_BYTES)
+        return pa.array(np.concatenate([encoder(definition).encode(part["text"])[1] for part in slices]))
 
-    return map_batches(rows, count, StructType([*carried, StructField("n_tokens", LongType())]))
+    return documents.withColumn("n_tokens", count("text"))
 
 
 @functools.lru_cache(maxsize=1)
