@@ -73,6 +73,12 @@ def _merged_spans(starts: Column, window: int) -> Column:
 
 
 def _outside(lines: Column, spans: Column) -> Column:
-    """The lines between the spans."""
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.array_size(lines))
-    return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start)))
+    """The lines, with null in place of those inside the spans."""
+
+    def up_to_end(previous_end: Column, span: Column) -> Column:
+        gap = F.array_repeat(F.lit(False), span["start"] - previous_end)
+        return F.concat(gap, F.array_repeat(F.lit(True), span["end"] - span["start"]))
+
+    previous_ends = F.slice(F.array_prepend(spans["end"], 0), 1, F.array_size(spans))
+    covered = F.flatten(F.zip_with(previous_ends, spans, up_to_end))
+    return F.zip_with(lines, covered, lambda line, is_covered: F.when(is_covered, None).otherwise(line))
