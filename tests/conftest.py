@@ -12,6 +12,10 @@ from turnout.session import SETTINGS
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """The one session of the process, also where another folder of tests registers this fixture."""
+    if running := SparkSession.getActiveSession():
+        yield running
+        return
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         **SETTINGS,
@@ -39,6 +43,11 @@ def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))

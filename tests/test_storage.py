@@ -6,10 +6,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import settings, tuples
 from turnout import workspace
 from turnout.plans.season import load_season
+from turnout.sources import export_folders
 from turnout.sources.export_folders import load_folders
 from turnout.sources.exports import UnusableExports
 from turnout.sources.fitted import is_saved, load_fitted, save_fitted
@@ -66,6 +69,21 @@ def test_one_bad_file_sends_all_datasets_to_the_fallback(spark, tmp_path, damage
     assert tuples(loaded.tables["teachers"].select("teacher_id")) == [(2,)]
 
 
+def test_a_failure_that_is_no_files_fault_does_not_load_the_fallback(spark, tmp_path, monkeypatch):
+    primary, older = (write_folder(tmp_path / name, EXPORTS) for name in ("primary", "older"))
+    scan, failure = export_folders._scan, F.raise_error("out of memory").cast("string")
+    broken = F.when(F.col("file_path").contains("primary"), failure).otherwise(F.col("line_text"))
+    monkeypatch.setattr(export_folders, "_scan", lambda *where: scan(*where).withColumn("line_text", broken))
+    with pytest.raises(PySparkException, match="out of memory"):
+        load_folders(spark, primary, older, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_load_leaves_no_copy_of_the_lines(spark, tmp_path):
+    load_folders(spark, write_folder(tmp_path / "in", EXPORTS), "/nowhere", str(tmp_path / "out"))
+    assert not list(Path(workspace.shared_folder(spark)).glob("lines-*"))
+
+
 def test_nothing_is_written_without_a_usable_origin(spark, tmp_path):
     partial = write_folder(tmp_path / "partial", {"teachers.csv": "IDProfessor;UF\n"})
     with pytest.raises(UnusableExports, match="no students file, a teachers file lacks Municipio"):
@@ -120,6 +138,17 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert workspace.new_folder(spark, "anything").startswith(named)
 
 
+def test_checkpoints_follow_when_the_session_names_another_folder(spark, tmp_path):
+    first = spark.conf.get("spark.checkpoint.dir")
+    try:
+        spark.builder.config("spark.checkpoint.dir", str(tmp_path)).getOrCreate()
+        stored = workspace.materialize(spark.range(3))
+    finally:
+        spark.builder.config("spark.checkpoint.dir", first).getOrCreate()
+    workspace.materialize(stored)
+    assert len(list(tmp_path.glob("*/rdd-*"))) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -34,6 +34,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all in it. This is for folders that the running job has made itself."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace one small file."""
     system, location = _locate(spark, path)
