@@ -6,14 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_table, run_sql, tuples, write_rows
+from tests.support import arrow_table, assert_same_table, run_sql, tuples, write_rows
 from turnout.learners.predictor import Predictor
 from turnout.operators.profiles import latest_messages
 from turnout.plans import engagement_sql
-from turnout.plans.signups import train_predictor
+from turnout.plans.signups import score_new_signups, train_predictor
+from turnout.sources import directory
 from turnout.sources.keyed_table import KeyedTable
 from turnout.sources.tables import read_table, stream_table
-from turnout.streaming import messages, monitoring, registrations, stored_tables_sql
+from turnout.streaming import feeds, messages, monitoring, registrations, stored_tables_sql
 
 N_WAVES = 3
 
@@ -91,6 +92,48 @@ def test_scores_keep_their_model_and_the_latest_message(spark, awkward_dir, tmp_
     assert_same_table(result, expected)
 
 
+def test_by_default_the_stream_scores_as_the_batch_job_does(spark, awkward_dir):
+    expected = score_new_signups(spark, awkward_dir).drop("state")
+    streamed = messages.stream_score_signups(spark, awkward_dir)
+    newcomers = streamed.join(read_table(spark, awkward_dir, "teachers"), "teacher_id", "left_anti")
+    assert_same_table(newcomers.select(expected.columns), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "stored", "changed_row"),
+    [
+        (registrations.stream_student_rollup, "teachers", (7, 2, 0, 2)),
+        (registrations.stream_state_profile, "teacher_states", ("S1", 20, 0, 21, 20, 1.0)),
+    ],
+    ids=["students", "states"],
+)
+def test_a_one_row_batch_reads_no_file_of_other_teachers(spark, tmp_path, monkeypatch, job, stored, changed_row):
+    monkeypatch.setattr(directory, "BUCKET_ROWS", 10)
+    landing = write_rows(tmp_path / "in", teachers=[(n, f"S{n % 2}", None, None, None) for n in range(40)])
+    Path(landing, "students.parquet").mkdir()
+
+    def deliver(name, rows):
+        pq.write_table(arrow_table("students", rows), f"{landing}/students.parquet/{name}.parquet")
+        return job(spark, landing, str(tmp_path / "out"))
+
+    deliver("many", [(n, n, "first", None) for n in range(40)])
+    files = list((tmp_path / "out" / stored).rglob("*.parquet"))
+    needed = [path for path in files if "_bucket" in str(path) and 7 in pq.read_table(path)["teacher_id"].to_pylist()]
+    contents = {path: path.read_bytes() for path in files if path not in needed}
+    for path in contents:
+        path.write_bytes(b"spoiled on purpose, so that reading it fails")
+    result = deliver("one", [(99, 7, "second", None)])
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert contents and changed_row in tuples(result)
+
+
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, awkward_dir, tmp_path):
+    monitoring.stream_model_monitor(spark, awkward_dir, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()
+    assert [spark.conf.get(name, None) for name in feeds.STATE_SETTINGS] == [None, None]
+
+
 def test_states_are_listed_before_any_registration_arrives(spark, tmp_path):
     folder = write_rows(tmp_path, teachers=[(1, "AA", None, None, None), (2, None, None, None, None)])
     assert tuples(registrations.stream_state_profile(spark, folder)) == [("AA", 1, 0, 0, 0, 0.0)]

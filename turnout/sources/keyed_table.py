@@ -39,17 +39,13 @@ class KeyedTable:
             self._commit(self.read(version), "snapshot", version)
         return stored
 
-    def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table as of ``version``, by default the latest.
-
-        ``among`` holds some of the key columns and narrows the rows before versions are merged.
-        """
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of ``version``, by default the latest."""
         folders = self._folders(version)
         if not folders:
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(f"{self.schema}, version bigint")
-        stored = reader.parquet(*map(files.escape_glob, folders))
-        rows = stored if among is None else stored.join(among, among.columns, "left_semi")
+        rows = stored = reader.parquet(*map(files.escape_glob, folders))
         if len(folders) > 1:
             newest_first = [F.desc_nulls_last(name) for name in (*self.newest_by, "version")]
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*newest_first))

@@ -13,6 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from turnout.sources.keyed_table import KeyedTable
 
+# Streams keep state per teacher or message, which would outgrow the executors' heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -33,12 +41,22 @@ def start(
     """Hand each batch of changed rows to ``store`` with its version.
 
     The stream ends when it has caught up, or with an interval ``every`` keeps looking for files.
+    Of the ``STATE_SETTINGS``, it uses those for which the session has made no choice of its own.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         changes.writeStream.outputMode("update")
         .foreachBatch(lambda batch, number: store(batch, number + 1))
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(**trigger)
-        .start()
     )
+    # A stream copies the session's settings when it starts.
+    settings = changes.sparkSession.conf
+    unchosen = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+    try:
+        for name in unchosen:
+            settings.set(name, STATE_SETTINGS[name])
+        return writer.start()
+    finally:
+        for name in unchosen:
+            settings.unset(name)

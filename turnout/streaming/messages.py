@@ -10,7 +10,7 @@ from turnout.sources.fitted import is_saved
 from turnout.sources.keyed_table import KeyedTable
 from turnout.sources.tables import stream_table
 from turnout.streaming.feeds import Feed, start
-from turnout.workspace import new_folder
+from turnout.workspace import output_folder
 
 
 def follow_daily_counts(messages: DataFrame, folder: str, every: str | None = None) -> Feed:
@@ -61,7 +61,7 @@ def stream_signup_counts(
 ) -> DataFrame:
     """Stream the feed files that have arrived into a table of counts per day and state."""
     messages = stream_table(spark, data_dir, "signup_feed")
-    return follow_daily_counts(messages, output or new_folder(spark, "days"), every).result()
+    return follow_daily_counts(messages, output_folder(spark, output, "days"), every).result()
 
 
 def stream_score_signups(
@@ -75,7 +75,7 @@ def stream_score_signups(
 
     Without a ``model_folder``, the first start fits the logistic model on all known teachers.
     """
-    output = output or new_folder(spark, "scores")
+    output = output_folder(spark, output, "scores")
     if model_folder is None:
         model_folder = f"{output}/model"
         if not is_saved(spark, model_folder):

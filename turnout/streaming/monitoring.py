@@ -8,7 +8,7 @@ from turnout.operators.metrics import class_metrics
 from turnout.sources.keyed_table import KeyedTable
 from turnout.sources.tables import stream_table
 from turnout.streaming.feeds import Feed, start
-from turnout.workspace import new_folder
+from turnout.workspace import output_folder
 
 
 def follow_weekly_metrics(outcomes: DataFrame, folder: str, every: str | None = None) -> Feed:
@@ -25,4 +25,4 @@ def stream_model_monitor(
 ) -> DataFrame:
     """Stream the score log files that have arrived into a table of weekly metrics per model."""
     outcomes = stream_table(spark, data_dir, "score_log")
-    return follow_weekly_metrics(outcomes, output or new_folder(spark, "weeks"), every).result()
+    return follow_weekly_metrics(outcomes, output_folder(spark, output, "weeks"), every).result()

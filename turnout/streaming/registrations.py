@@ -1,13 +1,17 @@
-"""Streams of school and student registrations."""
+"""Streams of school and student registrations. A batch costs what it changes, not what is stored."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators.rollups import is_engaged, roll_up
+from turnout.operators.rollups import roll_up
+from turnout.sources.directory import Directory
 from turnout.sources.keyed_table import KeyedTable
 from turnout.sources.tables import read_table, stream_table
 from turnout.streaming.feeds import Feed, start
-from turnout.workspace import materialize, new_folder
+from turnout.workspace import materialize, output_folder, ship_package
 
 _STATE_COUNTS = ("n_teachers", "n_schools", "n_students", "n_engaged")
 
@@ -15,28 +19,20 @@ _STATE_COUNTS = ("n_teachers", "n_schools", "n_students", "n_engaged")
 def follow_student_counts(students: DataFrame, folder: str, every: str | None = None) -> Feed:
     """Keep ``<folder>/teachers`` current with each teacher's students and distinct grades.
 
-    State is kept per teacher and grade, so no teacher's grades are ever gathered into one value.
-    A batch stores its changed pairs and sums anew the pairs of just those teachers.
+    The totals are stream state, so a batch reads nothing of the stored table. A grade counts when
+    it is first seen with a teacher, so no teacher's grades are ever gathered into one value.
     """
-    spark = students.sparkSession
-    pair, counted = ["teacher_id", "grade"], "teacher_id bigint, n_students bigint, n_students_done bigint"
-    grades = KeyedTable(spark, f"{folder}/grades", f"{counted}, grade string", pair)
-    teachers = KeyedTable(spark, f"{folder}/teachers", f"{counted}, n_grades bigint", ["teacher_id"])
-
-    def store(changed: DataFrame, version: int) -> None:
-        touched = grades.upsert(changed, version).select("teacher_id").distinct()
-        totals = roll_up(
-            grades.read(version, among=touched),
-            "teacher_id",
-            n_students=F.sum("n_students"),
-            n_students_done=F.sum("n_students_done"),
-            n_grades=F.count("grade"),
-        )
-        teachers.upsert(totals, version)
-
-    counts = F.count("student_id").alias("n_students"), F.count("completed_raw").alias("n_students_done")
-    per_grade = students.where("teacher_id IS NOT NULL").groupBy(*pair).agg(*counts)
-    return Feed(start(per_grade, store, folder, every), teachers)
+    schema = "teacher_id bigint, n_students bigint, n_students_done bigint, n_grades bigint"
+    teachers = KeyedTable(students.sparkSession, f"{folder}/teachers", schema, ["teacher_id"])
+    new_grades = _first_sightings(students.select("teacher_id", "grade"))
+    totals = roll_up(
+        students.unionByName(new_grades, allowMissingColumns=True),
+        "teacher_id",
+        n_students=F.count("student_id"),
+        n_students_done=F.count("completed_raw"),
+        n_grades=F.count("is_new"),
+    )
+    return Feed(start(totals, teachers.upsert, folder, every), teachers)
 
 
 def follow_state_engagement(
@@ -44,39 +40,45 @@ def follow_state_engagement(
 ) -> Feed:
     """Keep ``<folder>/states`` current with each state's registrations and engaged teachers.
 
-    ``teachers`` is static. Both streams are counted per teacher before they meet it, and a batch
-    moves each state by the difference between its changed teachers' new and stored counts.
+    ``teachers`` is static, and the first start files their states in a ``Directory``. A batch is
+    counted per teacher, looks up just those teachers, and adds the counts to their states. Stream
+    state remembers who is engaged already.
     """
-    spark = teachers.sparkSession
     located = teachers.where("state IS NOT NULL").select("teacher_id", "state")
-    active_schema = "teacher_id bigint, state string, n_schools bigint, n_students bigint"
-    active = KeyedTable(spark, f"{folder}/active_teachers", active_schema, ["teacher_id"])
+    directory = Directory.open_or_build(located, "teacher_id", f"{folder}/teacher_states")
     counts_schema = ", ".join(f"{name} bigint" for name in _STATE_COUNTS)
     states_schema = f"state string, {counts_schema}, engagement_rate double"
-    states = KeyedTable(spark, f"{folder}/states", states_schema, ["state"])
+    states = KeyedTable(teachers.sparkSession, f"{folder}/states", states_schema, ["state"])
 
     def add_to_states(amounts: DataFrame, version: int) -> None:
-        rate = F.try_divide("n_engaged", "n_teachers")
-        states.upsert(states.plus(amounts, version).withColumn("engagement_rate", rate), version)
-
-    def contribution(counted: DataFrame, sign: int) -> DataFrame:
-        amounts = counted.withColumns({"n_teachers": F.lit(0), "n_engaged": is_engaged().cast("int")})
-        return amounts.select("state", *((sign * F.col(name)).alias(name) for name in _STATE_COUNTS))
+        totals = states.plus(amounts.select("state", *_STATE_COUNTS), version)
+        states.upsert(totals.withColumn("engagement_rate", F.try_divide("n_engaged", "n_teachers")), version)
 
-    def store(changed: DataFrame, version: int) -> None:
-        # Computing the batch on its own makes every state partition commit, whatever the join does.
-        after = active.upsert(materialize(changed).join(located, "teacher_id"), version)
-        before = active.read(version - 1, among=after.select("teacher_id"))
-        add_to_states(contribution(after, 1).unionByName(contribution(before, -1)), version)
+    def store(batch: DataFrame, version: int) -> None:
+        counted = {"n_schools": "school_id", "n_students": "student_id", "n_engaged": "is_new"}
+        changes = roll_up(batch, "teacher_id", **{name: F.count(column) for name, column in counted.items()})
+        add_to_states(directory.join(materialize(changes)).withColumn("n_teachers", F.lit(0)), version)
 
     if states.next_version() == 0:
-        signed_up = {name: F.lit(int(name == "n_teachers")) for name in _STATE_COUNTS}
-        add_to_states(located.select("state").withColumns(signed_up), 0)
-    registrations = schools.unionByName(students, allowMissingColumns=True)
-    per_teacher = roll_up(
-        registrations, "teacher_id", n_schools=F.count("school_id"), n_students=F.count("student_id")
-    )
-    return Feed(start(per_teacher, store, folder, every), states)
+        add_to_states(located.withColumns({name: F.lit(int(name == "n_teachers")) for name in _STATE_COUNTS}), 0)
+    both = schools.unionByName(students, allowMissingColumns=True)
+    registered = both.select("teacher_id", "school_id", "student_id").where("coalesce(school_id, student_id) IS NOT NULL")
+    events = registered.unionByName(_first_sightings(registered.select("teacher_id")), allowMissingColumns=True)
+    return Feed(start(events, store, folder, every), states)
+
+
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row without nulls, marked ``is_new``, in the batch that first holds it.
+
+    A stream's ``dropDuplicates`` shuffles every row, so the rows of a bulk upload are merged before.
+    """
+    ship_package(stream.sparkSession)
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.dropna().mapInArrow(merge_copies, stream.schema).dropDuplicates().withColumn("is_new", F.lit(True))
 
 
 def stream_student_rollup(
@@ -84,7 +86,7 @@ def stream_student_rollup(
 ) -> DataFrame:
     """Stream the student files that have arrived into a table of counts per teacher."""
     students = stream_table(spark, data_dir, "students")
-    return follow_student_counts(students, output or new_folder(spark, "students"), every).result()
+    return follow_student_counts(students, output_folder(spark, output, "students"), every).result()
 
 
 def stream_state_profile(
@@ -92,5 +94,5 @@ def stream_state_profile(
 ) -> DataFrame:
     """Stream the school and student files that have arrived into a table of engagement by state."""
     streams = [stream_table(spark, data_dir, name) for name in ("schools", "students")]
-    teachers, folder = read_table(spark, data_dir, "teachers"), output or new_folder(spark, "states")
+    teachers, folder = read_table(spark, data_dir, "teachers"), output_folder(spark, output, "states")
     return follow_state_engagement(teachers, *streams, folder, every).result()
