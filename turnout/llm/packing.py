@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from turnout.llm import bin_slack, ragged, tokens
 from turnout.llm.batches import Batches, Columns, groups, map_batches
+from turnout.session import shuffle_partitions
 
 POOL_BYTES = 4 << 20
 ROW_BYTES = 64
@@ -59,8 +60,8 @@ def pack_documents(
             sequences = _top_up(_fill(counts, capacity), capacity, max_slack)
             yield _piece_rows(pool, n_pools, sequences, ids, counts)
 
-    ordered = pooled.repartition("pool").sortWithinPartitions("pool", "doc_id", "text")
-    return map_batches(ordered, pack, PIECES)
+    dealt = pooled.repartitionById(min(n_pools, shuffle_partitions(texts.sparkSession)), F.col("pool").cast("int"))
+    return map_batches(dealt.sortWithinPartitions("pool", "doc_id", "text"), pack, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, padding: int = 0) -> DataFrame:
