@@ -34,26 +34,38 @@ def nearest(points, keys, query, k):
     return order, distances[order]
 
 
-def svm_margins(x, labels, queries):
-    """An exact soft-margin Gaussian-kernel fit with C = 1, by the most violating pair."""
-    gamma, y = 1 / (x.shape[1] * x.var()), 2.0 * labels - 1
-
-    def kernel(rows):
-        return np.exp(-gamma * np.square(rows[:, None] - x).sum(axis=2))
-
-    gram, signed = kernel(x), np.zeros(len(x))
-    low, high = np.minimum(y, 0), np.maximum(y, 0)
+def svm_dual(gram, labels, c):
+    """The signed weights of the rows and the offset of a soft-margin fit, by the most violating pair."""
+    y, signed = 2.0 * labels - 1, np.zeros(len(labels))
+    low, high = c * np.minimum(y, 0), c * np.maximum(y, 0)
     while True:
         slack = y - gram @ signed
         i = np.where(signed < high - 1e-12, slack, -np.inf).argmax()
         j = np.where(signed > low + 1e-12, slack, np.inf).argmin()
         if slack[i] - slack[j] < 1e-4:
-            return kernel(queries) @ signed + slack[i]
-        free_step = (slack[i] - slack[j]) / max(2 - 2 * gram[i, j], 1e-12)
+            return signed, slack[i]
+        free_step = (slack[i] - slack[j]) / max(gram[i, i] + gram[j, j] - 2 * gram[i, j], 1e-12)
         step = min(high[i] - signed[i], signed[j] - low[j], free_step)
         signed[[i, j]] += step, -step
 
 
+def svm_margins(x, labels, queries):
+    """An exact soft-margin Gaussian-kernel fit with C = 1."""
+    gamma = 1 / (x.shape[1] * x.var())
+
+    def kernel(rows):
+        return np.exp(-gamma * np.square(rows[:, None] - x).sum(axis=2))
+
+    signed, offset = svm_dual(kernel(x), labels, 1.0)
+    return kernel(queries) @ signed + offset
+
+
+def least_hinge_objective(x, labels, penalty):
+    """The minimum of the mean hinge loss plus ``penalty / 2`` times the squared weights, by duality."""
+    signed, _ = svm_dual(x @ x.T, labels, 1 / (penalty * len(x)))
+    return penalty * (np.abs(signed).sum() - np.square(signed @ x).sum() / 2)
+
+
 def boosted_scores(x, labels, n_trees, depth, rate, penalty=None, min_split=2):
     """Greedy boosting, one tree after another; second-order if a penalty is given."""
     margin = np.full(len(x), np.log(labels.mean() / (1 - labels.mean())))

@@ -3,13 +3,12 @@
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
-from pyspark.ml import classification
+from pyspark.ml import Pipeline, classification
 
 from tests import brute_force
 from tests.examples import Examples
-from turnout.learners import training_set
+from turnout.learners import boosting_passes, forest_growth, training_set
 from turnout.learners.bayes import GaussianBayes
-from turnout.learners.binning import MAX_BINS, Binning
 from turnout.learners.boosting import GradientBoosting, NewtonBoosting
 from turnout.learners.forest import DecisionTree, RandomForest
 from turnout.learners.knn import NearestNeighbours
@@ -17,7 +16,7 @@ from turnout.learners.logistic import LogisticRegression
 from turnout.learners.mllib import MllibLearner
 from turnout.learners.svm import KernelSvm
 from turnout.learners.training_set import FOLDS, NO_FOLD, TrainingSet, UnfitTrainingData
-from turnout.operators import arrays
+from turnout.operators.arrays import as_records
 from turnout.sources.fitted import load_fitted, save_fitted
 
 EVERY_KIND = [
@@ -81,6 +80,24 @@ def test_mllib_model_without_probabilities_still_predicts(noisy, training):
     assert model.importances() is None
 
 
+def test_an_mllib_classifier_is_tuned_by_its_own_parameters(spark):
+    def learner(wrap):
+        return MllibLearner(wrap(classification.LinearSVC(maxIter=3)))
+
+    for wrap in (lambda classifier: classifier, lambda classifier: Pipeline(stages=[classifier])):
+        untuned = learner(wrap)
+        tuned = untuned.tuned(regParam=0.5)
+        assert "('regParam', 0.5)" in repr(tuned).replace("\\", "")
+        assert repr(untuned) != repr(tuned) == repr(learner(wrap).tuned(regParam=0.5))
+
+
+def test_a_fit_that_does_not_converge_raises(training, monkeypatch):
+    monkeypatch.setattr("turnout.learners.svm.MAX_PASSES", 1)
+    for learner in (LogisticRegression(max_iterations=2), KernelSvm(n_landmarks=32)):
+        with pytest.raises(ArithmeticError, match="did not converge"):
+            learner.fit(training)
+
+
 def test_bayes_scores_extreme_values(spark, training):
     extreme = Examples.of(spark, [[0, 1e6, 0, 1e6, 0, 0], [0, 0, 0, -1e9, 0, 0], [0] * 6], [0] * 3)
     far, odd_constant, plain = extreme.scored(GaussianBayes().fit(training))
@@ -139,9 +156,9 @@ def test_forest_ranks_features_and_generalizes(spark, training):
     "limits",
     [
         {"forest_growth.TASK_PATTERNS": 40, "forest_growth.TREES_PER_STEP": 2, "forest.TASK_VOTES": 20},
-        {"forest_growth.MAX_CROWN_NODES": 1},
+        {"forest_growth.GROVE_CROWN_NODES": 80},
     ],
-    ids=["small_tasks", "small_crowns"],
+    ids=["small_tasks", "small_groves"],
 )
 def test_forest_is_the_same_however_its_work_is_divided(noisy, training, monkeypatch, limits):
     learner = RandomForest(n_trees=5)
@@ -154,51 +171,60 @@ def test_forest_is_the_same_however_its_work_is_divided(noisy, training, monkeyp
     assert_allclose(divided.importances(), importances)
 
 
+def test_no_subtree_outgrows_its_task_however_small_the_crowns_must_be(noisy, training, monkeypatch):
+    monkeypatch.setattr(forest_growth, "TASK_PATTERNS", 90)
+    monkeypatch.setattr(forest_growth, "GROVE_CROWN_NODES", 1)
+    groves = RandomForest(n_trees=2, bootstrap=False).fit(training).groves
+    patterns = np.hstack([shard["features"] for shard in as_records(training.shards.toArrow())])
+    assert [grove.n_trees for grove in groves] == [1, 1]
+    for grove in groves:
+        leaf = grove.crowns.nodes.descend(np.zeros(training.n_patterns), np.arange(training.n_patterns), patterns)
+        handed_on = leaf[grove.crowns.bundle[leaf] >= 0]
+        assert np.bincount(handed_on).max() <= 90
+        assert np.bincount(grove.crowns.bundle[handed_on]).max() <= 2 * 90
+
+
 @pytest.mark.parametrize(
     ("learner", "options"),
     [
-        (GradientBoosting(n_rounds=5, min_split=60, overlap=False), {"min_split": 60}),
-        (NewtonBoosting(n_rounds=4, max_depth=4, overlap=False), {"penalty": 1.0}),
+        (GradientBoosting(n_rounds=18, min_split=60), {"min_split": 60}),
+        (NewtonBoosting(n_rounds=18, max_depth=4), {"penalty": 1.0}),
     ],
     ids=["gradient", "newton"],
 )
-def test_boosting_in_turn_matches_greedy_growth(noisy, training, learner, options):
-    shape = learner.n_rounds, learner.max_depth, learner.learning_rate
+def test_boosting_matches_greedy_growth_across_a_checkpoint(noisy, training, learner, options):
+    assert learner.n_rounds > boosting_passes.PASSES_PER_CHECKPOINT
+    model, shape = learner.fit(training), (learner.n_rounds, learner.max_depth, learner.learning_rate)
     expected = brute_force.boosted_scores(noisy.x, noisy.labels, *shape, **options)
-    assert_allclose(noisy.scored(learner.fit(training)), expected, atol=1e-5)
-
-
-def test_overlapped_trees_have_exact_leaves_and_fit_as_well(noisy, training):
-    model = NewtonBoosting(n_rounds=20, max_depth=3).fit(training)
-    ensemble, binning = model.ensembles[0], model.binning
-    reached = ensemble.reached(binning.above(binning.apply(noisy.x)), len(noisy.x))
-    margin = np.full(len(noisy.x), ensemble.start)
-    for leaf in reached:
-        p = brute_force.sigmoid(margin)
-        margin -= 0.3 * (np.bincount(leaf, p - noisy.labels) / (np.bincount(leaf, p * (1 - p)) + 1))[leaf]
-    scores = noisy.scored(model)
-    assert_allclose(scores, brute_force.sigmoid(margin), atol=1e-5)
-    greedy = brute_force.boosted_scores(noisy.x, noisy.labels, 20, 3, 0.3, penalty=1.0)
-    areas = [brute_force.roc_area(noisy.labels, found) for found in (scores, greedy)]
-    assert areas[0] == pytest.approx(areas[1], abs=0.015)
+    assert_allclose(noisy.scored(model), expected, atol=1e-5)
     importances = model.importances()
     assert importances.sum() == pytest.approx(1)
     assert importances[:2].min() > importances[2:].max() and importances[3] == 0
 
 
+def test_wrong_guesses_cost_passes_but_change_no_tree(training, monkeypatch):
+    passes, run_pass = [], boosting_passes._run_pass
+    monkeypatch.setattr(boosting_passes, "_run_pass", lambda *arguments: passes.append(run_pass(*arguments)))
+    learner = NewtonBoosting(n_rounds=3, max_depth=4, subsample=0.8)
+    informed = learner.fit(training, (NO_FOLD, 1))
+    assert len(passes) == 3
+    monkeypatch.setattr(boosting_passes, "GUESS_PATTERNS", 30)
+    misled = learner.fit(training, (NO_FOLD, 1))
+    assert 3 < len(passes) - 3 <= 3 * 4
+    for expected, found in zip(informed.ensembles, misled.ensembles, strict=True):
+        np.testing.assert_equal(vars(found), vars(expected))
+
+
 @pytest.mark.parametrize(
     "learner",
-    [LogisticRegression(), RandomForest(n_trees=2, max_depth=3), GradientBoosting(n_rounds=2)],
+    [KernelSvm(n_landmarks=32), RandomForest(n_trees=2, bootstrap=False), GradientBoosting(n_rounds=2)],
     ids=lambda learner: type(learner).__name__,
 )
-def test_merging_in_tasks_gives_the_same_model(noisy, learner, monkeypatch):
+def test_more_shards_give_the_same_model(noisy, training, learner, monkeypatch):
+    expected = noisy.scored(learner.fit(training))
     monkeypatch.setattr(training_set, "MAX_SHARD_PATTERNS", 100)
-    monkeypatch.setattr(arrays, "MAX_COLLECTED_SHARDS", 5)
     with TrainingSet(noisy.frame) as prepared:
         assert prepared.n_shards == 5
-        expected = noisy.scored(learner.fit(prepared))
-        monkeypatch.setattr(arrays, "MAX_COLLECTED_BYTES", 0)
-        monkeypatch.setattr(arrays, "FAN_IN", 2)
         assert_allclose(noisy.scored(learner.fit(prepared)), expected, atol=1e-12)
 
 
@@ -213,6 +239,17 @@ def test_a_saved_fit_never_saw_its_held_out_fold(spark, noisy, training, learner
     assert np.abs(changed - scores)[~in_fold].max() > 0.01
 
 
+@for_every_kind
+def test_a_fit_owes_nothing_to_the_features_of_its_held_out_fold(spark, noisy, training, learner):
+    moved = Examples.of(spark, np.where(noisy.folds[:, None] == 2, 0.37 * noisy.x + 0.011, noisy.x), noisy.labels)
+    asked = moved.frame.where("fold = 2")
+    scores = [
+        model.score(asked, by_fold=True).toArrow().sort_by("key")["score"]
+        for model in (learner.fit(training, [2]), fit(learner, moved, [2]))
+    ]
+    assert_allclose(*scores, atol=1e-9)
+
+
 @for_every_kind
 def test_three_examples_are_enough(spark, learner):
     few = Examples.of(spark, [[0.0, 1.0], [1.0, 1.0], [2.0, 1.0]], [0, 0, 1])
@@ -233,9 +270,16 @@ def test_bayes_refuses_constant_features(spark):
         fit(GaussianBayes(), Examples.of(spark, [[0.0], [0.0]], [0, 1]))
 
 
-def test_continuous_features_are_cut_into_even_bins(spark):
-    values = np.random.default_rng(3).lognormal(size=(2560, 1))
-    binning = Binning.fit(Examples.of(spark, values, np.zeros(len(values))).frame)
-    sizes = np.bincount(binning.apply(values)[0])
-    assert len(sizes) == MAX_BINS
-    assert sizes.max() <= 20
+@pytest.mark.parametrize("n_values", [293, 1000])
+def test_a_tree_separates_any_number_of_distinct_values(spark, n_values):
+    values = np.arange(3 * n_values) % n_values
+    alternating = Examples.of(spark, values[:, None], values % 2)
+    assert_array_equal(alternating.scored(fit(DecisionTree(), alternating)), alternating.labels)
+
+
+@pytest.mark.parametrize("kind", [GradientBoosting, NewtonBoosting])
+def test_boosting_splits_between_any_two_distinct_values(spark, kind):
+    values = np.arange(2000)
+    band = Examples.of(spark, values[:, None], (values > 700) & (values < 1502))
+    model = fit(kind(n_rounds=1, max_depth=2, learning_rate=1.0), band)
+    assert_array_equal(band.scored(model, "prediction"), band.labels)

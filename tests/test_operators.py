@@ -134,3 +134,11 @@ def test_neighbours_across_many_cells_and_crowded_probes(spark, monkeypatch, rea
         best, true_distances = brute_force.nearest(known.x[allowed], allowed, query, 5)
         assert (distances[row] * reach <= true_distances + 1e-9).all()
         assert reach < 1 or chosen[row].tolist() == allowed[best].tolist()
+
+
+def test_cells_stay_small_when_one_sample_cannot_cut_them_all(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TASK_SAMPLE", 100)
+    points = np.random.default_rng(0).lognormal(size=(3000, 3))
+    index = neighbours.NeighbourIndex.build(Examples.of(spark, points, np.zeros(3000)).frame, k=5, cell_points=16)
+    sizes = [size for _, size in index.points.groupBy("part").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 32

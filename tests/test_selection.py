@@ -8,12 +8,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.examples import Examples
 from tests.support import run_sql, tuples, write_rows
 from turnout import cli
-from turnout.learners import catalog, search
+from turnout.learners import boosting_passes, catalog, forest, search
 from turnout.learners.bayes import GaussianBayes
 from turnout.learners.boosting import GradientBoosting, NewtonBoosting
 from turnout.learners.comparison import Comparison
@@ -21,7 +22,10 @@ from turnout.learners.forest import RandomForest
 from turnout.learners.logistic import LogisticRegression
 from turnout.learners.predictor import Predictor
 from turnout.learners.training_set import FOLDS, TrainingSet, UnfitTrainingData
-from turnout.plans import evaluation, selection, training
+from turnout.operators.features import FEATURES
+from turnout.plans import evaluation, preparation_sql, season, selection, training
+from turnout.plans.engagement import labelled_teachers
+from turnout.session import concurrently
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +52,24 @@ def small_catalog():
         yield
 
 
+@pytest.fixture
+def treeless_catalog():
+    """Three quick learners without trees or grids."""
+    learners = {"loose": LogisticRegression(), "tight": LogisticRegression(c=0.001), "bayes": GaussianBayes()}
+    with patch.dict(catalog.LEARNERS, learners, clear=True):
+        yield
+
+
+@pytest.fixture
+def export_folders(small_dir, tmp_path):
+    pages = "SELECT origin, dataset, file_id, string_agg(line_text, chr(10) ORDER BY line_no)"
+    for origin, dataset, page, text in tuples(run_sql(small_dir, f"{pages} FROM export_lines GROUP BY ALL")):
+        (tmp_path / origin / dataset).mkdir(parents=True, exist_ok=True)
+        (tmp_path / origin / dataset / f"{page}.csv").write_text(text, encoding="utf-8")
+    (tmp_path / "fallback/teachers.csv").write_text("IDProfessor;UF;Municipio\n;;\n;;\n7;A;B\n7;A;B")
+    return f"{tmp_path}/primary", f"{tmp_path}/fallback"
+
+
 def f1(labels, flagged):
     return 2 * (labels * flagged).sum() / max(labels.sum() + flagged.sum(), 1)
 
@@ -92,24 +114,77 @@ def test_a_comparison_needs_both_classes(spark):
 
 
 @pytest.mark.parametrize(
-    ("learner", "grid"),
+    ("job", "name", "grid"),
     [
-        (RandomForest(), {"max_depth": (0, 1, 6), "min_split": (2, 10), "n_trees": (3, 5)}),
-        (NewtonBoosting(), {"max_depth": (1, 3), "n_rounds": (2, 4), "subsample": (0.7, 1.0)}),
+        (
+            selection.grid_search_forest,
+            "random_forest",
+            {"max_depth": (0, 1, 6), "min_leaf": (1, 4), "min_split": (2, 10), "n_trees": (3, 5)},
+        ),
+        (
+            selection.grid_search_gradient_boosting,
+            "gradient_boosting",
+            {"learning_rate": (0.9, 0.3), "max_depth": (3, 1), "min_split": (2, 40), "n_rounds": (2, 4)},
+        ),
+        (
+            selection.grid_search_newton_boosting,
+            "newton_boosting",
+            {"learning_rate": (0.9, 0.3), "max_depth": (3, 1), "n_rounds": (2, 4), "subsample": (0.7, 1.0)},
+        ),
     ],
-    ids=["forest", "boosting"],
+    ids=["forest", "gradient", "newton"],
 )
-def test_shared_work_gives_each_candidate_its_own_result(noisy, training_set, tmp_path, learner, grid):
-    found = search.grid_search(learner, grid, training_set, str(tmp_path))
-    table = found.candidates.toPandas()
+def test_shared_work_gives_each_candidate_its_own_result(spark, small_dir, monkeypatch, job, name, grid):
+    assert list(grid) == list(catalog.GRIDS[name])
+    monkeypatch.setitem(catalog.GRIDS, name, grid)
+    table = job(spark, small_dir).toPandas()
     assert len(table) == np.prod([len(values) for values in grid.values()])
     ordered = table.assign(mean_f1=-table.mean_f1).sort_values(["mean_f1", *grid])
     assert ordered.place.tolist() == list(range(1, len(table) + 1))
-    assert ordered[list(grid)].to_dict("records")[0] == found.best_settings
-    for row in table.sort_values(list(grid)).to_dict("records")[1::3]:
-        alone = learner.tuned(**{name: row[name] for name in grid}).fit(training_set, FOLDS)
-        expected = fold_f1(noisy, noisy.scored(alone, by_fold=True))
-        assert_allclose([row[f"f1_{fold}"] for fold in FOLDS], expected)
+
+    def compare_with_separate_fit(settings):
+        model = catalog.LEARNERS[name].tuned(**settings).fit(examples, FOLDS)
+        scored = model.score(examples.examples, by_fold=True).toPandas()
+        expected = [f1(rows.label, rows.prediction) for _, rows in scored.groupby("fold")]
+        found = table.set_index(list(grid)).loc[tuple(settings.values())]
+        assert_allclose([found[f"f1_{fold}"] for fold in FOLDS], expected)
+
+    corner = {axis: values[0] for axis, values in grid.items()}
+    along_each_axis = [corner | {axis: value} for axis, values in grid.items() for value in values[1:]]
+    with TrainingSet(training.Cohort.split(labelled_teachers(spark, small_dir)).rows("train")) as examples:
+        concurrently(spark, compare_with_separate_fit, [corner, *along_each_axis])
+
+
+@pytest.mark.parametrize(
+    ("learner", "grid", "module", "step", "n_steps", "n_lasting"),
+    [
+        (RandomForest(), {"max_depth": (2, 3), "n_trees": (1, 3)}, forest, "grow", 2, 1),
+        (NewtonBoosting(), {"max_depth": (1, 3), "n_rounds": (2, 5)}, boosting_passes, "_run_pass", 5, 2),
+    ],
+    ids=["forest", "boosting"],
+)
+def test_a_search_stopped_inside_a_batch_grows_no_finished_tree_again(
+    training_set, tmp_path, learner, grid, module, step, n_steps, n_lasting
+):
+    real_step = getattr(module, step)
+
+    def run(folder, allowed_steps):
+        allowance = iter(range(allowed_steps))
+
+        def rationed(*arguments):
+            if next(allowance, None) is None:
+                raise InterruptedError
+            return real_step(*arguments)
+
+        with patch.object(module, step, rationed), patch.object(search, "fold_f1", wraps=search.fold_f1) as spy:
+            found = search.grid_search(learner, grid, training_set, str(tmp_path / folder))
+        assert found.best_settings == found.candidates.where("place = 1").select(*grid).first().asDict()
+        return tuples(found.candidates), sum(len(call.args[0]) for call in spy.call_args_list)
+
+    undisturbed, _ = run("whole", n_steps)
+    with pytest.raises(InterruptedError):
+        run("stopped", n_steps - 1)
+    assert run("stopped", n_steps - n_lasting) == (undisturbed, 2)
 
 
 def test_a_search_resumes_but_not_on_other_data(spark, training_set, tmp_path, monkeypatch):
@@ -203,14 +278,9 @@ def test_the_tuned_winner_scores_only_the_test_rows(spark, awkward_dir, small_ca
     assert stored(tmp_path, "test_metrics").n[0] == rows.score.count()
 
 
-def test_a_season_runs_from_files_to_a_model_for_newcomers(spark, small_dir, small_catalog, tmp_path):
-    pages = "SELECT origin, dataset, file_id, string_agg(line_text, chr(10) ORDER BY line_no)"
-    for origin, dataset, page, text in tuples(run_sql(small_dir, f"{pages} FROM export_lines GROUP BY ALL")):
-        (tmp_path / origin / dataset).mkdir(parents=True, exist_ok=True)
-        (tmp_path / origin / dataset / f"{page}.csv").write_text(text, encoding="utf-8")
-    (tmp_path / "fallback/teachers.csv").write_text("IDProfessor;UF;Municipio\n;;\n;;\n7;A;B\n7;A;B")
+def test_a_season_runs_from_files_to_a_model_for_newcomers(spark, small_dir, export_folders, small_catalog, tmp_path):
     out = tmp_path / "out"
-    cli.main(["run_season", f"{tmp_path}/primary", f"{tmp_path}/fallback", str(out)])
+    cli.main(["run_season", *export_folders, str(out)])
 
     report, teachers = stored(out, "report").iloc[0], stored(out, "tables/teachers.parquet")
     assert (report.origin, report.n_features) == ("fallback", 11)
@@ -220,13 +290,87 @@ def test_a_season_runs_from_files_to_a_model_for_newcomers(spark, small_dir, sma
     assert stored(out, "confusion_matrix").n.sum() == report.n_test
     curve = stored(out, "roc_curve").sort_values("point_no")
     assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(report.auc)
-    assert len(stored(out, "top_features")) == 10
+    assert stored(out, "top_features").measure.tolist() == ["splits"] * 10
+    assert stored(out, "feature_screen").query("verdict != 'kept'").values.tolist() == [[12, "age", "absent"]]
+    baseline = stored(out, "baseline_metrics").iloc[0]
+    assert (baseline.fn, baseline.tn, baseline.f1) == (report.tp + report.fn, report.fp + report.tn, 0)
     assert stored(out, "baseline_lift").set_index("baseline_class").lift_pct[0] == report.lift_pct
 
     cli.main(["score_newcomers", small_dir, f"{out}/final_model", str(out)])
     assert stored(out, "scores").score.between(0, 1).all()
 
 
+def test_a_winner_without_trees_is_not_tuned_and_is_explained_by_shuffling(
+    spark, export_folders, treeless_catalog, tmp_path
+):
+    season.run_season(spark, *export_folders, str(tmp_path), encode_on_train=True)
+    assert stored(tmp_path, "tuning").settings.tolist() == ["{}"]
+    assert stored(tmp_path, "top_features").measure.tolist() == ["shuffling"] * 10
+    states = Predictor.load(spark, f"{tmp_path}/final_model").preprocessing.encoder.states.profile.table
+    assert states.agg(F.sum("state_freq")).first()[0] == stored(tmp_path, "report").n_train[0]
+
+
+def test_the_preparation_report_tells_absent_features_from_sparse_ones(spark, tmp_path):
+    # Made-up exports in which exactly half of the teachers have a birth date.
+    teachers = [f"{n if n else ''};AA;B;{'/Date(1)/' if n % 2 else 'NA'}" for n in range(20)]
+    (tmp_path / "teachers.csv").write_text("\n".join(["IDProfessor;UF;Municipio;DataNascimento", *teachers]))
+    schools = [f"1;{n if n else ''};" for n in range(16)]
+    (tmp_path / "schools.csv").write_text("\n".join(["IDEscola;IDProfessor;DataConclusaoCadastro", *schools]))
+    (tmp_path / "students.csv").write_text("IDAluno;IDProfessor;Serie;DataConclusaoCadastro")
+    features = (",".join(FEATURES[:7]), ",".join(FEATURES[7:11]), "age")
+    report = season.prepare_season(spark, str(tmp_path), "/nowhere", f"{tmp_path}/out")
+    assert tuples(report) == [("primary", 20, 15, *features, 4, 0, 0, 3, 1, 0.25, 0.0, 0.0, 0.0)]
+
+
+def test_later_jobs_start_from_a_saved_leaderboard(spark, awkward_dir, small_dir, small_catalog, tmp_path):
+    saved = str(tmp_path / "saved")
+    board = selection.model_leaderboard(spark, awkward_dir, saved).toPandas().set_index("model").sort_values("place")
+    with patch.object(Comparison, "run", side_effect=AssertionError("compared again")):
+        resumed = selection.resume_from_leaderboard(spark, awkward_dir, f"{tmp_path}/out", saved).toPandas()
+        selection.soft_vote_ensemble(spark, awkward_dir, saved)
+        with pytest.raises(FileNotFoundError, match="these teachers"):
+            selection.tune_and_refit_winner(spark, small_dir, leaderboard=saved)
+    resumed, measures = resumed.set_index("entry"), ["n", "tp", "fp", "fn", "tn", "f1", "auc"]
+    assert_allclose(resumed.loc[board.index, measures], board[measures])
+    assert_allclose(resumed.loc[["ensemble"], measures], stored(saved, "ensemble_metrics")[measures])
+    assert_allclose(resumed.loc[["final"], measures], stored(tmp_path, "out/test_metrics")[measures])
+    assert resumed.members[["ensemble", "final"]].tolist() == [",".join(board.index), board.index[0]]
+
+
+def test_a_classifier_of_ones_own_is_compared_tuned_and_saved(spark, small_dir, tmp_path):
+    with patch.dict(catalog.LEARNERS, {"bayes": GaussianBayes()}, clear=True):
+        rows = selection.custom_model_run(spark, small_dir, str(tmp_path)).toPandas().set_index("teacher_id")
+    entry = stored(tmp_path, "leaderboard").set_index("model").loc["linear_svm"]
+    best = stored(tmp_path, "tuning_candidates").sort_values("place").iloc[0]
+    assert entry.model_order == 2 and np.isnan(entry.auc)
+    assert rows[["place", "penalty", "cv_f1"]].drop_duplicates().values.tolist() == [
+        [entry.place, best.regParam, best.mean_f1]
+    ]
+    assert (rows.prediction == (rows.margin > 0)).all()
+
+    fitted = run_sql(small_dir, preparation_sql.STANDARDIZED_FEATURES).to_pandas().query("split != 'test'")
+    x, labels = fitted[list(FEATURES)].values, fitted.engaged.values
+    [model] = Predictor.load(spark, f"{tmp_path}/final_model").model.models
+    margins = rows.margin[fitted.teacher_id].values
+    assert_allclose(margins, x @ model.coefficients.toArray() + model.intercept, atol=1e-9)
+    reached = np.maximum(1 - (2 * labels - 1) * margins, 0).mean() + best.regParam / 2 * model.coefficients.norm(2) ** 2
+    assert reached <= 1.02 * brute_force.least_hinge_objective(x, labels, best.regParam)
+
+
+def test_all_eight_models_beat_chance_on_the_large_sample(spark, large_dir):
+    board = selection.model_leaderboard(spark, large_dir).toPandas().sort_values("model_order")
+    assert board.model.tolist() == list(catalog.LEARNERS) and board.n.min() >= 1000
+    winner = board.sort_values(["f1", "model_order"], ascending=[False, True]).iloc[0]
+    assert board.auc.min() > 0.58 and winner.place == 1
+    assert min(winner.f1, board.cv_f1.max()) > 2 * winner.n_engaged / (winner.n + winner.n_engaged)
+
+
+def test_the_command_line_asks_where_to_write(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["model_leaderboard", "tables"])
+    assert "required: --output" in capsys.readouterr().err
+
+
 def test_a_new_report_leaves_no_stale_curve(spark, small_dir, tmp_path):
     out = str(tmp_path / "out")
     evaluation.evaluation_report(spark, small_dir, out)

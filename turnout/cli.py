@@ -1,15 +1,17 @@
 """The command line: ``python -m turnout <job> ...``.
 
 Every job function becomes a command. Its parameters after the session are the arguments, and its
-docstring is the help text.
+docstring is the help text. A job that writes results must be told where.
 """
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from turnout.plans import (
     audits,
+    backtest,
     diagnostics,
     engagement,
     evaluation,
@@ -33,6 +35,7 @@ _MODULES = (
     preparation,
     training,
     selection,
+    backtest,
     signups,
     evaluation,
     diagnostics,
@@ -42,11 +45,11 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable]:
     """The public functions of the job modules that take a session first, by name."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -55,11 +58,11 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="turnout", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         summary = inspect.getdoc(job).partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -69,15 +72,15 @@ def build_parser() -> argparse.ArgumentParser:
             elif parameter.default is False:
                 command.add_argument(option, action="store_true")
             else:
-                command.add_argument(option, default=parameter.default)
+                command.add_argument(option, default=parameter.default, required=parameter.name == "output")
         command.add_argument("--save-to", help="write the returned rows to this new folder as Parquet")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run the named job, and save its result or show the first rows."""
-    chosen = vars(build_parser().parse_args(arguments))
-    job, save_to = jobs()[chosen.pop("job")], chosen.pop("save_to")
+    chosen = vars(build_parser(modules).parse_args(arguments))
+    job, save_to = jobs(modules)[chosen.pop("job")], chosen.pop("save_to")
     result = job(start_session(), **chosen)
     if result is None:
         return

@@ -6,8 +6,7 @@ so cross-validation adds arithmetic but no further Spark jobs.
 
 import dataclasses
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Sequence
-from functools import reduce
+from collections.abc import Hashable, Iterator, Sequence
 from typing import Self
 
 import numpy as np
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.measures import predicted_class
 from turnout.learners.training_set import FOLDS, NO_FOLD, TrainingSet
+from turnout.sources.fitted import Progress
 
 
 class Model(ABC):
@@ -58,20 +58,21 @@ class Learner(ABC):
         return dataclasses.replace(self, **settings)
 
     def shared_work(self) -> Hashable:
-        """A key that is equal for the candidates which ``cross_score`` best takes together."""
-        return self
+        """A key that is equal for the candidates which ``cross_predict`` best takes together."""
+        return repr(self)
 
     @classmethod
-    def cross_score(cls, candidates: Sequence[Self], training: TrainingSet) -> DataFrame:
-        """The patterns with ``scores``: each candidate's score when their fold is held out."""
-        scored = [
-            candidate.fit(training, FOLDS)
-            .score(training.patterns, by_fold=True)
-            .selectExpr("key", f"score AS score_{number}")
-            for number, candidate in enumerate(candidates)
-        ]
-        joined = reduce(lambda left, right: left.join(right, "key"), scored, training.patterns)
-        return joined.withColumn("scores", F.array(*(frame.columns[1] for frame in scored)))
+    def cross_predict(
+        cls, candidates: Sequence[Self], training: TrainingSet, progress: Progress
+    ) -> Iterator[tuple[Sequence[Self], DataFrame]]:
+        """As soon as some candidates are fitted: they, and the patterns with their ``predictions``.
+
+        Each prediction comes from the fit that held out the pattern's fold. Work that later
+        candidates build on is kept in ``progress``.
+        """
+        for candidate in candidates:
+            scored = candidate.fit(training, FOLDS).score(training.patterns, by_fold=True)
+            yield [candidate], scored.withColumn("predictions", F.array("prediction"))
 
 
 def per_fit(expressions: Sequence[str], held_out: Sequence[int]) -> Column:

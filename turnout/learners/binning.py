@@ -1,87 +1,54 @@
-"""Cutting features into at most 256 bins, so that trees can be grown from summed histograms."""
+"""A bin for every distinct value of every feature, so that trees can be grown from summed histograms."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BIN_BITS = 8
-MAX_BINS = 1 << BIN_BITS
+# A threshold lies this far into the gap between two values. Just past the middle, it sends a value
+# in the very middle to the left, however that value was rounded.
+_INTO_GAP = 0.5 + 1e-7
 
 
 @dataclass(frozen=True)
 class Binning:
-    """Each feature's bin edges. A feature with up to 256 values gets a bin for each."""
+    """The ``values`` of all bins, ascending within each feature, and how many each feature has."""
 
-    edges: Sequence[np.ndarray]
+    values: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
     def fit(cls, patterns: DataFrame) -> "Binning":
-        """Put the edges midway between evenly spaced quantiles of the distinct values."""
-        ranks = ", ".join(f"{(step + 0.5) / MAX_BINS}D" for step in range(MAX_BINS))
-        quantiles = F.expr(f"percentile_approx(value, array({ranks}))")
-        values = patterns.select(F.posexplode("features").alias("feature", "value")).distinct()
-        found = sorted(values.groupBy("feature").agg(quantiles).collect())
-        picked = [np.unique(points) for _, points in found]
-        return cls([(points[:-1] + points[1:]) / 2 for points in picked])
+        """The bins of a table. Sign-up features have one per state, age, day and hour at most."""
+        distinct = patterns.select(F.posexplode("features").alias("feature", "value")).distinct()
+        found = distinct.toArrow().sort_by([("feature", "ascending"), ("value", "ascending")])
+        return cls(found["value"].to_numpy(), np.bincount(found["feature"]))
+
+    @classmethod
+    def of(cls, features: np.ndarray) -> "Binning":
+        """The bins of a matrix with one row per feature."""
+        values = list(map(np.unique, features))
+        return cls(np.concatenate(values), np.array(list(map(len, values))))
 
     @cached_property
-    def sizes(self) -> np.ndarray:
-        """Each feature's number of bins."""
-        return np.array([len(edges) + 1 for edges in self.edges])
+    def starts(self) -> np.ndarray:
+        """Each feature's first bin."""
+        return np.cumsum(self.sizes) - self.sizes
 
     @cached_property
     def feature_of(self) -> np.ndarray:
-        """The feature of each bin, when the bins of all features are numbered through."""
+        """Each bin's feature."""
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
-    def apply(self, vectors: np.ndarray) -> np.ndarray:
-        """The bins of feature vectors, with one row per feature."""
-        return np.array(list(map(np.searchsorted, self.edges, vectors.T)), np.uint8)
-
-    def above(self, bins: np.ndarray) -> np.ndarray:
-        """For every bin of every feature, the rows in higher bins as a bit set of 64-bit words."""
-        padded = np.pad(bins, ((0, 0), (0, -bins.shape[1] % 64)))
-        cuts = np.arange(MAX_BINS, dtype=np.uint8)[:, None]
-        higher = (row > cuts[:size] for row, size in zip(padded, self.sizes, strict=True))
-        return np.concatenate([np.packbits(rows, axis=1) for rows in higher]).view(np.uint64)
-
-
-class JointBins:
-    """Rows whose neighbouring features share one code where they have few joint values.
-
-    The flags and state encodings all follow from state and city. Summing by their joint value and
-    then spreading the sums over each feature's bins gives the same histogram for half the work.
-    """
+    def apply(self, features: np.ndarray) -> np.ndarray:
+        """The bin of every entry of a matrix with one row per feature."""
+        within = map(np.searchsorted, np.split(self.values, self.starts[1:]), features)
+        return np.array(list(within)) + self.starts[:, None]
 
-    def __init__(self, bins: np.ndarray, sizes: np.ndarray):
-        # Spreading has its own cost, which only enough rows per joint value repay.
-        most_values = min(MAX_BINS, bins.shape[1] // 32)
-        codes, self._spreads = [], []
-        for row, size in zip(bins, sizes, strict=True):
-            code, spread = row.astype(np.intp), np.eye(size)
-            if codes:
-                joint = codes[-1] * size + code
-                occurs = np.bincount(joint) > 0
-                if occurs.sum() <= most_values:
-                    earlier, own = np.divmod(np.flatnonzero(occurs), size)
-                    spread = np.hstack([self._spreads.pop()[earlier], spread[own]])
-                    code = (np.cumsum(occurs) - 1)[joint]
-                    codes.pop()
-            codes.append(code)
-            self._spreads.append(spread)
-        self._starts = np.cumsum([(0, 0), *(spread.shape for spread in self._spreads)], axis=0)
-        self.codes = np.array(codes) + self._starts[:-1, :1]
-        self.width = self._starts[-1, 0]
 
-    def spread(self, sums: np.ndarray, kind: type) -> np.ndarray:
-        """Turn rows of sums by joint value into rows of sums by bin."""
-        by_bin = np.empty((len(sums), self._starts[-1, 1]), kind)
-        for spread, (start, end) in zip(self._spreads, pairwise(self._starts.tolist()), strict=True):
-            own, single_feature = sums[:, start[0] : end[0]], spread[0].sum() == 1
-            by_bin[:, start[1] : end[1]] = own if single_feature else own @ spread
-        return by_bin
+def threshold_between(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    """A number that ``upper`` exceeds and ``lower`` does not."""
+    middle = lower + _INTO_GAP * (upper - lower)
+    return np.where(middle < upper, middle, lower)

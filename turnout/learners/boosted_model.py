@@ -1,8 +1,10 @@
 """Fitted boosted trees. Their size follows from the settings alone, so every task gets them whole."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -10,91 +12,98 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.learners.base import Model
-from turnout.learners.binning import Binning
 from turnout.learners.newton import expit
 from turnout.operators.arrays import as_matrix
 from turnout.workspace import ship_package
 
-# A split is named by its position among all features' bins. No row lies above the very last bin,
-# so a node with this split sends everything left.
-NO_SPLIT = -1
+if TYPE_CHECKING:
+    from turnout.learners.boosting import Boosting
 
 # Rows are taken through this many trees at once.
-TREES_PER_STEP = 32
+TREES_PER_STEP = 8
 
 
 @dataclass(frozen=True)
 class Ensemble:
-    """One fit: a starting margin and full binary trees, one per row, stored level by level.
+    """Full binary trees, one per row, stored level by level, and the ``gains`` of their splits.
 
-    On a level of ``w`` nodes, node ``i`` has the children ``i`` and ``i + w`` on the next.
+    On a level of ``w`` nodes, node ``i`` sends a row to ``i + w`` on the next level if its feature
+    exceeds the threshold, and else to ``i``. A node that does not split has an infinite threshold.
     """
 
-    start: float
-    splits: np.ndarray
+    features: np.ndarray
+    thresholds: np.ndarray
+    gains: np.ndarray
     leaves: np.ndarray
 
-    def __getitem__(self, trees: slice) -> "Ensemble":
-        return Ensemble(self.start, self.splits[trees], self.leaves[trees])
-
-    def reached(self, above: np.ndarray, n_rows: int) -> np.ndarray:
-        """The leaf of each tree that each row reaches, given the rows' ``Binning.above`` bits.
-
-        Every node holds its rows as a bit set, which steers 64 rows per machine operation.
-        """
-        n_trees, n_leaves = self.leaves.shape
-        leaf = np.zeros((n_trees, n_rows), np.min_scalar_type(n_leaves - 1))
-        members = np.empty((n_trees, n_leaves // 2, above.shape[1]), np.uint64)
-        members[:, 0] = ~np.uint64(0)
-        for level in range(n_leaves.bit_length() - 1):
-            width = 1 << level
-            right = above[self.splits[:, width - 1 : 2 * width - 1]]
-            right &= members[:, :width]
-            turned = np.bitwise_or.reduce(right, axis=1).view(np.uint8)
-            leaf += np.unpackbits(turned, axis=1, count=n_rows) * leaf.dtype.type(width)
-            if 2 * width < n_leaves:
-                members[:, :width] ^= right
-                members[:, width : 2 * width] = right
-        return leaf
-
-    def advance(self, margin: np.ndarray, reached: np.ndarray) -> np.ndarray:
-        """``margin`` plus the values of the leaves ``reached`` in the first trees."""
-        for tree, leaf in enumerate(reached):
-            margin = margin + self.leaves[tree].take(leaf)
+    @classmethod
+    def blank(cls, n_trees: int, depth: int) -> Ensemble:
+        """Trees that do not split and add nothing."""
+        shape = (n_trees, (1 << depth) - 1)
+        return cls(np.zeros(shape, int), np.full(shape, np.inf), np.zeros(shape), np.zeros((n_trees, 1 << depth)))
+
+    def __len__(self) -> int:
+        return len(self.leaves)
+
+    def __getitem__(self, trees: slice) -> Ensemble:
+        return Ensemble(*(values[trees] for values in vars(self).values()))
+
+    def __add__(self, more: Ensemble) -> Ensemble:
+        return Ensemble(*map(np.concatenate, zip(vars(self).values(), vars(more).values(), strict=True)))
+
+    def descend(self, node: np.ndarray, level: int, features: np.ndarray) -> np.ndarray:
+        """From each row's ``node`` in each tree to the next level; rows are columns of ``features``."""
+        n_rows = features.shape[1]
+        at = node + (np.arange(len(self))[:, None] * self.features.shape[1] + (1 << level) - 1)
+        values = features.take((self.features * n_rows).take(at) + np.arange(n_rows))
+        return node + ((values > self.thresholds.take(at)) << level)
+
+    def reached(self, features: np.ndarray, depth: int) -> np.ndarray:
+        """The node that each row reaches in each tree after ``depth`` levels."""
+        node = np.zeros((len(self), features.shape[1]), int)
+        for level in range(depth):
+            node = self.descend(node, level, features)
+        return node
+
+    def advance(self, margin: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """``margin`` plus the value of each tree in turn."""
+        for first in range(0, len(self), TREES_PER_STEP):
+            trees = self[first : first + TREES_PER_STEP]
+            reached = trees.reached(features, self.features.shape[1].bit_length())
+            for values, leaf in zip(trees.leaves, reached, strict=True):
+                margin = margin + values.take(leaf)
         return margin
 
 
 @dataclass(frozen=True)
 class BoostedModel(Model):
-    """An ensemble per fit, and what each feature's splits were worth in the first."""
+    """Per fit, a starting margin and the trees that add to it."""
 
     held_out: Sequence[int]
-    binning: Binning
+    settings: Boosting
+    n_features: int
+    starts: Sequence[float]
     ensembles: Sequence[Ensemble]
-    worth: np.ndarray
 
     def importances(self) -> np.ndarray:
-        return self.worth / (self.worth.sum() or 1.0)
+        trees = self.ensembles[0]
+        features, gains = trees.features[trees.gains > 0], trees.gains[trees.gains > 0]
+        worth = np.array([self.settings.worth(gains[features == f]) for f in range(self.n_features)])
+        return worth / (worth.sum() or 1.0)
 
-    def staged_scores(self, sizes: Sequence[int]) -> Column:
-        """An array of each row's scores after the ascending numbers of trees in ``sizes``."""
+    def scores(self) -> Column:
+        """Each row's score, by the fit that its ``held_out`` names."""
 
-        @F.arrow_udf("array<double>")
-        def scores(features: pa.Array, held_out: pa.Array) -> pa.Array:
-            vectors, found = as_matrix(features), np.empty((len(features), len(sizes)))
+        @F.arrow_udf("double")
+        def score(features: pa.Array, held_out: pa.Array) -> pa.Array:
+            vectors, margins = as_matrix(features), np.empty(len(features))
             for fold in np.unique(held_out):
-                rows = held_out.to_numpy() == fold
-                ensemble = self.ensembles[self.held_out.index(fold)]
-                above, margin = self.binning.above(self.binning.apply(vectors[rows])), ensemble.start
-                for stage, (done, size) in enumerate(pairwise([0, *sizes])):
-                    for first in range(done, size, TREES_PER_STEP):
-                        trees = ensemble[first : min(first + TREES_PER_STEP, size)]
-                        margin = trees.advance(margin, trees.reached(above, rows.sum()))
-                    found[rows, stage] = expit(margin)
-            return pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(sizes)), found.ravel())
-
-        return scores("features", "held_out")
+                rows, fit = held_out.to_numpy() == fold, self.held_out.index(fold)
+                margins[rows] = self.ensembles[fit].advance(self.starts[fit], vectors[rows].T.copy())
+            return pa.array(expit(margins))
+
+        return score("features", "held_out")
 
     def _score(self, rows: DataFrame) -> DataFrame:
         ship_package(rows.sparkSession)
-        return rows.withColumn("score", self.staged_scores([len(self.ensembles[0].leaves)])[0])
+        return rows.withColumn("score", self.scores())

@@ -1,15 +1,11 @@
 """Boosted trees on the log loss: first-order (Friedman, 2001) and second-order (Chen, 2016).
 
-Growing a tree takes one pass over the data per level, and passes are what a cluster pays for. Two
-things keep them few. All folds and settings of a search are boosted in the same passes. And
-successive trees overlap: while one tree gets its last level and its leaf values, the next gets the
-level before, and so on. Upper splits thus see slightly older residuals, but every leaf value is
-exact, from all rows and all earlier trees. A model takes about one pass per tree instead of one
-per tree and level; ``overlap=False`` grows the trees strictly in turn.
+Trees are grown strictly in turn, each from all rows and the residuals of all trees before it. All
+folds and settings of a search are boosted in the same passes over the data.
 """
 
 from abc import abstractmethod
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -17,11 +13,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.functions.measures import predicted_class
 from turnout.learners.base import Learner
 from turnout.learners.boosted_model import BoostedModel
 from turnout.learners.boosting_passes import boost
 from turnout.learners.training_set import FOLDS, NO_FOLD, TrainingSet
 from turnout.operators.sampling import SEED
+from turnout.sources.fitted import Progress
 
 # Less than any row's curvature. It keeps the value of an empty leaf at 0.
 _TINY = 1e-12
@@ -35,41 +33,29 @@ class Boosting(Learner):
     max_depth: int = 3
     learning_rate: float = 0.1
     subsample: float = 1.0
-    overlap: bool = True
     seed: int = SEED
 
     def fit(self, training: TrainingSet, held_out: Sequence[int] = (NO_FOLD,)) -> BoostedModel:
-        return boost([self], training, held_out)[0]
+        [[model]] = boost([self], training, held_out, [self.n_rounds])
+        return model
 
     def shared_work(self) -> Hashable:
         return self.learning_rate
 
     @classmethod
-    def cross_score(cls, candidates: Sequence[Self], training: TrainingSet) -> DataFrame:
+    def cross_predict(
+        cls, candidates: Sequence[Self], training: TrainingSet, progress: Progress
+    ) -> Iterator[tuple[Sequence[Self], DataFrame]]:
         # A shorter candidate is the beginning of a longer one with the same other settings.
         sizes = sorted({candidate.n_rounds for candidate in candidates})
-        longest = list(dict.fromkeys(c.tuned(n_rounds=sizes[-1]) for c in candidates))
-        staged = F.array(*(model.staged_scores(sizes) for model in boost(longest, training, FOLDS)))
-        picks = [
-            f"staged[{longest.index(c.tuned(n_rounds=sizes[-1]))}][{sizes.index(c.n_rounds)}]"
-            for c in candidates
-        ]
-        scored = training.patterns.withColumn("held_out", F.col("fold")).withColumn("staged", staged)
-        return scored.withColumn("scores", F.expr(f"array({', '.join(picks)})"))
-
-    def finished(self, n_passes: int) -> int:
-        """How many trees are complete after so many passes."""
-        return min(max((n_passes - self.max_depth) // self.stride + 1, 0), self.n_rounds)
-
-    def growing(self, this_pass: int) -> dict[int, int]:
-        """The trees that get a level in a pass, by that level."""
-        begun = min(this_pass // self.stride + 1, self.n_rounds)
-        return {this_pass - t * self.stride: t for t in range(self.finished(this_pass), begun)}
-
-    @property
-    def stride(self) -> int:
-        """The passes between the beginnings of two successive trees."""
-        return 1 if self.overlap else self.max_depth
+        lines = list(dict.fromkeys(candidate.tuned(n_rounds=0) for candidate in candidates))
+        patterns = training.patterns.withColumn("held_out", F.col("fold"))
+        for size, models in zip(sizes, boost(lines, training, FOLDS, sizes, progress.recall(lines)), strict=True):
+            if size < sizes[-1]:
+                progress.keep(lines, models)
+            done = [candidate for candidate in candidates if candidate.n_rounds == size]
+            scores = [models[lines.index(candidate.tuned(n_rounds=0))].scores() for candidate in done]
+            yield done, patterns.withColumn("predictions", F.array(*map(predicted_class, scores)))
 
     @abstractmethod
     def amounts(self, gradient: np.ndarray, curvature: np.ndarray, rows: np.ndarray) -> list:

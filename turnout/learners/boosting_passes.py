@@ -1,222 +1,182 @@
 """The Spark passes of boosting.
 
-The state is a table with one row per shard: its binned patterns and their margins under every
-fit. A pass turns that into gradient histograms, sums them over the shards and picks the splits.
-What is sent to tasks and what is collected are bounded by the settings and not by the data.
+The state is a table with one row per shard: its patterns and their margins under every fit. A pass
+takes the patterns through each fit's draft of its next tree, and Spark sums their residuals by
+fit, node and bin. The size of those sums follows from the settings and the number of bins.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import cache, partial
+from dataclasses import dataclass
+from functools import lru_cache, partial
 from itertools import count
 from typing import TYPE_CHECKING
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from turnout.learners.binning import Binning, JointBins
-from turnout.learners.boosted_model import NO_SPLIT, BoostedModel, Ensemble
-from turnout.learners.newton import expit
-from turnout.learners.training_set import TrainingSet, resample
-from turnout.operators.arrays import Record, map_records, reduce_shards
+from turnout.learners.binning import Binning
+from turnout.learners.boosted_model import BoostedModel, Ensemble
+from turnout.learners.boosted_tree import Draft, Residuals
+from turnout.learners.training_set import SHARD_SCHEMA, TrainingSet, resample
+from turnout.operators.arrays import Columns, Record, as_records, explode_records, map_records
 from turnout.workspace import materialize
 
 if TYPE_CHECKING:
     from turnout.learners.boosting import Boosting
 
-# Gradients and curvatures are summed as whole multiples of one over this. Such sums are exact, so
-# neither the order of the rows nor that of the merges can change a tree.
-SCALE = 1 << 18
+# The shape of each tree is guessed from about this many patterns at most. No result depends on it.
+GUESS_PATTERNS = 1 << 15
 
 # Margins are stored after this many passes; in between, tasks replay the few newer trees.
 PASSES_PER_CHECKPOINT = 16
 
-_STATE_SCHEMA = "shard int, fold binary, counts binary, bins binary, margins binary"
-_HISTOGRAM_SCHEMA = "part int, shard int, node binary, sums binary"
-_SPLITS_SCHEMA = "part int, node binary, split binary, gain binary, left binary, right binary"
+_STATE_SCHEMA = f"{SHARD_SCHEMA}, margins array<array<double>>"
+
+
+def boost(
+    learners: Sequence[Boosting],
+    training: TrainingSet,
+    held_out: Sequence[int],
+    sizes: Sequence[int],
+    begun: Sequence[BoostedModel] | None = None,
+) -> Iterator[list[BoostedModel]]:
+    """Fit learners of one kind for every held-out fold, all in the same passes.
+
+    Gives their models on reaching each of the ascending ``sizes``, continuing from ``begun``.
+    """
+    sample = _Patterns(_sample(training), training.binning)
+    groups = [[_Fit(learner, fold, training, sample) for fold in held_out] for learner in learners]
+    fits = [fit for group in groups for fit in group]
+    for fit, trees in zip(fits, (trees for model in begun or () for trees in model.ensembles), strict=False):
+        fit.append(trees)
+    state, passes = training.shards, count()
+    try:
+        for size in sizes:
+            while growing := {number: fit for number, fit in enumerate(fits) if len(fit.trees) < size}:
+                if next(passes) % PASSES_PER_CHECKPOINT == 0:
+                    state = _store_margins(state, fits)
+                _run_pass(state, growing, training.binning)
+            yield [_model(group, size, training.n_features) for group in groups]
+    finally:
+        _release(state)
 
 
-def boost(learners: Sequence[Boosting], training: TrainingSet, held_out: Sequence[int]) -> list[BoostedModel]:
-    """Fit every learner for every held-out fold, all in the same passes."""
-    binning = training.binning
-    per_learner = [[_Fit.begin(learner, training, fold) for fold in held_out] for learner in learners]
-    fits = [fit for group in per_learner for fit in group]
-    starts = [fit.ensemble.start for fit in fits]
+class _Patterns:
+    """The patterns of some shards, side by side."""
 
-    def first_state(shard: Record) -> Iterator[Record]:
-        margins = np.outer(starts, np.ones(len(shard["fold"]))).astype(np.float32)
-        yield shard | {"bins": binning.apply(shard["features"]), "margins": margins}
+    def __init__(self, shards: Sequence[Record], binning: Binning):
+        self.features, self._folds, self._counts = (
+            np.hstack([shard[name] for shard in shards]) for name in ("features", "fold", "counts")
+        )
+        self._bins, self._n_bins = binning.apply(self.features).T.copy(), len(binning.values)
+        self._drawn = lru_cache(maxsize=8)(lambda *draw: np.hstack([resample(shard, *draw) for shard in shards]))
 
-    state, stored_at = materialize(map_records(training.shards, first_state, _STATE_SCHEMA)).persist(), 0
-    try:
-        for number in count():
-            if not any(learner.growing(number) for learner in learners):
-                break
-            if number - stored_at == PASSES_PER_CHECKPOINT:
-                catch_up = _Pass.of(fits, number, stored_at, binning).next_state
-                current = materialize(map_records(state, catch_up, _STATE_SCHEMA))
-                state.unpersist()
-                state, stored_at = current.persist(), number
-            found = _Pass.of(fits, number, stored_at, binning).run(state, training.n_shards)
-            for part, splits in found.items():
-                fits[part].record(splits, number)
-    finally:
-        state.unpersist()
-    return [
-        BoostedModel(list(held_out), binning, [fit.ensemble for fit in group], group[0].worth(binning))
-        for group in per_learner
-    ]
+    def residuals(self, learner: Boosting, held_out: int, tree: int, margin: np.ndarray) -> Residuals:
+        """What the tree of this number is grown on."""
+        counts = self._drawn(learner.seed, tree, learner.subsample) if learner.subsample < 1 else self._counts
+        return Residuals.of(learner, self._bins, self._n_bins, margin, counts * (self._folds != held_out))
 
 
 @dataclass(frozen=True)
-class _Fit:
-    """An ensemble in the making, and the gain of each of its splits."""
+class _Request:
+    """What tasks need of one fit: the trees that its stored margins lack, and the next one's draft."""
 
     learner: Boosting
     held_out: int
-    ensemble: Ensemble
-    gains: np.ndarray | None
+    n_trees: int
+    recent: Ensemble
+    draft: Ensemble
+
+    def histogram(self, patterns: _Patterns, stored: np.ndarray) -> np.ndarray:
+        """The sums of some patterns on the draft's last level."""
+        level, margin = self.learner.max_depth - 1, self.recent.advance(stored, patterns.features)
+        residuals = patterns.residuals(self.learner, self.held_out, self.n_trees, margin)
+        [node] = self.draft.reached(patterns.features, level)
+        return residuals.histogram(np.flatnonzero(residuals.amounts[1]), node, 1 << level)
+
 
-    @classmethod
-    def begin(cls, learner: Boosting, training: TrainingSet, held_out: int) -> _Fit:
-        """Empty trees, on top of the log odds of the fit's examples."""
+class _Fit:
+    """An ensemble in the making, on top of the log odds of its examples."""
+
+    def __init__(self, learner: Boosting, held_out: int, training: TrainingSet, sample: _Patterns):
         negatives, positives = training.class_counts(held_out).clip(0.5)
-        leaves = np.zeros((learner.n_rounds, 1 << learner.max_depth))
-        splits = np.full_like(leaves[:, 1:], NO_SPLIT, np.int32)
-        ensemble = Ensemble(float(np.log(positives / negatives)), splits, leaves)
-        return cls(learner, held_out, ensemble, np.zeros(splits.shape))
-
-    def record(self, found: Record, pass_number: int) -> None:
-        """Enter the splits found in a pass, and the leaves of the tree that it completes."""
-        learner, node = self.learner, found["node"]
-        level = np.log2(node + 1).astype(int)
-        tree = (pass_number - level) // learner.stride
-        self.ensemble.splits[tree, node] = found["split"]
-        self.gains[tree, node] = found["gain"]
-        last, width = level == learner.max_depth - 1, 1 << (learner.max_depth - 1)
-        for side, leaf in (("left", node + 1 - width), ("right", node + 1)):
-            self.ensemble.leaves[tree[last], leaf[last]] = learner.leaf_values(found[side][:, last])
-
-    def worth(self, binning: Binning) -> np.ndarray:
-        """What each feature's splits were worth, by the learner's own measure."""
-        made = self.ensemble.splits != NO_SPLIT
-        features, gains = binning.feature_of[self.ensemble.splits[made]], self.gains[made]
-        return np.array([self.learner.worth(gains[features == f]) for f in range(len(binning.sizes))])
+        self.learner, self.held_out, self.start = learner, held_out, math.log(positives / negatives)
+        self.trees, self.n_stored = Ensemble.blank(0, learner.max_depth), 0
+        self._sample, self._margin = sample, np.full(sample.features.shape[1], self.start)
+        self._new_draft = partial(Draft, learner, training.binning)
+        self._draft = self._new_draft()
+
+    def request(self) -> _Request:
+        """Guess the rest of the next tree, and ask for its sums."""
+        residuals = self._sample.residuals(self.learner, self.held_out, len(self.trees), self._margin)
+        self._draft.guess(residuals, self._sample.features)
+        return _Request(self.learner, self.held_out, len(self.trees), self.trees[self.n_stored :], self._draft.tree)
+
+    def receive(self, cells: np.ndarray, amounts: np.ndarray, n_bins: int) -> None:
+        """Settle the draft as far as the sums over all rows bear it out."""
+        sums = np.zeros((len(amounts), n_bins << self.learner.max_depth - 1), np.int64)
+        sums[:, cells] = amounts
+        if self._draft.settle(sums.reshape(len(sums), -1, n_bins)):
+            self.append(self._draft.tree)
+
+    def append(self, trees: Ensemble) -> None:
+        """Add finished trees."""
+        self.trees += trees
+        self._margin, self._draft = trees.advance(self._margin, self._sample.features), self._new_draft()
+
+
+def _sample(training: TrainingSet) -> list[Record]:
+    """The first shards, which are random parts of the patterns, thinned if one alone is too large."""
+    shard_size = training.n_patterns / training.n_shards
+    step = math.ceil(shard_size / GUESS_PATTERNS)
+    shards = as_records(training.shards.limit(max(int(GUESS_PATTERNS / shard_size), 1)).toArrow())
+    return [shard | {name: shard[name][..., ::step] for name in ("fold", "counts", "features")} for shard in shards]
+
+
+def _store_margins(state: DataFrame, fits: Sequence[_Fit]) -> DataFrame:
+    starts, recent = [fit.start for fit in fits], [fit.trees[fit.n_stored :] for fit in fits]
+
+    def catch_up(shard: Record) -> Iterator[Record]:
+        stored = shard["margins"] if "margins" in shard else np.outer(starts, np.ones(len(shard["fold"])))
+        margins = [trees.advance(margin, shard["features"]) for trees, margin in zip(recent, stored, strict=True)]
+        yield shard | {"margins": np.array(margins)}
+
+    current = materialize(map_records(state, catch_up, _STATE_SCHEMA)).persist()
+    _release(state)
+    for fit in fits:
+        fit.n_stored = len(fit.trees)
+    return current
+
+
+def _release(state: DataFrame) -> None:
+    """Uncache a state; the bare shards belong to the training set."""
+    if "margins" in state.columns:
+        state.unpersist()
 
 
-@dataclass(frozen=True)
-class _Pass:
-    """What tasks need for one pass: of each fit, only the trees that the stored margins lack."""
-
-    fits: Sequence[_Fit]
-    number: int
-    stored_at: int
-    binning: Binning
-
-    @classmethod
-    def of(cls, fits: Sequence[_Fit], number: int, stored_at: int, binning: Binning) -> _Pass:
-        """Pass ``number`` over margins that were stored before pass ``stored_at``."""
-
-        def recent(fit: _Fit) -> _Fit:
-            first, done = fit.learner.finished(stored_at), fit.learner.finished(number)
-            trees = slice(first, done + len(fit.learner.growing(number)))
-            return replace(fit, ensemble=fit.ensemble[trees], gains=None)
-
-        return cls([recent(fit) for fit in fits], number, stored_at, binning)
-
-    def run(self, state: DataFrame, n_shards: int) -> dict[int, Record]:
-        """Per fit, each growing ``node``'s best ``split``, its ``gain`` and the sums on its sides."""
-        learners, n_bins = [fit.learner for fit in self.fits], int(self.binning.sizes.sum())
-        return reduce_shards(
-            map_records(state, self._histograms, _HISTOGRAM_SCHEMA),
-            n_parts=len(learners),
-            n_shards=n_shards,
-            shard_bytes=3 * 8 * n_bins * sum(1 << learner.max_depth for learner in learners),
-            combine=_add_histograms,
-            finish=partial(_best_splits, learners, self.binning),
-            schema=_SPLITS_SCHEMA,
-        )
+def _run_pass(state: DataFrame, fits: dict[int, _Fit], binning: Binning) -> None:
+    requests = {number: fit.request() for number, fit in fits.items()}
+    names = next(iter(fits.values())).learner.amounts("gradient", "curvature", "n_rows")
+
+    def tally(shard: Record) -> Iterator[Columns]:
+        patterns, found = _Patterns([shard], binning), []
+        for number, request in requests.items():
+            sums = request.histogram(patterns, shard["margins"][number]).reshape(len(names), -1)
+            cells = np.flatnonzero(sums[1])
+            found.append(np.vstack([np.full(len(cells), number), cells, sums[:, cells].astype(np.int64)]))
+        yield dict(zip(["fit", "cell", *names], np.hstack(found), strict=True))
+
+    tallies = explode_records(state, tally, ", ".join(f"{name} bigint" for name in ("fit", "cell", *names)))
+    summed = tallies.groupBy("fit", "cell").sum(*names).toArrow().sort_by("fit")
+    numbers, cells, *amounts = (column.to_numpy() for column in summed.columns)
+    for number, fit in fits.items():
+        own = slice(*np.searchsorted(numbers, [number, number + 1]))
+        fit.receive(cells[own], np.array([amount[own] for amount in amounts]), len(binning.values))
+
 
-    def next_state(self, shard: Record) -> Iterator[Record]:
-        """The shard with its margins brought up to date."""
-        yield shard | {"margins": np.array([margin for margin, _ in self._replay(shard)], np.float32)}
-
-    def _replay(self, shard: Record) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per fit, the current margins, and where the rows stand in each tree that is growing."""
-        above = self.binning.above(shard["bins"])
-        for fit, stored in zip(self.fits, shard["margins"], strict=True):
-            n_new = fit.learner.finished(self.number) - fit.learner.finished(self.stored_at)
-            reached = fit.ensemble.reached(above, len(stored))
-            yield fit.ensemble.advance(stored.astype(float), reached[:n_new]), reached[n_new:]
-
-    def _histograms(self, shard: Record) -> Iterator[Record]:
-        """Each fit's histogram over a shard: a row per occupied node, with its sums for every bin.
-
-        The growing trees of a fit are on different levels, so their nodes have different numbers.
-        """
-        joint, drawn = JointBins(shard["bins"], self.binning.sizes), cache(partial(resample, shard))
-        narrowest = np.int32 if shard["counts"].sum() * SCALE < 2**31 else np.int64
-        for part, (margin, reached) in enumerate(self._replay(shard)):
-            learner, inside = self.fits[part].learner, shard["fold"] != self.fits[part].held_out
-            nodes, levels, sample = [], [], None
-            for position, (level, tree) in zip(reached, learner.growing(self.number).items(), strict=True):
-                if learner.subsample < 1:
-                    counts = drawn(learner.seed, tree, learner.subsample)
-                    sample = _Sample(learner, joint, margin, counts * inside)
-                sample = sample or _Sample(learner, joint, margin, shard["counts"] * inside)
-                occupied, sums = sample.tally(position, for_leaves=level == learner.max_depth - 1)
-                nodes.append(occupied + (1 << level) - 1)
-                levels.append(sums)
-            if any(map(len, nodes)):
-                node = np.concatenate(nodes)
-                sums = joint.spread(np.concatenate(levels), narrowest).reshape(len(node), -1)
-                yield {"part": part, "shard": shard["shard"], "node": node, "sums": sums}
-
-
-class _Sample:
-    """The patterns of a shard that a tree is grown on, with the amounts that its learner sums."""
-
-    def __init__(self, learner: Boosting, joint: JointBins, margin: np.ndarray, counts: np.ndarray):
-        self.rows = np.flatnonzero(counts.any(axis=0))
-        self.codes, self.width = joint.codes.take(self.rows, 1), joint.width
-        positives, negatives = counts.take(self.rows, 1)
-        n, p = positives + negatives, expit(margin.take(self.rows))
-        gradient = n * np.rint(SCALE * p) - positives * SCALE
-        curvature = n * np.maximum(np.rint(SCALE * p * (1 - p)), 1)
-        self.amounts = np.tile(learner.amounts(gradient, curvature, n * SCALE), len(self.codes))
-
-    def tally(self, position: np.ndarray, for_leaves: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The occupied positions on a level, and for each a row of sums per kind of amount."""
-        position = position.take(self.rows).astype(np.intp)
-        occupied = np.bincount(position) > 0
-        slots = (((np.cumsum(occupied) - 1) * self.width).take(position) + self.codes).ravel()
-        sums = np.zeros((np.count_nonzero(occupied), len(self.amounts), self.width))
-        for kind, amount in enumerate(self.amounts if for_leaves else self.amounts[:2]):
-            sums[:, kind] = np.bincount(slots, amount, len(sums) * self.width).reshape(-1, self.width)
-        return np.flatnonzero(occupied), sums.reshape(-1, self.width)
-
-
-def _add_histograms(pieces: list[Record]) -> Record:
-    node = np.unique(np.concatenate([piece["node"] for piece in pieces]))
-    sums = np.zeros((len(node), pieces[0]["sums"].shape[1]), np.int64)
-    for piece in pieces:
-        sums[np.searchsorted(node, piece["node"])] += piece["sums"]
-    return {"node": node, "sums": sums}
-
-
-def _best_splits(learners: Sequence[Boosting], binning: Binning, histogram: Record) -> Record:
-    node = histogram["node"]
-    sums = histogram["sums"].reshape(len(node), -1, binning.sizes.sum()).swapaxes(0, 1)
-    total = sums[..., : binning.sizes[0]].sum(axis=2, keepdims=True)
-    # Each feature's bins add up to the total, so this restarts the running sum at every feature.
-    sums[..., np.cumsum(binning.sizes)[:-1]] -= total
-    left, total = np.cumsum(sums, axis=2), total / SCALE
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain = learners[histogram["part"]].gain(left[:2] / SCALE, total[:2])
-    each, split = np.arange(len(node)), gain.argmax(axis=1)
-    best = gain[each, split].clip(0)
-    split[best == 0] = NO_SPLIT
-    left = left[:, each, split] / SCALE
-    return {"node": node, "split": split, "gain": best, "left": left, "right": total[..., 0] - left}
+def _model(fits: Sequence[_Fit], size: int, n_features: int) -> BoostedModel:
+    held_out, starts, trees = zip(*((fit.held_out, fit.start, fit.trees[:size]) for fit in fits), strict=True)
+    return BoostedModel(held_out, fits[0].learner.tuned(n_rounds=size), n_features, starts, trees)

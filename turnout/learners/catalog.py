@@ -1,11 +1,14 @@
 """The classifiers that are compared, and the settings that are searched for each."""
 
+from pyspark.ml.classification import LinearSVC
+
 from turnout.learners.base import Learner
 from turnout.learners.bayes import GaussianBayes
 from turnout.learners.boosting import GradientBoosting, NewtonBoosting
 from turnout.learners.forest import DecisionTree, RandomForest
 from turnout.learners.knn import NearestNeighbours
 from turnout.learners.logistic import LogisticRegression
+from turnout.learners.mllib import MllibLearner
 from turnout.learners.svm import KernelSvm
 
 # In the order that breaks ties on the leaderboard.
@@ -41,3 +44,10 @@ GRIDS: dict[str, dict[str, tuple]] = {
         "subsample": (0.7, 0.8, 1.0),
     },
 }
+
+LINEAR_SVM_GRID = {"regParam": (0.001, 0.01, 0.1)}
+
+
+def linear_svm() -> Learner:
+    """An entrant from outside the catalog: the mean hinge loss plus ``regParam / 2 * |weights|²``."""
+    return MllibLearner(LinearSVC(regParam=0.01, standardization=False, tol=1e-5))

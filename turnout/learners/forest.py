@@ -7,30 +7,31 @@ them to the bundles of subtrees that they reach, and sums the votes.
 
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.functions.measures import predicted_class
 from turnout.learners.base import Learner, Model
-from turnout.learners.binning import Binning
-from turnout.learners.forest_growth import TREES_PER_STEP, Crowns, grow, stacked
+from turnout.learners.forest_growth import DEALT_SCHEMA, TREES_PER_STEP, Crowns, Grove, grow, stacked
 from turnout.learners.training_set import FOLDS, NO_FOLD, TrainingSet
 from turnout.learners.trees import Limits, Nodes
 from turnout.operators.arrays import (
+    Columns,
     Record,
     as_matrix,
     as_records,
+    explode_records,
     map_batches,
-    map_records,
     probe_evenly,
-    reduce_shards,
 )
 from turnout.operators.lookup import once_per_value
 from turnout.operators.sampling import SEED
+from turnout.sources.fitted import Progress
 
 # About this many votes are cast by one task at a time.
 TASK_VOTES = 1 << 20
@@ -54,17 +55,31 @@ class RandomForest(Learner):
         return Limits(self.max_depth, self.min_split, self.min_leaf)
 
     def fit(self, training: TrainingSet, held_out: Sequence[int] = (NO_FOLD,)) -> "ForestModel":
-        return ForestModel(list(held_out), self, training.binning, *grow(self, training, held_out))
+        groves = list(grow(self, training, held_out, range(self.n_trees)))
+        return ForestModel(list(held_out), self, training.n_features, groves)
 
     def shared_work(self) -> Hashable:
         return self.tuned(n_trees=0, max_depth=0, min_split=2)
 
     @classmethod
-    def cross_score(cls, candidates: Sequence[Self], training: TrainingSet) -> DataFrame:
+    def cross_predict(
+        cls, candidates: Sequence[Self], training: TrainingSet, progress: Progress
+    ) -> Iterator[tuple[Sequence[Self], DataFrame]]:
         # Each candidate is the first trees of the largest forest, cut back to its own limits.
-        largest = candidates[0].shared_work().tuned(n_trees=max(c.n_trees for c in candidates))
+        forest, limits = candidates[0].shared_work(), list(dict.fromkeys(c.limits for c in candidates))
         queries = training.patterns.selectExpr("key", "fold AS held_out", "features")
-        return training.patterns.join(largest.fit(training, FOLDS).votes(queries, candidates), "key")
+        for size in sorted({candidate.n_trees for candidate in candidates}):
+            reached = progress.recall((forest, limits)) or []
+            begun = max((n_trees for n_trees in reached if n_trees <= size), default=0)
+            if begun < size:
+                votes = [_votes(grove, FOLDS, queries, limits) for grove in grow(forest, training, FOLDS, range(begun, size))]
+                earlier = [progress.recall((forest, limits, begun))] if begun else []
+                progress.keep((forest, limits, size), _added(earlier + votes))
+                progress.keep((forest, limits), [*reached, size])
+            done = [candidate for candidate in candidates if candidate.n_trees == size]
+            predictions = [predicted_class(_mean_vote(limits.index(c.limits), size)) for c in done]
+            voted = training.patterns.join(progress.recall((forest, limits, size)), "key")
+            yield done, voted.withColumn("predictions", F.array(*predictions))
 
 
 @dataclass(frozen=True)
@@ -78,90 +93,86 @@ class DecisionTree(RandomForest):
 
 @dataclass(frozen=True)
 class ForestModel(Model):
-    """Crowns, and the table of subtree bundles, numbered by ``part``."""
+    """The trees of every fit, in groves."""
 
     held_out: Sequence[int]
     settings: RandomForest
-    binning: Binning
-    crowns: Crowns
-    bundles: DataFrame
-
-    def votes(self, queries: DataFrame, variants: Sequence[RandomForest]) -> DataFrame:
-        """Per query ``key``, the array ``scores`` under settings that select a part of this forest."""
-        crowns, binning, held_out = self.crowns, self.binning, np.array(self.held_out)
-        n_trees = self.settings.n_trees
-        named = {f"vote_{number}": variant for number, variant in enumerate(variants)}
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
-            for batch in batches:
-                keys, bins = batch["key"].to_numpy(), binning.apply(as_matrix(batch["features"]))
-                row, fit = np.nonzero(batch["held_out"].to_numpy()[:, None] == held_out)
-                for trees in np.split(np.arange(n_trees), range(TREES_PER_STEP, n_trees, TREES_PER_STEP)):
-                    roots, rows = (trees[:, None] * len(held_out) + fit).ravel(), np.tile(row, len(trees))
-                    leaf = crowns.nodes.descend(roots, rows, bins)
-                    yield from crowns.deal(leaf, rows, bins, key=keys[rows])
-
-        probes = map_batches(queries, route, "part int, leaf binary, bins binary, key binary")
-        stand_ins = {limits: crowns.nodes.cut_back(limits) for limits in {v.limits for v in variants}}
-        cast = partial(_cast_votes, crowns, stand_ins, len(held_out), named)
-        schema = ", ".join(["key bigint", *(f"{name} double" for name in named)])
-        cast_votes = probe_evenly(self.bundles, probes, F.octet_length("key") / 8, TASK_VOTES, cast, schema)
-        means = [f"sum({name}) / {variant.n_trees}" for name, variant in named.items()]
-        return cast_votes.groupBy("key").agg(F.expr(f"array({', '.join(means)}) AS scores"))
+    n_features: int
+    groves: Sequence[Grove]
 
     def importances(self) -> np.ndarray:
-        crowns, n_fits, n_features = self.crowns, len(self.held_out), len(self.binning.edges)
-        size = self.settings.n_trees * n_features
-
-        def by_tree(nodes: Nodes, roots: np.ndarray) -> np.ndarray:
-            splits = nodes.decreases()
-            tree, fit = np.divmod(roots[splits["root"]], n_fits)
-            decrease = splits["decrease"] * (fit == 0)
-            return np.bincount(tree * n_features + splits["feature"], decrease, size).astype(float)
-
-        def of_bundle(bundle: Record) -> Iterator[Record]:
-            roots = crowns.nodes.root[crowns.bundle == bundle["part"]]
-            yield {"part": 0, "shard": bundle["part"], "sums": by_tree(Nodes.of(bundle), roots)}
-
-        def add(pieces: list[Record]) -> Record:
-            return {"sums": sum(piece["sums"] for piece in pieces)}
-
-        bundles = map_records(self.bundles, of_bundle, "part int, shard int, sums binary")
-        below = reduce_shards(bundles, 1, crowns.n_bundles, 8 * size, add).values()
-        above = {"sums": by_tree(crowns.nodes, crowns.nodes.root)}
-        trees = add([above, *below])["sums"].reshape(-1, n_features)
+        trees = np.vstack([_decreases(grove, len(self.held_out), self.n_features) for grove in self.groves])
         useful = trees[trees.sum(axis=1) > 0]
         return (useful / useful.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(useful), 1)
 
     def _score(self, rows: DataFrame) -> DataFrame:
-        def mean_vote(queries: DataFrame) -> DataFrame:
-            return self.votes(queries, [self.settings]).selectExpr("key", "scores[0] AS score")
-
-        return once_per_value(rows, ["features", "held_out"], mean_vote)
-
-
-def _cast_votes(
-    crowns: Crowns,
-    stand_ins: dict[Limits, np.ndarray],
-    n_fits: int,
-    variants: dict[str, RandomForest],
-    bundle: pa.Table,
-    probes: pa.Table,
-) -> pa.Table:
-    """Per query and variant, the summed shares of the leaves that it reaches in one bundle."""
-    asked = stacked(list(as_records(probes)))
+        def vote(queries: DataFrame) -> DataFrame:
+            votes = [_votes(grove, self.held_out, queries, [self.settings.limits]) for grove in self.groves]
+            return _added(votes).select("key", _mean_vote(0, self.settings.n_trees).alias("score"))
+
+        return once_per_value(rows, ["features", "held_out"], vote)
+
+
+def _votes(grove: Grove, held_out: Sequence[int], queries: DataFrame, limits: Sequence[Limits]) -> DataFrame:
+    """Partial sums of the votes for each query ``key``, with the trees cut back to each of ``limits``."""
+    crowns, steps = grove.crowns, np.split(np.arange(grove.n_trees), range(0, grove.n_trees, TREES_PER_STEP))[1:]
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+        for batch in batches:
+            keys, features = batch["key"].to_numpy(), as_matrix(batch["features"]).T
+            row, fit = np.nonzero(batch["held_out"].to_numpy()[:, None] == held_out)
+            for trees in steps:
+                roots, rows = (trees[:, None] * len(held_out) + fit).ravel(), np.tile(row, len(trees))
+                yield from crowns.deal(crowns.nodes.descend(roots, rows, features), rows, features, key=keys[rows])
+
+    probes = map_batches(queries, route, f"{DEALT_SCHEMA}, key array<bigint>")
+    cast = partial(_cast_votes, crowns, {stop: crowns.nodes.cut_back(stop) for stop in limits})
+    schema = ", ".join(["key bigint", *(f"vote_{number} double" for number in range(len(limits)))])
+    return probe_evenly(grove.bundles, probes, F.array_size("key"), TASK_VOTES, cast, schema)
+
+
+def _cast_votes(crowns: Crowns, stand_ins: dict[Limits, np.ndarray], bundle: pa.Table, probes: pa.Table) -> pa.Table:
+    """Per query and limits, the summed shares of the leaves that it reaches in one bundle."""
+    asked = stacked(probes)
     leaf = asked["leaf"]
     shares = {limits: crowns.nodes.share(stand_in[leaf]) for limits, stand_in in stand_ins.items()}
     for subtrees in map(Nodes.of, as_records(bundle)):
-        end = subtrees.descend(crowns.slot[leaf], np.arange(len(leaf)), asked["bins"])
+        end = subtrees.descend(crowns.slot[leaf], asked["row"], asked["features"])
         for limits, stand_in in stand_ins.items():
             deeper = subtrees.share(subtrees.cut_back(limits)[end])
             shares[limits] = np.where(stand_in[leaf] == leaf, deeper, shares[limits])
-    tree = crowns.nodes.root[leaf] // n_fits
     keys = pa.array(asked["key"]).dictionary_encode()
     query = keys.indices.to_numpy().astype(np.intp)
-    votes = {
-        name: np.bincount(query, shares[variant.limits] * (tree < variant.n_trees))
-        for name, variant in variants.items()
-    }
+    votes = {f"vote_{number}": np.bincount(query, share) for number, share in enumerate(shares.values())}
     return pa.table({"key": keys.dictionary, **votes})
+
+
+def _added(votes: Sequence[DataFrame]) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in votes[0].columns if name != "key"]
+    return reduce(DataFrame.unionByName, votes).groupBy("key").agg(*sums)
+
+
+def _mean_vote(number: int, n_trees: int) -> Column:
+    """An even vote is exactly one half, in whatever order it was summed."""
+    mean = F.col(f"vote_{number}") / n_trees
+    return F.when(F.abs(mean - 0.5) < 1e-13, 0.5).otherwise(mean)
+
+
+def _decreases(grove: Grove, n_fits: int, n_features: int) -> np.ndarray:
+    """The decrease of impurity by tree and feature, in the first fit."""
+    crowns = grove.crowns
+
+    def by_tree(nodes: Nodes, roots: np.ndarray, size: int = 0) -> np.ndarray:
+        splits = nodes.decreases()
+        tree, fit = np.divmod(roots[splits["root"]], n_fits)
+        return np.bincount(tree * n_features + splits["feature"], splits["decrease"] * (fit == 0), size)
+
+    def of_bundle(bundle: Record) -> Iterator[Columns]:
+        sums = by_tree(Nodes.of(bundle), crowns.nodes.root[crowns.bundle == bundle["part"]])
+        yield {"cell": np.flatnonzero(sums), "decrease": sums[sums != 0]}
+
+    total = by_tree(crowns.nodes, crowns.nodes.root, grove.n_trees * n_features).astype(float)
+    below = explode_records(grove.bundles, of_bundle, "cell bigint, decrease double")
+    for cell, decrease in below.groupBy("cell").sum("decrease").collect():
+        total[cell] += decrease
+    return total.reshape(-1, n_features)

@@ -1,8 +1,8 @@
 """The Spark passes that grow a forest, in two stages (Panda et al., 2009).
 
-Large nodes are split from histograms summed over all shards; they make up each tree's crown. Once
-a node is small enough, its rows are shuffled to one task, which finishes the subtree. Subtrees are
-bundled to even out the tasks, and stay in a table.
+Large nodes are split from histograms that Spark sums over all shards; they make up each tree's
+crown. Once a node is small enough, its rows are shuffled to one task, which finishes the subtree.
+Subtrees are bundled to even out the tasks, and stay in a table.
 """
 
 from __future__ import annotations
@@ -10,16 +10,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import TYPE_CHECKING
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from turnout.learners.binning import Binning
 from turnout.learners.training_set import TrainingSet, resample
-from turnout.learners.trees import NODES_SCHEMA, Growth, Nodes, add_histograms, best_splits, scramble, tally
-from turnout.operators.arrays import Record, map_records, merge_records, reduce_shards
+from turnout.learners.trees import NODES_SCHEMA, Growth, Nodes, Tallier, best_splits, scramble
+from turnout.operators.arrays import Columns, Record, as_records, explode_records, map_parts, map_records
 from turnout.workspace import materialize
 
 if TYPE_CHECKING:
@@ -28,22 +27,31 @@ if TYPE_CHECKING:
 # About this many patterns make a bundle, and no subtree has more.
 TASK_PATTERNS = 1 << 17
 
-# Crowns go to every task. At this many nodes, all that remains is handed to subtrees.
-MAX_CROWN_NODES = 1 << 20
+# Crowns go to every task, so trees are grown in groves whose crowns have about this many nodes.
+# Uneven splits make a crown several times as large as the number of full subtrees under it.
+GROVE_CROWN_NODES = 1 << 20
+CROWN_NODES_PER_SUBTREE = 8
 
 # Shards are taken through this many trees at once.
 TREES_PER_STEP = 16
 
+DEALT_SCHEMA = "part int, leaf array<int>, row array<int>, features array<array<double>>"
+
 _NO_BUNDLE = -1
+_SUMS = ("positives", "rows", "patterns")
+_SPLITS_SCHEMA = (
+    "part int, node array<bigint>, slot array<bigint>, threshold array<double>, purity array<double>, "
+    "left array<array<bigint>>, total array<array<bigint>>"
+)
 _NO_SPLITS = {
-    **dict.fromkeys(("node", "slot", "cut", "purity"), np.empty(0, np.int64)),
-    **dict.fromkeys(("left", "total"), np.empty((3, 0), np.int64)),
+    **dict.fromkeys(("node", "slot", "threshold", "purity"), np.empty(0, np.int64)),
+    **dict.fromkeys(("left", "total"), np.empty((len(_SUMS), 0), np.int64)),
 }
 
 
 @dataclass(frozen=True)
 class Crowns:
-    """The upper nodes of all trees, tree by tree and within that fit by fit.
+    """The upper nodes of some trees, tree by tree and within that fit by fit.
 
     A leaf that was handed on has a ``bundle``, and there its subtree has the root ``slot``.
     """
@@ -57,43 +65,59 @@ class Crowns:
         """Bundles are numbered from 0 without gaps."""
         return int(self.bundle.max()) + 1
 
-    def deal(self, leaf: np.ndarray, row: np.ndarray, bins: np.ndarray, **more) -> Iterator[Record]:
-        """Split rows that reached leaves into one record per bundle."""
+    def deal(self, leaf: np.ndarray, row: np.ndarray, features: np.ndarray, **more) -> Iterator[Record]:
+        """Split rows that reached leaves into one record per bundle, with each row's features once."""
         order = np.argsort(self.bundle[leaf], kind="stable")
         bundles, starts = np.unique(self.bundle[leaf[order]], return_index=True)
-        by_row = np.ascontiguousarray(bins.T)
         for bundle, own in zip(bundles.tolist(), np.split(order, starts)[1:], strict=True):
-            piece = {"part": bundle, "leaf": leaf[own], "bins": by_row.take(row[own], 0)}
-            yield piece | {name: values[own] for name, values in more.items()}
+            sent = np.bincount(row[own], minlength=features.shape[1]) > 0
+            piece = {"leaf": leaf[own], "row": np.cumsum(sent)[row[own]] - 1, "features": features[:, sent]}
+            yield {"part": bundle, **piece, **{name: values[own] for name, values in more.items()}}
+
+
+@dataclass(frozen=True)
+class Grove:
+    """Consecutive trees of a forest: their crowns, and the table of bundles, numbered by ``part``."""
+
+    n_trees: int
+    crowns: Crowns
+    bundles: DataFrame
 
 
-def stacked(pieces: list[Record]) -> Record:
+def stacked(dealt: pa.Table) -> Record:
     """The records that ``Crowns.deal`` made for one bundle, as one."""
+    pieces, n_rows = list(as_records(dealt)), 0
+    for piece in pieces:
+        piece["row"], n_rows = piece["row"].astype(np.intp) + n_rows, n_rows + piece["features"].shape[1]
     arrays = [name for name, value in pieces[0].items() if isinstance(value, np.ndarray)]
-    whole = {name: np.concatenate([piece[name] for piece in pieces]) for name in arrays}
-    return whole | {"part": pieces[0]["part"], "bins": whole["bins"].T.copy()}
+    return pieces[0] | {name: np.hstack([piece[name] for piece in pieces]) for name in arrays}
 
 
-def grow(forest: RandomForest, training: TrainingSet, held_out: Sequence[int]) -> tuple[Crowns, DataFrame]:
-    """The crowns and the table of bundles of every tree, for every held-out fold."""
-    planting = _Planting(forest, list(held_out), training.binning)
-    crowns, paths = planting.grow_crowns(training)
-    return crowns, planting.grow_subtrees(training, crowns, paths)
+def grow(forest: RandomForest, training: TrainingSet, held_out: Sequence[int], trees: range) -> Iterator[Grove]:
+    """The ``trees`` of a forest for every held-out fold, grove by grove."""
+    # Even a small tree is divided, so that its subtrees grow side by side.
+    largest_subtree = min(TASK_PATTERNS, training.n_patterns // 3)
+    crown_nodes = CROWN_NODES_PER_SUBTREE * len(held_out) * training.n_patterns // max(largest_subtree, 1)
+    grove_trees = max(GROVE_CROWN_NODES // crown_nodes, 1)
+    for first in range(0, len(trees), grove_trees):
+        planting = _Planting(forest, trees[first : first + grove_trees], list(held_out), training.n_features)
+        crowns, paths = planting.grow_crowns(training.shards, largest_subtree)
+        yield Grove(len(planting.trees), crowns, planting.grow_subtrees(training.shards, crowns, paths))
 
 
 @dataclass(frozen=True)
 class _Planting:
-    """One run of growth: every tree of a forest, for every held-out fold."""
+    """The growth of one grove."""
 
     forest: RandomForest
+    trees: range
     held_out: list[int]
-    binning: Binning
+    n_features: int
 
     def growth(self, paths: np.ndarray, depths: np.ndarray) -> Growth:
         """Fresh growth from nodes with these path hashes and depths."""
-        n_features = len(self.binning.edges)
-        n_slots = n_features if self.forest.all_features else math.isqrt(n_features)
-        return Growth(paths, depths, self.forest.limits, n_features, n_slots)
+        n_slots = self.n_features if self.forest.all_features else math.isqrt(self.n_features)
+        return Growth(paths, depths, self.forest.limits, self.n_features, n_slots)
 
     def sample(self, shard: Record, roots: np.ndarray) -> tuple[np.ndarray, ...]:
         """Root, row and amounts (positives, rows, 1) of a shard's patterns drawn for ``roots``."""
@@ -102,7 +126,7 @@ class _Planting:
         drawn = []
         for tree in np.unique(trees).tolist():
             if self.forest.bootstrap:
-                positives, negatives = resample(shard, self.forest.seed, tree)
+                positives, negatives = resample(shard, self.forest.seed, self.trees[tree])
             amounts = np.array([positives, positives + negatives, np.ones_like(positives)])
             for root, fit in zip(roots[trees == tree], fits[trees == tree], strict=True):
                 row = np.flatnonzero((amounts[1] > 0) & (shard["fold"] != self.held_out[fit]))
@@ -115,17 +139,15 @@ class _Planting:
         step = roots // (TREES_PER_STEP * len(self.held_out))
         return np.split(roots, np.flatnonzero(np.diff(step, prepend=-1)))[1:]
 
-    def grow_crowns(self, training: TrainingSet) -> tuple[Crowns, np.ndarray]:
+    def grow_crowns(self, shards: DataFrame, largest_subtree: int) -> tuple[Crowns, np.ndarray]:
         """Split nodes until each fits a task. Also gives the path hashes of the nodes handed on."""
         seed = scramble(np.array([self.forest.seed], np.uint64))
-        trees = np.arange(self.forest.n_trees, dtype=np.uint64).repeat(len(self.held_out))
+        trees = np.array(self.trees, np.uint64).repeat(len(self.held_out))
         growth = self.growth(scramble(seed + trees), np.zeros(len(trees)))
-        # Even a small tree is divided, so that its subtrees grow side by side.
-        largest_subtree = min(TASK_PATTERNS, training.n_patterns // 3)
         handed_on = []
         while len(growth.open):
-            n_patterns = self._split_level(training, growth)[2]
-            ready = (n_patterns <= largest_subtree) | (len(growth.nodes.left) >= MAX_CROWN_NODES)
+            n_patterns = self._split_level(shards, growth)[2]
+            ready = n_patterns <= largest_subtree
             handed_on.append((growth.open[ready], growth.paths[ready], n_patterns[ready]))
             growth.keep(~ready)
 
@@ -134,61 +156,57 @@ class _Planting:
         paths[leaves] = leaf_paths
         # Keeping a fit's subtrees together lets its queries skip the bundles of other fits.
         order = np.lexsort(np.divmod(growth.nodes.root[leaves], len(self.held_out)))
-        n_cores = training.spark.sparkContext.defaultParallelism
+        n_cores = shards.sparkSession.sparkContext.defaultParallelism
         return _bundled(growth.nodes, leaves[order], sizes[order], n_cores), paths
 
-    def grow_subtrees(self, training: TrainingSet, crowns: Crowns, paths: np.ndarray) -> DataFrame:
+    def grow_subtrees(self, shards: DataFrame, crowns: Crowns, paths: np.ndarray) -> DataFrame:
         """Shuffle each bundle's rows to one task and finish its subtrees there."""
         steps = self.by_step(crowns.nodes.root[crowns.bundle != _NO_BUNDLE])
 
         def deal(shard: Record) -> Iterator[Record]:
-            bins = self.binning.apply(shard["features"])
             for roots in steps:
                 root, row, amounts = self.sample(shard, roots)
-                leaf = crowns.nodes.descend(root, row, bins)
+                leaf = crowns.nodes.descend(root, row, shard["features"])
                 sent = np.flatnonzero(crowns.bundle[leaf] != _NO_BUNDLE)
-                counts = {"positives": amounts[0, sent], "rows": amounts[1, sent]}
-                yield from crowns.deal(leaf[sent], row[sent], bins, **counts)
+                yield from crowns.deal(
+                    leaf[sent], row[sent], shard["features"], positives=amounts[0, sent], rows=amounts[1, sent]
+                )
 
-        def finish(pieces: list[Record]) -> Record:
-            received = stacked(pieces)
+        def finish(dealt: pa.Table) -> Record:
+            received = stacked(dealt)
             leaves = np.flatnonzero(crowns.bundle == received["part"])
             growth = self.growth(paths[leaves], crowns.nodes.depth[leaves])
             amounts = np.array([received["positives"], received["rows"]])
-            nodes = growth.finish(crowns.slot[received["leaf"]], received["bins"], amounts)
-            return {"part": received["part"], **vars(nodes)}
+            return vars(growth.finish(crowns.slot[received["leaf"]], received["row"], amounts, received["features"]))
 
-        schema = "part int, leaf binary, bins binary, positives binary, rows binary"
-        pieces = map_records(training.shards, deal, schema)
-        grown = merge_records(pieces, "part", crowns.n_bundles, finish, f"part int, {NODES_SCHEMA}")
-        return materialize(grown)
+        pieces = map_records(shards, deal, f"{DEALT_SCHEMA}, positives array<bigint>, rows array<bigint>")
+        return materialize(map_parts(pieces, crowns.n_bundles, finish, f"part int, {NODES_SCHEMA}"))
 
-    def _split_level(self, training: TrainingSet, growth: Growth) -> np.ndarray:
+    def _split_level(self, shards: DataFrame, growth: Growth) -> np.ndarray:
         """Split the open nodes of all crowns in one pass, and give the sums of those then open."""
         nodes, positions, candidates = growth.nodes, growth.positions(), growth.candidates()
-        steps = self.by_step(nodes.root[growth.open])
+        steps, limits = self.by_step(nodes.root[growth.open]), growth.limits
 
-        def histograms(shard: Record) -> Iterator[Record]:
-            bins = self.binning.apply(shard["features"])
+        def tally(shard: Record) -> Iterator[Columns]:
+            tallier = Tallier(shard["features"])
             for step, roots in enumerate(steps):
                 root, row, amounts = self.sample(shard, roots)
-                position = positions[nodes.descend(root, row, bins)]
+                position = positions[nodes.descend(root, row, shard["features"])]
                 if len(at := np.flatnonzero(position >= 0)):
-                    histogram = tally(position[at], row[at], bins, amounts.take(at, 1), candidates)
-                    yield {"part": step, "shard": shard["shard"], **histogram}
-
-        found = reduce_shards(
-            map_records(training.shards, histograms, "part int, shard int, cells binary, sums binary"),
-            n_parts=len(steps),
-            n_shards=training.n_shards,
-            shard_bytes=4 * 8 * candidates.size * self.binning.sizes.max(),
-            combine=add_histograms,
-            finish=partial(best_splits, n_slots=growth.n_slots, limits=growth.limits),
-            schema=", ".join(["part int", *(f"{name} binary" for name in _NO_SPLITS)]),
-        )
-        parts = [_NO_SPLITS, *(found[step] for step in sorted(found))]
-        splits = {name: np.hstack([part[name] for part in parts]) for name in _NO_SPLITS}
-        return growth.split(splits, candidates)
+                    found = tallier.histogram(position[at], row[at], amounts.take(at, 1), candidates)
+                    sums = dict(zip(_SUMS, found["sums"], strict=True))
+                    yield {"part": np.full(len(found["trial"]), step), **found, **sums}
+
+        def choose(summed: pa.Table) -> Record:
+            _, trial, value, *sums = summed.sort_by([("trial", "ascending"), ("value", "ascending")]).columns
+            histogram = {"trial": trial.to_numpy(), "value": value.to_numpy(), "sums": np.array(sums)}
+            return best_splits(histogram, len(candidates), limits)
+
+        schema = ", ".join(["part int, trial bigint, value double", *(f"{name} bigint" for name in _SUMS)])
+        summed = explode_records(shards, tally, schema).groupBy("part", "trial", "value").sum(*_SUMS)
+        chosen = map_parts(summed, len(steps), choose, _SPLITS_SCHEMA).toArrow().sort_by("part")
+        parts = [_NO_SPLITS, *as_records(chosen)]
+        return growth.split({name: np.hstack([part[name] for part in parts]) for name in _NO_SPLITS}, candidates)
 
 
 def _bundled(nodes: Nodes, leaves: np.ndarray, sizes: np.ndarray, n_cores: int) -> Crowns:

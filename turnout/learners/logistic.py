@@ -1,14 +1,16 @@
-"""Logistic regression with a squared penalty."""
+"""Logistic regression with a squared penalty: one Spark aggregation for each Newton step."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from turnout.functions.measures import sigmoid
 from turnout.learners.base import Learner, Model, per_fit
-from turnout.learners.newton import SoftHinge, minimize
+from turnout.learners.newton import Terms, minimize
 from turnout.learners.training_set import NO_FOLD, TrainingSet
 
 
@@ -37,14 +39,39 @@ class LogisticRegression(Learner):
 
     def fit(self, training: TrainingSet, held_out: Sequence[int] = (NO_FOLD,)) -> LogisticModel:
         training.require_both_classes()
-        weights = minimize(
-            training,
-            held_out,
-            design=np.asarray,
-            loss=SoftHinge(),
-            start=np.zeros((len(held_out), training.n_features + 1)),
-            c=self.c,
-            tolerance=self.tolerance,
-            max_passes=self.max_iterations,
+        start = dict.fromkeys(held_out, np.zeros(training.n_features + 1))
+        terms = partial(_log_loss_terms, training)
+        weights = minimize(terms, start, self.c, self.tolerance, self.max_iterations)
+        return LogisticModel(list(held_out), np.array(list(weights.values())))
+
+
+def _log_loss_terms(training: TrainingSet, trials: dict[int, np.ndarray]) -> dict[int, Terms]:
+    """Each group of the aggregation sums one entry of a fit's gradient and one row of its Hessian."""
+    inputs = [*(f"features[{i}]" for i in range(training.n_features)), "1D"]
+    fits = ", ".join(
+        f"struct({fold} AS held_out, array({', '.join(f'{w!r}D' for w in weights.tolist())}) AS w)"
+        for fold, weights in trials.items()
+    )
+    log_odds = " + ".join(f"w[{i}] * {x}" for i, x in enumerate(inputs))
+    derivatives = (
+        training.examples.selectExpr("label", "fold", "features", f"inline(array({fits}))")
+        .where("fold != held_out")
+        .selectExpr("held_out", "label", "features", f"{log_odds} AS z")
+        .selectExpr(
+            "held_out",
+            "features",
+            "greatest(z, 0D) + log1p(exp(-abs(z))) - label * z AS loss",
+            "1 / (1 + exp(-z)) - label AS slope",
+            "1 / (2 + exp(z) + exp(-z)) AS curvature",
         )
-        return LogisticModel(list(held_out), weights)
+    )
+    hessian_row = ", ".join(f"sum(curvature * x * {other})" for other in inputs)
+    sums = (
+        derivatives.selectExpr("*", f"posexplode(array({', '.join(inputs)})) AS (i, x)")
+        .groupBy("held_out", "i")
+        .agg(F.expr(f"array(sum(loss), sum(slope * x), {hessian_row})"))
+    )
+    found = {fold: np.zeros((len(inputs), 2 + len(inputs))) for fold in trials}
+    for fold, i, values in sums.collect():
+        found[fold][i] = values
+    return {fold: Terms(rows[0, 0], rows[:, 1], rows[:, 2:]) for fold, rows in found.items()}

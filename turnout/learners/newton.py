@@ -1,109 +1,61 @@
 """Newton's method for linear models with a squared penalty and a smooth loss.
 
-A pass sums each fit's loss, gradient and Hessian over the shards. With a few hundred weights at
-most that is far cheaper than the many more passes of a first-order method, and it reaches the
-minimum to rounding error even where features are collinear.
+Spark sums each fit's loss, gradient and Hessian in one pass. With a few hundred weights at most
+that is far cheaper than the many more passes of a first-order method, and it reaches the minimum
+to rounding error even where features are collinear.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
-from turnout.learners.training_set import TrainingSet
-from turnout.operators.arrays import Record, map_records, reduce_shards
-
 # Keeps the equations solvable when a fit has one class and its intercept no minimum.
 _RIDGE = 1e-10
 
 
-def expit(log_odds: np.ndarray) -> np.ndarray:
-    """The sigmoid, without overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
-
-
-@dataclass(frozen=True)
-class SoftHinge:
-    """The loss ``softness * log(1 + exp((margin - y * f) / softness))`` for ``y`` of -1 or 1.
+class Terms(NamedTuple):
+    """A loss summed over all examples, with its first and second derivatives by the weights."""
 
-    The defaults give the log loss. With margin 1 it nears the hinge loss as the softness falls.
-    """
+    loss: float
+    gradient: np.ndarray
+    hessian: np.ndarray
 
-    margin: float = 0.0
-    softness: float = 1.0
 
-    def terms(self, value: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
-        """Each pattern's loss, with its first and second derivative by the decision value."""
-        total = np.zeros((3, len(value)))
-        for sign, count in ((1, positives), (-1, negatives)):
-            shortfall = (self.margin - sign * value) / self.softness
-            pull = expit(shortfall)
-            loss = self.softness * np.logaddexp(0, shortfall)
-            total += count * np.array([loss, -sign * pull, pull * (1 - pull) / self.softness])
-        return total
+def expit(log_odds: np.ndarray) -> np.ndarray:
+    """The sigmoid, without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
 def minimize(
-    training: TrainingSet,
-    held_out: Sequence[int],
-    design: Callable[[np.ndarray], np.ndarray],
-    loss: SoftHinge,
-    start: np.ndarray,
+    terms_at: Callable[[dict[int, np.ndarray]], dict[int, Terms]],
+    start: dict[int, np.ndarray],
     c: float,
     tolerance: float,
     max_passes: int,
-) -> np.ndarray:
+) -> dict[int, np.ndarray]:
     """Per fit, the weights that minimize ``c * loss + |weights|² / 2``, then the free intercept.
 
-    ``design`` maps features to the model's inputs. A fit ends with the first step that promises to
-    lower its objective by less than the share ``tolerance``; a step that raises it is halved.
+    A fit ends with the first step that promises to lower its objective by less than the share
+    ``tolerance``; a step that raises it is halved. Raises ``ArithmeticError`` if some fit has not
+    ended after ``max_passes``.
     """
-    weights, steps = start.copy(), np.zeros_like(start)
-    lowest = np.full(len(held_out), np.inf)
-    penalty = np.append(np.ones(start.shape[1] - 1), _RIDGE)
-    moving = set(range(len(held_out)))
+    weights, lowest = dict(start), dict.fromkeys(start, np.inf)
+    steps = {fit: np.zeros_like(start[fit]) for fit in start}
     for _ in range(max_passes):
-        if not moving:
-            break
-        trials = {fit: weights[fit] + steps[fit] for fit in moving}
-        for fit, sums in _summed_terms(training, held_out, design, loss, trials).items():
+        trials = {fit: weights[fit] + step for fit, step in steps.items()}
+        for fit, terms in terms_at(trials).items():
             trial = trials[fit]
-            objective = c * sums["loss"] + penalty @ trial**2 / 2
+            penalty = np.append(np.ones(len(trial) - 1), _RIDGE)
+            objective = c * terms.loss + penalty @ trial**2 / 2
             if objective > lowest[fit] * (1 + 1e-12):
                 steps[fit] /= 2
                 continue
-            gradient = c * sums["gradient"] + penalty * trial
-            hessian = c * sums["hessian"] + np.diag(penalty)
+            gradient = c * terms.gradient + penalty * trial
             weights[fit], lowest[fit] = trial, objective
-            steps[fit] = -np.linalg.solve(hessian, gradient)
+            steps[fit] = -np.linalg.solve(c * terms.hessian + np.diag(penalty), gradient)
             if -gradient @ steps[fit] <= tolerance * max(objective, 1.0):
-                weights[fit] += steps[fit]
-                moving.remove(fit)
-    return weights
-
-
-def _summed_terms(
-    training: TrainingSet,
-    held_out: Sequence[int],
-    design: Callable[[np.ndarray], np.ndarray],
-    loss: SoftHinge,
-    trials: dict[int, np.ndarray],
-) -> dict[int, Record]:
-    """Per fit, the ``loss``, ``gradient`` and ``hessian`` at its trial weights."""
-
-    def shard_terms(shard: Record) -> Iterator[Record]:
-        inputs = np.column_stack([design(shard["features"]), np.ones(len(shard["fold"]))])
-        for fit, weights in trials.items():
-            terms = loss.terms(inputs @ weights, *shard["counts"])
-            value, slope, curvature = terms * (shard["fold"] != held_out[fit])
-            bent = inputs[curvature > 0] * np.sqrt(curvature[curvature > 0, None])
-            sums = {"loss": value.sum(), "gradient": slope @ inputs, "hessian": bent.T @ bent}
-            yield {"part": fit, "shard": shard["shard"], **sums}
-
-    def add(pieces: list[Record]) -> Record:
-        return {name: sum(p[name] for p in pieces) for name in ("loss", "gradient", "hessian")}
-
-    schema = "part int, shard int, loss double, gradient binary, hessian binary"
-    partial = map_records(training.shards, shard_terms, schema)
-    shard_bytes = sum(8 * (len(weights) + 1) ** 2 for weights in trials.values())
-    return reduce_shards(partial, len(held_out), training.n_shards, shard_bytes, add)
+                weights[fit] = trial + steps.pop(fit)
+        if not steps:
+            return weights
+    raise ArithmeticError(f"The fit did not converge within {max_passes} passes.")

@@ -5,25 +5,27 @@ fixed number of landmark rows (Williams and Seeger, 2001), and a linear classifi
 rows in that space, on a hinge loss that is smoothed less and less (Chapelle, 2007).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.measures import sigmoid
 from turnout.learners.base import Learner, Model, per_fit
-from turnout.learners.newton import SoftHinge, minimize
+from turnout.learners.newton import Terms, expit, minimize
 from turnout.learners.training_set import NO_FOLD, TrainingSet
-from turnout.operators.arrays import as_matrix
+from turnout.operators.arrays import Columns, Record, as_matrix, explode_records
 from turnout.operators.calibration import fit_sigmoids
 from turnout.operators.sampling import SEED
 from turnout.workspace import ship_package
 
 # Each fit starts from the one before. The last loss lies within 0.035 of the hinge everywhere.
 SOFTNESS = (1.0, 0.35, 0.125, 0.05)
+MAX_PASSES = 200
 
 
 @dataclass(frozen=True)
@@ -49,19 +51,19 @@ class GaussianKernel:
 
 @dataclass(frozen=True)
 class SvmModel(Model):
-    """Per fit: a weight per landmark, an offset, and the slope and intercept of its sigmoid.
+    """Per fit: a kernel, a weight per landmark and an offset, and its sigmoid's slope and intercept.
 
     Scoring also adds ``margin``, whose sign is the prediction.
     """
 
     held_out: Sequence[int]
-    kernel: GaussianKernel
-    weights: np.ndarray
+    kernels: Sequence[GaussianKernel]
+    weights: Sequence[np.ndarray]
     sigmoids: np.ndarray
 
     def _score(self, rows: DataFrame) -> DataFrame:
         log_odds = [f"{slope!r}D * margin + {shift!r}D" for slope, shift in self.sigmoids.tolist()]
-        decided = _with_margin(rows, self.held_out, self.kernel, self.weights)
+        decided = _with_margin(rows, self.held_out, self.kernels, self.weights)
         return decided.withColumn("score", sigmoid(per_fit(log_odds, self.held_out)))
 
     def _prediction(self) -> Column:
@@ -78,44 +80,83 @@ class KernelSvm(Learner):
 
     def fit(self, training: TrainingSet, held_out: Sequence[int] = (NO_FOLD,)) -> SvmModel:
         training.require_both_classes()
-        kernel = self._kernel(training)
-        whitening = kernel.whitening()
-        fitted = np.zeros((len(held_out), whitening.shape[1] + 1))
+        kernels = self._kernels(training, held_out)
+        designs = {fold: (kernel, kernel.whitening()) for fold, kernel in zip(held_out, kernels, strict=True)}
+        fitted = {fold: np.zeros(whitening.shape[1] + 1) for fold, (_, whitening) in designs.items()}
         for softness in SOFTNESS:
-            fitted = minimize(
-                training,
-                held_out,
-                design=lambda vectors: kernel(vectors) @ whitening,
-                loss=SoftHinge(1.0, softness),
-                start=fitted,
-                c=self.c,
-                tolerance=1e-4 if softness == SOFTNESS[-1] else 1e-2,
-                max_passes=50,
-            )
-        weights = np.column_stack([fitted[:, :-1] @ whitening.T, fitted[:, -1]])
+            terms = partial(_hinge_terms, training.shards, designs, softness)
+            fitted = minimize(terms, fitted, self.c, 1e-4 if softness == SOFTNESS[-1] else 1e-2, MAX_PASSES)
+        weights = [np.append(designs[fold][1] @ w[:-1], w[-1]) for fold, w in fitted.items()]
         in_each_fit = training.patterns.withColumn("held_out", F.explode(F.lit(list(held_out))))
-        decided = _with_margin(in_each_fit.where("fold != held_out"), held_out, kernel, weights)
-        return SvmModel(list(held_out), kernel, weights, _calibrate(decided, training, held_out))
+        decided = _with_margin(in_each_fit.where("fold != held_out"), held_out, kernels, weights)
+        return SvmModel(list(held_out), kernels, weights, _calibrate(decided, training, held_out))
+
+    def _kernels(self, training: TrainingSet, held_out: Sequence[int]) -> list[GaussianKernel]:
+        """Each fit's landmarks and gamma, from its own folds alone."""
+        patterns = training.patterns.withColumn("draw", F.xxhash64("key", F.lit(self.seed)))
+        in_fold = patterns.withColumn("nth", F.row_number().over(Window.partitionBy("fold").orderBy("draw")))
+        drawn = in_fold.where(F.col("nth") <= self.n_landmarks).toArrow().sort_by("draw")
+        values = patterns.selectExpr("fold", "positives + negatives AS n", "explode(features) AS x")
+        moments = np.array(values.groupBy("fold").agg(*map(F.expr, ("sum(n)", "sum(n * x)", "sum(n * x * x)"))).collect())
+        kernels = []
+        for fold in held_out:
+            landmarks = as_matrix(drawn["features"])[drawn["fold"].to_numpy() != fold][: self.n_landmarks]
+            _, n, total, squares = moments[moments[:, 0] != fold].sum(axis=0).tolist()
+            variance = squares / n - (total / n) ** 2 if n else 0.0
+            gamma = 1 / (training.n_features * variance) if variance > 0 else 1.0
+            kernels.append(GaussianKernel(landmarks if n else np.zeros((1, training.n_features)), gamma))
+        return kernels
+
+
+def _hinge_terms(
+    shards: DataFrame,
+    designs: dict[int, tuple[GaussianKernel, np.ndarray]],
+    softness: float,
+    trials: dict[int, np.ndarray],
+) -> dict[int, Terms]:
+    """The terms of the loss ``softness * log(1 + exp((1 - y * f) / softness))``, for ``y`` of -1 or 1.
+
+    A shard gives the loss, the gradient and the Hessian's upper triangle as numbered entries.
+    """
 
-    def _kernel(self, training: TrainingSet) -> GaussianKernel:
-        drawn = training.patterns.orderBy(F.xxhash64("key", F.lit(self.seed))).limit(self.n_landmarks)
-        values = training.patterns.selectExpr("positives + negatives AS n", "explode(features) AS x")
-        variance = values.selectExpr("sum(n * x * x) / sum(n) - pow(sum(n * x) / sum(n), 2)").first()[0]
-        gamma = 1 / (training.n_features * variance) if variance > 0 else 1.0
-        return GaussianKernel(as_matrix(drawn.toArrow()["features"]), gamma)
+    def shard_terms(shard: Record) -> Iterator[Columns]:
+        for fold, weights in trials.items():
+            (kernel, whitening), inside = designs[fold], shard["fold"] != fold
+            inputs = np.column_stack([kernel(shard["features"].T[inside]) @ whitening, np.ones(inside.sum())])
+            counts, sign = shard["counts"][:, inside], np.array([[1], [-1]])
+            shortfall = (1 - sign * (inputs @ weights)) / softness
+            pull = expit(shortfall)
+            loss = softness * (counts * np.logaddexp(0, shortfall)).sum()
+            gradient = -(counts * sign * pull).sum(axis=0) @ inputs
+            bent = inputs * np.sqrt((counts * pull * (1 - pull)).sum(axis=0) / softness)[:, None]
+            values = np.concatenate([[loss], gradient, (bent.T @ bent)[np.triu_indices(len(weights))]])
+            yield {"held_out": np.full(len(values), fold), "entry": np.arange(len(values)), "value": values}
+
+    entries = explode_records(shards, shard_terms, "held_out int, entry int, value double")
+    sums = entries.groupBy("held_out", "entry").agg(F.sum("value").alias("value")).toArrow().sort_by("entry")
+    terms = {}
+    for fold, weights in trials.items():
+        own, n = sums["value"].to_numpy()[sums["held_out"].to_numpy() == fold], len(weights)
+        hessian = np.zeros((n, n))
+        hessian[np.triu_indices(n)] = hessian.T[np.triu_indices(n)] = own[1 + n :]
+        terms[fold] = Terms(own[0], own[1 : 1 + n], hessian)
+    return terms
 
 
 def _with_margin(
-    rows: DataFrame, held_out: Sequence[int], kernel: GaussianKernel, weights: np.ndarray
+    rows: DataFrame, held_out: Sequence[int], kernels: Sequence[GaussianKernel], weights: Sequence[np.ndarray]
 ) -> DataFrame:
     ship_package(rows.sparkSession)
 
     @F.arrow_udf("double")
-    def margin(features: pa.Array, fit: pa.Array) -> pa.Array:
-        own = weights[fit.to_numpy()]
-        return pa.array((kernel(as_matrix(features)) * own[:, :-1]).sum(axis=1) + own[:, -1])
-
-    return rows.withColumn("margin", margin("features", per_fit(range(len(held_out)), held_out)))
+    def margin(features: pa.Array, folds: pa.Array) -> pa.Array:
+        vectors, margins = as_matrix(features), np.empty(len(features))
+        for fold, kernel, own in zip(held_out, kernels, weights, strict=True):
+            chosen = folds.to_numpy() == fold
+            margins[chosen] = (kernel(vectors[chosen]) * own[:-1]).sum(axis=1) + own[-1]
+        return pa.array(margins)
+
+    return rows.withColumn("margin", margin("features", "held_out"))
 
 
 def _calibrate(decided: DataFrame, training: TrainingSet, held_out: Sequence[int]) -> np.ndarray:

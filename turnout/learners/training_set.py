@@ -25,6 +25,8 @@ FOLDS = tuple(range(N_FOLDS))
 
 MAX_SHARD_PATTERNS = 1 << 17
 
+SHARD_SCHEMA = "shard int, fold array<tinyint>, counts array<array<bigint>>, features array<array<double>>"
+
 
 class UnfitTrainingData(ValueError):
     """The examples cannot support the model that was asked for."""
@@ -95,16 +97,15 @@ class TrainingSet:
     def shards(self) -> DataFrame:
         """The patterns as one row of arrays per task, cached for fits that pass over them often.
 
-        ``counts`` has a row of positives and one of negatives; ``features`` has a row per pattern.
+        ``counts`` has a row of positives and one of negatives; ``features`` has a row per feature.
         """
         shard = F.pmod(F.xxhash64("key"), F.lit(self.n_shards)).cast("int")
         dealt = self.patterns.withColumn("shard", shard).repartitionById(self.n_shards, "shard")
-        packed = map_batches(dealt, _pack, "shard int, fold binary, counts binary, features binary")
-        return materialize(packed).persist()
+        return materialize(map_batches(dealt, _pack, SHARD_SCHEMA)).persist()
 
     @_shared
     def binning(self) -> Binning:
-        """The bins that trees split between."""
+        """The distinct values of each feature."""
         return Binning.fit(self.patterns)
 
     def class_counts(self, held_out: int = NO_FOLD) -> np.ndarray:
@@ -120,10 +121,11 @@ class TrainingSet:
                 f"engaged and {negatives} are not."
             )
 
-    def fingerprint(self) -> int:
-        """A hash of the examples that ignores their order and rounding noise in the features."""
-        content = "key, fold, positives, negatives, transform(features, x -> rint(x * 1e6))"
-        return self.patterns.selectExpr(f"bit_xor(xxhash64({content}))").first()[0]
+
+def fingerprint(examples: DataFrame) -> int:
+    """A hash of examples that ignores their order and rounding noise in the features."""
+    rounded = examples.withColumn("features", F.transform("features", lambda x: F.rint(x * 1e6)))
+    return rounded.agg(F.bit_xor(F.xxhash64(*rounded.columns))).first()[0]
 
 
 def resample(shard: Record, seed: int, tree: int, share: float | None = None) -> np.ndarray:
@@ -146,5 +148,5 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
             "shard": patterns["shard"][0].as_py(),
             "fold": patterns["fold"].to_numpy().astype(np.int8),
             "counts": np.array([patterns["positives"], patterns["negatives"]]),
-            "features": as_matrix(patterns["features"]),
+            "features": as_matrix(patterns["features"]).T,
         }

@@ -1,7 +1,7 @@
 """Gini trees as arrays of nodes, grown one level at a time from histograms.
 
-A cell is one bin of one candidate feature at one node. Deep nodes have few rows, so a histogram
-lists only the ``cells`` that occur, in order, with their ``sums`` of positives and rows.
+A *trial* is one candidate feature at one node. Deep nodes have few rows, so a histogram lists only
+the pairs of ``trial`` and ``value`` that occur, in order, with their ``sums`` of positives and rows.
 """
 
 import dataclasses
@@ -9,12 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from turnout.learners.binning import BIN_BITS, MAX_BINS
+from turnout.learners.binning import Binning, threshold_between
 from turnout.operators.arrays import Record
 
 NODES_SCHEMA = (
-    "root binary, depth binary, positives binary, rows binary, feature binary, cut binary, "
-    "left binary"
+    "root array<int>, depth array<int>, positives array<bigint>, rows array<bigint>, "
+    "feature array<smallint>, threshold array<double>, left array<int>"
 )
 
 
@@ -46,15 +46,15 @@ class Nodes:
     positives: np.ndarray
     rows: np.ndarray
     feature: np.ndarray
-    cut: np.ndarray
+    threshold: np.ndarray
     left: np.ndarray
 
     @classmethod
     def leaves(cls, root: np.ndarray, depth: np.ndarray, sums: np.ndarray) -> "Nodes":
         """Nodes that have not split; ``sums`` holds their positives and rows."""
-        feature, cut = np.zeros((2, len(root)), np.int16)
+        feature, threshold = np.zeros(len(root), np.int16), np.zeros(len(root))
         left = np.full(len(root), -1, np.int32)
-        return cls(root.astype(np.int32), depth.astype(np.int16), *sums[:2], feature, cut, left)
+        return cls(root.astype(np.int32), depth.astype(np.int32), *sums[:2], feature, threshold, left)
 
     @classmethod
     def of(cls, record: Record) -> "Nodes":
@@ -65,12 +65,12 @@ class Nodes:
         pairs = zip(vars(self).values(), vars(more).values(), strict=True)
         return Nodes(*map(np.concatenate, pairs))
 
-    def descend(self, node: np.ndarray, row: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        """The leaf that each ``row``, a column of ``bins``, reaches from its ``node``."""
+    def descend(self, node: np.ndarray, row: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """The leaf that each ``row``, a column of ``features``, reaches from its ``node``."""
         node, moving = node.astype(np.intp), np.arange(len(node))
         while len(moving := moving[self.left[node[moving]] >= 0]):
             at = node[moving]
-            node[moving] = self.left[at] + (bins[self.feature[at], row[moving]] > self.cut[at])
+            node[moving] = self.left[at] + (features[self.feature[at], row[moving]] > self.threshold[at])
         return node
 
     def cut_back(self, limits: Limits) -> np.ndarray:
@@ -132,7 +132,7 @@ class Growth:
         found = (splits["purity"] > -np.inf) & self._hopeful(total)
         parents, first_child = self.open[found], len(nodes.left)
         nodes.feature[parents] = candidates[splits["slot"], splits["node"]][found]
-        nodes.cut[parents] = splits["cut"][found]
+        nodes.threshold[parents] = splits["threshold"][found]
         nodes.left[parents] = first_child + 2 * np.arange(len(parents))
 
         sides = np.stack([left[:, found], (total - left)[:, found]], axis=2).reshape(len(left), -1)
@@ -152,17 +152,17 @@ class Growth:
         """Leave only the ``chosen`` of the open nodes open."""
         self.open, self.paths, self.tried = self.open[chosen], self.paths[chosen], self.tried[chosen]
 
-    def finish(self, node: np.ndarray, bins: np.ndarray, amounts: np.ndarray) -> Nodes:
-        """Grow to the end, given all rows of the open nodes: their bins, positives and counts."""
-        row, position = np.arange(len(node)), self.positions()[node]
+    def finish(self, node: np.ndarray, row: np.ndarray, amounts: np.ndarray, features: np.ndarray) -> Nodes:
+        """Grow to the end, given all rows of the open nodes with their positives and counts."""
+        tallier, position = Tallier(features), self.positions()[node]
         while len(self.open):
             candidates = self.candidates()
-            histogram = tally(position, row, bins, amounts.take(row, 1), candidates)
+            histogram = tallier.histogram(position, row, amounts, candidates)
             self.split(best_splits(histogram, self.n_slots, self.limits), candidates)
-            node = self.nodes.descend(node, row, bins)
+            node = self.nodes.descend(node, row, features)
             position = self.positions()[node]
             active = np.flatnonzero(position >= 0)
-            node, row, position = node[active], row[active], position[active]
+            node, row, position, amounts = node[active], row[active], position[active], amounts.take(active, 1)
         return self.nodes
 
     def _hopeful(self, sums: np.ndarray) -> np.ndarray:
@@ -172,42 +172,46 @@ class Growth:
         return mixed & allowed & (self.tried < self.n_features)
 
 
-def tally(
-    position: np.ndarray, row: np.ndarray, bins: np.ndarray, amounts: np.ndarray, candidates: np.ndarray
-) -> Record:
-    """The histogram of rows at open nodes, over each node's candidate features."""
-    values = bins.ravel().take(candidates.take(position, 1) * bins.shape[1] + row)
-    slot = np.arange(len(candidates))[:, None]
-    return _sum_by_cell((position * len(candidates) + slot) << BIN_BITS | values, amounts)
+class Tallier:
+    """Makes histograms of rows, which are the columns of one matrix of features."""
 
+    def __init__(self, features: np.ndarray):
+        self._binning = Binning.of(features)
+        self._bins, self._bin_bits = self._binning.apply(features), len(self._binning.values).bit_length()
 
-def add_histograms(pieces: list[Record]) -> Record:
-    """The sum of histograms over the same nodes."""
-    return _sum_by_cell(*(np.hstack([piece[name] for piece in pieces]) for name in ("cells", "sums")))
+    def histogram(self, position: np.ndarray, row: np.ndarray, amounts: np.ndarray, candidates: np.ndarray) -> Record:
+        """The histogram of rows at open nodes, over each node's candidate features."""
+        bins = self._bins.ravel().take(candidates.take(position, 1) * self._bins.shape[1] + row)
+        trial = position * len(candidates) + np.arange(len(candidates))[:, None]
+        cells, rows = _sorted_with_columns(trial << self._bin_bits | bins)
+        starts, lengths = _runs(cells)
+        running = np.cumsum(amounts.take(rows, 1), axis=1).take(starts + lengths - 1, 1)
+        trial, bins = np.divmod(cells[starts], 1 << self._bin_bits)
+        return {"trial": trial, "value": self._binning.values[bins], "sums": np.diff(running, prepend=0)}
 
 
 def best_splits(histogram: Record, n_slots: int, limits: Limits) -> Record:
-    """For each ``node`` of a histogram, the ``slot`` and ``cut`` of the highest ``purity``.
+    """For each ``node`` of a histogram, the ``slot`` and ``threshold`` of the highest ``purity``.
 
-    Bins above the cut go right. Ties go to the earlier slot, then the lower cut. ``left`` and
-    ``total`` are the sums on the left side and in the node.
+    A threshold lies midway between two values of the node's own rows, and greater values go right.
+    Ties go to the earlier slot, then the lower threshold. ``left`` and ``total`` are the sums on the
+    left side and in the node.
     """
-    cells, sums = histogram["cells"], histogram["sums"]
-    starts, lengths = _runs(cells >> BIN_BITS)
+    trial, value, sums = histogram["trial"], histogram["value"], histogram["sums"]
+    starts, lengths = _runs(trial)
     left = np.cumsum(sums, axis=1)
     left -= np.repeat(left.take(starts, 1) - sums.take(starts, 1), lengths, axis=1)
     total = np.repeat(left.take(starts + lengths - 1, 1), lengths, axis=1)
     with np.errstate(divide="ignore", invalid="ignore"):
         purity = limits.purity(left.astype(float), (total - left).astype(float))
 
-    starts, lengths = _runs(cells // (n_slots << BIN_BITS))
+    starts, lengths = _runs(trial // n_slots)
     tops = np.flatnonzero(purity == np.repeat(np.maximum.reduceat(purity, starts), lengths))
     best = tops[np.searchsorted(tops, starts)]
-    node, slot = np.divmod(cells[best] >> BIN_BITS, n_slots)
-    # A cut lies midway through any empty bins between its two sides.
-    cut = (cells[best] + cells[np.minimum(best + 1, len(cells) - 1)] - 1) // 2 % MAX_BINS
+    node, slot = np.divmod(trial[best], n_slots)
+    threshold = threshold_between(value[best], value.take(best + 1, mode="clip"))
     sides = {"left": left[:, best], "total": total[:, best]}
-    return {"node": node, "slot": slot, "cut": cut, "purity": purity[best], **sides}
+    return {"node": node, "slot": slot, "threshold": threshold, "purity": purity[best], **sides}
 
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
@@ -217,15 +221,16 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ numbers >> 31
 
 
-def _sum_by_cell(cells: np.ndarray, amounts: np.ndarray) -> Record:
-    n_rows = amounts.shape[1]
-    row_bits = n_rows.bit_length()
-    # Sorting values with the row number in their low bits is several times faster than argsort.
-    ordered = np.sort(cells << row_bits | np.arange(n_rows), axis=None)
-    cells, rows = ordered >> row_bits, ordered & ((1 << row_bits) - 1)
-    starts, lengths = _runs(cells)
-    running = np.cumsum(amounts.take(rows, 1), axis=1).take(starts + lengths - 1, 1)
-    return {"cells": cells[starts], "sums": np.diff(running, prepend=0)}
+def _sorted_with_columns(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of a matrix in ascending order, and the column of each."""
+    n_columns = cells.shape[1]
+    column_bits = n_columns.bit_length()
+    if int(cells.max()).bit_length() + column_bits > 63:
+        order = np.argsort(cells, axis=None)
+        return cells.take(order), order % n_columns
+    # Sorting with the column in the low bits is several times faster than argsort.
+    ordered = np.sort(cells << column_bits | np.arange(n_columns), axis=None)
+    return ordered >> column_bits, ordered & ((1 << column_bits) - 1)
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

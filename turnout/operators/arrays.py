@@ -1,12 +1,6 @@
-"""Running NumPy code in tasks, over rows that hold arrays and over groups of bounded size.
+"""Running NumPy code in tasks, over rows with array columns and over groups of bounded size."""
 
-Arrays travel in ``binary`` columns: Spark copies those whole, where it would convert an ``array``
-column item by item. Sixteen bytes give the item type and number of rows, and the items follow.
-"""
-
-import gc
 import math
-import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from typing import Any
@@ -20,20 +14,13 @@ from pyspark.sql.types import StructType
 
 from turnout.session import shuffle_partitions
 from turnout.sources.tables import small_table
-from turnout.workspace import ship_package
+from turnout.workspace import materialize, ship_package
 
-# One row: scalars as Python values, and binary columns as vectors or matrices.
+# One row: scalars as Python values, arrays as vectors, and arrays of arrays as matrices.
 Record = dict[str, Any]
 
-# One task combines at most this many partial results.
-FAN_IN = 32
-
-# Partial results are combined without a shuffle if they come from so few shards and are so small.
-MAX_COLLECTED_SHARDS = 4
-MAX_COLLECTED_BYTES = 32 << 20
-
-_BATCH_BYTES = 2 << 20
-_HEADER = struct.Struct("<8sq")
+# Many rows: one vector for each column.
+Columns = dict[str, np.ndarray]
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -46,93 +33,43 @@ def as_records(rows: pa.RecordBatch | pa.Table) -> Iterator[Record]:
     """The rows one by one, without copying their arrays."""
     names = rows.schema.names
     for row in zip(*rows.columns, strict=True):
-        yield dict(zip(names, map(_decode, row), strict=True))
+        yield dict(zip(names, map(_from_arrow, row), strict=True))
 
 
 def map_batches(
-    frame: DataFrame,
-    function: Callable[[Iterator[pa.RecordBatch]], Iterable[Record]],
-    schema: str,
+    frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Record]], schema: str
 ) -> DataFrame:
     """Turn the Arrow batches of each partition into records."""
     ship_package(frame.sparkSession)
     columns, arrow = _parse(schema)
+    return frame.mapInArrow(lambda batches: (_one_row(row, arrow) for row in function(batches)), columns)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, n_bytes = [], 0
-        for record in function(batches):
-            rows.append(_encode(record, arrow))
-            n_bytes += sum(len(value) for value in rows[-1].values() if isinstance(value, bytes))
-            if n_bytes >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, arrow)
-                rows, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(rows, arrow)
-        _exempt_imports_from_collection()
 
-    return frame.mapInArrow(run, columns)
-
-
-def map_records(
-    frame: DataFrame, function: Callable[[Record], Iterable[Record]], schema: str
-) -> DataFrame:
+def map_records(frame: DataFrame, function: Callable[[Record], Iterable[Record]], schema: str) -> DataFrame:
     """Turn each record into any number of records."""
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
-        for batch in batches:
-            for record in as_records(batch):
-                yield from function(record)
-
-    return map_batches(frame, each, schema)
+    return map_batches(frame, lambda batches: _for_each_record(batches, function), schema)
 
 
-def merge_records(
-    frame: DataFrame, key: str, max_tasks: int, function: Callable[[list[Record]], Record], schema: str
-) -> DataFrame:
-    """Turn the records of each ``key``, a number counted from 0, into one record."""
+def explode_records(frame: DataFrame, function: Callable[[Record], Iterable[Columns]], schema: str) -> DataFrame:
+    """Turn each record into many plain rows, such as partial sums for Spark to add up."""
     ship_package(frame.sparkSession)
     columns, arrow = _parse(schema)
 
-    def merge(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([_encode(function(list(as_records(group))), arrow)], arrow)
-
-    return _dealt(frame, key, max_tasks).groupBy(key).applyInArrow(merge, columns)
-
-
-def reduce_shards(
-    partial: DataFrame,
-    n_parts: int,
-    n_shards: int,
-    shard_bytes: int,
-    combine: Callable[[list[Record]], Record],
-    finish: Callable[[Record], Record] = dict,
-    schema: str | None = None,
-) -> dict[int, Record]:
-    """Combine the results that each ``shard`` gave for each ``part``, finish and collect them.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pydict(rows, arrow) for rows in _for_each_record(batches, function))
 
-    A shard gives at most ``shard_bytes``. Beyond a small total the work is done by tasks, in as
-    many stages as ``FAN_IN`` requires, and only what ``finish`` returns (``schema``) is collected.
-    """
+    return frame.mapInArrow(run, columns)
 
-    def combined(pieces: list[Record]) -> Record:
-        return combine(pieces) | {"part": pieces[0]["part"], "shard": pieces[0]["shard"] // FAN_IN}
 
-    def finished(pieces: list[Record]) -> Record:
-        return finish(combined(pieces)) | {"part": pieces[0]["part"]}
+def map_parts(frame: DataFrame, n_parts: int, function: Callable[[pa.Table], Record], schema: str) -> DataFrame:
+    """Turn the rows of each ``part``, a number counted from 0, into one record."""
+    ship_package(frame.sparkSession)
+    columns, arrow = _parse(schema)
 
-    if n_shards <= MAX_COLLECTED_SHARDS and n_shards * shard_bytes <= MAX_COLLECTED_BYTES:
-        by_part: dict[int, list[Record]] = {}
-        for piece in as_records(partial.toArrow()):
-            by_part.setdefault(piece["part"], []).append(piece)
-        return {part: finished(pieces) for part, pieces in by_part.items()}
+    def run(rows: pa.Table) -> pa.Table:
+        return pa.table(_one_row(function(rows) | {"part": rows["part"][0].as_py()}, arrow))
 
-    unchanged = ", ".join(f"{name} {kind}" for name, kind in partial.dtypes)
-    max_tasks = n_shards
-    while n_shards > FAN_IN:
-        n_shards = math.ceil(n_shards / FAN_IN)
-        lots = partial.selectExpr("*", f"int(part * {n_shards} + shard div {FAN_IN}) AS lot")
-        partial = merge_records(lots, "lot", min(n_parts * n_shards, max_tasks), combined, unchanged)
-    results = merge_records(partial, "part", min(n_parts, max_tasks), finished, schema or unchanged)
-    return {record["part"]: record for record in as_records(results.toArrow())}
+    return _dealt(frame, "part", n_parts).groupBy("part").applyInArrow(run, columns)
 
 
 def probe_evenly(
@@ -146,10 +83,10 @@ def probe_evenly(
     """Call ``function`` on the rows of each ``part`` of a model, and the probes sent to that part.
 
     Probes may crowd on a few parts. Where their summed ``load`` exceeds ``max_load`` they are split
-    by a hash of their ``key``, and the part is copied for each share. One total per part is
-    collected, and a model bounds its number of parts.
+    by a hash of their ``key``, and the part is copied for each share. The probes are computed once,
+    and one total per part is collected.
     """
-    spark = probes.sparkSession
+    spark, probes = probes.sparkSession, materialize(probes)
     ship_package(spark)
     columns, arrow = _parse(schema)
 
@@ -191,27 +128,25 @@ def _parse(schema: str) -> tuple[StructType, pa.Schema]:
     return columns, to_arrow_schema(columns)
 
 
-@cache
-def _exempt_imports_from_collection() -> None:
-    """Spare a worker the tenth of a second that it spends after every task walking its modules."""
-    gc.collect()
-    gc.freeze()
+def _for_each_record(batches: Iterator[pa.RecordBatch], function: Callable[[Record], Iterable]) -> Iterator:
+    for batch in batches:
+        for record in as_records(batch):
+            yield from function(record)
+
 
+def _one_row(record: Record, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([_to_arrow(record[field.name]).cast(field.type) for field in schema], schema)
 
-def _encode(record: Record, schema: pa.Schema) -> dict:
-    def packed(items: np.ndarray) -> bytes:
-        header = _HEADER.pack(items.dtype.str.encode(), len(items) if items.ndim == 2 else 0)
-        return b"".join([header, items.ravel().data])
 
-    values = {name: record[name] for name in schema.names}
-    return {name: packed(v) if isinstance(v, np.ndarray) else v for name, v in values.items()}
+def _to_arrow(value: Any) -> pa.Array:
+    shape = np.shape(value)
+    column = pa.array(np.ravel(value))
+    for axis in reversed(range(len(shape))):
+        column = pa.ListArray.from_arrays(np.arange(math.prod(shape[:axis]) + 1) * shape[axis], column)
+    return column
 
 
-def _decode(value: pa.Scalar) -> Any:
-    if not isinstance(value, pa.BinaryScalar):
+def _from_arrow(value: pa.Scalar) -> Any:
+    if not isinstance(value, pa.ListScalar):
         return value.as_py()
-    content = value.as_buffer()
-    kind, n_rows = _HEADER.unpack_from(content)
-    items = np.frombuffer(content, kind.rstrip(b"\0").decode(), offset=_HEADER.size)
-    items = items if items.flags.aligned else items.copy()
-    return items.reshape(n_rows, -1) if n_rows else items
+    return as_matrix(value.values) if pa.types.is_list(value.values.type) else value.values.to_numpy()

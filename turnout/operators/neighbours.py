@@ -1,8 +1,8 @@
 """Nearest neighbours by Euclidean distance, exact or nearly so, without comparing all pairs.
 
 The known points are partitioned into compact cells. A query first meets the cell it falls into,
-which bounds the distance of its k-th neighbour, and then only the cells whose boxes lie within
-that bound. Both steps are joins on the cell.
+which bounds the distance of its k-th neighbour, and then only the other cells whose boxes lie
+within that bound. Both steps are joins on the cell.
 
 Points have a unique ``key``, a ``label``, a ``fold`` and ``features``. Queries have a unique
 ``key``, ``features`` and ``held_out``, the fold whose points they must not use.
@@ -17,15 +17,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.operators.arrays import as_matrix, probe_evenly
+from turnout.operators.arrays import Record, as_matrix, as_records, map_parts, probe_evenly
 from turnout.operators.lookup import digest
+from turnout.sources.tables import small_table
 from turnout.workspace import materialize, ship_package
 
 CELL_POINTS = 2048
 
 # Cell borders are drawn from a sample, as a range partitioner's are. They affect no exact result.
+# One task cuts a sample of about TASK_SAMPLE points at most; cells left too large are cut again.
 SAMPLE_PER_CELL = 64
-MAX_SAMPLE = 1 << 19
+TASK_SAMPLE = 1 << 16
 
 PROBES_PER_TASK = 1 << 16
 DISTANCES_PER_STEP = 1 << 19
@@ -36,6 +38,8 @@ _SLACK = 1e-8
 
 _PROBE_SCHEMA = "key bigint, held_out int, features array<double>, part int, radius double"
 _CANDIDATE_SCHEMA = "key bigint, neighbour bigint, label int, distance double, rounded double"
+_BOUNDED_SCHEMA = f"{_PROBE_SCHEMA}, found array<struct<{_CANDIDATE_SCHEMA}>>"
+_CELLS_SCHEMA = "part int, axis array<bigint>, border array<double>, left array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -51,13 +55,24 @@ class Cells:
         """Cut ``sample`` where it is most spread out, until no cell holds over ``capacity``."""
         members, nodes = [np.arange(len(sample))], []
         for inside in members:
-            cut = _widest_cut(sample[inside], capacity // 4) if len(inside) > capacity else None
+            cut = None
+            if len(inside) > capacity:
+                cut = _widest_cut(sample[inside], capacity // 4) or _widest_cut(sample[inside], 1)
             nodes.append((*cut, len(members)) if cut else (0, 0.0, -1))
             if cut:
                 beyond = sample[inside, cut[0]] > cut[1]
                 members += [inside[~beyond], inside[beyond]]
         return cls(*map(np.array, zip(*nodes, strict=True)))
 
+    def grafted(self, branches: dict[int, "Cells"]) -> "Cells":
+        """This tree with some of its cells replaced by whole trees."""
+        nodes = list(zip(self.axis, self.border, self.left, strict=True))
+        for cell, branch in branches.items():
+            left = np.where(branch.left < 0, -1, branch.left + len(nodes) - 1)
+            nodes[cell], *below = zip(branch.axis, branch.border, left, strict=True)
+            nodes += below
+        return Cells(*map(np.array, zip(*nodes, strict=True)))
+
     def home(self) -> Column:
         """The cell that each row's ``features`` fall into."""
 
@@ -85,20 +100,20 @@ class NeighbourIndex:
 
     @classmethod
     def build(cls, points: DataFrame, k: int, cell_points: int = CELL_POINTS) -> "NeighbourIndex":
-        """Partition ``points``. Of equal points only the ``k`` lowest keys can ever be chosen."""
+        """Cut the space until no cell has over twice ``cell_points``, unless its points are equal.
+
+        Of equal points only the ``k`` lowest keys in each fold are kept, as no other can be chosen.
+        """
         ship_package(points.sparkSession)
         equals = Window.partitionBy(*digest("features", "fold").values())
         among_equals = F.row_number().over(equals.orderBy("key"))
         ranked = points.select("key", "label", "fold", "features", among_equals.alias("_nth"))
-        eligible = materialize(ranked.where(F.col("_nth") <= k).drop("_nth"))
-
-        n_points, n_axes = eligible.selectExpr("count(*)", "max(size(features))").first()
-        capacity = min(SAMPLE_PER_CELL, cell_points)
-        share = min(capacity / cell_points, MAX_SAMPLE / max(n_points, 1))
-        drawn = eligible.where(F.xxhash64("key") / 2.0**64 + 0.5 < share).select("features").toArrow()
-        cells = Cells.draw(as_matrix(drawn["features"]) if drawn.num_rows else np.empty((0, 0)), capacity)
-        placed = materialize(eligible.withColumn("part", cells.home()))
-        return cls(placed, cells, *_boxes(placed, cells, n_axes or 1), k)
+        placed = materialize(ranked.where(F.col("_nth") <= k).drop("_nth")).withColumn("part", F.lit(0))
+        cells = Cells.draw(np.empty((0, 0)), 0)
+        while branches := _cut_large_cells(placed, cell_points, seed=len(cells.left)):
+            cells = cells.grafted(branches)
+            placed = materialize(placed.withColumn("part", cells.home()))
+        return cls(placed, cells, *_boxes(placed, cells), k)
 
     def nearest(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
         """Each query's ``k`` nearest points: ``place``, ``neighbour``, ``label``, ``distance``.
@@ -112,26 +127,50 @@ class NeighbourIndex:
             return probe_evenly(self.points, probes, F.lit(1), PROBES_PER_TASK, partial(step, self.k), schema)
 
         at_home = queries.select("key", "held_out", "features", self.cells.home().alias("part"))
-        bounded = materialize(ask(at_home, _bound, _PROBE_SCHEMA))
+        bounded = materialize(ask(at_home, _search_at_home, _BOUNDED_SCHEMA))
         in_reach = partial(_cells_in_reach, left=self.cells.left, lowest=self.lowest, highest=self.highest)
-        probes = bounded.mapInArrow(lambda batches: _fan_out(batches, in_reach, reach), _PROBE_SCHEMA)
+        probes = bounded.drop("found").mapInArrow(lambda batches: _fan_out(batches, in_reach, reach), _PROBE_SCHEMA)
         place = F.row_number().over(Window.partitionBy("key").orderBy("rounded", "neighbour"))
-        candidates = ask(probes, _search, _CANDIDATE_SCHEMA).withColumn("place", place)
-        return candidates.where(F.col("place") <= self.k).drop("rounded")
+        candidates = bounded.select(F.inline("found")).union(ask(probes, _search, _CANDIDATE_SCHEMA))
+        return candidates.withColumn("place", place).where(F.col("place") <= self.k).drop("rounded")
+
+
+def _cut_large_cells(placed: DataFrame, cell_points: int, seed: int) -> dict[int, Cells]:
+    """For each cell that is too large and can be cut, the tree that a task draws from its sample."""
+    large = placed.groupBy("part").count().where(F.col("count") > 2 * cell_points).collect()
+    if not large:
+        return {}
+    capacity = min(SAMPLE_PER_CELL, cell_points)
+    shares = [(cell, min(capacity / cell_points, TASK_SAMPLE / size)) for cell, size in large]
+    rated = placed.join(F.broadcast(small_table(placed.sparkSession, shares, "part int, share double")), "part")
+    sample = rated.where(F.xxhash64("key", F.lit(seed)) / 2.0**64 + 0.5 < F.col("share"))
 
+    def draw(drawn: pa.Table) -> Record:
+        return vars(Cells.draw(as_matrix(drawn["features"]), capacity))
 
-def _bound(k: int, points: pa.Table, probes: pa.Table) -> pa.Table:
-    """The probes with the ``radius`` that holds ``k`` of this cell's points; infinite if too few."""
+    trees = map_parts(sample.select("part", "features"), len(large), draw, _CELLS_SCHEMA).toArrow()
+    cut = [tree for tree in as_records(trees.sort_by("part")) if len(tree["left"]) > 1]
+    return {tree["part"]: Cells(tree["axis"], tree["border"], tree["left"]) for tree in cut}
+
+
+def _search_at_home(k: int, points: pa.Table, probes: pa.Table) -> pa.Table:
+    """The probes with the ``k`` points ``found`` in their cell, and the ``radius`` that holds them.
+
+    The radius is infinite if the cell has too few.
+    """
     radius = np.full(probes.num_rows, np.inf)
-    for probe, place, _, distance in _closest(points, probes, radius.copy(), k):
-        radius[probe[place == k]] = distance[place == k]
-    return probes.select(["key", "held_out", "features", "part"]).append_column("radius", pa.array(radius))
+    probe, place, found = _candidates(k, points, probes, radius)
+    radius[probe[place == k]] = found["distance"].to_numpy()[place == k]
+    lists = pa.ListArray.from_arrays(
+        np.searchsorted(probe, np.arange(probes.num_rows + 1)), found.to_struct_array()
+    )
+    asked = probes.select(["key", "held_out", "features", "part"])
+    return asked.append_column("radius", pa.array(radius)).append_column("found", lists)
 
 
 def _fan_out(batches: Iterator[pa.RecordBatch], in_reach: Callable, reach: float) -> Iterator[pa.RecordBatch]:
-    """Each probe for its home cell, and again for every other cell within its reach."""
+    """Each probe for every cell within its reach, except its home."""
     for batch in batches:
-        yield batch
         home, column = batch["part"].to_numpy(), batch.schema.get_field_index("part")
         for rows, cell in in_reach(as_matrix(batch["features"]), batch["radius"].to_numpy() * reach):
             away = cell != home[rows]
@@ -140,11 +179,22 @@ def _fan_out(batches: Iterator[pa.RecordBatch], in_reach: Callable, reach: float
 
 def _search(k: int, points: pa.Table, probes: pa.Table) -> pa.Table:
     """Per probe, at most ``k`` of this cell's points: the nearest within its radius."""
-    found = zip(*_closest(points, probes, probes["radius"].to_numpy(), k), strict=True)
-    probe, _, point, distance = map(np.concatenate, found)
-    chosen = points.select(["key", "label"]).take(point)
-    columns = [probes["key"].take(probe), *chosen.columns, distance, distance.round(DECIMALS)]
-    return pa.table(columns, ["key", "neighbour", "label", "distance", "rounded"])
+    return pa.table(_candidates(k, points, probes, probes["radius"].to_numpy())[2])
+
+
+def _candidates(
+    k: int, points: pa.Table, probes: pa.Table, radius: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+    """The probe and place of each of the nearest points, and their rows of ``_CANDIDATE_SCHEMA``."""
+    probe, place, point, distance = map(np.concatenate, zip(*_closest(points, probes, radius, k), strict=True))
+    rows = {
+        "key": probes["key"].to_numpy()[probe],
+        "neighbour": points["key"].to_numpy()[point],
+        "label": points["label"].to_numpy()[point],
+        "distance": distance,
+        "rounded": distance.round(DECIMALS),
+    }
+    return probe, place, pa.record_batch(rows)
 
 
 def _widest_cut(vectors: np.ndarray, fewest: int) -> tuple[int, float] | None:
@@ -160,8 +210,9 @@ def _widest_cut(vectors: np.ndarray, fewest: int) -> tuple[int, float] | None:
     return int(axis), float(ordered[row : row + 2, axis].mean())
 
 
-def _boxes(placed: DataFrame, cells: Cells, n_axes: int) -> tuple[np.ndarray, np.ndarray]:
+def _boxes(placed: DataFrame, cells: Cells) -> tuple[np.ndarray, np.ndarray]:
     """Each node's lowest and highest corner. One row per cell is collected."""
+    [n_axes] = placed.select(F.size("features")).first() or [1]
     corners = [
         F.expr(f"array({', '.join(f'{extreme}(features[{axis}])' for axis in range(n_axes))})")
         for extreme in ("min", "max")

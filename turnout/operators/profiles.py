@@ -9,6 +9,7 @@ from turnout.functions.periods import SEASON_YEAR, age_band, age_in, calendar_pa
 FLAGS = ("has_city", "has_state", "profile_complete")
 CALENDAR = ("reg_month", "reg_weekday", "reg_day", "reg_hour")
 DATE_FEATURES = (*CALENDAR, "age")
+DATE_COLUMN_OF = {**dict.fromkeys(CALENDAR, "registered_raw"), "age": "birth_raw"}
 TEMPORAL_FEATURES = (*CALENDAR, "daypart", "age", "age_band")
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from turnout.functions.measures import OUTCOMES, class_measures, predicted_class
 from turnout.learners.comparison import ENSEMBLE_SIZE
 from turnout.operators import metrics, roc
+from turnout.operators.bootstrap import f1_intervals
 from turnout.operators.calibration import fit_sigmoids
 from turnout.operators.lookup import Lookup
 from turnout.operators.ranking import with_place
 from turnout.plans.reports import write_test_tables
 from turnout.sources.tables import read_table, write_table
-from turnout.workspace import materialize, new_folder
+from turnout.workspace import materialize, output_folder
 
 _PER_STAGE = ("model", "stage")
 
@@ -121,12 +122,9 @@ def evaluation_report(spark: SparkSession, data_dir: str, output: str | None = N
     Writes ``confusion_matrix``, ``roc_curve`` if the winner has scores, and the one-row ``report``,
     which is empty if no model was validated.
     """
-    output = output or new_folder(spark, "evaluation")
+    output = output_folder(spark, output, "evaluation")
     log = _log(spark, data_dir)
-    standing = F.struct(-F.col("f1"), "model")
-    validated = metrics.class_metrics(log.where("stage = 'validation'"), ["model"])
-    winner = validated.agg(F.min_by("model", standing), F.max("f1"), F.count("*"))
-    best_model, validation_f1, n_models = winner.first()
+    best_model, validation_f1, n_models = _winner(log)
     tested = log.where((F.col("stage") == "test") & (F.col("model") == F.lit(best_model)))
     report = write_test_tables(materialize(tested.select("label", "prediction", "score")), output).select(
         F.lit(best_model).cast("string").alias("best_model"),
@@ -138,5 +136,18 @@ def evaluation_report(spark: SparkSession, data_dir: str, output: str | None = N
     return write_table(report.where("n_models > 0"), f"{output}/report")
 
 
+def f1_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give 95% intervals for each model's test F1 and its gap to the best validated model."""
+    log = _log(spark, data_dir)
+    return f1_intervals(log.where("stage = 'test'"), "teacher_id", leader=_winner(log)[0])
+
+
+def _winner(log: DataFrame) -> tuple[str | None, float | None, int]:
+    """The model with the best validation F1, that F1, and the number of validated models."""
+    standing = F.struct(-F.col("f1"), "model")
+    validated = metrics.class_metrics(log.where("stage = 'validation'"), ["model"])
+    return validated.agg(F.min_by("model", standing), F.max("f1"), F.count("*")).first()
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_log")

@@ -8,7 +8,7 @@ from turnout.operators.preprocessing import coverage
 from turnout.operators.profiles import with_own_features
 from turnout.sources import exports
 from turnout.sources.tables import PROFILE_COLUMNS, read_table, write_table
-from turnout.workspace import new_folder
+from turnout.workspace import output_folder
 
 
 def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside the records with bad quotes, surplus fields or a bad id in ``quarantine``."""
     records = exports.parse_records(read_table(spark, data_dir, "export_lines"))
-    output = output or new_folder(spark, "rejects")
+    output = output_folder(spark, output, "rejects")
     return write_table(exports.broken_records(records), f"{output}/quarantine")
 
 

@@ -11,12 +11,12 @@ from turnout.plans.engagement import labelled_teachers
 from turnout.session import side_by_side
 from turnout.sources.fitted import save_fitted
 from turnout.sources.tables import small_table, write_tables
-from turnout.workspace import materialize, new_folder
+from turnout.workspace import materialize, output_folder
 
 
-def describe_teachers(labelled: DataFrame, key: str = "teacher_id") -> DataFrame:
+def describe_teachers(labelled: DataFrame, key: str = "teacher_id", *extra: str) -> DataFrame:
     """The few columns that every fit reads, stored once so that registrations are scanned once."""
-    columns = (key, "engaged", "n_schools", "n_students", "state", *FLAGS, *DATE_FEATURES)
+    columns = (key, "engaged", "n_schools", "n_students", "state", *FLAGS, *DATE_FEATURES, *extra)
     return materialize(with_own_features(labelled).select(*columns))
 
 
@@ -43,7 +43,7 @@ def build_feature_table(spark: SparkSession, data_dir: str, output: str | None =
 
     Writes ``features``, ``class_counts``, ``feature_screen`` and the fitted ``encoder``.
     """
-    output = output or new_folder(spark, "features")
+    output = output_folder(spark, output, "features")
     rows = describe_teachers(labelled_teachers(spark, data_dir))
     encoder = FeatureEncoder.fit(rows)
     save_fitted(spark, encoder, f"{output}/encoder")

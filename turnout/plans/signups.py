@@ -14,7 +14,7 @@ from turnout.plans.engagement import labelled_teachers
 from turnout.plans.training import Cohort
 from turnout.sources.keyed_table import KeyedTable
 from turnout.sources.tables import PROFILE_COLUMNS, SCHEMAS, read_table, write_table
-from turnout.workspace import new_folder
+from turnout.workspace import output_folder
 
 DEFAULT_MODEL = "logistic_regression"
 SHORTLIST_SIZE = 10
@@ -44,7 +44,7 @@ def score_newcomers(spark: SparkSession, data_dir: str, model_folder: str, outpu
 
 def score_new_signups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the logistic ``model``, and with it score each new teacher's latest message."""
-    output = output or new_folder(spark, "signups")
+    output = output_folder(spark, output, "signups")
     train_predictor(spark, data_dir, f"{output}/model")
     return score_newcomers(spark, data_dir, f"{output}/model", output)
 
@@ -98,7 +98,7 @@ def merge_signups(spark: SparkSession, data_dir: str, output: str | None = None)
     message gives way only to a newer one, so feeds may be merged again and in any order.
     ``outcome`` compares each stored record with the given teachers table.
     """
-    folder = f"{output or new_folder(spark, 'merge')}/teachers"
+    folder = f"{output_folder(spark, output, 'merge')}/teachers"
     stored = KeyedTable(spark, folder, _STORED_TEACHERS, ["teacher_id"], ["sent_at", "message_id"])
     teachers = read_table(spark, data_dir, "teachers").to(stored.read().schema)
     if stored.next_version() == 0:

@@ -1,22 +1,27 @@
 """Jobs that fit one classifier and score every teacher with it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnout.learners.base import Model
 from turnout.learners.catalog import LEARNERS
+from turnout.learners.permutation import shuffled_f1_losses
 from turnout.learners.predictor import Predictor
 from turnout.learners.training_set import TrainingSet
 from turnout.operators.features import Preprocessing
 from turnout.plans.engagement import labelled_teachers
 from turnout.plans.preparation import describe_teachers, split_and_scale
+from turnout.session import concurrently
 from turnout.sources.tables import small_table
 from turnout.workspace import materialize
 
 TOP_FEATURES = 10
-
-IMPORTANCE_SCHEMA = "feature string, n_rows bigint, importance double, place int, top_ten boolean"
+TREELESS = ("logistic_regression", "rbf_svm", "gaussian_naive_bayes", "knn_classify")
 
 
 @dataclass(frozen=True)
@@ -59,10 +64,28 @@ class Cohort:
         importances = model.importances()
         if importances is None:
             return None
-        named = zip(self.preprocessing.encoder.kept, importances.tolist(), strict=True)
-        ranked = enumerate(sorted(named, key=lambda pair: (-pair[1], pair[0])), start=1)
-        rows = [(name, n_rows, share, place, place <= TOP_FEATURES) for place, (name, share) in ranked]
-        return small_table(self.examples.sparkSession, rows, IMPORTANCE_SCHEMA)
+        rows = [
+            (name, n_rows, importances[feature], place, place <= TOP_FEATURES)
+            for place, (feature, name) in self._by_importance(importances)
+        ]
+        schema = "feature string, n_rows bigint, importance double, place int, top_ten boolean"
+        return small_table(self.examples.sparkSession, rows, schema)
+
+    def rank_by_shuffling(self, model: Model) -> DataFrame:
+        """The kept features by the test F1 that any fitted ``model`` loses when they are shuffled."""
+        n_test, base_f1, losses = shuffled_f1_losses(model, self.rows("test"), len(self.preprocessing.encoder.kept))
+        means, deviations = losses.mean(axis=1), losses.std(axis=1)
+        rows = [
+            (name, n_test, base_f1, means[feature], deviations[feature], place)
+            for place, (feature, name) in self._by_importance(means)
+        ]
+        schema = "feature string, n_test bigint, base_f1 double, importance double, importance_sd double, place int"
+        return small_table(self.examples.sparkSession, rows, schema)
+
+    def _by_importance(self, importances: np.ndarray) -> Iterator[tuple[int, tuple[int, str]]]:
+        """Places from 1, each with the number and name of its feature."""
+        features = enumerate(self.preprocessing.encoder.kept)
+        return enumerate(sorted(features, key=lambda pair: (-importances[pair[0]], pair[1])), start=1)
 
 
 def as_teachers(examples: DataFrame, *columns: str) -> DataFrame:
@@ -109,6 +132,17 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         return cohort.rank_features(LEARNERS["random_forest"].fit(training), training.n_rows)
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the features for each model without trees by the test F1 that shuffling them costs."""
+    cohort = Cohort.split(labelled_teachers(spark, data_dir))
+    with TrainingSet(cohort.rows("train", "validation")) as training:
+
+        def rank(name: str) -> DataFrame:
+            return cohort.rank_by_shuffling(LEARNERS[name].fit(training)).select(F.lit(name).alias("model"), "*")
+
+        return reduce(DataFrame.unionByName, concurrently(spark, rank, TREELESS))
+
+
 def _fit_and_score(spark: SparkSession, data_dir: str, name: str, *extra: str) -> DataFrame:
     cohort = Cohort.split(labelled_teachers(spark, data_dir))
     scored = cohort.fit(name).model.score(cohort.examples)

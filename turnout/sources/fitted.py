@@ -1,17 +1,19 @@
 """Saving and loading fitted objects: preprocessing steps and models.
 
-A fitted object is a dataclass. Its DataFrames are stored as Parquet tables and everything else in
-one JSON manifest, so loading never runs stored code. The manifest is blanked first and written
-last: a save that stops halfway cannot be mistaken for a whole one.
+A fitted object is a dataclass. Its DataFrames are stored as Parquet tables, its MLlib models in
+MLlib's format and everything else in one JSON manifest, so loading never runs stored code. The
+manifest is blanked first and written last: a save that stops halfway cannot pass for a whole one.
 """
 
 import dataclasses
+import hashlib
 import importlib
 import itertools
 import json
 from typing import Any
 
 import numpy as np
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,6 +24,30 @@ _MANIFEST = "manifest.json"
 _PACKAGE = __name__.partition(".")[0]
 
 
+@dataclasses.dataclass(frozen=True)
+class Progress:
+    """Results that outlast a stopped run, each saved under a hash of the ``repr`` of its key."""
+
+    spark: SparkSession
+    folder: str
+
+    def keep(self, key: object, result: Any) -> None:
+        """Save ``result``."""
+        save_fitted(self.spark, result, self._path(key))
+
+    def recall(self, key: object) -> Any:
+        """The saved result, or ``None``."""
+        return load_fitted(self.spark, self._path(key)) if is_saved(self.spark, self._path(key)) else None
+
+    def everything(self) -> list:
+        """All saved results."""
+        paths = files.matching(self.spark, self.folder, "*")
+        return [load_fitted(self.spark, path) for path in paths if is_saved(self.spark, path)]
+
+    def _path(self, key: object) -> str:
+        return f"{self.folder}/{hashlib.sha256(repr(key).encode()).hexdigest()[:20]}"
+
+
 def save_fitted(spark: SparkSession, fitted: Any, folder: str) -> None:
     """Store ``fitted`` in ``folder``, replacing an earlier save."""
     table_numbers = itertools.count()
@@ -31,6 +57,10 @@ def save_fitted(spark: SparkSession, fitted: Any, folder: str) -> None:
             name = f"table-{next(table_numbers)}"
             write_table(value, f"{folder}/{name}")
             return {"$table": name, "schema": value.schema.json()}
+        if isinstance(value, Transformer):
+            name = f"mllib-{next(table_numbers)}"
+            PipelineModel([value]).write().overwrite().save(f"{folder}/{name}")
+            return {"$mllib": name}
         if isinstance(value, np.ndarray):
             return {"$array": value.ravel().tolist(), "type": value.dtype.name, "shape": value.shape}
         if dataclasses.is_dataclass(value):
@@ -38,11 +68,16 @@ def save_fitted(spark: SparkSession, fitted: Any, folder: str) -> None:
             return {"$class": f"{type(value).__module__}:{type(value).__name__}", "fields": fields}
         raise TypeError(f"Cannot save a value of type {type(value).__name__}.")
 
-    files.write_bytes(spark, f"{folder}/{_MANIFEST}", b"")
+    mark_unfinished(spark, folder)
     manifest = json.dumps(fitted, default=encode)
     files.write_bytes(spark, f"{folder}/{_MANIFEST}", f"{manifest}\n".encode())
 
 
+def mark_unfinished(spark: SparkSession, folder: str) -> None:
+    """Keep an earlier save in ``folder`` from being loaded."""
+    files.write_bytes(spark, f"{folder}/{_MANIFEST}", b"")
+
+
 def is_saved(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` holds a finished save."""
     path = f"{folder}/{_MANIFEST}"
@@ -57,6 +92,8 @@ def load_fitted(spark: SparkSession, folder: str) -> Any:
             schema = StructType.fromJson(json.loads(value["schema"]))
             path = files.escape_glob(f"{folder}/{value['$table']}")
             return spark.read.schema(schema).parquet(path)
+        if "$mllib" in value:
+            return PipelineModel.load(f"{folder}/{value['$mllib']}").stages[0]
         if "$array" in value:
             return np.array(value["$array"], value["type"]).reshape(value["shape"])
         if "$class" in value:
