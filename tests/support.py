@@ -1,12 +1,15 @@
 """Helpers for writing small tables and comparing results."""
 
+import functools
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from turnout.sources.tables import SCHEMAS
 
@@ -19,6 +22,26 @@ ARROW_TYPES = {
 }
 
 
+def all_at_once(names, cases, ids=None):
+    """Parametrize a test, and run its cases side by side, since each mostly waits for short Spark jobs."""
+    arguments = [{names: case} if isinstance(names, str) else dict(zip(names, case, strict=True)) for case in cases]
+
+    def decorate(test):
+        outcomes = []
+
+        @pytest.mark.parametrize(names, cases, ids=ids)
+        @functools.wraps(test)
+        def report(**given):
+            if not outcomes:
+                with ThreadPoolExecutor(len(cases)) as pool:
+                    outcomes.extend(pool.submit(test, **given | case) for case in arguments)
+            outcomes[arguments.index({name: given[name] for name in arguments[0]})].result()
+
+        return report
+
+    return decorate
+
+
 @contextmanager
 def settings(spark, changed):
     """Run a block with some session settings changed."""

@@ -7,6 +7,7 @@ from pyspark.ml import Pipeline, classification
 
 from tests import brute_force
 from tests.examples import Examples
+from tests.support import all_at_once
 from turnout.learners import boosting_passes, forest_growth, training_set
 from turnout.learners.bayes import GaussianBayes
 from turnout.learners.boosting import GradientBoosting, NewtonBoosting
@@ -30,7 +31,7 @@ EVERY_KIND = [
     NearestNeighbours(),
 ]
 
-for_every_kind = pytest.mark.parametrize("learner", EVERY_KIND, ids=lambda k: type(k).__name__)
+for_every_kind = all_at_once("learner", EVERY_KIND, ids=lambda k: type(k).__name__)
 
 
 @pytest.fixture(scope="module")
@@ -156,7 +157,7 @@ def test_forest_ranks_features_and_generalizes(spark, training):
     "limits",
     [
         {"forest_growth.TASK_PATTERNS": 40, "forest_growth.TREES_PER_STEP": 2, "forest.TASK_VOTES": 20},
-        {"forest_growth.GROVE_CROWN_NODES": 80},
+        {"forest_growth.GROVE_CROWN_NODES": 16},
     ],
     ids=["small_tasks", "small_groves"],
 )
@@ -184,7 +185,7 @@ def test_no_subtree_outgrows_its_task_however_small_the_crowns_must_be(noisy, tr
         assert np.bincount(grove.crowns.bundle[handed_on]).max() <= 2 * 90
 
 
-@pytest.mark.parametrize(
+@all_at_once(
     ("learner", "options"),
     [
         (GradientBoosting(n_rounds=18, min_split=60), {"min_split": 60}),
@@ -230,8 +231,9 @@ def test_more_shards_give_the_same_model(noisy, training, learner, monkeypatch):
 
 @for_every_kind
 def test_a_saved_fit_never_saw_its_held_out_fold(spark, noisy, training, learner, tmp_path):
-    save_fitted(spark, learner.fit(training, (NO_FOLD, *FOLDS)), str(tmp_path))
-    scores = noisy.scored(load_fitted(spark, str(tmp_path)), by_fold=True)
+    folder = str(tmp_path / type(learner).__name__)
+    save_fitted(spark, learner.fit(training, (NO_FOLD, *FOLDS)), folder)
+    scores = noisy.scored(load_fitted(spark, folder), by_fold=True)
     in_fold = noisy.folds == 2
     flipped = Examples.of(spark, noisy.x, noisy.labels ^ in_fold)
     changed = flipped.scored(fit(learner, flipped, FOLDS), by_fold=True)
@@ -270,7 +272,7 @@ def test_bayes_refuses_constant_features(spark):
         fit(GaussianBayes(), Examples.of(spark, [[0.0], [0.0]], [0, 1]))
 
 
-@pytest.mark.parametrize("n_values", [293, 1000])
+@all_at_once("n_values", [293, 1000])
 def test_a_tree_separates_any_number_of_distinct_values(spark, n_values):
     values = np.arange(3 * n_values) % n_values
     alternating = Examples.of(spark, values[:, None], values % 2)

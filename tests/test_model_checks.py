@@ -90,7 +90,8 @@ def test_intervals_lie_where_resampling_the_teachers_puts_them(spark, tmp_path):
             log += [(teacher, name, "test", label, prediction)] * n_rows
             tallies[name][teacher] = n_rows * label * prediction, n_rows * (label != prediction)
     rows = [(teacher, name, stage, None, None, *outcome, None, None) for teacher, name, stage, *outcome in log]
-    found = evaluation.f1_confidence_intervals(spark, write_rows(tmp_path, score_log=rows)).toPandas().set_index("model")
+    folder = write_rows(tmp_path, score_log=rows)
+    found = evaluation.f1_confidence_intervals(spark, folder).toPandas().set_index("model")
 
     draws = np.vstack([np.arange(n_teachers), chance.integers(n_teachers, size=(5000, n_teachers))])
     sums = {name: tally[draws].sum(axis=1).T for name, tally in tallies.items()}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.examples import Examples
-from tests.support import run_sql, tuples, write_rows
+from tests.support import all_at_once, run_sql, tuples, write_rows
 from turnout import cli
 from turnout.learners import boosting_passes, catalog, forest, search
 from turnout.learners.bayes import GaussianBayes
@@ -216,7 +216,7 @@ def test_the_full_grids_name_real_settings():
         assert set(grid) <= set(vars(catalog.LEARNERS[name]))
 
 
-@pytest.mark.parametrize(
+@all_at_once(
     ("job", "least_area"),
     [
         (training.decision_tree, 0.6),

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -149,6 +150,22 @@ def test_checkpoints_follow_when_the_session_names_another_folder(spark, tmp_pat
     assert len(list(tmp_path.glob("*/rdd-*"))) == 1
 
 
+def test_a_released_result_outlives_its_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*")}
+
+    before, deadline = shuffle_files(), time.monotonic() + 10
+    shuffled = spark.range(100).repartition(3)
+    stored = workspace.materialize_and_release(shuffled)
+    while shuffle_files() - before:
+        assert time.monotonic() < deadline
+        time.sleep(0.05)
+    assert stored.count() == 100
+    assert spark.conf.get(workspace.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -39,9 +39,9 @@ class Residuals:
     def of(cls, learner: Boosting, bins: np.ndarray, n_bins: int, margin: np.ndarray, counts: np.ndarray) -> Residuals:
         """The residuals of patterns with these margins and ``counts`` of positives and negatives."""
         n, p = counts.sum(axis=0), expit(margin)
-        gradient = n * np.rint(SCALE * p) - counts[0] * SCALE
-        curvature = n * np.maximum(np.rint(SCALE * p * (1 - p)), 1)
-        return cls(bins, n_bins, np.array(learner.amounts(gradient, curvature, n * SCALE)))
+        gradient = n * (np.rint(SCALE * p) / SCALE) - counts[0]
+        curvature = n * (np.maximum(np.rint(SCALE * p * (1 - p)), 1) / SCALE)
+        return cls(bins, n_bins, np.array(learner.amounts(gradient, curvature, n)))
 
     def histogram(self, rows: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
         """The sums of some ``rows``, by kind of amount, ``node`` and bin."""
@@ -65,66 +65,77 @@ class Draft:
         sample = Residuals(sample.bins, sample.n_bins, sample.amounts[:2])
         drawn = np.flatnonzero(sample.amounts[1])
         node = np.zeros(features.shape[1], int)
-        sums = sample.histogram(drawn, node, 1)
+        occupied, sums = np.zeros(1, int), sample.histogram(drawn, node, 1)
         for level in range(self._learner.max_depth - 1):
             if level:
-                parent, [node] = node, self.tree.descend(node[None], level - 1, features)
-                sums = _divide(sums, sample, drawn, parent, node)
-            self._enter(level, ~self._settled[_nodes_of(level)], self._best_splits(sums)[0])
+                [node] = self.tree.descend(node[None], level - 1, features)
+                occupied, sums = _divide(occupied, sums, sample, drawn, node, 1 << level - 1)
+            nodes = (1 << level) - 1 + occupied
+            self._enter(nodes, np.where(self._settled[nodes], self._splits[nodes], self._best_splits(sums)[0]))
 
-    def settle(self, lowest: np.ndarray) -> bool:
+    def settle(self, cells: np.ndarray, amounts: np.ndarray) -> bool:
         """Choose splits from the sums of all rows on the last level; say if the tree is complete."""
-        levels, reached, choices = [lowest], np.ones(1, bool), []
-        while levels[0].shape[1] > 1:
-            levels.insert(0, np.add(*np.split(levels[0], 2, axis=1)))
-        for level, sums in enumerate(levels):
-            choices.append(self._best_splits(sums))
-            as_guessed = reached & (choices[-1][0] == self._splits[_nodes_of(level)])
-            self._enter(level, reached, choices[-1][0])
-            self._settled[_nodes_of(level)], reached = reached, np.tile(as_guessed, 2)
+        depth, n_nodes, n_bins = self._learner.max_depth, len(self._splits), len(self._binning.values)
+        sums = np.zeros((len(amounts), n_nodes, n_bins))
+        sums.reshape(len(amounts), -1)[:, n_nodes // 2 * n_bins + cells] = amounts
+        for level in reversed(range(depth - 1)):
+            sums[:2, _nodes_of(level)] = np.add(*np.split(sums[:2, _nodes_of(level + 1)], 2, axis=1))
+        occupied = np.flatnonzero(sums[1, :, : self._binning.sizes[0]].any(axis=1))
+        splits, gains = np.full(n_nodes, _NO_SPLIT), np.zeros(n_nodes)
+        splits[occupied], gains[occupied] = self._best_splits(sums[:2].take(occupied, 1))
+
+        as_guessed, self._settled[0] = splits == self._splits, True
+        for level in range(depth - 1):
+            confirmed = (self._settled & as_guessed)[_nodes_of(level)]
+            self._settled[_nodes_of(level + 1)] = np.append(confirmed, confirmed)
+        self._enter(np.arange(n_nodes), np.where(self._settled, splits, _NO_SPLIT))
         if self._settled.all():
-            self._complete(levels, choices)
+            self._complete(sums, gains)
         return self._settled.all()
 
-    def _enter(self, level: int, chosen: np.ndarray, splits: np.ndarray) -> None:
-        nodes, splits = (1 << level) - 1 + np.flatnonzero(chosen), splits[chosen]
+    def _enter(self, nodes: np.ndarray, splits: np.ndarray) -> None:
         self._splits[nodes] = splits
         self.tree.features[0, nodes] = self._binning.feature_of[splits]
         self.tree.thresholds[0, nodes] = np.where(splits == _NO_SPLIT, np.inf, self._binning.values[splits])
 
-    def _best_splits(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per node, the highest bin that goes left and the gain; then the sums of all children."""
-        left, starts = sums.copy(), self._binning.starts
-        total = sums[..., : self._binning.sizes[0]].sum(axis=2, keepdims=True)
+    def _best_splits(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, the highest bin that goes left and the gain."""
+        left, total = sums.copy(), sums[..., : self._binning.sizes[0]].sum(axis=2, keepdims=True)
         # Each feature's bins add up to the total, so this restarts the running sum at every feature.
-        left[..., starts[1:]] -= total
-        left, total = np.cumsum(left, axis=2) / SCALE, total / SCALE
+        left[..., self._binning.starts[1:]] -= total
         with np.errstate(divide="ignore", invalid="ignore"):
-            gain = self._learner.gain(left[:2], total[:2])
-        each, split = np.arange(len(gain)), gain.argmax(axis=1)
-        best = gain[each, split].clip(0)
-        split[best == 0] = _NO_SPLIT
-        return split, best, np.hstack([left[:, each, split], total[..., 0] - left[:, each, split]])
+            gain = self._learner.gain(left.cumsum(axis=2, out=left), total)
+        split = gain.argmax(axis=1)
+        best = np.maximum(gain[np.arange(len(gain)), split], 0)
+        return np.where(best > 0, split, _NO_SPLIT), best
 
-    def _complete(self, levels: list[np.ndarray], choices: list[tuple[np.ndarray, ...]]) -> None:
+    def _complete(self, sums: np.ndarray, gains: np.ndarray) -> None:
         """Enter gains and leaf values, and move each threshold midway to the node's next value."""
-        occupied, values = np.concatenate([sums[1] for sums in levels]) > 0, self._binning.values
-        following = (occupied & (np.arange(len(values)) > self._splits[:, None])).argmax(axis=1)
-        middles = threshold_between(values[self._splits], values[following])
-        self.tree.thresholds[0] = np.where(self._splits == _NO_SPLIT, np.inf, middles)
-        self.tree.gains[0] = np.concatenate([gains for _, gains, _ in choices])
-        self.tree.leaves[0] = self._learner.leaf_values(choices[-1][2])
+        values, splits = self._binning.values, self._splits
+        own = self._binning.feature_of == self.tree.features[0, :, None]
+        goes_right = own & (np.arange(len(values)) > splits[:, None])
+        middles = threshold_between(values[splits], values[(goes_right & (sums[1] > 0)).argmax(axis=1)])
+        self.tree.thresholds[0], self.tree.gains[0] = np.where(splits == _NO_SPLIT, np.inf, middles), gains
+        last = _nodes_of(self._learner.max_depth - 1)
+        right = np.vecdot(sums[:, last], goes_right[last])
+        left = sums[:, last, : self._binning.sizes[0]].sum(axis=2) - right
+        self.tree.leaves[0] = self._learner.leaf_values(np.hstack([left, right]))
 
 
 def _nodes_of(level: int) -> slice:
     return slice((1 << level) - 1, (2 << level) - 1)
 
 
-def _divide(sums: np.ndarray, sample: Residuals, rows: np.ndarray, parent: np.ndarray, child: np.ndarray) -> np.ndarray:
-    """The children's histograms: of each pair the smaller is tallied, and the other is the rest."""
-    n_parents = sums.shape[1]
-    n_left, n_right = np.bincount(child[rows], minlength=2 * n_parents).reshape(2, -1)
-    is_smaller = np.append(n_left <= n_right, n_left > n_right)
-    smaller = sample.histogram(rows[is_smaller[child[rows]]], parent, n_parents)
-    left = np.where(is_smaller[:n_parents, None], smaller, sums - smaller)
-    return np.concatenate([left, sums - left], axis=1)
+def _divide(
+    occupied: np.ndarray, sums: np.ndarray, sample: Residuals, rows: np.ndarray, child: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The occupied children and their sums: of each pair the smaller is tallied, the other is the rest."""
+    sizes = np.bincount(child[rows], minlength=2 * width)
+    is_smaller = np.append(sizes[:width] <= sizes[width:], sizes[:width] > sizes[width:])
+    slot = np.zeros(2 * width, int)
+    slot[occupied] = slot[occupied + width] = np.arange(len(occupied))
+    tallied = sample.histogram(rows[is_smaller[child[rows]]], slot[child], len(occupied))
+    smaller = np.where(is_smaller[occupied], occupied, occupied + width)
+    children = np.append(smaller, smaller ^ width)
+    filled = np.flatnonzero(sizes[children])
+    return children[filled], np.concatenate([tallied, sums - tallied], axis=1).take(filled, 1)

@@ -8,6 +8,7 @@ fit, node and bin. The size of those sums follows from the settings and the numb
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from turnout.learners.binning import Binning
 from turnout.learners.boosted_model import BoostedModel, Ensemble
-from turnout.learners.boosted_tree import Draft, Residuals
+from turnout.learners.boosted_tree import SCALE, Draft, Residuals
 from turnout.learners.training_set import SHARD_SCHEMA, TrainingSet, resample
 from turnout.operators.arrays import Columns, Record, as_records, explode_records, map_records
 from turnout.workspace import materialize
@@ -35,6 +36,9 @@ PASSES_PER_CHECKPOINT = 16
 
 _STATE_SCHEMA = f"{SHARD_SCHEMA}, margins array<array<double>>"
 
+# Threads that do small NumPy operations at the same time only slow each other down.
+_taking_turns = threading.Lock()
+
 
 def boost(
     learners: Sequence[Boosting],
@@ -115,11 +119,9 @@ class _Fit:
         self._draft.guess(residuals, self._sample.features)
         return _Request(self.learner, self.held_out, len(self.trees), self.trees[self.n_stored :], self._draft.tree)
 
-    def receive(self, cells: np.ndarray, amounts: np.ndarray, n_bins: int) -> None:
+    def receive(self, cells: np.ndarray, amounts: np.ndarray) -> None:
         """Settle the draft as far as the sums over all rows bear it out."""
-        sums = np.zeros((len(amounts), n_bins << self.learner.max_depth - 1), np.int64)
-        sums[:, cells] = amounts
-        if self._draft.settle(sums.reshape(len(sums), -1, n_bins)):
+        if self._draft.settle(cells, amounts):
             self.append(self._draft.tree)
 
     def append(self, trees: Ensemble) -> None:
@@ -158,7 +160,8 @@ def _release(state: DataFrame) -> None:
 
 
 def _run_pass(state: DataFrame, fits: dict[int, _Fit], binning: Binning) -> None:
-    requests = {number: fit.request() for number, fit in fits.items()}
+    with _taking_turns:
+        requests = {number: fit.request() for number, fit in fits.items()}
     names = next(iter(fits.values())).learner.amounts("gradient", "curvature", "n_rows")
 
     def tally(shard: Record) -> Iterator[Columns]:
@@ -166,15 +169,17 @@ def _run_pass(state: DataFrame, fits: dict[int, _Fit], binning: Binning) -> None
         for number, request in requests.items():
             sums = request.histogram(patterns, shard["margins"][number]).reshape(len(names), -1)
             cells = np.flatnonzero(sums[1])
-            found.append(np.vstack([np.full(len(cells), number), cells, sums[:, cells].astype(np.int64)]))
+            whole = (SCALE * sums.take(cells, 1)).astype(np.int64)
+            found.append(np.vstack([np.full(len(cells), number), cells, whole]))
         yield dict(zip(["fit", "cell", *names], np.hstack(found), strict=True))
 
     tallies = explode_records(state, tally, ", ".join(f"{name} bigint" for name in ("fit", "cell", *names)))
     summed = tallies.groupBy("fit", "cell").sum(*names).toArrow().sort_by("fit")
     numbers, cells, *amounts = (column.to_numpy() for column in summed.columns)
-    for number, fit in fits.items():
-        own = slice(*np.searchsorted(numbers, [number, number + 1]))
-        fit.receive(cells[own], np.array([amount[own] for amount in amounts]), len(binning.values))
+    with _taking_turns:
+        for number, fit in fits.items():
+            own = slice(*np.searchsorted(numbers, [number, number + 1]))
+            fit.receive(cells[own], np.array([amount[own] for amount in amounts]) / SCALE)
 
 
 def _model(fits: Sequence[_Fit], size: int, n_features: int) -> BoostedModel:

@@ -72,7 +72,8 @@ class RandomForest(Learner):
             reached = progress.recall((forest, limits)) or []
             begun = max((n_trees for n_trees in reached if n_trees <= size), default=0)
             if begun < size:
-                votes = [_votes(grove, FOLDS, queries, limits) for grove in grow(forest, training, FOLDS, range(begun, size))]
+                groves = grow(forest, training, FOLDS, range(begun, size))
+                votes = [_votes(grove, FOLDS, queries, limits) for grove in groves]
                 earlier = [progress.recall((forest, limits, begun))] if begun else []
                 progress.keep((forest, limits, size), _added(earlier + votes))
                 progress.keep((forest, limits), [*reached, size])

@@ -32,6 +32,9 @@ TASK_PATTERNS = 1 << 17
 GROVE_CROWN_NODES = 1 << 20
 CROWN_NODES_PER_SUBTREE = 8
 
+# Even a small tree is divided this often, so that its subtrees grow side by side.
+FEWEST_CROWN_LEVELS = 2
+
 # Shards are taken through this many trees at once.
 TREES_PER_STEP = 16
 
@@ -95,13 +98,11 @@ def stacked(dealt: pa.Table) -> Record:
 
 def grow(forest: RandomForest, training: TrainingSet, held_out: Sequence[int], trees: range) -> Iterator[Grove]:
     """The ``trees`` of a forest for every held-out fold, grove by grove."""
-    # Even a small tree is divided, so that its subtrees grow side by side.
-    largest_subtree = min(TASK_PATTERNS, training.n_patterns // 3)
-    crown_nodes = CROWN_NODES_PER_SUBTREE * len(held_out) * training.n_patterns // max(largest_subtree, 1)
+    crown_nodes = CROWN_NODES_PER_SUBTREE * len(held_out) * math.ceil(training.n_patterns / TASK_PATTERNS)
     grove_trees = max(GROVE_CROWN_NODES // crown_nodes, 1)
     for first in range(0, len(trees), grove_trees):
         planting = _Planting(forest, trees[first : first + grove_trees], list(held_out), training.n_features)
-        crowns, paths = planting.grow_crowns(training.shards, largest_subtree)
+        crowns, paths = planting.grow_crowns(training.shards)
         yield Grove(len(planting.trees), crowns, planting.grow_subtrees(training.shards, crowns, paths))
 
 
@@ -139,7 +140,7 @@ class _Planting:
         step = roots // (TREES_PER_STEP * len(self.held_out))
         return np.split(roots, np.flatnonzero(np.diff(step, prepend=-1)))[1:]
 
-    def grow_crowns(self, shards: DataFrame, largest_subtree: int) -> tuple[Crowns, np.ndarray]:
+    def grow_crowns(self, shards: DataFrame) -> tuple[Crowns, np.ndarray]:
         """Split nodes until each fits a task. Also gives the path hashes of the nodes handed on."""
         seed = scramble(np.array([self.forest.seed], np.uint64))
         trees = np.array(self.trees, np.uint64).repeat(len(self.held_out))
@@ -147,7 +148,7 @@ class _Planting:
         handed_on = []
         while len(growth.open):
             n_patterns = self._split_level(shards, growth)[2]
-            ready = n_patterns <= largest_subtree
+            ready = (n_patterns <= TASK_PATTERNS) & (len(handed_on) + 1 >= FEWEST_CROWN_LEVELS)
             handed_on.append((growth.open[ready], growth.paths[ready], n_patterns[ready]))
             growth.keep(~ready)
 

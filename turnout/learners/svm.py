@@ -97,7 +97,8 @@ class KernelSvm(Learner):
         in_fold = patterns.withColumn("nth", F.row_number().over(Window.partitionBy("fold").orderBy("draw")))
         drawn = in_fold.where(F.col("nth") <= self.n_landmarks).toArrow().sort_by("draw")
         values = patterns.selectExpr("fold", "positives + negatives AS n", "explode(features) AS x")
-        moments = np.array(values.groupBy("fold").agg(*map(F.expr, ("sum(n)", "sum(n * x)", "sum(n * x * x)"))).collect())
+        sums = map(F.expr, ("sum(n)", "sum(n * x)", "sum(n * x * x)"))
+        moments = np.array(values.groupBy("fold").agg(*sums).collect())
         kernels = []
         for fold in held_out:
             landmarks = as_matrix(drawn["features"])[drawn["fold"].to_numpy() != fold][: self.n_landmarks]

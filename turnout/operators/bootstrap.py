@@ -44,7 +44,8 @@ def f1_intervals(scored: DataFrame, unit: str, leader: str | None, seed: int = 4
             kinds[*kind] = kinds.get(tuple(kind), 0) + count
         measures = _resampled(dict(sorted(kinds.items())), seed)
         found = measures[:3] + [None] * 3 if leader is None else measures
-        return pa.table([own["model"][:1], *(pa.array([value], pa.float64()) for value in found)], ["model", *_MEASURES])
+        columns = [pa.array([value], pa.float64()) for value in found]
+        return pa.table([own["model"][:1], *columns], ["model", *_MEASURES])
 
     ship_package(scored.sparkSession)
     counted = units.join(everyone, unit).groupBy("model", *_KIND).count()
@@ -55,7 +56,8 @@ def f1_intervals(scored: DataFrame, unit: str, leader: str | None, seed: int = 4
 def _resampled(kinds: dict[tuple[int, ...], int], seed: int) -> list[float]:
     amounts, counts = np.array(list(kinds)), np.array(list(kinds.values()))
     chance, n_units = np.random.default_rng(seed), counts.sum()
-    draws = (chance.multinomial(n_units, counts / n_units, _DRAWS_PER_STEP) for _ in range(N_RESAMPLES // _DRAWS_PER_STEP))
+    steps = range(N_RESAMPLES // _DRAWS_PER_STEP)
+    draws = (chance.multinomial(n_units, counts / n_units, _DRAWS_PER_STEP) for _ in steps)
     sums = np.vstack([counts @ amounts, *(drawn @ amounts for drawn in draws)]).T
     own, leading = 2 * sums[::2] / np.maximum(2 * sums[::2] + sums[1::2], 1)
     tails = [(1 - CONFIDENCE) / 2, (1 + CONFIDENCE) / 2]

@@ -61,8 +61,8 @@ def follow_state_engagement(
 
     if states.next_version() == 0:
         add_to_states(located.withColumns({name: F.lit(int(name == "n_teachers")) for name in _STATE_COUNTS}), 0)
-    both = schools.unionByName(students, allowMissingColumns=True)
-    registered = both.select("teacher_id", "school_id", "student_id").where("coalesce(school_id, student_id) IS NOT NULL")
+    both = schools.unionByName(students, allowMissingColumns=True).select("teacher_id", "school_id", "student_id")
+    registered = both.where("coalesce(school_id, student_id) IS NOT NULL")
     events = registered.unionByName(_first_sightings(registered.select("teacher_id")), allowMissingColumns=True)
     return Feed(start(events, store, folder, every), states)
 

@@ -86,16 +86,18 @@ def materialize(frame: DataFrame) -> DataFrame:
 def materialize_and_release(frame: DataFrame) -> DataFrame:
     """``materialize``, after which Spark drops the shuffle files that led up to the result.
 
-    Otherwise they fill the executors' disks until the next garbage collection. The setting holds
-    for the whole session meanwhile, so this is not for steps that run side by side.
+    Otherwise they fill the executors' disks until the next garbage collection.
     """
     settings = frame.sparkSession.conf
-    earlier = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        return materialize(frame.select("*"))
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, earlier)
+    # A DataFrame keeps the value that this setting had when it was made.
+    with _lock:
+        earlier = settings.get(SHUFFLE_CLEANUP_SETTING)
+        settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            tidy = frame.select("*")
+        finally:
+            settings.set(SHUFFLE_CLEANUP_SETTING, earlier)
+    return materialize(tidy)
 
 
 def ship_package(spark: SparkSession) -> None:
