@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm import plain
-from tests.support import tuples
+from tests.support import all_at_once, tuples
 from turnout.llm import divide_skip
 from turnout.llm.jaccard_join import jaccard_classes
 
@@ -45,7 +45,7 @@ def tangled_corpus():
     return plain.numbered([*map(" ".join, texts), "\n".join(article).upper(), *plain.ODD_TEXTS])
 
 
-@pytest.mark.parametrize(("n_words", "percent", "tile_shingles"), [(5, 80, 1 << 19), (3, 55, 30_000)])
+@all_at_once(("n_words", "percent", "tile_shingles"), [(5, 80, 1 << 19), (3, 55, 30_000)])
 def test_matches_comparing_all_pairs(spark, n_words, percent, tile_shingles):
     def similar(a, b):
         shared = len(a & b)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import plain
-from tests.support import assert_same_table, tuples
+from tests.support import all_at_once, assert_same_table, tuples
 from turnout.llm import jobs, jobs_sql
 from turnout.llm.corpus import read_corpus_table
 from turnout.sources.tables import small_table
@@ -17,7 +17,7 @@ from turnout.sources.tables import small_table
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-@pytest.mark.parametrize(
+@all_at_once(
     ("job", "statement"),
     [
         (jobs.deduplicated_lines, jobs_sql.DEDUPLICATED_LINES),
@@ -75,7 +75,7 @@ def test_every_stage_of_the_pipeline_takes_effect_on_odd_documents(spark, sample
     stages = [pq.read_table(f"{tmp_path}/out/{name}").to_pandas() for name, _ in corpus_pipeline.STAGES[:-1]]
     for kept in stages:
         assert list(kept.columns) == documents.columns and (kept[list(mine)] == "mine").all(axis=None)
-    good, cut, distinct, mixed = (dict(kept[["doc_id", "text"]].dropna().sort_values("doc_id").values) for kept in stages)
+    good, cut, distinct, mixed = (dict(sorted(kept[["doc_id", "text"]].dropna().values.tolist())) for kept in stages)
 
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pandas()
     assert (labels.doc_id.isin(good) == labels.quality).mean() > 0.93
@@ -90,6 +90,6 @@ def test_every_stage_of_the_pipeline_takes_effect_on_odd_documents(spark, sample
     assert 0.75 < len("".join(mixed.values())) / len("".join(distinct.values())) < 0.9
 
 
-@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
+@all_at_once("stage", dict(corpus_pipeline.STAGES).values())
 def test_a_stage_passes_on_an_empty_table(spark, small_dir, stage):
     assert stage(spark, small_table(spark, [], DOCUMENTS), small_dir).collect() == []

@@ -2,15 +2,14 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import plain
-from tests.support import tuples
+from tests.support import all_at_once, tuples
 from turnout.llm.line_dedup import dedup_lines
 
 
-@pytest.mark.parametrize("window", [1, 3])
+@all_at_once("window", [1, 3])
 def test_matches_a_scan_in_id_order(spark, window):
     chance = random.Random(window)
     texts = ["\n".join(chance.choices(["a", "b", "ab", "", " ", "a\r"], k=chance.randrange(12))) for _ in range(60)]

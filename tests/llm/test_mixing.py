@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from tests.llm import plain
-from tests.support import tuples
+from tests.support import all_at_once, tuples
 from turnout.llm.mixing import ANY, Recipe, leaf_budgets, mix_sources
 from turnout.sources.tables import small_table
 
@@ -27,7 +27,7 @@ def corpus(spark, rows):
     return plain.with_clashes(small_table(spark, rows, schema))
 
 
-@pytest.mark.parametrize(
+@all_at_once(
     ("n_tokens", "expected"),
     [
         (400, [75, 75, 50, 100, 100]),

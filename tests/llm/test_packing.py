@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm import plain
-from tests.support import tuples
+from tests.support import all_at_once, tuples
 from turnout.llm import bin_slack, tokens
 from turnout.llm.packing import assemble_sequences, pack_documents
 
@@ -65,7 +65,7 @@ def test_each_window_has_the_least_slack_that_the_items_left_allow(lengths):
             left.remove(lengths[item])
 
 
-@pytest.mark.parametrize(("max_slack", "most_padding"), [(2, 0.02), (128, 0.1)])
+@all_at_once(("max_slack", "most_padding"), [(2, 0.02), (128, 0.1)])
 def test_sequences_unpack_to_the_documents(spark, ids_of, max_slack, most_padding):
     chance = random.Random(2)
     texts = [" ".join(plain.prose(chance, chance.randrange(15, 45))) for _ in range(400)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import plain
 from turnout.llm.crf import ChainModel
-from turnout.llm.quality import fit_quality_model, score_quality
+from turnout.llm.quality import PRESUMED_GOOD, fit_quality_model, score_quality
 from turnout.sources.tables import small_table
 
 LABELS = "doc_id long, quality int"
@@ -79,5 +79,5 @@ def test_every_odd_text_gets_a_score_from_its_text_alone(spark, model):
 def test_without_labels_or_documents(spark):
     empty = plain.documents(spark, [])
     ignorant = fit_quality_model(empty, small_table(spark, [], LABELS))
-    assert score_quality(plain.documents(spark, [(1, "Some text.")]), ignorant).first().score == 0.5
+    assert score_quality(plain.documents(spark, [(1, "Some text.")]), ignorant).first().score == PRESUMED_GOOD
     assert score_quality(empty, ignorant).collect() == []

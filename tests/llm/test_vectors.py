@@ -9,7 +9,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from tests.llm import plain
-from tests.support import tuples
+from tests.support import all_at_once, tuples
 from turnout.llm.cap_filters import CapFilters, ProductCode
 from turnout.llm.cross_polytope import CrossPolytopeTables, pseudo_rotate
 from turnout.llm.embedding_dedup import embedding_classes
@@ -48,7 +48,7 @@ def test_probes_start_at_the_own_bucket_and_go_by_rising_cost():
         assert tables.buckets(units, n_probes)[:, 0].tolist() == expected[:, :n_probes].tolist()
 
 
-@pytest.mark.parametrize("bucket_rows", [512, 8])
+@all_at_once("bucket_rows", [512, 8])
 def test_search_finds_nine_tenths_with_exact_scores(spark, bucket_rows):
     points = np.random.default_rng(2).normal(size=(3000, 48))
     table = plain.embeddings(spark, list(enumerate(points.tolist())))
@@ -98,7 +98,7 @@ def test_filters_miss_about_as_few_pairs_as_they_were_designed_to():
     assert np.mean([set(a).isdisjoint(b) for a, b in pairs]) < 0.05
 
 
-@pytest.mark.parametrize("tile_rows", [512, 40])
+@all_at_once("tile_rows", [512, 40])
 def test_classes_match_comparing_all_pairs(spark, tile_rows):
     chance = np.random.default_rng(7)
     alone = on_sphere(chance.normal(size=(200, 24)))

@@ -73,8 +73,7 @@ def fit_chains(features: np.ndarray, counts: np.ndarray, good: np.ndarray, penal
         loss, gradient = model(parameters).loss(features, counts, good)
         return loss + penalty / 2 * parameters @ parameters, gradient + penalty * parameters
 
-    start = np.zeros(3 * features.shape[1] + 1)
-    return model(_minimize(objective, start) if len(features) else start)
+    return model(_minimize(objective, np.zeros(3 * features.shape[1] + 1)))
 
 
 def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:

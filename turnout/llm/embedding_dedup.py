@@ -78,7 +78,8 @@ def _verify(tiles: Iterable[Tile], dimension: int, threshold: float) -> Iterator
             continue
         probes, tally = probes.take(hopeful), LinkTally(members)
         new = close[np.ix_(hopeful, partners)] & ~_share_earlier_filter(probes, members.take(partners))
-        for probe_id, n_copies, linked in zip(probes["id"].to_pylist(), probes["n_copies"].to_pylist(), new, strict=True):
+        ids, copies = probes["id"].to_pylist(), probes["n_copies"].to_pylist()
+        for probe_id, n_copies, linked in zip(ids, copies, new, strict=True):
             tally.add(probe_id, n_copies, partners[linked])
         if tally:
             yield tally.columns()

@@ -24,7 +24,7 @@ QUERY_EVERY = 50
 # The curated sources by domain. Every other source is part of the web.
 CURATED_SOURCES = {
     "books": ("src1", "src2", "src3", "src4"),
-    "reference": ("src5", "src6"),
+    "science": ("src5", "src6"),
     "news": ("src7", "src8", "src9", "src10", "src11"),
 }
 TRAINING_MIX = Recipe(
@@ -32,7 +32,7 @@ TRAINING_MIX = Recipe(
         ("web",): 40,
         ("books",): 25,
         ("news",): 20,
-        ("reference",): 15,
+        ("science",): 15,
         (ANY, "en"): 50,
         (ANY, "de"): 18,
         (ANY, "fr"): 18,
@@ -72,7 +72,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality, by a model that has not seen the labels of a quarter of them."""
-    scored = with_quality(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")))
+    scored = with_quality(read_corpus_table(spark, sf_dir, "documents"), sf_dir)
     predicted = (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted, "bad_lines")
 
@@ -100,9 +100,10 @@ def archived_pages(spark: SparkSession, sf_dir: str, output: str | None = None)
     return list_records(read_chunks(spark, folder))
 
 
-def with_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Fit the quality model to the labels that are not held out, and score all documents."""
-    return score_quality(documents, fit_quality_model(documents, labels.where(~_held_out())))
+def with_quality(documents: DataFrame, sf_dir: str) -> DataFrame:
+    """Score ``documents`` by a model of the labelled documents in ``sf_dir`` that are not held out."""
+    known, labels = (read_corpus_table(documents.sparkSession, sf_dir, name) for name in ("documents", "labels"))
+    return score_quality(documents, fit_quality_model(known, labels.where(~_held_out())))
 
 
 def mixing_rows(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ CHARACTER_CLASSES = (
     "".join(mark for mark in string.punctuation if mark not in PROSE_PUNCTUATION),
 )
 SHORT_WORD_BYTES = 3
+CONSTANT_FEATURE = 0
 
 _CLASS_OF_BYTE = bytes(
     next((number for number, members in enumerate(CHARACTER_CLASSES, 1) if chr(byte) in members), 0)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from turnout.llm import corpus, ragged
 from turnout.llm.batches import Columns, map_texts, text_slices
 from turnout.llm.crf import ChainModel, fit_chains
-from turnout.llm.line_features import Lines
+from turnout.llm.line_features import CONSTANT_FEATURE, Lines
 from turnout.workspace import ship_package
 
 RUN_LINES = 16
+PRESUMED_GOOD = 0.9
 
 
 def fit_quality_model(
@@ -30,7 +31,7 @@ def fit_quality_model(
     model how a text turns from good to bad and back.
 
     Null labels and blank texts teach nothing, and of several labels for one document the lowest
-    counts. Without any labelled line the model gives every line one half.
+    counts. Without any labelled line, every line is good with probability ``PRESUMED_GOOD``.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     known = known.groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
@@ -41,6 +42,10 @@ def fit_quality_model(
     runs = runs.orderBy(F.xxhash64(F.lit(seed), *corpus.IDENTITY, "run")).limit(max_runs).toArrow()
 
     width = Lines.of(pa.array([], pa.string())).features.shape[1]
+    if not len(runs):
+        weights = np.zeros((3, width))
+        weights[0, CONSTANT_FEATURE] = np.log(PRESUMED_GOOD / (1 - PRESUMED_GOOD))
+        return ChainModel(weights, 0.0)
     values, sizes = ragged.from_lists(runs["features"].combine_chunks())
     n_lines = sizes // width
     chains = np.bincount(ragged.owners(n_lines) // 2)

@@ -18,6 +18,7 @@ from turnout.workspace import materialize, materialize_and_release
 
 TILE_ROWS = 1024
 HELD_MATCHES = 200_000
+PAIRS_PER_STEP = 8192
 MATCHES = "query_id long, vec_id long, score double"
 # Matrix products may round the cosines of equal vectors differently, though by far less than this.
 ROUNDING = 1e-12
@@ -129,8 +130,11 @@ def _rerank(members: pa.RecordBatch, probes: pa.RecordBatch, width: int, k: int)
     last = max(len(member_ids) - k - n_repeated, 0)
     bar = np.partition(rough, last, axis=1)[:, last, None]
     query, member = np.nonzero(rough > bar - ROUNDING)
-    left, right = asked[query], candidates[member]
-    scores = (left * right).sum(axis=1) / (vectors.norms(left) * vectors.norms(right))
+    products = np.empty(len(query))
+    for start in range(0, len(query), PAIRS_PER_STEP):
+        step = slice(start, start + PAIRS_PER_STEP)
+        products[step] = (asked[query[step]] * candidates[member[step]]).sum(axis=1)
+    scores = products / (vectors.norms(asked)[query] * vectors.norms(candidates)[member])
     return query_ids[query], member_ids[member], scores
 
 

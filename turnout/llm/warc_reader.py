@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -87,8 +88,11 @@ def _archive_chunks(address: str, chunk_bytes: int) -> Iterator[tuple]:
     system, path = file_system(address)
     with system.open_input_stream(path, compression=None) as stored:
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stored) if path.endswith(".gz") else stored, STREAM_BUFFER)
-        for fields, n_bytes, chunks in warc_format.read_records(stream, chunk_bytes):
-            yield from _record_chunks(fields, n_bytes, chunks)
+        try:
+            for fields, n_bytes, chunks in warc_format.read_records(stream, chunk_bytes):
+                yield from _record_chunks(fields, n_bytes, chunks)
+        except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+            raise warc_format.CorruptArchive(f"{address} cannot be decompressed.") from error
 
 
 def _record_chunks(fields: dict[str, str], n_bytes: int, chunks: Iterator[bytes]) -> Iterator[tuple]:
