@@ -23,11 +23,8 @@ SINGLE_EPOCH_MIX = replace(jobs.TRAINING_MIX, share=0.8, max_epochs=1)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, which include null and blank texts.
-
-    The classifier learns from the ``labels`` of these documents. If none has one, all go.
-    """
-    scored = jobs.with_quality(_with_row(docs), corpus.read_corpus_table(spark, sf_dir, "labels"))
+    """Drop the documents that the quality classifier rejects, which include null and blank texts."""
+    scored = jobs.with_quality(_with_row(docs), sf_dir)
     return corpus.unwrap(scored.where(F.col("score") >= jobs.GOOD_ENOUGH), text=F.col("text"))
 
 
