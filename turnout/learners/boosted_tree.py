@@ -113,7 +113,7 @@ class Draft:
         """Enter gains and leaf values, and move each threshold midway to the node's next value."""
         values, splits = self._binning.values, self._splits
         own = self._binning.feature_of == self.tree.features[0, :, None]
-        goes_right = own & (np.arange(len(values)) > splits[:, None])
+        goes_right = own & (values > self.tree.thresholds[0, :, None])
         middles = threshold_between(values[splits], values[(goes_right & (sums[1] > 0)).argmax(axis=1)])
         self.tree.thresholds[0], self.tree.gains[0] = np.where(splits == _NO_SPLIT, np.inf, middles), gains
         last = _nodes_of(self._learner.max_depth - 1)
