@@ -13,17 +13,23 @@ from pyspark.sql import functions as F
 
 from turnout.llm.batches import Batches, Columns, groups, map_batches
 from turnout.llm.skew import join_groups
+from turnout.session import shuffle_partitions
 from turnout.workspace import materialize_and_release
 
 TILE = ("bucket", "down", "across")
 
+# Tiles shrink by up to this factor where full ones would hold more than a task's fair share.
+MAX_SHRINKING = 4
+
 # The members of a tile and its probes, each in order of id.
 Tile = tuple[pa.RecordBatch, pa.RecordBatch]
 
 
 def probe_tiles(seats: DataFrame, capacity: int, weight: Column | int = 1) -> DataFrame:
-    """Tiles in which the seats with ``is_probe`` meet the others, about ``capacity`` of each kind."""
+    """Tiles in which the seats with ``is_probe`` meet the others, up to ``capacity`` of each kind."""
     seats, is_probe = materialize_and_release(seats), F.col("is_probe")
+    fair_share = (seats.agg(F.sum(F.lit(weight))).first()[0] or 0) / shuffle_partitions(seats.sparkSession)
+    capacity = min(capacity, max(fair_share, capacity / MAX_SHRINKING))
     grids = seats.groupBy("bucket").agg(
         F.count("*").alias("n_rows"),
         F.ceil(F.sum(F.when(~is_probe, weight)) / capacity).alias("n_down"),
@@ -65,7 +71,11 @@ def map_tiles(rows: DataFrame, step: Callable[[Iterable[Tile]], Iterable[Columns
             if n_members := tile["is_probe"].false_count:
                 yield tile.slice(0, n_members), tile.slice(n_members)
 
-    ordered = rows.repartition(*TILE).sortWithinPartitions(*TILE, "is_probe", "id")
+    # Numbering a grid outwards from its corner deals its tiles to consecutive tasks.
+    number = F.expr("if(down < across, across * across + down, down * down + down + across)")
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    dealt = rows.repartitionById(n_tasks, F.pmod(F.hash("bucket") + number, F.lit(n_tasks)).cast("int"))
+    ordered = dealt.sortWithinPartitions(*TILE, "is_probe", "id")
     return map_batches(ordered, lambda batches: step(tiles(batches)), schema)
 
 
