@@ -1,4 +1,6 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by randomized contraction (after Bögeholz, Brand and Todor, 2020)."""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,35 +8,35 @@ from pyspark.sql import functions as F
 from turnout.llm.skew import join_groups
 from turnout.workspace import materialize_and_release
 
+TASK_EDGES = 50_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For every ``id`` linked to some ``other`` one, the smallest id it can reach: ``component_id``.
 
-    In each step every node takes the smallest hash in its neighbourhood as its new name, and nodes
-    of one name become one. The hash is a new permutation of the 64-bit integers each time, so any
-    graph loses a fixed share of its nodes per step. Neighbourhoods are reduced before the shuffle,
-    and Spark's skew join splits the links of a hub.
+    Nodes are first named by a hash, which permutes the 64-bit integers and so breaks up long runs
+    of rising ids. In each step every node takes the smallest name in its neighbourhood, and nodes
+    of one name become one. A star is gone after two steps, and a path shrinks geometrically.
+    Neighbourhoods are reduced before the shuffle, and Spark's skew join splits the links of a hub.
     """
     edges = materialize_and_release(_distinct_edges(links.selectExpr("id AS a", "other AS b")))
     renamings = []
-    while not edges.isEmpty():
-        name = F.least(*(F.xxhash64(F.lit(len(renamings)), end) for end in "ab"))
+    while n_tasks := math.ceil(edges.count() / TASK_EDGES):
+        edges = edges.coalesce(n_tasks)
+        name = F.least("a", "b") if renamings else F.least(F.xxhash64("a"), F.xxhash64("b"))
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), name.alias("name"))
-        renamings.append(materialize_and_release(ends.groupBy("node").agg(F.min("name").alias("name"))))
+        renaming = ends.groupBy("node").agg(F.min("name").alias("name"))
+        renamings.append(materialize_and_release(renaming.coalesce(n_tasks)))
         for end in "ab":
             edges = edges.join(renamings[-1].toDF(end, "name"), end).drop(end).withColumnRenamed("name", end)
-        edges = materialize_and_release(_distinct_edges(edges))
+        edges = materialize_and_release(_distinct_edges(edges).coalesce(n_tasks))
     if not renamings:
         return edges.toDF("id", "component_id")
 
-    # A name is unique only within its step, so a component is known by its last step and name.
-    roots = None
-    for step, renaming in reversed(list(enumerate(renamings))):
-        root = F.struct(F.lit(step).alias("step"), "name")
-        if roots is not None:
-            renaming, root = renaming.join(roots.toDF("name", "root"), "name", "left"), F.coalesce("root", root)
-        roots = renaming.select(F.col("node").alias("id"), root.alias("root"))
-    roots = materialize_and_release(roots)
+    roots = renamings.pop()
+    for renaming in reversed(renamings):
+        roots = renaming.join(roots.toDF("name", "root"), "name", "left").select("node", F.coalesce("root", "name"))
+    roots = materialize_and_release(roots.toDF("id", "root"))
     smallest = roots.groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("n_rows"))
     return join_groups(roots, smallest, ["root"], ["id"]).select("id", "component_id")
 
