@@ -84,7 +84,9 @@ def _records(pages: DataFrame, date: str, min_revisit_bytes: int) -> DataFrame:
 
 def _chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
     """Rows of record number, chunk number and data, the first of each record with its ``record``."""
-    numbered = records.withColumn("record_no", F.monotonically_increasing_id())
+    # In a fixed order, every attempt at a task writes the same archives.
+    ordered = records.sortWithinPartitions("record.page_id", "record.url", "record.sha1")
+    numbered = ordered.withColumn("record_no", F.monotonically_increasing_id())
     starts = F.sequence(F.lit(1), F.greatest(F.length("payload"), F.lit(1)), F.lit(chunk_bytes))
     pieces = F.transform(starts, lambda start: F.substring("payload", start, chunk_bytes))
     chunks = numbered.select("record_no", "record", F.posexplode(pieces).alias("chunk_no", "data"))
