@@ -1,7 +1,9 @@
 """Small files and listings on any file system that Spark can reach."""
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,10 +36,16 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder with all in it. This is for folders that the running job has made itself."""
-    system, location = _locate(spark, path)
-    system.delete(location, True)
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``, and remove that folder when the ``with`` block ends."""
+    made = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, made)
+    system.mkdirs(location)
+    try:
+        yield made
+    finally:
+        system.delete(location, True)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -12,8 +12,6 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,16 +56,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder inside the shared one, which lasts as long as the ``with`` block."""
-    folder = new_folder(spark, purpose)
-    try:
-        yield folder
-    finally:
-        files.remove_folder(spark, folder)
-
-
 def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
     """The folder that the caller chose for a job's results, or else a new one, which is logged."""
     if output:
