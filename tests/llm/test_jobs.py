@@ -32,9 +32,7 @@ def test_a_job_matches_its_statement(spark, sample_dir, job, statement):
         for name in ("documents", "pages"):
             database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
         expected = pa.table(database.sql(statement))
-    found = job(spark, sample_dir).toArrow()
-    assert found.schema.names == expected.schema.names
-    assert_same_table(found.cast(expected.schema), expected)
+    assert_same_table(job(spark, sample_dir), expected)
 
 
 def test_quality_is_right_on_held_out_labels_that_it_never_read(spark, sample_dir, tmp_path):

@@ -45,13 +45,13 @@ TRAINING_MIX = Recipe(
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the runs of three lines that have occurred before."""
-    return dedup_lines(read_corpus_table(spark, sf_dir, "documents"))
+    return dedup_lines(read_corpus_table(spark, sf_dir, "documents")).drop("removed")
 
 
 def deduplicated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, the runs of twenty words that have occurred before, and a digest of the rest."""
+    """Per document, how many words lie in runs of twenty that occurred before, and a digest of the rest."""
     cut = dedup_substrings(read_corpus_table(spark, sf_dir, "documents"), keep_layout=False)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality, by a model that has not seen the labels of a quarter of them."""
     scored = with_quality(read_corpus_table(spark, sf_dir, "documents"), sf_dir)
     predicted = (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted")
-    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted, "bad_lines")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
 
 
 def training_mix(spark: SparkSession, sf_dir: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -1,20 +1,11 @@
 """DuckDB statements that say plainly what some corpus jobs return."""
 
-
-def _merged_spans(covered: str) -> str:
-    """Rows of (doc_id, place) as one list of spans per document."""
-    return f"""
-    SELECT doc_id, sum(stop - start) AS n_removed,
-           list({{'start': start::INT, 'end': stop::INT}} ORDER BY start) AS removed
-    FROM (
-        SELECT doc_id, min(place) AS start, max(place) + 1 AS stop
-        FROM (SELECT *, place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS run FROM {covered})
-        GROUP BY doc_id, run)
-    GROUP BY doc_id"""
+_WORD = r"[^\x20\x09-\x0D]+"
+_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def _later_windows(width: int) -> str:
-    """From ``split`` (doc_id, items): the ``kept`` items and the ``spans`` under repeated windows."""
+    """From ``split`` (doc_id, items): the items that are ``kept``, being under no repeated window."""
     return rf"""
     items AS (SELECT doc_id, unnest(items) AS item, generate_subscripts(items, 1) - 1 AS place FROM split),
     windows AS (
@@ -28,27 +19,23 @@ def _later_windows(width: int) -> str:
     covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + {width})) AS place FROM later),
     kept AS (
         SELECT doc_id, list(item ORDER BY place) AS kept
-        FROM items ANTI JOIN covered USING (doc_id, place) GROUP BY doc_id),
-    spans AS ({_merged_spans("covered")})"""
+        FROM items ANTI JOIN covered USING (doc_id, place) GROUP BY doc_id)"""
 
 
-_WORD = r"[^\x20\x09-\x0D]+"
-_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 DEDUPLICATED_LINES = f"""
 WITH split AS (SELECT *, string_split(text, chr(10)) AS items FROM documents), {_later_windows(3)}
 SELECT doc_id, if(text IS NULL, NULL, coalesce(array_to_string(kept, chr(10)), '')) AS text,
        lang, source, n_chars, coalesce(len(items), 0)::INT AS n_lines,
-       coalesce(n_removed, 0)::INT AS n_removed, coalesce(removed, []) AS removed
-FROM split LEFT JOIN kept USING (doc_id) LEFT JOIN spans USING (doc_id)
+       (n_lines - coalesce(len(kept), 0))::INT AS n_removed
+FROM split LEFT JOIN kept USING (doc_id)
 """
 
 DEDUPLICATED_SUBSTRINGS = f"""
 WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{_WORD}') AS items FROM documents),
 {_later_windows(20)}
-SELECT doc_id, len(items) AS n_words, coalesce(n_removed, 0)::BIGINT AS n_removed,
-       sha256(coalesce(array_to_string(kept, ' '), '')) AS kept_sha256, coalesce(removed, []) AS removed
-FROM split LEFT JOIN kept USING (doc_id) LEFT JOIN spans USING (doc_id)
+SELECT doc_id, len(items) AS n_words, n_words - coalesce(len(kept), 0) AS n_removed,
+       sha256(coalesce(array_to_string(kept, ' '), '')) AS kept_sha256
+FROM split LEFT JOIN kept USING (doc_id)
 """
 
 NEAR_DUPLICATE_DOCUMENTS = f"""
