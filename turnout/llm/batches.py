@@ -7,7 +7,8 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,10 @@ from turnout.workspace import ship_package
 SLICE_BYTES = 2 << 20
 ROWS_AT_ONCE = 256
 
+# Spark's default of 64 MB is held several times over, on both sides, by every running task.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
+
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
@@ -25,13 +30,14 @@ def map_batches(
     frame: DataFrame, step: Callable[[Batches], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
     """Run ``step`` on the batches of each partition. It yields its results as columns by name."""
-    ship_package(frame.sparkSession)
+    _prepare(frame.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(struct)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in step(batch for batch in batches if len(batch)):
             yield pa.record_batch([_as_arrow(columns[field.name], field.type) for field in layout], layout)
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, struct)
 
@@ -43,6 +49,23 @@ def map_texts(
     return map_batches(frame, lambda batches: map(step, text_slices(batches)), schema)
 
 
+def text_function(
+    spark: SparkSession, step: Callable[[pa.Array], pa.Array], result_type: str, n_bytes: int = SLICE_BYTES
+) -> Callable[[str], Column]:
+    """A column function that runs ``step`` on about ``n_bytes`` of texts at a time."""
+    _prepare(spark)
+
+    @F.arrow_udf(result_type)
+    def run(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})], n_bytes)
+        results = pa.concat_arrays([step(part["text"]) for part in slices])
+        pa.default_memory_pool().release_unused()
+        return results
+
+    # Otherwise a filter on the result would compute it a second time, in a second Python worker.
+    return run.asNondeterministic()
+
+
 def map_rows(frame: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Run ``step`` on each partition as a stream of tuples, for work that is sequential by nature."""
     names = StructType.fromDDL(schema).names
@@ -83,6 +106,13 @@ def groups(batches: Batches, *keys: str) -> Iterator[pa.RecordBatch]:
         yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the package, and ask for small batches unless the session has chosen their size."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _runs(batch: pa.RecordBatch, *values: np.ndarray) -> Iterator[pa.RecordBatch]:
     cuts = [*np.flatnonzero(ragged.changes(*values)).tolist(), len(batch)]
     return (batch.slice(start, end - start) for start, end in pairwise(cuts))

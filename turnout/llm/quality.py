@@ -1,15 +1,16 @@
 """Judge every line of a document good or bad, and the document by its lines."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm import corpus, ragged
-from turnout.llm.batches import Columns, map_texts, text_slices
+from turnout.llm.batches import Columns, map_texts, text_function
 from turnout.llm.crf import ChainModel, fit_chains
 from turnout.llm.line_features import CONSTANT_FEATURE, Lines
-from turnout.workspace import ship_package
 
 RUN_LINES = 16
 PRESUMED_GOOD = 0.9
@@ -61,18 +62,12 @@ def score_quality(documents: DataFrame, model: ChainModel) -> DataFrame:
     that are more likely bad. Only ``text`` is read; if it is null or blank, the score is 0. Other
     columns pass through unless they have one of the two names, and equal texts score alike.
     """
-    ship_package(documents.sparkSession)
-
-    @F.arrow_udf("score double, bad_lines array<int>")
-    def judge(texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([_verdicts(part["text"], model) for part in slices])
-
+    judge = text_function(documents.sparkSession, partial(_verdicts, model), "score double, bad_lines array<int>")
     judged = corpus.wrap(documents).select("row", judge("row.text").alias("verdict"))
     return corpus.unwrap(judged, score=F.col("verdict.score"), bad_lines=F.col("verdict.bad_lines"))
 
 
-def _verdicts(texts: pa.Array, model: ChainModel) -> pa.StructArray:
+def _verdicts(model: ChainModel, texts: pa.Array) -> pa.StructArray:
     lines = Lines.of(texts)
     good = model.marginals(lines.features, lines.counts)
     good_bytes = ragged.row_sums(good * lines.sizes, lines.counts)

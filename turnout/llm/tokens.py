@@ -6,17 +6,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from turnout.llm import ragged
-from turnout.llm.batches import text_slices
+from turnout.llm.batches import BATCH_BYTES, text_function
 from turnout.llm.words import in_range
-from turnout.workspace import ship_package
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ENCODED_BYTES = 6 << 20
 MEMORY_BYTES = 24 << 20
 PIECES_PER_CALL = 256
 
@@ -29,14 +28,11 @@ def read_tokenizer(path: str | None = None) -> str:
 def count_tokens(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Add ``n_tokens``, which is 0 for a null or empty ``text``."""
     definition = read_tokenizer(tokenizer_file)
-    ship_package(documents.sparkSession)
 
-    @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": texts})], ENCODED_BYTES)
-        return pa.array(np.concatenate([encoder(definition).encode(part["text"])[1] for part in slices]))
+        return pa.array(encoder(definition).encode(texts)[1])
 
-    return documents.withColumn("n_tokens", count("text"))
+    return documents.withColumn("n_tokens", text_function(documents.sparkSession, count, "long", BATCH_BYTES)("text"))
 
 
 @functools.lru_cache(maxsize=1)
@@ -85,15 +81,16 @@ class Encoder:
         return ids.to_numpy(), ragged.row_sums(counts, np.diff(np.searchsorted(cuts, bounds)))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        codes = coded.indices[n_known:]
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(self._words[n_known:])])
-        uses = np.bincount(codes, minlength=len(self._words))
-        uses[:n_known] += self._uses
-        self._uses = uses
-        found = self._ids.take(codes)
+        coded = words.dictionary_encode()
+        known, entries = pc.index_in(self._words, coded.dictionary), np.full(len(coded.dictionary), -1)
+        entries[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid())
+        unknown = coded.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(unknown))
+        self._words = pa.concat_arrays([self._words, unknown])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(unknown)])
+        self._uses = np.pad(self._uses, (0, len(unknown)))
+        self._uses[entries] += np.bincount(coded.indices.to_numpy())
+        found = self._ids.take(entries).take(coded.indices)
         while self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
             self._forget_rare_words()
         return found
