@@ -98,6 +98,20 @@ def row_slices(batches: Batches, n_rows: int) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(start, n_rows) for start in range(0, len(batch), n_rows))
 
 
+def row_blocks(batches: Batches, n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut and join batches into blocks of exactly ``n_rows``, and a last one with the rest."""
+    held, n_held = [], 0
+    for part in row_slices(batches, n_rows):
+        held.append(part)
+        n_held += len(part)
+        if n_held >= n_rows:
+            joined = pa.concat_batches(held)
+            yield joined.slice(0, n_rows)
+            held, n_held = [joined.slice(n_rows)], n_held - n_rows
+    if n_held:
+        yield pa.concat_batches(held)
+
+
 def groups(batches: Batches, *keys: str) -> Iterator[pa.RecordBatch]:
     """One batch for each value of the integer columns by which the rows are sorted."""
     runs = (run for batch in batches for run in _runs(batch, *(batch[key].to_numpy() for key in keys)))

@@ -24,7 +24,13 @@ def join_groups(
     with a null key match nothing and are spread over all tasks.
     """
     groups = materialize_and_release(groups)
-    total = groups.agg(F.sum("n_rows")).first()[0] or 0
+    return join_stored_groups(rows, groups, groups.agg(F.sum("n_rows")).first()[0] or 0, keys, spread_by, how)
+
+
+def join_stored_groups(
+    rows: DataFrame, groups: DataFrame, total: int, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_groups`` for ``groups`` that are stored already, and whose ``n_rows`` add up to ``total``."""
     n_shares = SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)
     n_salts = F.ceil(F.col("n_rows") / max(math.ceil(total / n_shares), SMALLEST_SHARE)).cast("int")
     hot = groups.where(n_salts > 1).select(*keys, n_salts.alias("n_salts")).distinct()
