@@ -4,14 +4,17 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise, product
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm import plain
-from tests.support import settings
+from tests.support import all_at_once, settings
+from turnout.llm import components
+from turnout.llm.batches import row_blocks
 from turnout.llm.components import connected_components
 from turnout.llm.skew import join_groups
 from turnout.llm.tiles import TILE, pair_tiles, probe_tiles
-from turnout.sources.tables import small_table
+from turnout.sources.tables import small_table, write_table
 
 PLAIN_SHUFFLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -49,7 +52,15 @@ def test_every_probe_meets_every_member_once_in_a_small_tile(spark):
     assert max(len(side) for tile in tiles for side in tile) <= 20
 
 
-def test_components_of_a_long_path_a_star_and_a_random_graph(spark):
+def test_blocks_have_one_size_whatever_the_batches():
+    batches = [pa.record_batch({"n": range(start, end)}) for start, end in pairwise([0, 1, 3, 14, 16, 18])]
+    blocks = [block["n"].to_pylist() for block in row_blocks(batches, 4)]
+    assert blocks == [list(range(start, min(start + 4, 18))) for start in range(0, 18, 4)]
+    assert [len(block) for block in row_blocks(batches, 9)] == [9, 9]
+
+
+@all_at_once("block_edges", [components.BLOCK_EDGES, 60, 1])
+def test_components_of_a_long_path_a_star_and_a_random_graph(spark, block_edges):
     chance = random.Random(3)
     links = [
         *pairwise(range(200)),
@@ -59,5 +70,22 @@ def test_components_of_a_long_path_a_star_and_a_random_graph(spark):
     ]
     pairs = {frozenset(link) for link in links if link[0] != link[1]}
     expected = plain.classes({node: node for pair in pairs for node in pair}, lambda *ends: set(ends) in pairs)
-    found = connected_components(small_table(spark, links * 2, "id long, other long")).collect()
-    assert sorted(map(tuple, found)) == sorted((node, smallest) for node, (smallest, _) in expected.items())
+    found = connected_components(small_table(spark, links * 2, "id long, other long"), block_edges)
+    assert sorted(map(tuple, found.collect())) == sorted((node, smallest) for node, (smallest, _) in expected.items())
+    estimated_bytes = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert len(str(estimated_bytes)) < 20
+
+
+def test_no_step_gathers_a_large_component_in_one_task(spark, monkeypatch):
+    largest = []
+
+    def measured(stored):
+        parts = stored.select(F.input_file_name().alias("file"), F.spark_partition_id().alias("task"))
+        largest.append(parts.groupBy("file", "task").count().agg(F.max("count")).first()[0] or 0)
+        return stored
+
+    monkeypatch.setattr(components, "write_table", lambda frame, path: measured(write_table(frame, path)))
+    with settings(spark, PLAIN_SHUFFLES):
+        found = measured(connected_components(spark.range(1, 8001).selectExpr("id", "8000L AS other"), 1000))
+    assert found.groupBy("component_id").count().collect() == [(1, 8000)]
+    assert max(largest) < 2500

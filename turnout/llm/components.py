@@ -1,45 +1,93 @@
 """Connected components by randomized contraction (after Bögeholz, Brand and Todor, 2020)."""
 
 import math
+from collections.abc import Iterator
+from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.skew import join_groups
-from turnout.workspace import materialize_and_release
+from turnout.llm.batches import Batches, Columns, map_batches, row_blocks
+from turnout.llm.skew import join_groups, join_stored_groups
+from turnout.sources import files
+from turnout.sources.tables import small_table, write_table
+from turnout.workspace import materialize_and_release, shared_folder
 
-TASK_EDGES = 50_000
+BLOCK_EDGES = 50_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """For every ``id`` linked to some ``other`` one, the smallest id it can reach: ``component_id``.
 
-    Nodes are first named by a hash, which permutes the 64-bit integers and so breaks up long runs
-    of rising ids. In each step every node takes the smallest name in its neighbourhood, and nodes
-    of one name become one. A star is gone after two steps, and a path shrinks geometrically.
-    Neighbourhoods are reduced before the shuffle, and Spark's skew join splits the links of a hub.
+    Nodes are ranked by a hash, which permutes the 64-bit integers and so breaks up long runs of
+    rising ids. In each step every node takes the name of the best node that it reaches within one
+    block of ``block_edges``, and nodes of one name become one. However the edges fall into blocks,
+    a star is gone after two steps and a path shrinks geometrically. The edges of a hub and the
+    nodes of a large component are salted in every join.
     """
-    edges = materialize_and_release(_distinct_edges(links.selectExpr("id AS a", "other AS b")))
-    renamings = []
-    while n_tasks := math.ceil(edges.count() / TASK_EDGES):
-        edges = edges.coalesce(n_tasks)
-        name = F.least("a", "b") if renamings else F.least(F.xxhash64("a"), F.xxhash64("b"))
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), name.alias("name"))
-        renaming = ends.groupBy("node").agg(F.min("name").alias("name"))
-        renamings.append(materialize_and_release(renaming.coalesce(n_tasks)))
-        for end in "ab":
-            edges = edges.join(renamings[-1].toDF(end, "name"), end).drop(end).withColumnRenamed("name", end)
-        edges = materialize_and_release(_distinct_edges(edges).coalesce(n_tasks))
-    if not renamings:
-        return edges.toDF("id", "component_id")
-
-    roots = renamings.pop()
-    for renaming in reversed(renamings):
-        roots = renaming.join(roots.toDF("name", "root"), "name", "left").select("node", F.coalesce("root", "name"))
-    roots = materialize_and_release(roots.toDF("id", "root"))
-    smallest = roots.groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("n_rows"))
-    return join_groups(roots, smallest, ["root"], ["id"]).select("id", "component_id")
+    spark, serials = links.sparkSession, count()
+    with files.temporary_folder(spark, shared_folder(spark), "components") as scratch:
+        # A checkpoint inherits its plan's estimated size, which every join multiplies, until after a
+        # dozen steps the planner is stuck on numbers of millions of digits. A table has its true size.
+        def stored(frame: DataFrame) -> DataFrame:
+            return write_table(frame, f"{scratch}/{next(serials)}")
+
+        edges, renamings = stored(_distinct_edges(links.selectExpr("id AS a", "other AS b"))), []
+        while n_edges := edges.count():
+            n_tasks = math.ceil(n_edges / block_edges)
+            renaming = stored(_renaming(edges.coalesce(n_tasks), block_edges).coalesce(n_tasks))
+            edges = stored(_renamed(edges.coalesce(n_tasks), n_edges, renaming).coalesce(n_tasks))
+            renamings.append(renaming.select("id", "name"))
+        if not renamings:
+            return small_table(spark, [], "id long, component_id long")
+
+        roots = renamings.pop()
+        for renaming in reversed(renamings):
+            roots = stored(_followed(renaming, roots))
+        smallest = roots.groupBy("name").agg(F.min("id").alias("component_id"), F.count("*").alias("n_rows"))
+        return materialize_and_release(join_groups(roots, smallest, ["name"], ["id"]).select("id", "component_id"))
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _renaming(edges: DataFrame, block_edges: int) -> DataFrame:
+    """Every node's ``id``, its next ``name``, and ``n_rows``, the number of its edges."""
+
+    def propose(batches: Batches) -> Iterator[Columns]:
+        for block in row_blocks(batches, block_edges):
+            ranks = np.concatenate([block["rank_a"], block["rank_b"]])
+            _, first, ends, degrees = np.unique(ranks, return_index=True, return_inverse=True, return_counts=True)
+            ids = np.concatenate([block["a"], block["b"]])[first]
+            yield {"id": ids, "name": ids[_leaders(ends.reshape(2, -1), len(ids))], "n_rows": degrees}
+
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(end) for end in "ab"})
+    proposals = map_batches(ranked, propose, "id long, name long, n_rows long").groupBy("id")
+    return proposals.agg(F.min_by("name", F.xxhash64("name")).alias("name"), F.sum("n_rows").alias("n_rows"))
+
+
+def _leaders(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The lowest node that each one reaches over the edges whose two ``ends`` are given."""
+    leaders = np.arange(n_nodes)
+    while ends.size:
+        np.minimum.at(leaders, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(leaders, above := leaders[leaders]):
+            leaders = above
+        ends = leaders[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return leaders
+
+
+def _renamed(edges: DataFrame, n_edges: int, renaming: DataFrame) -> DataFrame:
+    for end in "ab":
+        edges = join_stored_groups(edges, renaming.toDF(end, f"new_{end}", "n_rows"), 2 * n_edges, [end], ["a", "b"])
+        edges = edges.drop("n_rows")
+    return _distinct_edges(edges.selectExpr("new_a AS a", "new_b AS b"))
+
+
+def _followed(renaming: DataFrame, later: DataFrame) -> DataFrame:
+    """``renaming`` with each name replaced by what ``later`` makes of it, if anything."""
+    names = renaming.groupBy("name").agg(F.count("*").alias("n_rows")).join(later.toDF("name", "root"), "name", "left")
+    return join_groups(renaming, names, ["name"], ["id"]).select("id", F.coalesce("root", "name").alias("name"))
