@@ -13,6 +13,7 @@ from tests.support import all_at_once, tuples
 from turnout.llm.cap_filters import CapFilters, ProductCode
 from turnout.llm.cross_polytope import CrossPolytopeTables, pseudo_rotate
 from turnout.llm.embedding_dedup import embedding_classes
+from turnout.llm.sign_sketch import SignSketch
 from turnout.llm.vector_search import nearest_neighbours
 
 UNUSABLE = (None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0])
@@ -98,6 +99,18 @@ def test_filters_miss_about_as_few_pairs_as_they_were_designed_to():
     assert np.mean([set(a).isdisjoint(b) for a, b in pairs]) < 0.05
 
 
+@pytest.mark.parametrize("n_bits", [64, 128, 320])
+def test_sketches_pass_close_pairs_and_hardly_any_others(n_bits):
+    chance, sketch = np.random.default_rng(8), SignSketch.design(64, n_bits, 0.95, miss_rate=0.02, seed=1)
+    first = on_sphere(chance.normal(size=(2000, 64)))
+    second = at_cosine(chance, first, 0.95)
+    alike = sketch.alike(sketch.of(first), sketch.of(second))
+    assert 0 < 1 - alike.diagonal().mean() < 0.03
+    assert np.triu(alike, 1).mean() < 1e-4
+    n_apart = (n_bits - np.sign(first @ sketch.planes) @ np.sign(second @ sketch.planes).T) / 2
+    assert np.array_equal(alike, n_apart <= sketch.max_distance)
+
+
 @all_at_once("tile_rows", [512, 40])
 def test_classes_match_comparing_all_pairs(spark, tile_rows):
     chance = np.random.default_rng(7)
@@ -118,6 +131,12 @@ def test_classes_match_comparing_all_pairs(spark, tile_rows):
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
+def test_different_vectors_under_one_id_share_its_links(spark):
+    rows = [(1, [1.0, 0.01]), (2, [0.01, 1.0]), (7, [1.0, 0.0]), (7, [0.0, 1.0]), (9, [-1.0, 0.0])]
+    expected = [(1, 1, 1, True), (2, 1, 1, False), (7, 2, 1, False), (7, 2, 1, False), (9, 0, 9, True)]
+    assert tuples(embedding_classes(plain.embeddings(spark, rows))) == expected
+
+
 def test_classes_of_repeated_rows_missing_ids_and_no_rows(spark):
     rows = [(None, [1.0]), (3, [1.0]), (3, [1.0]), (5, [2.0])]
     expected = [(3, 2, 3, True), (3, 2, 3, True), (5, 2, 3, False), (None, 0, None, True)]

@@ -6,17 +6,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from turnout.llm import ragged, vectors
 from turnout.llm.batches import Batches, Columns, map_batches, row_slices
 from turnout.llm.cap_filters import CapFilters
 from turnout.llm.duplicates import LINKS, LinkTally, originals_of, with_classes
+from turnout.llm.sign_sketch import SignSketch
 from turnout.llm.tiles import Tile, map_tiles, pair_tiles
 from turnout.operators.lookup import digest
-from turnout.workspace import materialize
+from turnout.workspace import materialize, materialize_and_release
 
 TILE_ROWS = 512
+# The part of the miss rate that the sketches may use up. The rest is for the filters.
+SKETCH_SHARE = 0.01
 
 
 def embedding_classes(
@@ -25,14 +28,16 @@ def embedding_classes(
     miss_rate: float = 0.001,
     filter_rows: int = 256,
     tile_rows: int = TILE_ROWS,
+    sketch_bits: int = 128,
     seed: int = 42,
 ) -> DataFrame:
     """Link the rows whose ``embedding`` has a cosine of at least ``threshold``.
 
     Equal vectors are merged. The others are list-decoded to all filters that they pass, joined on
     those, and verified in double precision, so no link is false. Caps shrink as the table grows, to
-    about ``filter_rows`` vectors each. A pair right at the threshold is missed with probability
-    ``miss_rate``, and closer pairs far more rarely.
+    about ``filter_rows`` vectors each. A vector passes dozens of filters, so it first sends them a
+    sketch of ``sketch_bits``, and follows only to those where another sketch is alike. All in all, a
+    pair right at the threshold is missed with probability ``miss_rate``, closer pairs far more rarely.
 
     One row per input row: ``vec_id``, ``n_links``, the number of other rows that it links to,
     ``component_id``, the smallest id that it can reach, and ``kept``, whether that is its own.
@@ -47,23 +52,47 @@ def embedding_classes(
     rows = vectors.checked(embeddings).withColumn("digest", fingerprint)
     originals = originals_of(rows, "vector")
     n_rows, dimension = vectors.extent(originals)
-    filters = CapFilters.design(dimension, filter_rows / max(n_rows, 1), threshold, miss_rate, seed)
-    decoded = materialize(_with_filters(originals.drop("digest"), filters))
+    cap_share, sketch_misses = filter_rows / max(n_rows, 1), miss_rate * SKETCH_SHARE
+    filters = CapFilters.design(dimension, cap_share, threshold, miss_rate - sketch_misses, seed)
+    sketch = SignSketch.design(filters.dimension, sketch_bits, threshold, sketch_misses, seed)
+    decoded = materialize(_decoded(originals.drop("digest"), filters, sketch))
 
-    tiles = pair_tiles(decoded.select("id", F.explode("filters").alias("bucket")), tile_rows)
-    links = map_tiles(tiles.join(decoded, "id"), lambda tiles: _verify(tiles, dimension, threshold), LINKS)
+    seats = _screened(decoded, sketch, tile_rows).withColumn("bucket", F.explode("filters"))
+    links = map_tiles(pair_tiles(seats, tile_rows), lambda tiles: _verify(tiles, dimension, threshold), LINKS)
     return with_classes(rows.drop("vector"), originals, links).select(
         F.col("id").alias("vec_id"), "n_links", "component_id", F.expr("id <=> component_id").alias("kept")
     )
 
 
-def _with_filters(rows: DataFrame, filters: CapFilters) -> DataFrame:
+def _decoded(rows: DataFrame, filters: CapFilters, sketch: SignSketch) -> DataFrame:
+    """The rows with the ``filters`` that they pass and their ``sketch``."""
+
     def decode(batches: Batches) -> Iterator[Columns]:
         for batch in row_slices(batches, 4 * TILE_ROWS):
-            passed = filters.passed(vectors.units(batch["vector"], filters.dimension))
-            yield batch.append_column("filters", ragged.to_lists(*passed))
-
-    return map_batches(rows, decode, StructType([*rows.schema, StructField("filters", ArrayType(LongType()))]))
+            units = vectors.units(batch["vector"], filters.dimension)
+            passed = ragged.to_lists(*filters.passed(units))
+            yield batch.append_column("filters", passed).append_column("sketch", sketch.of(units))
+
+    added = [StructField("filters", ArrayType(LongType())), StructField("sketch", BinaryType())]
+    return map_batches(rows, decode, StructType([*rows.schema, *added]))
+
+
+def _screened(decoded: DataFrame, sketch: SignSketch, tile_rows: int) -> DataFrame:
+    """The rows that meet an alike sketch somewhere, with only the ``filters`` where they do."""
+
+    def screen(tiles: Iterable[Tile]) -> Iterator[Columns]:
+        for members, probes in tiles:
+            if members["down"][0] == members["across"][0]:
+                yield members.filter(sketch.alike(members["sketch"], members["sketch"]).sum(axis=1) > 1)
+            elif len(probes):
+                alike = sketch.alike(probes["sketch"], members["sketch"])
+                yield members.filter(alike.any(axis=0))
+                yield probes.filter(alike.any(axis=1))
+
+    seats = pair_tiles(decoded.select("id", "sketch", F.explode("filters").alias("bucket")), tile_rows)
+    hopeful = map_tiles(seats, lambda tiles: filter(len, screen(tiles)), "id long, sketch binary, bucket long")
+    kept = hopeful.groupBy("id", "sketch").agg(F.collect_set("bucket").alias("filters"))
+    return materialize_and_release(decoded.drop("filters").join(kept, ["id", "sketch"]).drop("sketch"))
 
 
 def _verify(tiles: Iterable[Tile], dimension: int, threshold: float) -> Iterator[Columns]:

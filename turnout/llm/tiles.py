@@ -2,7 +2,7 @@
 
 A *seat* puts the row ``id`` into a ``bucket``, as a member or as a probe. A bucket that is too
 large for one task is cut into a grid, in which every probe still meets every member exactly once.
-Tiles are assigned on these narrow rows; vectors or sets are joined to them afterwards.
+Whatever else a seat holds travels with it.
 """
 
 from collections.abc import Callable, Iterable
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from turnout.llm.batches import Batches, Columns, groups, map_batches
 from turnout.llm.skew import join_groups
+from turnout.operators.lookup import Lookup
 from turnout.session import shuffle_partitions
 from turnout.workspace import materialize_and_release
 
@@ -50,10 +51,11 @@ def pair_tiles(seats: DataFrame, capacity: int) -> DataFrame:
     """Tiles in which the seats of a bucket meet each other.
 
     Where ``down`` equals ``across`` there are no probes, and the members are to meet one another.
+    Only the buckets above ``capacity`` are looked up, so the seats need no shuffle while those are few.
     """
-    sizes = seats.groupBy("bucket").agg(F.count("*").alias("n_rows"))
-    seated = join_groups(seats, sizes.where("n_rows > 1"), ["bucket"], ["id"])
-    n_parts = F.ceil(F.col("n_rows") / capacity)
+    grids = seats.groupBy("bucket").agg(F.ceil(F.count("*") / capacity).alias("n_parts"))
+    seated = Lookup.of(grids.where("n_parts > 1"), ["bucket"]).attach(seats)
+    n_parts = F.coalesce("n_parts", F.lit(1))
     seated, own, other = seated.withColumn("other", _every_part(n_parts)), _part(n_parts), F.col("other")
     return seated.select(
         *seats.columns,
