@@ -86,9 +86,19 @@ def test_list_decoding_finds_all_filters_that_a_vector_passes(cap_share):
     chance = np.random.default_rng(4)
     code, units = ProductCode.draw(30, cap_share, chance), on_sphere(chance.normal(size=(50, 30)))
     directions = np.array([np.concatenate(words) for words in product(*code.subcodes)]) @ code.rotation
-    expected = np.nonzero(units @ directions.T >= code.height)
-    assert np.array_equal(code.decode(units), expected)
-    assert 30 < len(expected[0]) < 150
+    heights = units @ directions.T
+    in_cap, nearest = heights >= code.height, heights == heights.max(axis=1, keepdims=True)
+    assert np.array_equal(code.decode(units), np.nonzero(in_cap | nearest))
+    assert 30 < in_cap.sum() < 150
+    assert not in_cap.any(axis=1).all()
+
+
+def test_close_copies_meet_even_where_there_is_no_cap():
+    chance, filters = np.random.default_rng(5), CapFilters.design(64, 0.001, 0.95, miss_rate=0.05, seed=1)
+    first = on_sphere(chance.normal(size=(4000, 64)))
+    passed = [filters.passed(units) for units in (first, at_cosine(chance, first, 0.9999))]
+    pairs = zip(*(np.split(found, np.cumsum(counts)[:-1]) for found, counts in passed), strict=True)
+    assert not any(set(a).isdisjoint(b) for a, b in pairs)
 
 
 def test_filters_miss_about_as_few_pairs_as_they_were_designed_to():

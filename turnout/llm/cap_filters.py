@@ -16,7 +16,8 @@ TRIAL_PAIRS = 2000
 class ProductCode:
     """Filter directions that join one word from each block's subcode, after a random rotation.
 
-    A unit vector passes a filter if its inner product with the direction reaches ``height``.
+    A unit vector passes a filter if its inner product with the direction reaches ``height``. One
+    that lies in no cap passes the nearest filter, or else not even its closest copies could find it.
     ``subcodes`` is indexed by block, word and coordinate, and stands for all their combinations.
     """
 
@@ -26,7 +27,7 @@ class ProductCode:
 
     @classmethod
     def draw(cls, dimension: int, cap_share: float, random: np.random.Generator) -> "ProductCode":
-        """A code whose every filter lets through ``cap_share`` of the sphere."""
+        """A code whose every cap covers ``cap_share`` of the sphere."""
         n_filters = FILTERS_PER_CODE / cap_share
         n_blocks = max(2, math.ceil(math.log(n_filters, LARGEST_SUBCODE)))
         block = max(math.ceil(dimension / n_blocks), SMALLEST_BLOCK)
@@ -50,7 +51,7 @@ class ProductCode:
         gains = (self.subcodes @ parts).swapaxes(1, 2)
         best = gains.max(axis=2)
         rows, filters = np.arange(len(units)), np.zeros(len(units), np.int64)
-        leeway = best.sum(axis=0) - self.height
+        leeway = np.maximum(best.sum(axis=0) - self.height, 0)
         for losses in best[:, :, None] - gains:
             kept, word = np.nonzero(losses[rows] <= leeway[:, None])
             rows, filters = rows[kept], filters[kept] * n_words + word

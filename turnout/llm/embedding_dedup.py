@@ -25,7 +25,7 @@ SKETCH_SHARE = 0.01
 def embedding_classes(
     embeddings: DataFrame,
     threshold: float = 0.95,
-    miss_rate: float = 0.001,
+    miss_rate: float = 0.0001,
     filter_rows: int = 256,
     tile_rows: int = TILE_ROWS,
     sketch_bits: int = 128,
