@@ -29,8 +29,7 @@ Tile = tuple[pa.RecordBatch, pa.RecordBatch]
 def probe_tiles(seats: DataFrame, capacity: int, weight: Column | int = 1) -> DataFrame:
     """Tiles in which the seats with ``is_probe`` meet the others, up to ``capacity`` of each kind."""
     seats, is_probe = materialize_and_release(seats), F.col("is_probe")
-    fair_share = (seats.agg(F.sum(F.lit(weight))).first()[0] or 0) / shuffle_partitions(seats.sparkSession)
-    capacity = min(capacity, max(fair_share, capacity / MAX_SHRINKING))
+    capacity = _fair_capacity(seats, capacity, weight)
     grids = seats.groupBy("bucket").agg(
         F.count("*").alias("n_rows"),
         F.ceil(F.sum(F.when(~is_probe, weight)) / capacity).alias("n_down"),
@@ -51,9 +50,9 @@ def pair_tiles(seats: DataFrame, capacity: int) -> DataFrame:
     """Tiles in which the seats of a bucket meet each other.
 
     Where ``down`` equals ``across`` there are no probes, and the members are to meet one another.
-    Only the buckets above ``capacity`` are looked up, so the seats need no shuffle while those are few.
+    Only the buckets of several tiles are looked up, so the seats need no shuffle while those are few.
     """
-    grids = seats.groupBy("bucket").agg(F.ceil(F.count("*") / capacity).alias("n_parts"))
+    grids = seats.groupBy("bucket").agg(F.ceil(F.count("*") / _fair_capacity(seats, capacity)).alias("n_parts"))
     seated = Lookup.of(grids.where("n_parts > 1"), ["bucket"]).attach(seats)
     n_parts = F.coalesce("n_parts", F.lit(1))
     seated, own, other = seated.withColumn("other", _every_part(n_parts)), _part(n_parts), F.col("other")
@@ -81,6 +80,11 @@ def map_tiles(rows: DataFrame, step: Callable[[Iterable[Tile]], Iterable[Columns
     return map_batches(ordered, lambda batches: step(tiles(batches)), schema)
 
 
+def _fair_capacity(seats: DataFrame, capacity: int, weight: Column | int = 1) -> float:
+    fair_share = (seats.agg(F.sum(F.lit(weight))).first()[0] or 0) / shuffle_partitions(seats.sparkSession)
+    return min(capacity, max(fair_share, capacity / MAX_SHRINKING))
+
+
 def _part(n_parts: Column) -> Column:
     return F.pmod(F.xxhash64("id", "bucket"), n_parts)
 
