@@ -3,6 +3,7 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
@@ -11,6 +12,7 @@ from turnout.learners import forest, forest_growth
 from turnout.learners.comparison import Comparison
 from turnout.learners.forest import RandomForest
 from turnout.learners.training_set import FOLDS, TrainingSet
+from turnout.learners.trees import Growth, Limits, Nodes
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +48,14 @@ def test_only_the_summed_votes_outlast_a_grove_of_the_folds(noisy, training, tab
     assert tables_before_each_grove == [0, 1, 1]
     monkeypatch.undo()
     assert_allclose(scores, noisy.scored(learner.fit(training, FOLDS), by_fold=True))
+
+
+def test_subtrees_are_stored_in_a_few_bytes_a_node():
+    chance, n_rows = np.random.default_rng(3), 4000
+    features = chance.normal(size=(4, n_rows)).round(1)
+    amounts = np.array([chance.integers(2, size=n_rows), np.ones(n_rows, int)])
+    growth = Growth(np.ones(1, np.uint64), np.zeros(1), Limits(), 4, 2)
+    nodes = growth.finish(np.zeros(n_rows, int), np.arange(n_rows), amounts, features)
+    assert len(nodes.packed()) < 6 * len(nodes.left)
+    np.testing.assert_equal(vars(Nodes.of({"nodes": nodes.packed()})), vars(nodes))
+    np.testing.assert_equal(vars(Nodes.of(vars(nodes))), vars(nodes))
