@@ -8,9 +8,11 @@ import pytest
 from numpy.testing import assert_allclose
 
 from tests.examples import Examples
+from tests.support import tuples
 from turnout.learners import forest, forest_growth
 from turnout.learners.comparison import Comparison
 from turnout.learners.forest import RandomForest
+from turnout.learners.search import grid_search
 from turnout.learners.training_set import FOLDS, TrainingSet
 from turnout.learners.trees import Growth, Limits, Nodes
 
@@ -59,3 +61,11 @@ def test_subtrees_are_stored_in_a_few_bytes_a_node():
     assert len(nodes.packed()) < 6 * len(nodes.left)
     np.testing.assert_equal(vars(Nodes.of({"nodes": nodes.packed()})), vars(nodes))
     np.testing.assert_equal(vars(Nodes.of(vars(nodes))), vars(nodes))
+
+
+def test_a_search_holds_one_grove_at_a_time(training, tables_before_each_grove, monkeypatch, tmp_path):
+    grid = {"max_depth": (2, 0), "n_trees": (3,)}
+    divided = tuples(grid_search(RandomForest(), grid, training, str(tmp_path / "divided")).candidates)
+    assert tables_before_each_grove == [0, 1, 1]
+    monkeypatch.undo()
+    assert divided == tuples(grid_search(RandomForest(), grid, training, str(tmp_path / "whole")).candidates)
