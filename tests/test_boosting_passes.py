@@ -1,13 +1,17 @@
 """Boosting takes few and cheap passes, and gives the same trees however they are divided."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from tests import brute_force
 from tests.examples import Examples
+from turnout.learners import boosting_passes
 from turnout.learners.boosting import GradientBoosting
 from turnout.learners.joint_codes import MASK_BITS, CodedRows
+from turnout.learners.search import grid_search
 from turnout.learners.training_set import TrainingSet
 
 
@@ -42,3 +46,10 @@ def test_a_tree_may_have_more_nodes_than_a_mask_has_bits(spark):
         model = GradientBoosting(n_rounds=2, max_depth=8).fit(prepared)
     assert np.count_nonzero(model.ensembles[0].leaves[0]) > 2 * MASK_BITS
     assert_allclose(examples.scored(model), brute_force.boosted_scores(x, examples.labels, 2, 8, 0.1), atol=1e-5)
+
+
+def test_all_learning_rates_share_their_passes(training, tmp_path):
+    grid = {"learning_rate": (0.01, 0.1, 0.3), "n_rounds": (2,)}
+    with patch.object(boosting_passes, "_run_pass", wraps=boosting_passes._run_pass) as passes:
+        grid_search(GradientBoosting(), grid, training, str(tmp_path))
+    assert passes.call_count == 2
