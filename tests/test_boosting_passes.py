@@ -9,7 +9,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from tests import brute_force
 from tests.examples import Examples
 from turnout.learners import boosting_passes
-from turnout.learners.boosting import GradientBoosting
+from turnout.learners.boosting import GradientBoosting, NewtonBoosting
 from turnout.learners.joint_codes import MASK_BITS, CodedRows
 from turnout.learners.search import grid_search
 from turnout.learners.training_set import TrainingSet
@@ -53,3 +53,16 @@ def test_all_learning_rates_share_their_passes(training, tmp_path):
     with patch.object(boosting_passes, "_run_pass", wraps=boosting_passes._run_pass) as passes:
         grid_search(GradientBoosting(), grid, training, str(tmp_path))
     assert passes.call_count == 2
+
+
+def test_after_a_wrong_guess_only_one_child_of_each_split_is_summed(training, monkeypatch):
+    asked, request = [], boosting_passes._Fit.request
+
+    def watched(fit):
+        asked.append(request(fit))
+        return asked[-1]
+
+    monkeypatch.setattr(boosting_passes, "GUESS_PATTERNS", 10)
+    monkeypatch.setattr(boosting_passes._Fit, "request", watched)
+    NewtonBoosting(n_rounds=2, max_depth=3).fit(training)
+    assert [one.n_nodes for one in asked if one.n_trees == 1] == [1, 1, 2]
