@@ -13,7 +13,7 @@ from turnout.learners import forest, forest_growth
 from turnout.learners.comparison import Comparison
 from turnout.learners.forest import RandomForest
 from turnout.learners.search import grid_search
-from turnout.learners.training_set import FOLDS, TrainingSet
+from turnout.learners.training_set import FOLDS, NO_FOLD, TrainingSet
 from turnout.learners.trees import Growth, Limits, Nodes
 
 
@@ -69,3 +69,10 @@ def test_a_search_holds_one_grove_at_a_time(training, tables_before_each_grove,
     assert tables_before_each_grove == [0, 1, 1]
     monkeypatch.undo()
     assert divided == tuples(grid_search(RandomForest(), grid, training, str(tmp_path / "whole")).candidates)
+
+
+def test_a_compared_forest_holds_only_the_fit_on_all_examples(noisy, training):
+    model = Comparison.run({"forest": RandomForest(n_trees=2)}, training, noisy.frame).models["forest"]
+    assert model.held_out == [NO_FOLD]
+    with pytest.raises(ValueError, match="no fit that left out a fold"):
+        model.score(noisy.frame, by_fold=True)
