@@ -12,7 +12,7 @@ from turnout.learners import boosting_passes
 from turnout.learners.boosting import GradientBoosting, NewtonBoosting
 from turnout.learners.joint_codes import MASK_BITS, CodedRows
 from turnout.learners.search import grid_search
-from turnout.learners.training_set import TrainingSet
+from turnout.learners.training_set import NO_FOLD, TrainingSet
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +66,14 @@ def test_after_a_wrong_guess_only_one_child_of_each_split_is_summed(training, mo
     monkeypatch.setattr(boosting_passes._Fit, "request", watched)
     NewtonBoosting(n_rounds=2, max_depth=3).fit(training)
     assert [one.n_nodes for one in asked if one.n_trees == 1] == [1, 1, 2]
+
+
+def test_fits_that_advance_unevenly_resume_to_the_same_trees(training, monkeypatch):
+    monkeypatch.setattr(boosting_passes, "GUESS_PATTERNS", 10)
+    monkeypatch.setattr(boosting_passes, "PASSES_PER_CHECKPOINT", 4)
+    learners = [NewtonBoosting(max_depth=1), NewtonBoosting(max_depth=3, subsample=0.8)]
+    with patch.object(boosting_passes, "_run_pass", wraps=boosting_passes._run_pass) as passes:
+        begun, whole = boosting_passes.boost(learners, training, [NO_FOLD], [1, 3])
+    assert [len(call.args[1]) for call in passes.call_args_list[:4]] == [2, 2, 2, 1]
+    [resumed] = boosting_passes.boost(learners, training, [NO_FOLD], [3], begun)
+    np.testing.assert_equal(trees_of(*resumed), trees_of(*whole))
