@@ -1,6 +1,8 @@
 """Boosting takes few and cheap passes, and gives the same trees however they are divided."""
 
+from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -77,3 +79,12 @@ def test_fits_that_advance_unevenly_resume_to_the_same_trees(training, monkeypat
     assert [len(call.args[1]) for call in passes.call_args_list[:4]] == [2, 2, 2, 1]
     [resumed] = boosting_passes.boost(learners, training, [NO_FOLD], [3], begun)
     np.testing.assert_equal(trees_of(*resumed), trees_of(*whole))
+
+
+def test_spent_margins_leave_the_shared_folder(spark, training, monkeypatch):
+    monkeypatch.setattr(boosting_passes, "PASSES_PER_CHECKPOINT", 1)
+    assert training.shards.count() == 2
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    earlier = set(folder.iterdir())
+    GradientBoosting(n_rounds=3).fit(training)
+    assert set(folder.iterdir()) <= earlier
