@@ -1,9 +1,12 @@
 """Neighbours are the same however cells are joined into regions and queries are divided into turns."""
 
 import pytest
+from numpy.testing import assert_array_equal
 
 from tests.examples import Examples
 from tests.support import tuples
+from turnout.learners import knn
+from turnout.learners.training_set import FOLDS
 from turnout.operators import neighbours
 from turnout.workspace import materialize
 
@@ -30,3 +33,10 @@ def test_regions_spare_copies_of_the_queries_and_change_no_neighbour(spark, inde
     (expected, copies_by_cell), (found, copies_by_region) = search(1), search(24)
     assert found == expected
     assert copies_by_region < copies_by_cell / 2
+
+
+def test_queries_answered_in_turns_get_the_same_scores(spark, index, monkeypatch):
+    model, asked = knn.NeighbourModel(FOLDS, index), Examples.noisy(spark, 500, seed=5)
+    expected = asked.scored(model, by_fold=True)
+    monkeypatch.setattr(knn, "QUERIES_PER_TURN", 1)
+    assert_array_equal(asked.scored(model, by_fold=True), expected)
