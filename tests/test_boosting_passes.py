@@ -14,7 +14,7 @@ from turnout.learners import boosting_passes
 from turnout.learners.boosting import GradientBoosting, NewtonBoosting
 from turnout.learners.joint_codes import MASK_BITS, CodedRows
 from turnout.learners.search import grid_search
-from turnout.learners.training_set import NO_FOLD, TrainingSet
+from turnout.learners.training_set import FOLDS, NO_FOLD, TrainingSet
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +88,10 @@ def test_spent_margins_leave_the_shared_folder(spark, training, monkeypatch):
     earlier = set(folder.iterdir())
     GradientBoosting(n_rounds=3).fit(training)
     assert set(folder.iterdir()) <= earlier
+
+
+def test_sums_that_tasks_merge_give_the_same_trees(training, monkeypatch):
+    learner = NewtonBoosting(n_rounds=2, subsample=0.7)
+    expected = trees_of(learner.fit(training, FOLDS))
+    monkeypatch.setattr(boosting_passes, "DRIVER_SUMS", 1)
+    np.testing.assert_equal(trees_of(learner.fit(training, FOLDS)), expected)
