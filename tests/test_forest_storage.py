@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
-from numpy.testing import assert_allclose
+from numpy.testing import assert_allclose, assert_array_equal
 
 from tests.examples import Examples
 from tests.support import tuples
@@ -14,7 +14,7 @@ from turnout.learners.comparison import Comparison
 from turnout.learners.forest import RandomForest
 from turnout.learners.search import grid_search
 from turnout.learners.training_set import FOLDS, NO_FOLD, TrainingSet
-from turnout.learners.trees import Growth, Limits, Nodes
+from turnout.learners.trees import Growth, Limits, Nodes, Tallier
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +76,15 @@ def test_a_compared_forest_holds_only_the_fit_on_all_examples(noisy, training):
     assert model.held_out == [NO_FOLD]
     with pytest.raises(ValueError, match="no fit that left out a fold"):
         model.score(noisy.frame, by_fold=True)
+
+
+@pytest.mark.parametrize("n_nodes", [1, 200], ids=["crowded_nodes", "sparse_nodes"])
+@pytest.mark.parametrize("copies", [1, 1 << 40], ids=["few_copies", "many_copies"])
+def test_histograms_are_exact_however_they_are_summed(n_nodes, copies):
+    chance, n_rows = np.random.default_rng(4), 500
+    values, position = chance.integers(30, size=n_rows), chance.integers(n_nodes, size=n_rows)
+    amounts = copies * np.array([chance.integers(3, size=n_rows), np.full(n_rows, 2)])
+    found = Tallier(values[None] / 2).histogram(position, np.arange(n_rows), amounts, np.zeros((1, n_nodes), int))
+    cells, cell = np.unique(30 * position + values, return_inverse=True)
+    assert_array_equal(30 * found["trial"] + 2 * found["value"], cells)
+    assert_array_equal(found["sums"], [np.bincount(cell, amount) for amount in amounts])
