@@ -95,3 +95,23 @@ def test_sums_that_tasks_merge_give_the_same_trees(training, monkeypatch):
     expected = trees_of(learner.fit(training, FOLDS))
     monkeypatch.setattr(boosting_passes, "DRIVER_SUMS", 1)
     np.testing.assert_equal(trees_of(learner.fit(training, FOLDS)), expected)
+
+
+def test_fits_in_lanes_of_their_own_grow_the_same_trees(spark, training, monkeypatch):
+    learner = NewtonBoosting(n_rounds=2, max_depth=3, subsample=0.8)
+    expected = trees_of(learner.fit(training, FOLDS))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    for name, value in {"LANE_FITS": 3, "GUESS_PATTERNS": 10}.items():
+        monkeypatch.setattr(boosting_passes, name, value)
+    with patch.object(boosting_passes, "_run_pass", wraps=boosting_passes._run_pass) as passes:
+        np.testing.assert_equal(trees_of(learner.fit(training, FOLDS)), expected)
+    assert {len(call.args[1]) for call in passes.call_args_list} >= {2, 3}
+    assert max(len(call.args[1]) for call in passes.call_args_list) == 3
+
+
+def test_margins_are_stored_only_once_there_are_trees_to_add(training, monkeypatch):
+    monkeypatch.setattr(boosting_passes, "GUESS_PATTERNS", 10)
+    monkeypatch.setattr(boosting_passes, "PASSES_PER_CHECKPOINT", 1)
+    with patch.object(boosting_passes, "_caught_up", wraps=boosting_passes._caught_up) as stored:
+        NewtonBoosting(n_rounds=2, max_depth=3).fit(training)
+    assert stored.call_count == 2
