@@ -115,3 +115,14 @@ def test_margins_are_stored_only_once_there_are_trees_to_add(training, monkeypat
     with patch.object(boosting_passes, "_caught_up", wraps=boosting_passes._caught_up) as stored:
         NewtonBoosting(n_rounds=2, max_depth=3).fit(training)
     assert stored.call_count == 2
+
+
+def test_the_sample_of_a_tree_is_drawn_once_for_all_its_levels(training):
+    learner = NewtonBoosting(subsample=0.7)
+    block = boosting_passes._block(boosting_passes._sample(training), training.binning)
+    plain = boosting_passes._Patterns(block)
+    request, margin = boosting_passes._Fit(learner, NO_FOLD, training, plain).request(), np.zeros(plain.size)
+    expected = plain.histogram(request, margin)
+    prepared = boosting_passes._Patterns(boosting_passes._with_draws(block, [boosting_passes._draw(learner, 0)]))
+    with patch.object(boosting_passes, "resample", side_effect=AssertionError):
+        assert_array_equal(prepared.histogram(request, margin), expected)
