@@ -1,7 +1,7 @@
 """Boosting takes few and cheap passes, and gives the same trees however they are divided."""
 
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import numpy as np
@@ -101,7 +101,7 @@ def test_fits_in_lanes_of_their_own_grow_the_same_trees(spark, training, monkeyp
     learner = NewtonBoosting(n_rounds=2, max_depth=3, subsample=0.8)
     expected = trees_of(learner.fit(training, FOLDS))
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
-    for name, value in {"LANE_FITS": 3, "GUESS_PATTERNS": 10}.items():
+    for name, value in {"LANE_FITS": 3, "TASK_MARGINS": 1, "GUESS_PATTERNS": 10}.items():
         monkeypatch.setattr(boosting_passes, name, value)
     with patch.object(boosting_passes, "_run_pass", wraps=boosting_passes._run_pass) as passes:
         np.testing.assert_equal(trees_of(learner.fit(training, FOLDS)), expected)
@@ -126,3 +126,9 @@ def test_the_sample_of_a_tree_is_drawn_once_for_all_its_levels(training):
     prepared = boosting_passes._Patterns(boosting_passes._with_draws(block, [boosting_passes._draw(learner, 0)]))
     with patch.object(boosting_passes, "resample", side_effect=AssertionError):
         assert_array_equal(prepared.histogram(request, margin), expected)
+
+
+@pytest.mark.parametrize(("n_patterns", "n_shards", "n_tasks"), [(200_000, 10, 2), (10**6, 21, 4), (10**7, 77, 12)])
+def test_a_single_fit_starts_only_the_tasks_that_it_has_work_for(n_patterns, n_shards, n_tasks):
+    training = Mock(n_patterns=n_patterns, n_shards=n_shards, **{"spark.sparkContext.defaultParallelism": 12})
+    assert boosting_passes._division(training, 1) == (1, 1, n_tasks)

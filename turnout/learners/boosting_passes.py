@@ -45,6 +45,9 @@ PASSES_PER_CHECKPOINT = 16
 # Small shards are joined until a block has this many patterns.
 BLOCK_PATTERNS = 1 << 17
 
+# A task is worth starting for this many margins.
+TASK_MARGINS = 1 << 18
+
 # The patterns are divided among tasks by this many. Cores beyond that divide the fits, which adds no sums.
 TASK_PATTERNS = 1 << 17
 
@@ -94,7 +97,8 @@ def boost(
 
 def _division(training: TrainingSet, n_fits: int) -> tuple[int, int, int]:
     """The numbers of lanes, of teams in each, and of shares of the shards. A task holds one share for one team."""
-    n_tasks = training.spark.sparkContext.defaultParallelism
+    n_cores = training.spark.sparkContext.defaultParallelism
+    n_tasks = min(n_cores, math.ceil(n_fits * training.n_patterns / TASK_MARGINS))
     n_teams = min(max(n_tasks // max(math.ceil(training.n_patterns / TASK_PATTERNS), 2), 1), n_fits)
     n_lanes = min(n_teams, math.ceil(n_fits / LANE_FITS))
     return n_lanes, n_teams // n_lanes, min(max(n_tasks // n_teams, 2), training.n_shards)
