@@ -4,6 +4,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
@@ -88,3 +89,14 @@ def test_histograms_are_exact_however_they_are_summed(n_nodes, copies):
     cells, cell = np.unique(30 * position + values, return_inverse=True)
     assert_array_equal(30 * found["trial"] + 2 * found["value"], cells)
     assert_array_equal(found["sums"], [np.bincount(cell, amount) for amount in amounts])
+
+
+def test_rows_travel_in_fewer_bytes_with_alike_ones_together():
+    chance, n_rows = np.random.default_rng(7), 20_000
+    features, leaf = chance.integers(30, size=(3, n_rows)) / 2, np.zeros(n_rows, int)
+    root = Nodes.leaves(np.zeros(1), np.zeros(1), np.zeros((2, 1)))
+    crowns, (order, *coded) = forest_growth.Crowns(root, leaf[:1], leaf[:1]), forest_growth.alike_together(features)
+    [as_they_come] = crowns.deal(leaf, np.arange(n_rows), *forest_growth.Binning.coded(features))
+    [together] = crowns.deal(leaf, np.arange(n_rows), *coded)
+    assert len(together["piece"]) < 0.6 * len(as_they_come["piece"])
+    assert_array_equal(forest_growth.stacked(pa.Table.from_pylist([together]))["features"], features[:, order])

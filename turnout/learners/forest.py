@@ -19,8 +19,16 @@ from pyspark.sql import functions as F
 
 from turnout.functions.measures import predicted_class
 from turnout.learners.base import Learner, Model
-from turnout.learners.binning import Binning
-from turnout.learners.forest_growth import DEALT_SCHEMA, TREES_PER_STEP, Crowns, Grove, grove_ranges, grow, stacked
+from turnout.learners.forest_growth import (
+    DEALT_SCHEMA,
+    TREES_PER_STEP,
+    Crowns,
+    Grove,
+    alike_together,
+    grove_ranges,
+    grow,
+    stacked,
+)
 from turnout.learners.training_set import FOLDS, NO_FOLD, TrainingSet
 from turnout.learners.trees import Limits, Nodes
 from turnout.operators.arrays import (
@@ -164,9 +172,10 @@ def _votes(
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
         for batch in rebatched(batches, ROWS_PER_STEP):
-            keys, features = batch["key"].to_numpy(), as_matrix(batch["features"]).T.copy()
-            row, fit = np.nonzero(batch["held_out"].to_numpy()[:, None] == held_out)
-            coded = Binning.coded(features)
+            features = as_matrix(batch["features"]).T.copy()
+            order, *coded = alike_together(features)
+            keys, features = batch["key"].to_numpy()[order], features.take(order, 1)
+            row, fit = np.nonzero(batch["held_out"].to_numpy()[order, None] == held_out)
             for trees in steps:
                 roots, rows = (trees[:, None] * len(held_out) + fit).ravel(), np.tile(row, len(trees))
                 for dealt in crowns.deal(crowns.nodes.descend(roots, rows, features), rows, *coded, key=keys[rows]):
